@@ -1,0 +1,25 @@
+"""The derived inputs that many jobs start from."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallygate.operators.invoices.matching import CURRENT_VERSION, Matches, match_lines
+from tallygate.operators.invoices.normalize import to_lines
+from tallygate.sources.tables import read_table, read_tables
+
+
+def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The canonical lines of all extracted invoices."""
+    return to_lines(read_table(spark, data_dir, "invoice_rows"))
+
+
+def match_against(lines: DataFrame, data_dir: str, mapping_version: str = CURRENT_VERSION) -> Matches:
+    """Match `lines` against the billing records and rules in `data_dir`."""
+    billing, rules = read_tables(lines.sparkSession, data_dir, "billing_records", "match_rules")
+    return match_lines(lines, billing, rules, mapping_version)
+
+
+def load_matches(spark: SparkSession, data_dir: str, mapping_version: str = CURRENT_VERSION) -> Matches:
+    """All extracted invoices, matched against billing."""
+    return match_against(load_lines(spark, data_dir), data_dir, mapping_version)
