@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.operators.invoices import casework, matching, runs, trends
-from tallygate.plans.inputs import load_lines, load_matches
+from tallygate.plans._inputs import load_lines, load_matches
 from tallygate.session import concurrently
 from tallygate.sinks.tables import Outputs
 from tallygate.sources.tables import read_table, read_tables

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygate.functions.sql import literal
 from tallygate.operators import suggestions
 from tallygate.operators.invoices.matching import classify
-from tallygate.plans.inputs import load_matches
+from tallygate.plans._inputs import load_matches
 from tallygate.session import materialize
 from tallygate.sinks.tables import Outputs
 from tallygate.sources.tables import read_table

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.operators.invoices import accounting, normalize
-from tallygate.plans.inputs import load_lines
+from tallygate.plans._inputs import load_lines
 from tallygate.sinks.tables import Outputs
 from tallygate.sources.tables import read_table
 

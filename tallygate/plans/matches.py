@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.functions.sql import literal
 from tallygate.operators.invoices import investigation, lookups, matching, reports
-from tallygate.plans.inputs import load_lines, load_matches
+from tallygate.plans._inputs import load_lines, load_matches
 from tallygate.session import materialize
 from tallygate.sinks.tables import Outputs
 from tallygate.sources.billing import CURRENT_MAPPING, BillingMapping, open_billing, take_snapshot, validate_schema

@@ -83,3 +83,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several input tables, in the order asked for."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def watch_folder(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files that arrive in `folder`, with the declared schema of the table `name`."""
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(folder)

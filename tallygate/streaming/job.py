@@ -1,24 +1,19 @@
-"""What all streaming jobs share: file sources, the checkpoint and the batch loop."""
+"""What all streaming jobs share: the checkpoint, the batch loop and the replay of stored tables."""
 
 from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallygate.sinks.tables import Outputs
-from tallygate.sources.tables import SCHEMAS, read_table, table_path
+from tallygate.sources.tables import read_table, table_path, watch_folder
 
 REPLAY_BATCHES = 3
 
 
-def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files that arrive in `folder`, with the declared schema of `table`."""
-    return spark.readStream.load(folder, "parquet", SCHEMAS[table], maxFilesPerTrigger=files_per_batch)
-
-
 class StreamJob(ABC):
     """A job that folds the batches of one input table into output tables.
 
@@ -66,4 +61,4 @@ class StreamJob(ABC):
             deliveries = self.out.table("deliveries", rows_per_file=math.ceil(rows.count() / batches))
             rows = deliveries.read() if deliveries.exists() else deliveries.replace(rows)
             folder = deliveries.last_written()
-        return self.drain(watch(spark, folder, self.source, math.ceil(len(rows.inputFiles()) / batches)))
+        return self.drain(watch_folder(spark, folder, self.source, math.ceil(len(rows.inputFiles()) / batches)))
