@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tallygate.functions.sql import evaluate_once, first_match, labels_where, literal
 
-_SAME_SENTENCE = r"[^.!?\n]{0,40}?"
+_SAME_SENTENCE = r"(?:[^.!?\n]|\.(?=\S)){0,80}?"
 _ACCOUNT = r"(?:account|login|log-in|sign-in|user)"
 _LICENCE = r"(?:licen[cs]e|seat|subscription)s?"
 _TAKE_AWAY = r"(?:remove|revoke|unassign|free up|reclaim|no longer needs?)"

@@ -115,7 +115,7 @@ class OutputTable:
             number = batch
         changes = _as_stored(rows)
         if commits and clearing is not None:
-            markers = clearing.selectExpr(*self.key, *self.partition_by, "true AS _cleared")
+            markers = clearing.selectExpr(*{*self.key, *self.partition_by}, "true AS _cleared")
             changes = changes.unionByName(markers, allowMissingColumns=True)
         if len(commits) <= self.compact_after:
             self._commit(changes, number, "delta")
