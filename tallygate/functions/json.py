@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from tallygate.functions.sql import literal
 
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
@@ -43,6 +45,12 @@ def string_at(document: str, path: str) -> str:
     return f"CASE WHEN {is_string(value_at(document, path))} THEN {value_at(document, path, 'string')} END"
 
 
+def strings_at(document: str, paths: Iterable[str]) -> str:
+    """`string_at` for many paths at once, as an array."""
+    values = ", ".join(value_at(document, path) for path in paths)
+    return f"transform(array({values}), value -> CASE WHEN {is_string('value')} THEN string(value) END)"
+
+
 def is_exactly(document: str, path: str, json_text: str) -> str:
     """Whether the value under `path` is this JSON constant, in type as well as in value."""
     return f"(to_json({value_at(document, path)}) = {literal(json_text)})"
@@ -64,6 +72,12 @@ def comparable(value: str) -> str:
     return f"array_join(transform({tokens}, token -> if(token RLIKE '^[-0-9]', {number}, token)), '')"
 
 
+def as_bag(value: str) -> str:
+    """A variant as JSON text in which the items of a list are sorted, so that their order does not matter."""
+    items = f"array_join(sort_array(transform({list_at(value)}, item -> to_json(item))), ',')"
+    return f"coalesce(concat('[', {items}, ']'), to_json({value}))"
+
+
 def names_and_strings(text: str) -> str:
     """`struct(names, strings)`: all keys and all string values of readable JSON `text`, unescaped.
 

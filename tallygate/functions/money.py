@@ -14,9 +14,14 @@ def is_amount(text: str) -> str:
     return f"coalesce({full_match(f'trim({text})', AMOUNT_PATTERN)}, false)"
 
 
+def checked_amount(text: str) -> str:
+    """The exact value of `text`, which is known to be a valid amount."""
+    return f"try_cast(trim({text}) AS {AMOUNT})"
+
+
 def parse_amount(text: str) -> str:
     """The exact value of `text`, or null when it is no valid amount."""
-    return f"CASE WHEN {is_amount(text)} THEN try_cast(trim({text}) AS {AMOUNT}) END"
+    return f"CASE WHEN {is_amount(text)} THEN {checked_amount(text)} END"
 
 
 def round_to_cents(amount: str) -> str:

@@ -1,4 +1,4 @@
-"""Equi-joins whose hot keys adaptive execution can always split."""
+"""Equi-joins that split their hot keys, and broadcasts behind a size check."""
 
 from __future__ import annotations
 
@@ -7,6 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tallygate.session import materialize
+
+# At most this many ids are sent to every executor; their hash table takes a few tens of megabytes.
+BROADCAST_IDS = 500_000
+
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """`left.join(right, on, how)` for a `left` in which one key may hold much of the data.
@@ -22,3 +27,23 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     key_hash = f"xxhash64({seed}, {', '.join(keys)}) AS _key_hash"
     joined = left.selectExpr("*", key_hash).join(right.selectExpr("*", key_hash), ["_key_hash", *keys], how)
     return joined.drop("_key_hash")
+
+
+def id_list(rows: DataFrame, id_column: str, max_broadcast: int = BROADCAST_IDS) -> DataFrame:
+    """The integer ids in `rows`, computed once and ready to filter a much larger table in a join.
+
+    Spark cannot tell in advance that a selection from a large table is short, and would shuffle the
+    other side before finding out. So the ids are counted, and marked for broadcast only if they are few.
+    """
+    ids = materialize(rows.select(id_column))
+    return ids.hint("broadcast") if ids.count() <= max_broadcast else ids
+
+
+def keep_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is in an `id_list`."""
+    return skew_join(rows, ids, ids.columns, "left_semi")
+
+
+def drop_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is not in an `id_list`."""
+    return skew_join(rows, ids, ids.columns, "left_anti")

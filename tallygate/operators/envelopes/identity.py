@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallygate.functions.digests import fingerprint
-from tallygate.functions.json import is_exactly, list_at, object_at, readable_json, string_at, value_at
+from tallygate.functions.json import as_bag, is_exactly, object_at, readable_json, string_at, strings_at, value_at
 from tallygate.functions.sql import evaluate_once, first_match, holds, labels_where, named
 from tallygate.operators.distributed.joins import skew_join
 from tallygate.operators.distributed.ordering import Earlier, look_back
@@ -53,13 +53,14 @@ HASHED_FIELDS = {"target_identifier_hash": "target.identifier", "tenant_assertio
 
 def plan_fingerprints(validated: DataFrame) -> DataFrame:
     """A fingerprint of the plan of each valid request, and the first request with the same plan."""
+    # A variant keeps the keys of an object sorted, so their order in the request does not matter.
     values = [f"to_json({value_at('document', path)})" for path in PLAN_VALUES]
-    # Lists are compared as bags. A variant already keeps the keys of an object sorted.
-    sorted_list = f"array_join(sort_array(transform({list_at('value')}, item -> to_json(item))), ',')"
-    member = f"coalesce(concat('[', {sorted_list}, ']'), to_json(value))"
-    values += [f"transform_values({object_at('document', name)}, (key, value) -> {member})" for name in PLAN_SECTIONS]
-    planned = validated.where("valid AND mode <> 'verify_only'")
-    plans = materialize(planned.selectExpr("message_id", f"{fingerprint('request-plan/1', *values)} AS fingerprint").distinct())
+    for section in PLAN_SECTIONS:
+        values.append(f"transform_values({object_at('document', section)}, (name, value) -> {as_bag('value')})")
+    planned = validated.where("valid AND mode <> 'verify_only'").selectExpr(
+        "message_id", f"{fingerprint('request-plan/1', *values)} AS fingerprint"
+    )
+    plans = materialize(planned.distinct())
     firsts = plans.groupBy("fingerprint").agg(*named(first_message_id="min(message_id)"))
     return skew_join(plans, firsts, "fingerprint").select("message_id", "fingerprint", "first_message_id")
 
@@ -70,7 +71,8 @@ def repeated_writes(validated: DataFrame) -> DataFrame:
     Repeats are flagged and kept, because disable, enable, disable repeats a key legitimately.
     """
     value = """try_variant_get(document, concat('$["', replace(path, '.', '"]["'), '"]'))"""
-    key = fingerprint("idempotency", "operation", f"transform(idempotency_key_fields, path -> coalesce(to_json({value}), 'null'))")
+    values = f"transform(idempotency_key_fields, path -> coalesce(to_json({value}), 'null'))"
+    key = fingerprint("idempotency", "operation", values)
     writes = validated.where("valid AND mode = 'execute_explicit'").selectExpr(
         *LOG_ORDER, "operation", "duplicate_behavior", f"{key} AS idempotency_key"
     )
@@ -93,9 +95,10 @@ def repeated_writes(validated: DataFrame) -> DataFrame:
 
 def read_messages(log: DataFrame) -> DataFrame:
     """Each distinct message, parsed once and cut down to its request id, its bindings and its claims."""
-    expected = [string_at("document", path) for path in BOUND_FIELDS.values()]
-    expected += [f"sha2({string_at('document', path)}, 256)" for path in HASHED_FIELDS.values()]
-    repeated = [string_at("document", f"result.{name}") for name in BOUND_FIELDS | HASHED_FIELDS]
+    hashes = f"transform({strings_at('document', HASHED_FIELDS.values())}, text -> sha2(text, 256))"
+    expected = f"concat({strings_at('document', BOUND_FIELDS.values())}, {hashes})"
+    repeated = strings_at("document", (f"result.{name}" for name in BOUND_FIELDS | HASHED_FIELDS))
+    own_id, answered_id = string_at("document", "request_id"), string_at("document", "result.request_id")
     claims = f"""struct(
         {string_at("document", "kind")} AS kind,
         {string_at("document", "result.status")} AS status,
@@ -108,8 +111,8 @@ def read_messages(log: DataFrame) -> DataFrame:
         *LOG_ORDER,
         "ticket_id",
         "direction = 'request' AS is_request",
-        f"if(is_request, {string_at('document', 'request_id')}, {string_at('document', 'result.request_id')}) AS request_id",
-        f"if(is_request, array({', '.join(expected)}), array({', '.join(repeated)})) AS bindings",
+        f"if(is_request, {own_id}, {answered_id}) AS request_id",
+        f"if(is_request, {expected}, {repeated}) AS bindings",
         f"CASE WHEN NOT is_request THEN {claims} END AS claims",
     )
     return materialize(messages.dropDuplicates(["message_id"]))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import itertools
 import json
 import sys
 from collections.abc import Iterator
+from typing import NoReturn
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -13,73 +13,86 @@ from pyspark.sql import DataFrame
 
 from tallygate.functions.json import names_and_strings
 from tallygate.functions.secrets import is_oversized, is_secret_name, is_secret_value, may_hold_secrets
-from tallygate.functions.sql import evaluate_once, labels_where
+from tallygate.functions.sql import evaluate_once
 
 # Task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Each finding, as a condition on a JSON member's `name` and on its string value `text`.
-_FINDINGS = {
-    "name": is_secret_name("name"),
-    "oversized": is_oversized("text"),
-    "value": f"NOT {is_oversized('text')} AND {is_secret_value('text')}",
-}
-_MEMBER_COLUMNS = pa.schema({"message_id": pa.int64(), "path": pa.string(), "name": pa.string(), "text": pa.string()})
-_MEMBERS_PER_BATCH = 10_000
+_LOCATED = pa.schema({"message_id": pa.int64(), "path": pa.string(), "finding": pa.string()})
 
 
 def finding_kinds(payload: str) -> str:
-    """The kinds of finding anywhere in readable JSON text. This needs no paths and stays in the JVM."""
-    anywhere = {
-        kind: f"exists(found.names, name -> {test})" if kind == "name" else f"exists(found.strings, text -> {test})"
-        for kind, test in _FINDINGS.items()
-    }
-    kinds = f"transform(array({names_and_strings(payload)}), found -> {labels_where(anywhere)})[0]"
-    return f"if({may_hold_secrets(payload)}, {kinds}, array())"
+    """Which of `name`, `oversized` and `value` occur anywhere in readable JSON text."""
+    return f"map_keys({_offenders(payload)})"
 
 
 def locate_findings(messages: DataFrame) -> DataFrame:
     """`(message_id, path, finding)` for every finding in a readable payload, at any depth.
 
-    Only the messages that are known to have a finding are flattened to get its path. Doing that in
-    one pass, in Python, avoids a Spark stage for every level of nesting.
+    Spark decides which keys and strings are prohibited. Only the few messages that have one are then
+    walked in Python to spell out its path, which avoids a stage for every level of nesting.
     """
-    flagged = evaluate_once(messages, kinds=finding_kinds("payload")).where("size(kinds) > 0")
-    members = flagged.select("message_id", "payload").mapInArrow(
-        _flatten, "message_id bigint, path string, name string, text string"
-    )
-    return members.selectExpr("message_id", "path", f"explode({labels_where(_FINDINGS)}) AS finding").distinct()
+    flagged = evaluate_once(messages.select("message_id", "payload"), offenders=_offenders("payload"))
+    located = flagged.where("size(offenders) > 0").mapInArrow(_locate, "message_id bigint, path string, finding string")
+    return located.distinct()
 
 
-def _flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _offenders(payload: str) -> str:
+    """A map from each kind of finding that occurs to the keys or strings that cause it."""
+    by_kind = f"""map(
+        'name', filter(found.names, name -> {is_secret_name("name")}),
+        'oversized', filter(found.strings, text -> {is_oversized("text")}),
+        'value', filter(found.strings, text -> NOT {is_oversized("text")} AND {is_secret_value("text")}))"""
+    occurring = f"map_filter({by_kind}, (kind, texts) -> size(texts) > 0)"
+    searched = f"transform(array({names_and_strings(payload)}), found -> {occurring})[0]"
+    return f"if({may_hold_secrets(payload)}, {searched}, map())"
+
+
+def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        members = (
-            {"message_id": message["message_id"], "path": path, "name": name, "text": text}
+        located = [
+            {"message_id": message["message_id"], "path": path, "finding": finding}
             for message in batch.to_pylist()
-            for path, name, text in _members(message["payload"])
-        )
-        for chunk in itertools.batched(members, _MEMBERS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(chunk, _MEMBER_COLUMNS)
+            for path, finding in _walk(_parse(message["payload"]), dict(message["offenders"]))
+        ]
+        yield pa.RecordBatch.from_pylist(located, _LOCATED)
 
 
-def _members(payload: str) -> Iterator[tuple[bytes, bytes | None, bytes | None]]:
-    """The path, key and string value of everything in a payload; nothing unless it is readable."""
-    try:
-        pending = [("$", None, json.loads(payload, object_pairs_hook=_unique, parse_constant=_refuse, parse_int=float))]
-    except (ValueError, RecursionError):
-        return
+def _walk(document: object, offenders: dict[str, list[str]]) -> Iterator[tuple[str, str]]:
+    names = set(offenders.pop("name", ()))
+    strings = {text: finding for finding, texts in offenders.items() for text in texts}
+    pending = [("$", document)]
     while pending:
-        path, name, value = pending.pop()
-        yield _utf8(path), _utf8(name), _utf8(value)
+        path, value = pending.pop()
         if isinstance(value, dict):
-            pending += ((f"{path}.{key}", key, item) for key, item in value.items())
+            members = [(_as_spark_reads(key), item) for key, item in value.items()]
+            yield from ((f"{path}.{key}", "name") for key, _ in members if key in names)
+            pending += ((f"{path}.{key}", item) for key, item in members)
         elif isinstance(value, list):
-            pending += ((f"{path}[{place}]", None, item) for place, item in enumerate(value))
+            pending += ((f"{path}[{place}]", item) for place, item in enumerate(value))
+        elif isinstance(value, str) and (finding := strings.get(_as_spark_reads(value))):
+            yield path, finding
 
 
-def _utf8(value: object) -> bytes | None:
-    """JSON may escape half of a surrogate pair, which UTF-8 cannot hold."""
-    return value.encode(errors="replace") if isinstance(value, str) else None
+def _as_spark_reads(text: str) -> str:
+    """JSON may escape half of a surrogate pair, which becomes a question mark in UTF-8."""
+    return text.encode(errors="replace").decode()
+
+
+def _parse(payload: str) -> object:
+    """The payload's value, or None unless it is standard JSON."""
+    decoder = json.JSONDecoder(object_pairs_hook=_unique, parse_constant=_refuse, parse_int=float)
+    limit = sys.getrecursionlimit()
+    if payload.count("[") + payload.count("{") > limit:
+        # Unlike the compiled scanner, the one written in Python can be given room for any depth.
+        decoder.scan_once = json.scanner.py_make_scanner(decoder)
+    sys.setrecursionlimit(limit + 2 * len(payload))
+    try:
+        return decoder.decode(payload)
+    except ValueError:
+        return None
+    finally:
+        sys.setrecursionlimit(limit)
 
 
 def _unique(pairs: list[tuple[str, object]]) -> dict[str, object]:
@@ -87,5 +100,5 @@ def _unique(pairs: list[tuple[str, object]]) -> dict[str, object]:
     return members if len(members) == len(pairs) else _refuse("a repeated key")
 
 
-def _refuse(what: str):
+def _refuse(what: str) -> NoReturn:
     raise ValueError(f"Not standard JSON: {what}")

@@ -90,7 +90,12 @@ def field_rules(registry_operations: DataFrame) -> DataFrame:
         registry_operations.selectExpr("*", f"stack({len(SECTION_SCHEMAS)}, {sections}) AS (section, contract)")
         .selectExpr("*", "explode(contract.properties) AS (field, rule)")
         .selectExpr(
-            "snapshot_id", "operation", "section", "field", "array_contains(contract.required, field) AS required", "rule.*"
+            "snapshot_id",
+            "operation",
+            "section",
+            "field",
+            "array_contains(contract.required, field) AS required",
+            "rule.*",
         )
     )
 
@@ -128,9 +133,10 @@ def _comparable_members(members: str) -> str:
 def _operation_problems(name: str, definition: str) -> str:
     well_named = {"name": full_match(name, CANONICAL_NAME)}
     switched_off = ("enabled_by_default", "generic_execute_production_allowed")
+    tool = string_at(definition, "future_production_tool")
     checks = {
         "implemented": f"to_json({value_at(definition, 'implemented')}) IN ('true', 'false')",
-        "future_production_tool": f"{string_at(definition, 'future_production_tool')} = {literal(TOOL_PREFIX)} || {name}",
+        "future_production_tool": f"{tool} = {literal(TOOL_PREFIX)} || {name}",
         **{flag: is_exactly(definition, flag, "false") for flag in switched_off},
         **{key: is_exactly(definition, f"{key}.additionalProperties", "false") for key in SECTION_SCHEMAS.values()},
     }

@@ -138,7 +138,8 @@ def schema_errors(keys: str, mode: str) -> str:
     """
     required = switch(mode, {name: literal(listed) for name, listed in REQUIRED_KEYS.items()}, literal(_COMMON_KEYS))
     optional = switch(mode, {name: literal(listed) for name, listed in OPTIONAL_KEYS.items()}, "array()")
-    errors = {"request has keys that its mode does not allow": f"size(array_except({keys}, {required} || {optional})) > 0"}
+    unknown = f"array_except({keys}, {required} || {optional})"
+    errors = {"request has keys that its mode does not allow": f"size({unknown}) > 0"}
 
     def when_present(key: str, requirement: str) -> str:
         return f"array_contains({keys}, '{key}') AND {fails(requirement)}"

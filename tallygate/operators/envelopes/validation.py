@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallygate.functions.json import is_string, json_type, list_at, object_at, readable_json, string_at
-from tallygate.functions.sql import evaluate_once, first_match, labels_where, literal
+from tallygate.functions.dates import zoned_instant
+from tallygate.functions.json import as_bag, is_string, json_type, list_at, object_at, readable_json, string_at
+from tallygate.functions.sql import evaluate_once, fails, first_match, labels_where, literal
 from tallygate.functions.text import full_match
 from tallygate.operators.distributed.joins import skew_join
 from tallygate.operators.envelopes.prohibited import finding_kinds
@@ -26,12 +27,15 @@ def validate(log: DataFrame, baseline: Baseline) -> DataFrame:
 
     The parsed `document`, the `mode`, the `operation` and its registry columns are kept for later steps.
     """
-    field_errors = f"""transform({_violations()},
-        v -> concat(v.section, if(v.rule IN ('unknown', 'not_object'), '', '.' || v.field), ' breaks the rule ', v.rule))"""
+    # An unknown field's name comes from the request, so it is left out of the error.
+    field = "if(v.rule IN ('unknown', 'not_object'), v.section, concat(v.section, '.', v.field))"
+    field_errors = f"transform({_violations()}, v -> concat({field}, ' breaks the rule ', v.rule))"
     content_errors = f"transform({finding_kinds('payload')}, kind -> 'request holds prohibited content: ' || kind)"
     right_size = f"length(payload) BETWEEN {MIN_REQUEST_LENGTH} AND {MAX_REQUEST_LENGTH}"
     flaws = f"array_distinct(concat({schema_errors('keys', 'mode')}, {field_errors}, {content_errors}))"
-    requests = evaluate_once(_parse(log, baseline), flaws=f"CASE WHEN keys IS NOT NULL AND {right_size} THEN {flaws} END")
+    requests = evaluate_once(
+        _parse(log, baseline), flaws=f"CASE WHEN keys IS NOT NULL AND {right_size} THEN {flaws} END"
+    )
 
     # (code, condition, errors); the first condition that holds decides.
     refusals = (
@@ -62,6 +66,26 @@ def field_violations(log: DataFrame, baseline: Baseline) -> DataFrame:
     return known.selectExpr("message_id", f"inline({_violations()})").distinct()
 
 
+def advisories(validated: DataFrame) -> DataFrame:
+    """`(message_id, field, advisory)` for what is doubtful in a valid request but does not change its verdict."""
+
+    def flagged(section: str, advisory: str, condition: str) -> str:
+        fields = f"map_keys(map_filter({object_at('document', section)}, (name, value) -> {condition}))"
+        return f"transform(coalesce({fields}, array()), name -> ('{section}.' || name, '{advisory}'))"
+
+    def unlisted(section: str) -> str:
+        choices = f"try_element_at({section}_contract.properties, name).enum"
+        return flagged(section, "not_a_listed_choice", f"NOT array_contains({choices}, to_json(value))")
+
+    parameter = f"try_element_at({object_at('document', 'parameters')}, name)"
+    contradicted = flagged("intended_state", "contradicts_parameter", f"{as_bag('value')} <> {as_bag(parameter)}")
+    approved_at = string_at("document", "approval.approved_at")
+    undated = f"""if({approved_at} IS NOT NULL AND {zoned_instant(approved_at)} IS NULL,
+        array(('approval.approved_at', 'not_a_zoned_time')), array())"""
+    found = ", ".join([*map(unlisted, SECTION_SCHEMAS), contradicted, undated])
+    return validated.where("valid").selectExpr("message_id", f"inline(concat({found})) AS (field, advisory)").distinct()
+
+
 def _parse(log: DataFrame, baseline: Baseline) -> DataFrame:
     requests = evaluate_once(log.where("direction = 'request'"), document=readable_json("payload"))
     requests = evaluate_once(
@@ -101,10 +125,12 @@ def _section_violations(section: str) -> str:
 def _broken_rules(value: str, rule: str) -> str:
     """The rules that one given field breaks. A wrong type hides the others; `enum` is advisory."""
     is_text, is_list = f"{rule}.type = 'string'", f"{rule}.type = 'array'"
+    # A pattern that does not compile gives null here, and so matches nothing.
+    fits_pattern = rf"regexp_instr(string({value}), concat('\\A(?:', {rule}.pattern, ')\\z')) = 1"
     broken = {
         "const": f"{rule}.const <> to_json({value})",
         "length": f"{is_text} AND length(string({value})) > {rule}.max_length",
-        "pattern": rf"{is_text} AND regexp_instr(string({value}), concat('\\A(?:', {rule}.pattern, ')\\z')) = 0",
+        "pattern": f"{is_text} AND {rule}.pattern IS NOT NULL AND {fails(fits_pattern)}",
         "max_items": f"{is_list} AND size({list_at(value)}) > {rule}.max_items",
         "item_type": f"{is_list} AND exists({list_at(value)}, item -> item IS NULL OR NOT {is_string('item')})",
     }

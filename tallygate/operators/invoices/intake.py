@@ -1,4 +1,4 @@
-"""Checks on staged packages before anything is parsed."""
+"""Checks on staged packages: what arrived, whether it is what was announced, and which parser reads it."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallygate.functions.sql import failed_checks, literal, named, switch
+from tallygate.functions.sql import failed_checks, fails, literal, named, switch
 from tallygate.functions.text import file_type, is_blank
 from tallygate.operators.distributed.joins import skew_join
 from tallygate.providers import PROVIDERS, Provider
@@ -60,6 +60,25 @@ def check_intake(packages: DataFrame, runs: DataFrame) -> DataFrame:
     return checked.selectExpr("file_id", "run_id", "size(problems) = 0 AS ok", "problems")
 
 
+def check_manifest_binding(packages: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per parsed package with a manifest: how many of its lines lie outside what the manifest declared.
+
+    A line that states no account, invoice or period cannot be shown to belong, and counts as outside.
+    """
+    declared = packages.where("manifest IS NOT NULL").select("file_id", "manifest")
+    belongs = {
+        "other_account_lines": "supplier_invoice_account = manifest.account",
+        "other_invoice_lines": "invoice_id = manifest.invoice_id",
+        "other_period_lines": "period_start >= manifest.period_start AND period_end <= manifest.period_end",
+    }
+    return (
+        skew_join(lines, declared, "file_id")
+        .groupBy("file_id", "run_id")
+        .agg(*named(line_count="count(*)", **{name: f"count_if({fails(test)})" for name, test in belongs.items()}))
+        .selectExpr("*", f"{' + '.join(belongs)} = 0 AS bound")
+    )
+
+
 def route(opened: DataFrame, providers: Sequence[Provider] = PROVIDERS) -> DataFrame:
     """Give each opened package either a `parser_key` or a `reject_code`.
 

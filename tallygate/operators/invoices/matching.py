@@ -11,6 +11,7 @@ Ties are never broken and amounts never decide a match.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,7 @@ from tallygate.functions.digests import fingerprint
 from tallygate.functions.money import TOTAL, total
 from tallygate.functions.sql import first_match, holds, named, switch
 from tallygate.operators.distributed.joins import skew_join
+from tallygate.operators.invoices.normalize import distinct_rows
 from tallygate.providers import LOOKUP_ACCOUNTS, TYPED_ACCOUNTS
 from tallygate.session import materialize
 
@@ -42,27 +44,49 @@ _LINE_IDENTIFIERS = {"service_id": "service_id_normalized", "alternate_id": "alt
 class Matches:
     """What billing returned for a set of lines.
 
-    `lines` carry the `lookup_key` of their row in `lookups`. `pairs` has one row per lookup, billing
-    record and rule that found it; `best_tier` marks those of the lookup's best rule priority.
+    `pairs` has one row per lookup, billing record and rule that found it; `best_tier` marks those of
+    the lookup's best rule priority.
     """
 
-    lines: DataFrame
-    lookups: DataFrame
+    deliveries: DataFrame
+    has_repeats: bool
     billing: DataFrame
     pairs: DataFrame
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Each line once, with its `lookup_key`."""
+        keyed = self.deliveries.selectExpr("*", _LOOKUP_KEY)
+        return distinct_rows(keyed) if self.has_repeats else keyed
+
+    @cached_property
+    def lookups(self) -> DataFrame:
+        """Each lookup with the number and the total of its lines."""
+        return self.lines.groupBy("lookup_key", "run_id", "provider", "period_start").agg(
+            *named(first_row_id="min(row_id)", lookup_lines="count(*)", lookup_amount=total("amount"))
+        )
+
     def best_pairs(self) -> DataFrame:
         """The pairs that survive identifier precedence."""
         return self.pairs.where("best_tier")
 
 
 def match_lines(
-    lines: DataFrame, billing: DataFrame, rules: DataFrame, mapping_version: str = CURRENT_VERSION
+    lines: DataFrame,
+    billing: DataFrame,
+    rules: DataFrame,
+    mapping_version: str = CURRENT_VERSION,
+    *,
+    has_repeats: bool = True,
 ) -> Matches:
-    """Retrieve, for every line, the billing records that each rule of its provider finds."""
+    """Retrieve, for every line, the billing records that each rule of its provider finds.
+
+    A line that was delivered several times counts once. Retrieval is indifferent to such repeats, so
+    it reads the lines in stored order, where those of a lookup lie together and collapse before the shuffle.
+    """
     lookups = (
         lines.groupBy(*_LOOKUP)
-        .agg(*named(first_row_id="min(row_id)", lookup_lines="count(*)", lookup_amount=total("amount")))
+        .agg(*named(first_row_id="min(row_id)", has_many_lines="min(row_id) <> max(row_id)"))
         .selectExpr("*", _LOOKUP_KEY)
     )
     in_force = rules.where(rules.mapping_version == mapping_version)
@@ -82,7 +106,7 @@ def match_lines(
             "lookup_key",
             "run_id",
             "first_row_id",
-            "lookup_lines",
+            "has_many_lines",
             "candidate_id",
             "customer_service_id",
             "billing_amount",
@@ -94,7 +118,7 @@ def match_lines(
     )
     tiers = pairs.groupBy("lookup_key").agg(*named(best_priority="min(priority)"))
     tiered = skew_join(pairs, tiers, "lookup_key").selectExpr("*", "priority = best_priority AS best_tier")
-    return Matches(lines.selectExpr("*", _LOOKUP_KEY), lookups, billing, tiered)
+    return Matches(lines, has_repeats, billing, tiered)
 
 
 def candidates(matches: Matches) -> DataFrame:
@@ -119,24 +143,21 @@ def associations(matches: Matches) -> DataFrame:
 
 def cardinality(matches: Matches) -> DataFrame:
     """Per line and best-tier candidate: how many partners each side has within the run."""
-    links = (
-        matches.best_pairs()
-        .select("lookup_key", "run_id", "lookup_lines", "candidate_id", "customer_service_id")
-        .distinct()
-    )
-    links = materialize(links)
+    links = matches.best_pairs().select("lookup_key", "run_id", "candidate_id", "customer_service_id").distinct()
     per_lookup = links.groupBy("lookup_key").agg(
         *named(line_candidates="count(*)", line_services="count(DISTINCT customer_service_id)")
     )
-    per_candidate = links.groupBy("run_id", "candidate_id").agg(*named(candidate_lines="sum(lookup_lines)"))
-    counted = skew_join(skew_join(links, per_lookup, "lookup_key"), per_candidate, ["run_id", "candidate_id"])
+    lines = matches.lines.select("row_id", "lookup_key")
+    pairs = skew_join(lines, skew_join(links, per_lookup, "lookup_key"), "lookup_key")
+    pairs = materialize(pairs.drop("lookup_key", "customer_service_id"))
+    per_candidate = pairs.groupBy("run_id", "candidate_id").agg(*named(candidate_lines="count(*)"))
     shape = first_match(
         ("one_to_one", "line_candidates = 1 AND candidate_lines = 1"),
         ("one_to_many", "candidate_lines = 1"),
         ("many_to_one", "line_candidates = 1"),
         otherwise="many_to_many",
     )
-    return skew_join(matches.lines.select("row_id", "lookup_key"), counted, "lookup_key").selectExpr(
+    return skew_join(pairs, per_candidate, ["run_id", "candidate_id"]).selectExpr(
         "row_id",
         "candidate_id",
         "run_id",
@@ -153,7 +174,7 @@ def verdicts(matches: Matches) -> DataFrame:
     shared = (
         matches.best_pairs()
         .groupBy("run_id", "candidate_id")
-        .agg(*named(is_shared="max(lookup_lines) > 1 OR min(first_row_id) <> max(first_row_id)"))
+        .agg(*named(is_shared="bool_or(has_many_lines) OR min(first_row_id) <> max(first_row_id)"))
         .where("is_shared")
     )
     status = first_match(
@@ -190,10 +211,9 @@ def classify(matches: Matches) -> DataFrame:
 
 def unbilled_records(matches: Matches) -> DataFrame:
     """Per run, the billing records of its accounts and period that none of its lines retrieved."""
-    spans = matches.lines.groupBy("run_id", "provider", *LOOKUP_ACCOUNTS).agg(
+    spans = matches.deliveries.groupBy("run_id", "provider", *LOOKUP_ACCOUNTS).agg(
         *named(first_day="min(period_start)", last_day="max(period_end)")
     )
-    spans = materialize(spans)
     windows = spans.groupBy("run_id").agg(*named(first_day="min(first_day)", last_day="max(last_day)"))
     accounts = spans.selectExpr("run_id", "provider", f"explode(array({', '.join(LOOKUP_ACCOUNTS)})) AS account")
     scopes = skew_join(accounts.distinct(), windows.where("first_day <= last_day"), "run_id")

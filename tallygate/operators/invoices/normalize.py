@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallygate.functions.dates import month_start
-from tallygate.functions.money import AMOUNT, is_amount, parse_amount, round_to_cents
+from tallygate.functions.money import AMOUNT, checked_amount, is_amount, parse_amount, round_to_cents
 from tallygate.functions.sql import fails, first_match, holds, labels_where, literal, one_of, switch
 from tallygate.functions.text import is_blank, trimmed, without_leading_zeros
-from tallygate.operators.distributed.joins import skew_join
+from tallygate.operators.distributed.joins import drop_ids, id_list, keep_ids, skew_join
 from tallygate.providers import (
     ACCOUNT_LEVEL_FAMILY,
     CHARGE_FAMILIES,
@@ -103,20 +103,24 @@ def classify_rows(rows: DataFrame, providers: Sequence[Provider] = PROVIDERS) ->
 
 
 def failed_runs(rows: DataFrame) -> DataFrame:
-    """The ids of the runs that have a fatal finding."""
-    return rows.where(IS_FATAL).select("run_id").distinct()
+    """The `id_list` of the runs that have a fatal finding."""
+    return id_list(rows.where(IS_FATAL).select("run_id").distinct(), "run_id")
 
 
-def quarantined_rows(rows: DataFrame) -> DataFrame:
-    """All distinct rows of the failed runs, the sound ones included."""
-    return distinct_rows(skew_join(rows, failed_runs(rows), "run_id", "left_semi"))
+def quarantined_rows(rows: DataFrame, failed: DataFrame) -> DataFrame:
+    """All distinct rows of the `failed` runs, the sound ones included."""
+    return distinct_rows(keep_ids(rows, failed))
+
+
+def delivered_lines(rows: DataFrame, providers: Sequence[Provider] = PROVIDERS) -> DataFrame:
+    """The lines of `to_lines`, each as often as it was delivered. Leaving the repeats in saves a shuffle."""
+    charges = drop_ids(rows.where(f"{IS_CHARGE} AND NOT {IS_SUPPRESSED}"), failed_runs(rows))
+    return charges.selectExpr(*line_columns(checked_amount("amount_text"), providers))
 
 
 def to_lines(rows: DataFrame, providers: Sequence[Provider] = PROVIDERS) -> DataFrame:
     """One canonical line per distinct charge that is not suppressed, in the runs that did not fail."""
-    charges = rows.where(f"{IS_CHARGE} AND NOT {IS_SUPPRESSED}")
-    sound = distinct_rows(skew_join(charges, failed_runs(rows), "run_id", "left_anti"))
-    return sound.selectExpr(*line_columns(parse_amount("amount_text"), providers))
+    return distinct_rows(delivered_lines(rows, providers))
 
 
 def line_warnings(lines: DataFrame, *columns: str) -> DataFrame:
@@ -125,13 +129,17 @@ def line_warnings(lines: DataFrame, *columns: str) -> DataFrame:
     return flagged.selectExpr(*columns, f"explode({labels_where(LINE_WARNINGS)}) AS code")
 
 
-def findings(rows: DataFrame, providers: Sequence[Provider] = PROVIDERS) -> DataFrame:
-    """Every fatal finding and warning per source row. Suppressed charges and failed runs hide none."""
-    fatal = rows.where(IS_FATAL).selectExpr("row_id", "run_id", f"explode({labels_where(FATAL_FINDINGS)}) AS code")
+def row_warnings(rows: DataFrame, providers: Sequence[Provider] = PROVIDERS) -> DataFrame:
+    """`(row_id, run_id, code)` for every charge, even a suppressed one or one of a failed run."""
     charges = rows.where(IS_CHARGE).selectExpr(*line_columns(parse_amount("amount_text"), providers))
-    found = fatal.union(line_warnings(charges, "row_id", "run_id")).distinct()
-    failed = failed_runs(rows).selectExpr("run_id", "true AS failed")
-    return skew_join(found, failed, "run_id", "left").selectExpr(
+    return line_warnings(charges, "row_id", "run_id").distinct()
+
+
+def findings(rows: DataFrame, failed: DataFrame, providers: Sequence[Provider] = PROVIDERS) -> DataFrame:
+    """Every fatal finding and warning per source row, and whether its run is among the `failed`."""
+    fatal = rows.where(IS_FATAL).selectExpr("row_id", "run_id", f"explode({labels_where(FATAL_FINDINGS)}) AS code")
+    found = fatal.distinct().union(row_warnings(rows, providers))
+    return skew_join(found, failed.selectExpr("run_id", "true AS failed"), "run_id", "left").selectExpr(
         "row_id",
         "code",
         "run_id",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tallygate.functions.sql import failed_checks, fails, first_match, holds, literal, named
 from tallygate.operators.distributed.joins import skew_join
 from tallygate.operators.distributed.ordering import Earlier, look_back
-from tallygate.operators.journal import JOURNAL_ORDER, distinct_events, event, events_of, last_event
+from tallygate.operators.journal import JOURNAL_ORDER, distinct_events, event, events_of, first_event, last_event
 from tallygate.operators.tickets.planning import LACKS_FORMAL_APPROVAL
 
 APPROVAL_CHANNEL = "servicenow"
@@ -77,7 +77,9 @@ def judge_approvals(events: DataFrame, tickets: DataFrame, tenant_map: DataFrame
         ("superseded", "last_change > struct(plan.ts, plan.event_id)"),
         otherwise="bound",
     )
-    return approvals.selectExpr("event_id", "ticket_id", "plan.event_id AS plan_event_id", f"{verdict} AS verdict", "ts")
+    return approvals.selectExpr(
+        "event_id", "ticket_id", "plan.event_id AS plan_event_id", f"{verdict} AS verdict", "ts"
+    )
 
 
 def judge_claim_uses(events: DataFrame) -> DataFrame:
@@ -141,6 +143,28 @@ def authorize(counted_uses: DataFrame, plans: DataFrame, approvals: DataFrame) -
     )
 
 
+def uncovered_writes(events: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The dispatched writes that no authorization covers. An authorized attempt covers one later write."""
+    attempt = ["ticket_id", "attempt_id"]
+    authority = decisions.groupBy(*attempt).agg(
+        *named(granted=first_event(where="authorized"), first_use=first_event("reason_code"))
+    )
+    dispatches = distinct_events(events, "dispatch").select(*attempt, *JOURNAL_ORDER)
+    writes = look_back(dispatches, attempt, JOURNAL_ORDER, previous=Earlier("max", event()))
+    finding = first_match(
+        ("no_claim_consumed", fails(f"struct(first_use.ts, first_use.event_id) < {event()}")),
+        ("not_authorized", fails(f"granted < {event()}")),
+        ("repeated_write", "previous > granted"),
+    )
+    judged = skew_join(writes, authority, attempt, "left").selectExpr(
+        "event_id",
+        *attempt,
+        f"{finding} AS finding",
+        "CASE WHEN finding = 'not_authorized' THEN first_use.reason_code END AS reason_code",
+    )
+    return judged.where("finding IS NOT NULL")
+
+
 def recorded_gates(events: DataFrame) -> DataFrame:
     """Evaluate each ticket's last recorded checklist, and expose writes that were made despite it."""
     failed = f"filter(sequence(1, {len(GATE_CODES)}), gate -> {fails('get(checklist.gates, gate - 1)')})"

@@ -24,7 +24,9 @@ UNCONDITIONAL_OPERATIONS = ("create_user", "reset_password")
 
 _ON_ACCOUNT = one_of("operation", ACCOUNT_OPERATIONS)
 _ON_RESOURCE = f"({one_of('operation', ASSIGNMENT_OPERATIONS)} AND resource_id IS NOT NULL)"
-_INTENDED = switch("operation", {name: literal(on) for name, on in (ACCOUNT_OPERATIONS | ASSIGNMENT_OPERATIONS).items()})
+_INTENDED = switch(
+    "operation", {name: literal(on) for name, on in (ACCOUNT_OPERATIONS | ASSIGNMENT_OPERATIONS).items()}
+)
 _HELD = "sort_array(array_distinct(array_compact(coalesce(assigned, array()))))"
 
 

@@ -56,7 +56,9 @@ def extract_facts(tickets: DataFrame) -> DataFrame:
     """
     read = evaluate_once(
         tickets.selectExpr("ticket_id", "coalesce(description, '') AS text"),
-        operations=labels_where({name: _mentions(rf"(?i)\b(?:{phrase})\b") for name, phrase in OPERATION_PHRASES.items()}),
+        operations=labels_where(
+            {name: _mentions(rf"(?i)\b(?:{phrase})\b") for name, phrase in OPERATION_PHRASES.items()}
+        ),
         customer_ids=_all(_CUSTOMER, "upper(text)"),
         identifiers=_all(_TARGET, "text"),
         resources=f"transform({_all(_RESOURCE, 'text', group=1)}, name -> btrim(name, '\"'))",

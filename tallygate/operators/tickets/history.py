@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallygate.functions.sql import fails, first_match, literal, named, one_of
 from tallygate.operators.distributed.ordering import Earlier, first_rows, look_back
-from tallygate.operators.journal import JOURNAL_ORDER, distinct_events, event, events_of, first_event, last_event
+from tallygate.operators.journal import JOURNAL_ORDER, event, events_of, first_event, last_event
 
 # The states that a ticket passes through when all goes well, and those of them that it may skip.
 MAIN_PATH = (
@@ -132,7 +132,9 @@ def failure_alerts(events: DataFrame, extra_codes: Sequence[str] = ()) -> DataFr
 
 def claim_leases(events: DataFrame) -> DataFrame:
     """Each claim with its expiry and the time of its first later use."""
-    entries = events_of(events, "claim", "consume").select("ticket_id", "claim_id", *JOURNAL_ORDER, "kind", "expires_at")
+    entries = events_of(events, "claim", "consume").select(
+        "ticket_id", "claim_id", *JOURNAL_ORDER, "kind", "expires_at"
+    )
     # Looking back in reversed journal order is looking ahead.
     history = look_back(
         entries.distinct().selectExpr("*", "~unix_micros(ts) AS reversed_ts", "~event_id AS reversed_id"),

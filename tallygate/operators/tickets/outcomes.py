@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallygate.functions.json import object_at
-from tallygate.functions.secrets import is_secret_name
-from tallygate.functions.sql import fails, first_match, holds, literal, named
+from tallygate.functions.secrets import is_secret_name, unless_sensitive
+from tallygate.functions.sql import fails, first_match, holds, named
 from tallygate.operators.distributed.joins import skew_join
 from tallygate.operators.distributed.ordering import first_rows
 from tallygate.operators.envelopes.identity import LOG_ORDER
@@ -73,6 +73,28 @@ def route_recovery(events: DataFrame) -> DataFrame:
     )
 
 
+def contradicted_outcomes(events: DataFrame) -> DataFrame:
+    """The tickets whose last recorded state is not what the reads of their latest attempt show."""
+    recorded = events.groupBy("ticket_id").agg(
+        *named(
+            recorded_state=f"""{last_event("state", where="kind = 'state' AND state IS NOT NULL")}.state""",
+            latest=last_event("attempt_id", where="kind = 'consume' AND attempt_id IS NOT NULL"),
+        )
+    )
+    claims_success = "recorded_state IN ('verified_success', 'closed')"
+    finding = first_match(
+        ("success_disproved", f"{claims_success} AND outcome = 'failed'"),
+        ("success_unproven", f"{claims_success} AND NOT (outcome <=> 'verified_success')"),
+        ("success_unrecorded", "recorded_state IN ('failed', 'inconclusive') AND outcome = 'verified_success'"),
+    )
+    return (
+        recorded.selectExpr("ticket_id", "latest.attempt_id", "recorded_state")
+        .join(verify_attempts(events), _ATTEMPT, "left")
+        .selectExpr(*_ATTEMPT, "recorded_state", "outcome AS observed_outcome", f"{finding} AS finding")
+        .where("finding IS NOT NULL")
+    )
+
+
 def dispositions(tickets: DataFrame, bound_results: DataFrame) -> DataFrame:
     """Per ticket, from its latest verification result: close it, or leave it open with a safe note."""
     latest = (
@@ -111,11 +133,15 @@ def dispositions(tickets: DataFrame, bound_results: DataFrame) -> DataFrame:
     )
 
 
-def govern(plans: DataFrame, approvals: DataFrame, decisions: DataFrame, closures: DataFrame, events: DataFrame) -> DataFrame:
+def govern(
+    plans: DataFrame, approvals: DataFrame, decisions: DataFrame, closures: DataFrame, events: DataFrame
+) -> DataFrame:
     """One safe outcome per planned ticket, derived from evidence alone, with the note that goes with it."""
     approved = approvals.where("verdict = 'bound'").selectExpr("ticket_id", "true AS is_approved").distinct()
     uses = decisions.groupBy("ticket_id").agg(
-        *named(first_use=first_event("reason_code", "attempt_id"), granted=first_event("attempt_id", where="authorized"))
+        *named(
+            first_use=first_event("reason_code", "attempt_id"), granted=first_event("attempt_id", where="authorized")
+        )
     )
     attempts = (
         uses.selectExpr("*", "if(granted IS NULL, first_use.attempt_id, granted.attempt_id) AS attempt_id")
@@ -163,4 +189,6 @@ def _safe_state(state: str) -> str:
     is_unsafe = f"""{value} NOT IN ('true', 'false')
         AND ({is_secret_name("fact.key")} OR size({finding_kinds(value)}) > 0)"""
     facts = f"map_entries({object_at(f'try_parse_json({state})')})"
-    return f"array_join(transform({facts}, fact -> concat(fact.key, '=', if({is_unsafe}, {literal(WITHHELD)}, {value}))), ', ')"
+    name = f"coalesce({unless_sensitive('fact.key')}, '{WITHHELD}')"
+    pair = f"concat({name}, '=', if({is_unsafe}, '{WITHHELD}', {value}))"
+    return f"array_join(transform({facts}, fact -> {pair}), ', ')"

@@ -151,7 +151,9 @@ def judge_enablement(bound: DataFrame, snapshots: DataFrame) -> DataFrame:
         "snapshot_id", "operation", "implemented AND NOT (status <=> 'blocked') AS handler_ready"
     )
     environments = newest.selectExpr(
-        "environment", "snapshot_id", f"struct(code = '{registry.VALID}' AS valid, write_gate, enabled_operations) AS setup"
+        "environment",
+        "snapshot_id",
+        f"struct(code = '{registry.VALID}' AS valid, write_gate, enabled_operations) AS setup",
     )
     reason = first_match(
         ("no_registry", fails("setup.valid")),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.operators.invoices.matching import CURRENT_VERSION, Matches, match_lines
-from tallygate.operators.invoices.normalize import to_lines
+from tallygate.operators.invoices.normalize import delivered_lines, to_lines
 from tallygate.sources.tables import read_table, read_tables
 
 
@@ -14,12 +14,19 @@ def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_lines(read_table(spark, data_dir, "invoice_rows"))
 
 
-def match_against(lines: DataFrame, data_dir: str, mapping_version: str = CURRENT_VERSION) -> Matches:
+def load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those lines with their repeats left in."""
+    return delivered_lines(read_table(spark, data_dir, "invoice_rows"))
+
+
+def match_against(
+    lines: DataFrame, data_dir: str, mapping_version: str = CURRENT_VERSION, *, has_repeats: bool = True
+) -> Matches:
     """Match `lines` against the billing records and rules in `data_dir`."""
     billing, rules = read_tables(lines.sparkSession, data_dir, "billing_records", "match_rules")
-    return match_lines(lines, billing, rules, mapping_version)
+    return match_lines(lines, billing, rules, mapping_version, has_repeats=has_repeats)
 
 
-def load_matches(spark: SparkSession, data_dir: str, mapping_version: str = CURRENT_VERSION) -> Matches:
-    """All extracted invoices, matched against billing."""
-    return match_against(load_lines(spark, data_dir), data_dir, mapping_version)
+def load_matches(spark: SparkSession, data_dir: str) -> Matches:
+    """All extracted invoices, matched against billing under the current rules."""
+    return match_against(load_deliveries(spark, data_dir), data_dir)

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.operators.invoices import casework, matching, runs, trends
-from tallygate.plans._inputs import load_lines, load_matches
+from tallygate.plans._inputs import load_deliveries, load_lines, load_matches, match_against
 from tallygate.session import concurrently
 from tallygate.sinks.tables import Outputs
 from tallygate.sources.tables import read_table, read_tables
@@ -35,7 +35,8 @@ def service_cost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mapping_version_impact(spark: SparkSession, data_dir: str, proposed_version: str = "v3") -> DataFrame:
     """Replay all invoices under proposed match rules and show what would change before they go live."""
-    passes = (partial(load_matches, spark, data_dir, version) for version in (matching.CURRENT_VERSION, proposed_version))
+    match_under = partial(match_against, load_deliveries(spark, data_dir), data_dir)
+    passes = (partial(match_under, version) for version in (matching.CURRENT_VERSION, proposed_version))
     return trends.rule_change_impact(*concurrently(spark, *passes))
 
 

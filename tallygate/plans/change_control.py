@@ -47,6 +47,12 @@ def authorize_changes(spark: SparkSession, data_dir: str, out_dir: str | None =
     return Outputs(spark, out_dir).save("authorizations", _authority(spark, data_dir).decisions).drop("ts")
 
 
+def unauthorized_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find writes that were dispatched without a claim, against a failed gate, or for a second time."""
+    events = read_table(spark, data_dir, "ticket_events")
+    return authorization.uncovered_writes(events, _authority(spark, data_dir).decisions)
+
+
 def apply_directory_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the authorized changes into a new directory snapshot; the source is never written.
 
@@ -74,7 +80,9 @@ def close_out_tickets(spark: SparkSession, data_dir: str, out_dir: str | None =
     return closures.drop("evidence")
 
 
-def govern_tickets(spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_id: str = "manual") -> DataFrame:
+def govern_tickets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_id: str = "manual"
+) -> DataFrame:
     """One scheduled run: give every open ticket a safe outcome; store its notes, its state and a summary."""
     authority, closures = concurrently(spark, partial(_authority, spark, data_dir), partial(_closures, spark, data_dir))
     governed = materialize(outcomes.govern(*authority, closures, read_table(spark, data_dir, "ticket_events")))

@@ -42,6 +42,11 @@ def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.field_violations(*_log_and_baseline(spark, data_dir))
 
 
+def request_advisories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what validation lets pass: unlisted choices, states that contradict parameters, undated approvals."""
+    return validation.advisories(validation.validate(*_log_and_baseline(spark, data_dir)))
+
+
 def scan_prohibited_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate secret-like names, secret-like values and oversized strings in all logged messages."""
     return prohibited.locate_findings(_log(spark, data_dir))

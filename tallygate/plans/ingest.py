@@ -22,7 +22,9 @@ _SERVICE = ("invoice_id", "supplier_invoice_account AS account", "service_id_nor
 _CHARGE = ("description", "period_start", "period_end", "amount")
 
 
-def index_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None) -> DataFrame:
+def index_sources(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Catalogue the landing zone with sizes and checksums; report ambiguous, repeated and missing packages.
 
     Without `landing_dir`, the packages of the `invoice_files` table are staged and catalogued.
@@ -37,6 +39,12 @@ def verify_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.check_intake(*read_tables(spark, data_dir, "invoice_files", "recon_runs"))
 
 
+def verify_manifest_binding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each package really holds the one account, invoice and period that its manifest declares."""
+    declared = read_table(spark, data_dir, "invoice_files").where("manifest IS NOT NULL")
+    return intake.check_manifest_binding(declared, parse_packages(spread(declared)).lines())
+
+
 def unpack_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate and unpack all archives, storing the safe members and one unpack record per archive."""
     packages = read_table(spark, data_dir, "invoice_files").where(archives.IS_ARCHIVE)
@@ -55,7 +63,9 @@ def route_packages(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.route(archives.open_packages(spread(packages))).drop("path", "members")
 
 
-def parse_folder(spark: SparkSession, input_dir: str, out_dir: str | None = None, provider: str | None = None) -> DataFrame:
+def parse_folder(
+    spark: SparkSession, input_dir: str, out_dir: str | None = None, provider: str | None = None
+) -> DataFrame:
     """Parse the packages in a folder into JSON lines and warnings, accounting and a quarantine list.
 
     Give `provider` for a folder of one supplier's files, or leave it out for one subfolder per supplier.

@@ -19,8 +19,9 @@ def classify_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_findings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the warnings and fatal findings of every row, and quarantine all rows of failed runs."""
     rows = read_table(spark, data_dir, "invoice_rows")
+    failed = normalize.failed_runs(rows)
     saved = Outputs(spark, out_dir).save_all(
-        findings=normalize.findings(rows), quarantined_rows=normalize.quarantined_rows(rows)
+        findings=normalize.findings(rows, failed), quarantined_rows=normalize.quarantined_rows(rows, failed)
     )
     return saved["findings"]
 

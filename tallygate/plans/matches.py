@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.functions.sql import literal
 from tallygate.operators.invoices import investigation, lookups, matching, reports
-from tallygate.plans._inputs import load_lines, load_matches
+from tallygate.plans._inputs import load_deliveries, load_lines, load_matches
 from tallygate.session import materialize
 from tallygate.sinks.tables import Outputs
 from tallygate.sources.billing import CURRENT_MAPPING, BillingMapping, open_billing, take_snapshot, validate_schema
@@ -15,7 +15,7 @@ from tallygate.sources.tables import read_table, read_tables
 
 def resolve_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each run's billing period from its invoice, and block unapproved mismatches."""
-    return lookups.decide_periods(load_lines(spark, data_dir), read_table(spark, data_dir, "recon_runs"))
+    return lookups.decide_periods(load_deliveries(spark, data_dir), read_table(spark, data_dir, "recon_runs"))
 
 
 def read_billing_snapshot(
@@ -84,8 +84,11 @@ def raw_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exception_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Freeze, per run, the unresolved lines and billing-only records that go to investigation."""
-    exceptions = reports.exceptions(reports.report_rows(load_matches(spark, data_dir)))
-    return Outputs(spark, out_dir).table("exceptions", "run_id").replace(exceptions.sortWithinPartitions("run_id"))
+    matches = load_matches(spark, data_dir)
+    frozen = Outputs(spark, out_dir).table("exceptions", "run_id")
+    exceptions = reports.exceptions(reports.report_rows(matches)).sortWithinPartitions("run_id")
+    frozen.upsert(exceptions, clearing=matches.deliveries.select("run_id").distinct())
+    return frozen.read()
 
 
 def exception_evidence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -41,7 +41,12 @@ def extract_ticket_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def triage_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept only tickets with exactly one customer, operation and target."""
     return planning.triage(read_table(spark, data_dir, "tickets")).selectExpr(
-        "ticket_id", "triage_code IS NULL AS accepted", "triage_code AS reason_code", "customer_id", "operation", "target"
+        "ticket_id",
+        "triage_code IS NULL AS accepted",
+        "triage_code AS reason_code",
+        "customer_id",
+        "operation",
+        "target",
     )
 
 
@@ -95,7 +100,9 @@ def check_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find approvals and claims that were consumed more than once."""
-    uses = distinct_events(_journal(spark, data_dir), "consume").select(*JOURNAL_ORDER, "ticket_id", "ref_id", "claim_id")
+    uses = distinct_events(_journal(spark, data_dir), "consume").select(
+        *JOURNAL_ORDER, "ticket_id", "ref_id", "claim_id"
+    )
     return authorization.count_uses(uses).select(
         "event_id", "ticket_id", "approval_use", "claim_use", "replay", "first_event_id"
     )
@@ -121,6 +128,11 @@ def audit_ticket_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.audit_states(_journal(spark, data_dir))
 
 
+def audit_recorded_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find tickets recorded as successful against the evidence, or as failed although the change took effect."""
+    return outcomes.contradicted_outcomes(_journal(spark, data_dir))
+
+
 def ticket_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each scheduled run with six counters, a bounded list of tickets and a cursor."""
     return history.summarize_polls(history.poll_outcomes(_journal(spark, data_dir)))

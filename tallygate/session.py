@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -48,11 +47,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_all(*tables: DataFrame) -> list[DataFrame]:
-    """Materialize several independent DataFrames side by side."""
-    return concurrently(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     shared_folder(spark)

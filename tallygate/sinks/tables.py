@@ -14,14 +14,14 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from tallygate.functions.sql import named
 from tallygate.operators.distributed.joins import skew_join
 from tallygate.session import concurrently
 from tallygate.sinks.folders import Folder
 
-_SCHEMA_FILE = "_schema.json"
+_LAYOUT_FILE = "_layout.json"
 
 
 class Commit(NamedTuple):
@@ -80,16 +80,18 @@ class OutputTable:
         return f"{self.folder.uri}/{self.commits()[-1].folder}"
 
     def read(self) -> DataFrame:
-        """The current rows."""
+        """The current rows. Schema, key and format are stored with them, so a reader need not know them."""
         commits = self.commits()
         if not commits:
             raise FileNotFoundError(f"Nothing has been committed to {self.folder.uri}")
-        rows = self._scan(commits)
-        if self.key and len(commits) > 1:
-            newest = self._scan(commits[1:]).groupBy(*self.key).agg(*named(_newest="max(commit)"))
-            current = skew_join(rows, newest, self.key, "left").where("_newest IS NULL OR commit = _newest")
-            rows = current.selectExpr(*rows.columns)
-        return rows.where("_cleared IS NULL").drop("commit", "_cleared")
+        layout = json.loads(self.folder.read_text(f"{commits[-1].folder}/{_LAYOUT_FILE}"))
+        schema, key = StructType.fromJson(layout["schema"]), layout["key"]
+        rows = self._scan(commits, schema, layout["format"])
+        if key and len(commits) > 1:
+            changes = self._scan(commits[1:], schema, layout["format"])
+            newest = changes.groupBy(*key).agg(*named(_newest="max(commit)"))
+            rows = skew_join(rows, newest, key, "left").where("_newest IS NULL OR commit = _newest")
+        return rows.where("_cleared IS NULL").selectExpr(*schema.names)
 
     def not_yet_stored(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key the table does not hold."""
@@ -99,7 +101,7 @@ class OutputTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them as read back."""
-        self._commit(_as_stored(rows), _next_number(self.commits()), "full")
+        self._commit(rows, _next_number(self.commits()), "full")
         return self.read()
 
     def upsert(self, rows: DataFrame, *, batch: int | None = None, clearing: DataFrame | None = None) -> None:
@@ -113,7 +115,7 @@ class OutputTable:
             if batch < number:
                 return
             number = batch
-        changes = _as_stored(rows)
+        changes = rows
         if commits and clearing is not None:
             markers = clearing.selectExpr(*{*self.key, *self.partition_by}, "true AS _cleared")
             changes = changes.unionByName(markers, allowMissingColumns=True)
@@ -123,11 +125,12 @@ class OutputTable:
         untouched = self.read()
         if self.key:
             untouched = skew_join(untouched, changes.select(*self.key).distinct(), self.key, "left_anti")
-        self._commit(changes.unionByName(_as_stored(untouched)), number, "full")
+        self._commit(changes.unionByName(untouched, allowMissingColumns=True), number, "full")
 
     def _commit(self, rows: DataFrame, number: int, kind: str) -> None:
         folder = f"commit={number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
-        self.folder.write_text(f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
+        layout = {"schema": rows.drop("_cleared").schema.jsonValue(), "key": self.key, "format": self.file_format}
+        self.folder.write_text(f"{folder}/{_LAYOUT_FILE}", json.dumps(layout))
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.save(
@@ -139,12 +142,10 @@ class OutputTable:
             **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"},
         )
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        stored = StructType.fromJson(json.loads(self.folder.read_text(f"{commits[-1].folder}/{_SCHEMA_FILE}")))
-        schema = StructType([*stored, StructField("commit", StringType())])
+    def _scan(self, commits: Sequence[Commit], schema: StructType, file_format: str) -> DataFrame:
+        stored = StructType([*schema, StructField("_cleared", BooleanType()), StructField("commit", StringType())])
         paths = [f"{self.folder.uri}/{commit.folder}" for commit in commits]
-        rows = self.spark.read.load(paths, format=self.file_format, schema=schema, basePath=self.folder.uri)
-        return rows.selectExpr(*schema.names) if self.partition_by else rows
+        return self.spark.read.load(paths, format=file_format, schema=stored, basePath=self.folder.uri)
 
 
 class Outputs:
@@ -172,9 +173,5 @@ class Outputs:
         return dict(zip(tables, saved))
 
 
-def _as_stored(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "CAST(NULL AS boolean) AS _cleared")
-
-
 def _next_number(commits: Sequence[Commit]) -> int:
     return commits[-1].number + 1 if commits else 0

@@ -70,7 +70,9 @@ class RequestGate(StreamJob):
         if self.counts.exists():
             counts = counts.unionByName(self.counts.read())
         return counts.groupBy(*_DAY_AND_CODE).agg(
-            *named(requests="sum(requests)", first_logged_at="min(first_logged_at)", last_logged_at="max(last_logged_at)")
+            *named(
+                requests="sum(requests)", first_logged_at="min(first_logged_at)", last_logged_at="max(last_logged_at)"
+            )
         )
 
 

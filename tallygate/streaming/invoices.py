@@ -40,7 +40,7 @@ class PackageReconciler(StreamJob):
         lines = parsed.lines().selectExpr("* EXCEPT (run_id)", "file_id AS run_id")
 
         def store_report() -> None:
-            report = reports.raw(match_lines(lines, self.billing, self.rules))
+            report = reports.raw(match_lines(lines, self.billing, self.rules, has_repeats=False))
             self.report.upsert(report.withColumnRenamed("run_id", "file_id"), batch=batch_id)
 
         concurrently(

@@ -55,8 +55,12 @@ class _Maker(random.Random):
         files = [random_package(self, file_id) for file_id in range(100, 460)]
         for file in files:
             manifest = {"account": self.mostly("A", " "), "invoice_id": "I", "parser_contract": "p", **self.period()}
-            manifest |= {"size_bytes": len(file["content"]), "sha256": hashlib.sha256(file["content"]).hexdigest().upper()}
-            file["manifest"] = self.mostly(self.holed(manifest | {"selection_scope": "single_invoice"}, rate=0.01), None)
+            manifest |= {
+                "size_bytes": len(file["content"]), "sha256": hashlib.sha256(file["content"]).hexdigest().upper()
+            }
+            file["manifest"] = self.mostly(
+                self.holed(manifest | {"selection_scope": "single_invoice"}, rate=0.01), None
+            )
             file["run_id"] = self.mostly(file["run_id"], 100, 999)
         runs = [self.run(run_id, PROVIDERS[run_id % 6], "") for run_id in range(1, 40)]
         runs += [self.run(file["file_id"], file["provider"], file["path"]) for file in files]
@@ -65,7 +69,9 @@ class _Maker(random.Random):
         return {
             "recon_runs": runs,
             "invoice_files": files,
-            "invoice_rows": self.delivered(rows, "row_id run_id provider source_file source_row loaded_at record_family amount_text"),
+            "invoice_rows": self.delivered(
+                rows, "row_id run_id provider source_file source_row loaded_at record_family amount_text"
+            ),
             "billing_records": self.delivered(billing, "candidate_id", rate=0.06),
             "match_rules": [self.rule(*key) for key in itertools.product(PROVIDERS, ("v1", "v2", "v3"), range(4))][:-4],
             "run_events": self.delivered(self.run_events(rows), "event_id run_id ts kind", rate=0.01),
@@ -73,7 +79,9 @@ class _Maker(random.Random):
 
     def run(self, run_id, provider, path):
         environment = self.pick("prod", "dev")
-        expiry = self.pick("2024-01-01T00:00:00Z", "2023-10-01T10:00:00+10:00", "2024-01-01T00:00:00", "2024-02-30T00:00:00Z")
+        expiry = self.pick(
+            "2024-01-01T00:00:00Z", "2023-10-01T10:00:00+10:00", "2024-01-01T00:00:00", "2024-02-30T00:00:00Z"
+        )
         receipt = {"environment": environment, "provider": provider, "source_path": path, "purpose": "reconciliation"}
         requested = self.period() if self.random() < 0.2 else {}
         row = {
@@ -111,7 +119,9 @@ class _Maker(random.Random):
             "alternate_id": self.pick(None, None, " ", f" c{self.randrange(9)}"),
             "description": self.pick("Link", "Link", "", ' a,"b"\r\n\n🙂\\ ', "\r"),
             **self.period(),
-            "amount_text": self.pick("1e3", None, "1,200.00") if is_broken else self.pick("10", "10", " -2.665", "0", "12"),
+            "amount_text": self.pick("1e3", None, "1,200.00") if is_broken else self.pick(
+                "10", "10", " -2.665", "0", "12"
+            ),
             "suppress_reason": self.mostly(None, " ", " disputed "),
             "source_fields": [{"name": "n", "value": 'v,"'}] * self.randrange(3),
             "loaded_at": START,
@@ -143,14 +153,20 @@ class _Maker(random.Random):
 
     def run_events(self, rows):
         events = []
-        binding = dict.fromkeys("schema_version environment run_ref mapping_version schema_fingerprint input_hash account".split(), "x")
+        binding = dict.fromkeys(
+            "schema_version environment run_ref mapping_version schema_fingerprint input_hash account".split(), "x"
+        )
         for run_id in [*range(41), *[HOT] * 12]:
             for stage in range(1, self.pick(6, 8, 13, 13, 13 if run_id == HOT else 15)):
-                status = self.mostly("completed", "skipped", "skipped", "running", "running", run_id % 4 == 0 and "failed" or None)
+                status = self.mostly(
+                    "completed", "skipped", "skipped", "running", "running", run_id % 4 == 0 and "failed" or None
+                )
                 stage_event = {"kind": "stage", "stage_no": self.mostly(stage, 12, 14, 0), "status": status}
                 events.append({"run_id": run_id, "ts": at(stage // 2 * 60 * 24 * self.pick(1, 5)), **stage_event})
             for kind in ("request", "request", "response", "frozen", "frozen", "stored", "stored")[self.mostly(0, 3):]:
-                artifact = {"path": self.mostly("a", "b"), "sha256": self.mostly(self.pick("ab", "AB"), "cd"), "size_bytes": 1}
+                artifact = {
+                    "path": self.mostly("a", "b"), "sha256": self.mostly(self.pick("ab", "AB"), "cd"), "size_bytes": 1
+                }
                 events.append({"run_id": run_id, "kind": self.mostly(kind, "other"), "binding": binding, **artifact})
         for row in self.choices(rows, k=1500):
             kind = self.pick("evidence", "review") if self.random() < 0.99 else "association"
@@ -174,11 +190,15 @@ class _Maker(random.Random):
         ids = itertools.count()
         lives = [*range(262), *range(200, 262), *[HOT] * 120]
         events = [event for ticket_id in lives for event in self.ticket_life(ticket_id, ids)]
-        snapshots = [messages.snapshot(0), messages.snapshot(90), messages.snapshot(91, environment="dev", write_gate=None)]
+        snapshots = [
+            messages.snapshot(0), messages.snapshot(90), messages.snapshot(91, environment="dev", write_gate=None)
+        ]
         snapshots.append(messages.snapshot(92, environment="test", enabled_operations=["enable_user", None]))
         for number in range(1, 80):
             text = messages.spelled(self, messages.mutated(self, messages.REGISTRY))
-            snapshots.append(messages.snapshot(number, text, environment="uat", tools=self.pick(["b", "a", "a"], ["c", None], None)))
+            snapshots.append(
+                messages.snapshot(number, text, environment="uat", tools=self.pick(["b", "a", "a"], ["c", None], None))
+            )
         return {
             "tickets": tickets,
             "ticket_events": self.delivered(events, "event_id ticket_id ts kind", rate=0.01),
@@ -198,7 +218,7 @@ class _Maker(random.Random):
             "automation_enabled": True,
             "token_tenant_id": tenant.upper(),
             "organization_id": tenant,
-            "allowed_operations": [*self.sample(OPERATIONS, 8), None],
+            "allowed_operations": ["disable_user", *self.sample(OPERATIONS, 8), None],
             "approvers": ["pat", None],
         }
         return row if number < 4 else self.holed(row, ("mapping_id", "customer_id"), rate=0.2)
@@ -246,15 +266,23 @@ class _Maker(random.Random):
             "missing_fields": self.mostly([], [None], None),
             "ambiguities": self.mostly([], ["which one"], None),
         }
+        if ticket_id == HOT:
+            sound = {"environment": "prod", "status": "new", "formal_approval": "approved", "in_scope": True}
+            sound |= {"customer_ids": ["C0"], "operations": ["disable_user"], "targets": ["t0-u1"]}
+            return row | sound | {"assigned_to": "automation", "identifier_type": "object_id"}
         return row | self.holed(optional, rate=0.01)
 
     def ticket_life(self, ticket_id, ids):
         """One attempt at a change, each step of which now and then goes wrong."""
         clock = self.pick(0, 0, 60, 9 * 24 * 60)
         approval_id, attempt = next(ids), f"a{self.randrange(2)}"
-        binding = {"fingerprint": "b", "assertion_id": "i", "assertion_sha256": "s", "issued_at": START, "expires_at": at(9)}
+        binding = {
+            "fingerprint": "b", "assertion_id": "i", "assertion_sha256": "s", "issued_at": START, "expires_at": at(9)
+        }
         facts = [{"name": "on", "value": "true"}, {"name": "id", "value": "7"}]
-        kinds = ["plan", "approval", *self.mostly([], ["plan"]), "gates", "claim", "consume", *self.mostly([], ["consume"])]
+        kinds = [
+            "plan", "approval", *self.mostly([], ["plan"]), "gates", "claim", "consume", *self.mostly([], ["consume"])
+        ]
         kinds += ["dispatch", self.pick("response", "response", "assertion", "dispatch"), *["read"] * self.randrange(6)]
         for kind in kinds[: self.mostly(99, 1, 2, 4)]:
             clock += self.mostly(1, 0, 0, -1)

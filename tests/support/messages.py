@@ -15,7 +15,16 @@ MODES = ("planning", "execution_binding", "execute", "execute_explicit", "verify
 ODD_VALUES = (
     *(None, True, False, 0, 1, 1.5, 2.0, 10**25, "", "true", "1.0", [], {}, ["a", 1], ["a", None], ["a"] * 4),
     *("x\n", "é", "a b", "x" * 65, "x" * 129, "x" * 513, "🙂" * 32, "🙂" * 4096, "x" * 4097, "x" * 33_000),
-    *("delete_user", "Disable-User", "execute", "high", "F" * 64, "0" * 32, "{" + GUID + "}", "urn:uuid:" + GUID.upper()),
+    *(
+        "delete_user",
+        "Disable-User",
+        "execute",
+        "high",
+        "F" * 64,
+        "0" * 32,
+        "{" + GUID + "}",
+        "urn:uuid:" + GUID.upper(),
+    ),
     *("Bearer x", "bEARER\tx", "Bearerx", "see -----begin made up private key-----", ".".join(["a" * 20] * 3) + "\n"),
     *({"nested": [{"apiToken": None}]}, {"Graph-URL": {"a.b": "Bearer x"}}, [[[["bearer x"]]]], {'q"\\': "\\"}),
 )
@@ -64,7 +73,9 @@ REGISTRY = {
 
 def snapshot(snapshot_id, registry=REGISTRY, **more):
     """A row of `registry_snapshots` that enables everything."""
-    row = {"snapshot_id": snapshot_id, "environment": "prod", "taken_at": START, "write_gate": True, "tools": ["a", "b"]}
+    row = {
+        "snapshot_id": snapshot_id, "environment": "prod", "taken_at": START, "write_gate": True, "tools": ["a", "b"]
+    }
     text = json.dumps(registry) if isinstance(registry, dict) else registry
     return row | {"enabled_operations": list(REGISTRY["operations"]), "registry": text} | more
 
@@ -124,7 +135,10 @@ def result(asked, **changes):
     body = {name: lookup(asked, path) for name, path in BOUND_FIELDS.items()}
     body |= {name: hashlib.sha256(lookup(asked, path).encode()).hexdigest() for name, path in HASHED_FIELDS.items()}
     body |= {"request_id": asked["request_id"], "status": "verified_success", "write_attempted": "yes"}
-    return {"kind": "operation_verification", "result": body | {"verified": True, "observed_state": {"done": True}} | changes}
+    return {
+        "kind": "operation_verification",
+        "result": body | {"verified": True, "observed_state": {"done": True}} | changes,
+    }
 
 
 def mutated(rng, document):
@@ -144,7 +158,9 @@ def mutated(rng, document):
 
 def spelled(rng, document):
     """JSON text in one of several spellings; now and then deliberately corrupted."""
-    text = json.dumps(document, sort_keys=rng.random() < 0.5, ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 1]))
+    text = json.dumps(
+        document, sort_keys=rng.random() < 0.5, ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 1])
+    )
     text = rng.choice([text, text.replace("Token", "T\\u006fken").replace('":', '"\n :')])
     corrupted = [None, "", "7", "null", "[]", text[:-1], text + " x", text + "]", text + ",1", text + text]
     corrupted += [text[:-1] + ',"a":NaN}', text[:-1] + ',"a":1,"a":1}', text[:-1] + ",}", '"Bearer x"', f" {text}\n"]

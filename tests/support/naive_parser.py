@@ -31,7 +31,9 @@ def members_of(file):
     try:
         archive = zipfile.ZipFile(io.BytesIO(file["content"]))
         for entry in archive.infolist():
-            odd_name = re.search(r"^/|\\|(^|/)\.\.(/|$)", entry.filename) or archive.namelist().count(entry.filename) > 1
+            odd_name = re.search(
+                r"^/|\\|(^|/)\.\.(/|$)", entry.filename
+            ) or archive.namelist().count(entry.filename) > 1
             require(not odd_name and entry.external_attr >> 28 != 0xA and not entry.flag_bits % 2, "UNSAFE_ARCHIVE")
         require(sum(e.file_size for e in archive.infolist()) <= 100 * len(file["content"]), "UNSAFE_ARCHIVE")
         require(archive.testzip() is None, "CORRUPT_ARCHIVE")
@@ -145,7 +147,9 @@ def page_text(file, members):
     for page, number, (first, *words) in records:
         require(first != "SVC" or len(words) >= 4)
         description = clean("".join(words[4:]))
-        yield charge(number, *headers[0], words[0], description, *words[1:4], source_page=page) if first == "SVC" else None
+        yield charge(
+            number, *headers[0], words[0], description, *words[1:4], source_page=page
+        ) if first == "SVC" else None
 
 
 def csv_records(content, *headers):
@@ -198,7 +202,9 @@ def workbook(file, members):
         strings = list(ElementTree.fromstring(decoded(members.get(packages.STRINGS, b"<sst/>"))))
         rows = {
             int(row.get("r")): {
-                cell.get("r")[0]: clean("".join((strings[int(cell[0].text)] if cell.get("t") == "s" else cell).itertext()))
+                cell.get("r")[0]: clean(
+                    "".join((strings[int(cell[0].text)] if cell.get("t") == "s" else cell).itertext())
+                )
                 for cell in row
             }
             for row in sheet.iterfind("{*}sheetData/{*}row")

@@ -87,7 +87,9 @@ def template_for(request, definition):
     an_id, safe = "[A-Za-z0-9][A-Za-z0-9._:-]{0,127}", "[A-Za-z0-9][A-Za-z0-9 ._:@/#-]{0,255}"
     digest, version, signed = "[a-f0-9]{64}", r"1\.0", {"assertion": ".{32,8192}"}
     base = dict(schema_version=version, operation_schema_version=version, request_id=an_id, correlation_id=an_id)
-    base |= dict(mode=anything, operation=anything, intended_state=anything, cmdb_tenant_id=guid, tenant_assertion=signed)
+    base |= dict(
+        mode=anything, operation=anything, intended_state=anything, cmdb_tenant_id=guid, tenant_assertion=signed
+    )
     base["ticket"] = dict(table="incident|sc_req_item", sys_id="[0-9a-fA-F]{32}", number=safe, state_version=safe)
     base["customer"] = dict(id=safe, name=safe, cmdb_record_id=safe, automation_enabled=lambda value: value is True)
     base["target"] = dict(

@@ -20,7 +20,9 @@ MAPPING = {"mapping_id": 1, "customer_id": "C", "active": True, "automation_enab
 def ticket(ticket_id=1, **changes):
     row = {"ticket_id": ticket_id, "ticket_table": "incident", "ticket_number": f"INC{ticket_id}", "opened_at": START}
     row |= {"status": "new", "assigned_to": "automation", "in_scope": True, "description": "private prose"}
-    return row | {"customer_ids": ["C"], "operations": ["disable_user"], "targets": ["kim"], "identifier_type": "object_id"} | changes
+    return row | {
+        "customer_ids": ["C"], "operations": ["disable_user"], "targets": ["kim"], "identifier_type": "object_id"
+    } | changes
 
 
 def user(object_id, **changes):
@@ -38,7 +40,9 @@ def test_notes_state_the_plan_or_the_stop_and_no_prose(spark):
     plans = by("ticket_id", planned(spark, *tickets))
     high, standard, blocked, unrelated = (plans[number]["note"] for number in (1, 2, 3, 4))
     assert high.splitlines()[0] == "HIGH RISK M365 ACTION - DISABLE_USER"
-    assert all(part in high for part in ("INC1", "tenant-1", "kim", "disable_user", "high", plans[1]["plan_fingerprint"]))
+    assert all(
+        part in high for part in ("INC1", "tenant-1", "kim", "disable_user", "high", plans[1]["plan_fingerprint"])
+    )
     assert "HIGH RISK" not in standard and re.findall("^Risk: (.*)", standard, re.M) == ["standard"]
     assert "TARGET_NOT_FOUND" in blocked and unrelated is None
     assert "prose" not in high + standard + blocked
@@ -57,7 +61,9 @@ def test_planning_twice_stores_each_plan_note_and_marker_once(spark, awkward, ou
         plans = rows_of(change_control.plan_changes(spark, awkward.dir, out_dir))
     out = Outputs(spark, out_dir)
     assert_same(out.table("plans", "ticket_id").read(), plans, ignoring=["note", "resource_id"])
-    assert by("ticket_id", out.table("notes").read(), "note") == {row["ticket_id"]: row["note"] for row in plans if row["note"]}
+    assert by("ticket_id", out.table("notes").read(), "note") == {
+        row["ticket_id"]: row["note"] for row in plans if row["note"]
+    }
     markers = by("ticket_id", out.table("evaluation_markers", "ticket_id").read())
     assert markers.keys() == {row["ticket_id"] for row in plans if row["reason_code"] == "NOT_M365"}
 
@@ -107,7 +113,9 @@ def test_the_change_log_shows_each_change_against_the_one_before(spark):
     )
     source = frame(spark, "directory_objects", user("kim", account_enabled=True, assigned=["sku", None, "sku"]))
     log = directory.change_log(changes, source)
-    assert [tuple(row) for row in log.orderBy("ticket_id").select("state_before", "state_after", "action").collect()] == [
+    assert [
+        tuple(row) for row in log.orderBy("ticket_id").select("state_before", "state_after", "action").collect()
+    ] == [
         (True, False, "write"),
         (False, False, "no_op"),
         (False, True, "write"),

@@ -27,7 +27,10 @@ def test_a_join_to_the_own_aggregate_is_split_even_before_grouping_by_the_key(sp
     rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 > 0, 0, id) AS key", "id")
     sizes = rows.groupBy("key").count()
     with settings(spark, SMALL_PARTITIONS):
-        plain, split = (joined.groupBy("key").sum("id", "count") for joined in (rows.join(sizes, "key"), skew_join(rows, sizes, "key")))
+        plain, split = (
+            joined.groupBy("key").sum("id", "count")
+            for joined in (rows.join(sizes, "key"), skew_join(rows, sizes, "key"))
+        )
         assert "skew=true" not in executed_plan(plain, capsys)
         assert "skew=true" in executed_plan(split, capsys)
         assert_same(split, plain)
@@ -42,7 +45,10 @@ def test_first_rows_are_cut_before_the_shuffle(spark, capsys):
 @pytest.mark.parametrize(("group_rows", "is_sliced"), [("10", True), ("100000", False)])
 def test_looking_back_is_exact_for_a_hot_null_key_at_a_single_instant(spark, capsys, group_rows, is_sliced):
     rows = spark.range(900).selectExpr(
-        "if(id % 3 = 0, NULL, id % 50) AS key", "if(id % 3 = 0, 0, id % 7) AS ts", "id", "nullif(hash(id) % 3, 0) AS value"
+        "if(id % 3 = 0, NULL, id % 50) AS key",
+        "if(id % 3 = 0, 0, id % 7) AS ts",
+        "id",
+        "nullif(hash(id) % 3, 0) AS value",
     )
     expected, seen = [], {}
     for row in sorted(rows_of(rows), key=lambda row: (row["ts"], row["id"])):
@@ -50,7 +56,9 @@ def test_looking_back_is_exact_for_a_hot_null_key_at_a_single_instant(spark, cap
         expected.append(row | {f.__name__: f(earlier) if earlier else None for f in (sum, max, min)})
         earlier += [row["value"]] if row["value"] else []
     with settings(spark, {GROUP_ROWS_SETTING: group_rows}):
-        result = look_back(rows, ["key"], ["ts", "id"], **{name: Earlier(name, "value") for name in ("sum", "max", "min")})
+        result = look_back(
+            rows, ["key"], ["ts", "id"], **{name: Earlier(name, "value") for name in ("sum", "max", "min")}
+        )
     assert ("_slice" in executed_plan(result, capsys)) == is_sliced
     assert_same(result, expected)
 
@@ -62,7 +70,9 @@ def test_components_of_long_chains_stars_and_pairs(spark, group_rows):
     edges = [(0, a, b) for a, b in zip(chain, chain[1:])] + [(0, star[0], leaf) for leaf in star]
     edges += [(scope, a, b) for scope, (a, b) in enumerate(twos)] * 2
     with settings(spark, {GROUP_ROWS_SETTING: group_rows}):
-        labels = by("node", connected_components(spark.createDataFrame(edges, "scope long, a long, b long")), "component")
+        labels = by(
+            "node", connected_components(spark.createDataFrame(edges, "scope long, a long, b long")), "component"
+        )
     found = {frozenset(node for node in labels if labels[node] == label) for label in set(labels.values())}
     assert found == set(map(frozenset, [chain, star, *twos]))
 

@@ -32,7 +32,9 @@ def requests_of(data):
     approved = baseline_of(data)
     requests = [row for row in messages_of(data) if row["direction"] == "request"]
     return [
-        row | {"code": naive.verdict(row["payload"], approved), "definition": naive.definition_for(row["body"], approved)}
+        row | {
+            "code": naive.verdict(row["payload"], approved), "definition": naive.definition_for(row["body"], approved)
+        }
         for row in requests
     ]
 
@@ -127,7 +129,15 @@ def test_drift_equals_the_naive_version(spark, data):
         seen = entries(row)
         for key in {key for key, _ in approved.items() ^ seen.items()}:
             drift = "extra" if key not in approved else "changed" if key in seen else "missing"
-            expected.append(dict(snapshot_id=row["snapshot_id"], kind=key[0], name=key[1], environment=row["environment"], drift=drift))
+            expected.append(
+                dict(
+                    snapshot_id=row["snapshot_id"],
+                    kind=key[0],
+                    name=key[1],
+                    environment=row["environment"],
+                    drift=drift,
+                )
+            )
     assert_same(envelopes.registry_drift(spark, data.dir), expected)
 
 
@@ -183,7 +193,7 @@ def test_error_texts_repeat_nothing_from_the_request(spark):
     assert len(verdict["errors"]) > 4 and not any("hunter2" in error for error in verdict["errors"])
 
 
-@pytest.mark.parametrize("depth", [900, 3000])
+@pytest.mark.parametrize("depth", [900, 30_000])
 def test_secrets_are_found_at_great_depth(spark, depth):
     nested = "[" * depth + '{"token":1}' + "]" * depth
     found = prohibited.locate_findings(frame(spark, "envelope_log", message(1, nested)))
@@ -192,6 +202,28 @@ def test_secrets_are_found_at_great_depth(spark, depth):
     assert judge(spark, [deep_request])[0]["safe_reason_code"] == INVALID
 
 
+def test_advisories_cover_valid_requests_only(spark, tmp_path):
+    listing_plans = json.loads(json.dumps(REGISTRY))
+    listing_plans["operations"]["disable_user"]["intended_state_schema"]["properties"]["plans"] = {"type": "array"}
+    approval = request("execution_binding")["approval"]
+    payloads = [
+        request(intended_state={"done": True, "plans": ["b", "a"]}),
+        request("verify_only", intended_state={"done": True, "plans": []}),
+        request("execution_binding", approval=approval | {"approved_at": "2024-03-01T10:00:00+10:00"}),
+        request(parameters={"evidence": "malformed", "tier": "gold"}),
+        request(parameters={"evidence": "ref-1", "tier": "gold"}),
+        request(intended_state={"done": True, "plans": ["a"]}),
+        request("execution_binding", approval=approval | {"approved_at": "yesterday"}),
+    ]
+    log = [message(number, payload) for number, payload in enumerate(payloads)] * 2
+    data = Dataset.write(tmp_path, envelope_log=log, registry_snapshots=[snapshot(1, listing_plans)])
+    assert sorted(map(tuple, envelopes.request_advisories(spark, data.dir).collect())) == [
+        (4, "parameters.tier", "not_a_listed_choice"),
+        (5, "intended_state.plans", "contradicts_parameter"),
+        (6, "approval.approved_at", "not_a_zoned_time"),
+    ]
+
+
 def test_valid_registries_are_flattened(spark, tmp_path, out_dir):
     data = Dataset.write(tmp_path / "data", registry_snapshots=[snapshot(1), snapshot(2, "[]")])
     envelopes.validate_registries(spark, data.dir, out_dir)

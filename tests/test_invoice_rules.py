@@ -47,7 +47,9 @@ def test_request_hashes_follow_exactly_the_line_identities(spark):
     assert hashes([charge(2, amount_text="1", customer_billing_account="B"), charge(1), charge(1)]) == (input_hash, key)
     for second in (charge(3), charge(2, "other"), charge(2, metadata_account=""), charge(2, period_end=None)):
         assert not set(hashes([charge(1), second])) & {input_hash, key}
-    for moved in (hashes([charge(1), charge(2)], environment="dev"), hashes([charge(1, run_id=2), charge(2, run_id=2)])):
+    for moved in (
+        hashes([charge(1), charge(2)], environment="dev"), hashes([charge(1, run_id=2), charge(2, run_id=2)])
+    ):
         assert moved[0] == input_hash and moved[1] != key
 
 
@@ -58,7 +60,9 @@ def test_frozen_requests_are_stored_with_their_lines(spark, awkward, out_dir):
 
 
 def test_the_schema_fingerprint_depends_on_mapping_and_schema_alone(spark, awkward, out_dir):
-    (fingerprint,) = {row["schema_fingerprint"] for row in rows_of(matches.read_billing_snapshot(spark, awkward.dir, out_dir))}
+    (fingerprint,) = {
+        row["schema_fingerprint"] for row in rows_of(matches.read_billing_snapshot(spark, awkward.dir, out_dir))
+    }
     no_rows = frame(spark, "billing_records")
     assert validate_schema(no_rows) == fingerprint
     assert validate_schema(no_rows.drop("updated_at")) != fingerprint
@@ -71,7 +75,9 @@ def test_a_case_receipt_reports_truncation_and_secret_notes_are_not_stored(spark
     # The bearer token is made up.
     events = [run_event(n, "evidence", row_id=1, case_id="k", query_no=1, note="Bearer abc") for n in range(7)]
     events.append(run_event(9, "evidence", row_id=1, case_id="small", query_no=1, note="seen"))
-    matches.exception_evidence(spark, Dataset.write(tmp_path / "data", invoice_rows=[charge(1)], run_events=events).dir, out_dir)
+    matches.exception_evidence(
+        spark, Dataset.write(tmp_path / "data", invoice_rows=[charge(1)], run_events=events).dir, out_dir
+    )
     out = Outputs(spark, out_dir)
     assert by("event_id", out.table("accepted_evidence").read(), "note") == dict.fromkeys(range(5)) | {9: "seen"}
     assert_same(
@@ -129,7 +135,9 @@ def test_the_charge_profile_is_within_its_error_bounds(spark, data):
             groups[line["provider"], line["invoice_date"].replace(day=1)].append(line)
     for row in rows_of(analysis.approx_charge_profile(spark, data.dir)):
         group = groups.pop((row["provider"], row["month_start"]))
-        amounts, services = [line["amount"] for line in group], {line["service_id_normalized"] for line in group} - {None}
+        amounts, services = [line["amount"] for line in group], {
+            line["service_id_normalized"] for line in group
+        } - {None}
         assert (row["line_count"], row["total_amount"]) == (len(amounts), sum(amounts))
         assert abs(row["services"] - len(services)) <= max(2, 0.05 * len(services))
         for percent in (50, 95, 99):
@@ -144,7 +152,9 @@ def test_stage_durations_are_within_their_error_bounds(spark, data):
         run_id, ends_stage = event["run_id"], event["status"] in ("completed", "skipped", "failed")
         if event["kind"] == "stage" and event["stage_no"] is not None and ends_stage and run_id in runs:
             if event["status"] == "completed":
-                groups[runs[run_id]["provider"], event["stage_no"]].append((event["ts"] - clock[run_id]).total_seconds())
+                groups[runs[run_id]["provider"], event["stage_no"]].append(
+                    (event["ts"] - clock[run_id]).total_seconds()
+                )
             clock[run_id] = event["ts"]
     for row in rows_of(analysis.approx_stage_durations(spark, data.dir)):
         seconds = groups.pop((row["provider"], row["stage_no"]))

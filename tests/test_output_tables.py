@@ -10,7 +10,8 @@ def pairs(spark, *rows):
 
 
 def stored(table):
-    return sorted(map(tuple, table.read().collect()))
+    """The rows as someone sees them who knows only the table's folder."""
+    return sorted(map(tuple, OutputTable(table.spark, table.folder.uri).read().collect()))
 
 
 @pytest.mark.parametrize("compact_after", [1, 64])
@@ -40,7 +41,9 @@ def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, out_dir):
         table.read()
     table.upsert(pairs(spark, (1, "a")))
     with pytest.raises(Exception, match="lost on purpose"):
-        table.upsert(spark.range(4).selectExpr("int(id) AS key", "if(id = 3, raise_error('lost on purpose'), 'b') AS value"))
+        table.upsert(
+            spark.range(4).selectExpr("int(id) AS key", "if(id = 3, raise_error('lost on purpose'), 'b') AS value")
+        )
     assert stored(table) == [(1, "a")]
     table.upsert(pairs(spark, (2, "c")))
     assert stored(table) == [(1, "a"), (2, "c")]

@@ -60,13 +60,17 @@ def test_a_large_run_is_split_and_republication_leaves_no_stale_rows(spark, tmp_
     folders.publish(runs.where("run_id = 1"), [Artifact("rows", "csv", rows.where("id = 7"))])
 
     filled = {path: data for path, data in contents(tmp_path / "runs").items() if data}
-    assert filled == {other: first[other], "provider=teak/year=2024/month=3/run_id=1/rows-00000.csv": b"run_id,id\n1,7\n"}
+    assert filled == {
+        other: first[other], "provider=teak/year=2024/month=3/run_id=1/rows-00000.csv": b"run_id,id\n1,7\n"
+    }
     assert folders.frozen.read().count() == 2
 
 
 def test_changed_and_missing_files_fail_verification(spark, tmp_path):
     folders = RunFolders(spark, str(tmp_path))
-    frozen = folders.publish(frame(spark, "recon_runs", run(1)), [Artifact("rows", "json", spark.sql("SELECT 1L AS run_id"))])
+    frozen = folders.publish(
+        frame(spark, "recon_runs", run(1)), [Artifact("rows", "json", spark.sql("SELECT 1L AS run_id"))]
+    )
     with pytest.raises(PublicationError):
         verify_files(frozen, f"{folders.root}/elsewhere")
     (tmp_path / frozen.first().path).write_text('{"run_id":2}\n')
@@ -84,7 +88,9 @@ def test_parsed_output_holds_lines_warnings_and_accounting_but_no_matches(spark,
     files = contents(Path(out_dir, "ParsedOutput/runs/provider=teak/year=2023/month=12/run_id=1"))
     assert files.keys() == {"lines-00000.csv", "lines-00000.json", "manifest-00000.json", "warnings-00000.json"}
     manifest = json.loads(files["manifest-00000.json"])
-    assert (manifest["raw_rows"], manifest["suppressed_rows"], manifest["output_total"], manifest["balanced"]) == (3, 1, 20, True)
+    assert (
+        manifest["raw_rows"], manifest["suppressed_rows"], manifest["output_total"], manifest["balanced"]
+    ) == (3, 1, 20, True)
     assert json.loads(files["warnings-00000.json"]) == {"run_id": 1, "row_id": 2, "code": "MISSING_DESCRIPTION"}
     lines = [json.loads(line) for line in files["lines-00000.json"].splitlines()]
     assert [line["service_id_raw"] for line in lines] == ["007", "service-1"] and "status" not in lines[0]
@@ -114,13 +120,17 @@ def test_a_stopped_merge_leaves_the_first_load_and_a_repeated_one_changes_nothin
     assert {row["mapping_version"] for row in rows_of(out.table("results", "row_id").read())} == {"v1"}
     for _ in range(2):
         assert_same(publishing.persist_results(spark, awkward.dir, out_dir), awkward.defined("persist_results"))
-    switched_off = [r for r in awkward.rows("recon_runs") if r["run_mode"] == "reconciliation" and not r["persist_core"]]
+    switched_off = [
+        r for r in awkward.rows("recon_runs") if r["run_mode"] == "reconciliation" and not r["persist_core"]
+    ]
     skipped = out.table("run_policy").read().where("persistence = 'skipped'")
     assert by("run_id", skipped).keys() == by("run_id", switched_off).keys()
 
 
 def test_resolutions_change_only_their_own_stored_lines(spark, tmp_path, out_dir):
-    reviews = [run_event(n, "review", row_id=n, decision="accept", candidate_id=chosen) for n, chosen in ((2, 1), (3, 99))]
+    reviews = [
+        run_event(n, "review", row_id=n, decision="accept", candidate_id=chosen) for n, chosen in ((2, 1), (3, 99))
+    ]
     data = Dataset.write(
         tmp_path / "data",
         recon_runs=[run(1, persist_resolutions=True)],
@@ -132,4 +142,6 @@ def test_resolutions_change_only_their_own_stored_lines(spark, tmp_path, out_dir
     for _ in range(2):
         outcomes = by("row_id", publishing.apply_accepted_resolutions(spark, data.dir, out_dir), "outcome")
         stored = by("row_id", Outputs(spark, out_dir).table("resolved_results", "row_id").read(), "status")
-        assert (outcomes, stored) == ({2: "applied", 3: "rejected"}, {1: "auto_matched", 2: "resolved", 3: "zero_match"})
+        assert (outcomes, stored) == (
+            {2: "applied", 3: "rejected"}, {1: "auto_matched", 2: "resolved", 3: "zero_match"}
+        )

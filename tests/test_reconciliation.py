@@ -28,7 +28,9 @@ def naive_lines(files, run_key):
         for file in files
         for line in naive_parser.lines_of(file)
     ]
-    return arrow_table(LINES, [line | {"row_id": number} for number, line in enumerate(lines)]).drop_columns("service_id")
+    return arrow_table(
+        LINES, [line | {"row_id": number} for number, line in enumerate(lines)]
+    ).drop_columns("service_id")
 
 
 def naive_totals(data, lines, stops):
@@ -97,13 +99,17 @@ def test_a_stopped_reconciliation_neither_redoes_nor_doubles_its_output(spark, a
     assert file_times(f"{out_dir}/ParsedOutput/runs") == parsed_files
     report_size = sum(row["row_count"] for row in outcomes)
     assert len(csv_rows(out_dir, "raw")) == Publication(out).report_table("raw").read().count() == report_size
-    assert len(csv_rows(out_dir, "exceptions")) == sum(r["row_count"] for r in outcomes if r["status"] != "auto_matched")
+    assert len(csv_rows(out_dir, "exceptions")) == sum(
+        r["row_count"] for r in outcomes if r["status"] != "auto_matched"
+    )
 
     stages = defaultdict(list)
     for row in rows_of(out.table("stage_log", "run_id").read().orderBy("stage_no")):
         stages[row["run_id"]].append(row["status"])
     persists = by("run_id", awkward.rows("recon_runs"), "persist_core")
-    failing_stage = {"SOURCE_AMBIGUOUS": 1, "INTAKE_MISMATCH": 1, "CORRUPT_ARCHIVE": 3, "UNSAFE_ARCHIVE": 3, "PERIOD_MISMATCH": 6}
+    failing_stage = {
+        "SOURCE_AMBIGUOUS": 1, "INTAKE_MISMATCH": 1, "CORRUPT_ARCHIVE": 3, "UNSAFE_ARCHIVE": 3, "PERIOD_MISMATCH": 6
+    }
     for row in outcomes:
         recorded = stages[row["run_id"]]
         if row["amount"] is None:

@@ -67,7 +67,9 @@ def test_a_late_event_withdraws_the_violations_that_its_absence_suggested(spark,
 def test_a_late_failure_lifts_a_suppression(deliver):
     failed, unknown = {"reason_code": "EXECUTION_FAILED"}, {"reason_code": "EXECUTION_OUTCOME_UNKNOWN"}
     early = deliver(FailureAlerter, failed | {"event_id": 1}, failed | {"event_id": 3})
-    final = deliver(FailureAlerter, unknown | {"event_id": 2}, {"event_id": 4, "kind": "notify", "ref_id": 3, "delivered": True})
+    final = deliver(
+        FailureAlerter, unknown | {"event_id": 2}, {"event_id": 4, "kind": "notify", "ref_id": 3, "delivered": True}
+    )
     assert by("event_id", early, "alert_status") == {1: "fallback", 3: "suppressed"}
     assert by("event_id", final, "alert_status") == {1: "fallback", 2: "fallback", 3: "delivered"}
 
