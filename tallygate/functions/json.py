@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from tallygate.functions.sql import literal
+from tallygate.functions.sql import let, literal
 
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 
@@ -17,7 +17,7 @@ def readable_json(text: str) -> str:
     """
     wrapped = f"""try_parse_json(concat('[', {text}, ',"', sha1({text}), '"]'))"""
     complete = f"try_variant_get(pair, '$[1]', 'string') = sha1({text})"
-    return f"transform(array({wrapped}), pair -> CASE WHEN {complete} THEN try_variant_get(pair, '$[0]') END)[0]"
+    return let("pair", wrapped, f"CASE WHEN {complete} THEN try_variant_get(pair, '$[0]') END")
 
 
 def value_at(document: str, path: str = "", as_type: str = "variant") -> str:
@@ -58,11 +58,11 @@ def is_exactly(document: str, path: str, json_text: str) -> str:
 
 def json_type(value: str) -> str:
     """The schema type of a variant: string, boolean, integer, number, array, object or null."""
-    spark_type = f"substring_index(schema_of_variant({value}), '<', 1)"
     beyond_64_bits = literal(r"^DECIMAL\((19|[23][0-9]),0\)$")
-    return f"""CASE {spark_type} WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+    by_spark_type = f"""CASE spark_type WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
         WHEN 'ARRAY' THEN 'array' WHEN 'BIGINT' THEN 'integer' WHEN 'OBJECT' THEN 'object' WHEN 'VOID' THEN 'null'
-        ELSE if({spark_type} RLIKE {beyond_64_bits}, 'integer', 'number') END"""
+        ELSE if(spark_type RLIKE {beyond_64_bits}, 'integer', 'number') END"""
+    return let("spark_type", f"substring_index(schema_of_variant({value}), '<', 1)", by_spark_type)
 
 
 def comparable(value: str) -> str:
@@ -90,4 +90,4 @@ def names_and_strings(text: str) -> str:
 
     names = decoded("transform(filter(tokens, token -> endswith(token, ':')), token -> rtrim(':', token))")
     strings = decoded("filter(tokens, token -> NOT endswith(token, ':'))")
-    return f"transform(array({tokens}), tokens -> struct({names} AS names, {strings} AS strings))[0]"
+    return let("tokens", tokens, f"struct({names} AS names, {strings} AS strings)")

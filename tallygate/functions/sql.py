@@ -68,6 +68,11 @@ def failed_checks(checks: Mapping[str, str]) -> str:
     return labels_where({name: fails(check) for name, check in checks.items()})
 
 
+def let(name: str, value: str, body: str) -> str:
+    """`body`, in which `name` stands for `value`; the value is computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def named(**expressions: str) -> list[Column]:
     """SQL expressions as columns named by their keywords."""
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]

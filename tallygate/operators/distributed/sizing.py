@@ -18,6 +18,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def costly_partitions(spark: SparkSession) -> int:
+    """A fixed task count for work whose cost Spark would underrate by the size of its input."""
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan whose rows are costly to process.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tallygate.functions.json import names_and_strings
 from tallygate.functions.secrets import is_oversized, is_secret_name, is_secret_value, may_hold_secrets
-from tallygate.functions.sql import evaluate_once
+from tallygate.functions.sql import evaluate_once, let
 
 # Task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,7 +44,7 @@ def _offenders(payload: str) -> str:
         'oversized', filter(found.strings, text -> {is_oversized("text")}),
         'value', filter(found.strings, text -> NOT {is_oversized("text")} AND {is_secret_value("text")}))"""
     occurring = f"map_filter({by_kind}, (kind, texts) -> size(texts) > 0)"
-    searched = f"transform(array({names_and_strings(payload)}), found -> {occurring})[0]"
+    searched = let("found", names_and_strings(payload), occurring)
     return f"if({may_hold_secrets(payload)}, {searched}, map())"
 
 

@@ -1,6 +1,6 @@
 """The closed schema of a change request, declared as data and compiled into one column of errors.
 
-The rules read the parsed request from the column `document`, and what the registry says about its
+The rules read the request's top-level `members`, a map of variants, and what the registry says about its
 operation from `target_type`, `target_lifecycle` and `supplied_risk_levels`.
 """
 
@@ -9,8 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from tallygate.functions.json import is_exactly, object_at, string_at
-from tallygate.functions.sql import fails, labels_where, literal, one_of, switch
+from tallygate.functions.json import is_string, object_at, string_at
+from tallygate.functions.sql import failed_checks, fails, labels_where, let, literal, one_of, switch
 from tallygate.functions.text import full_match
 from tallygate.operators.envelopes.registry import CANONICAL_NAME
 
@@ -18,14 +18,14 @@ IDENTIFIER_TYPES = ("object_id", "user_principal_name", "immutable_create_key")
 
 
 class Rule(NamedTuple):
-    """What a field must be, in words, and the condition that tests the field at a given path."""
+    """What a field must be, in words, and the condition that tests a given value."""
 
     expected: str
     test: Callable[[str], str]
 
 
 def _text_rule(expected: str, test: Callable[[str], str]) -> Rule:
-    return Rule(expected, lambda path: test(string_at("document", path)))
+    return Rule(expected, lambda value: f"{is_string(value)} AND {test(f'string({value})')}")
 
 
 def _matching(expected: str, pattern: str) -> Rule:
@@ -41,8 +41,8 @@ def _is_guid(text: str) -> str:
     return full_match(digits, "(?!0{32})[0-9a-fA-F]{32}")
 
 
-def _fits_lifecycle(path: str) -> str:
-    return switch("target_lifecycle", {"existing": _GUID.test(path), "create": is_exactly("document", path, "null")})
+def _fits_lifecycle(value: str) -> str:
+    return switch("target_lifecycle", {"existing": _GUID.test(value), "create": f"is_variant_null({value})"})
 
 
 # The value formats of a request.
@@ -105,7 +105,7 @@ OBJECT_RULES: Mapping[str, Mapping[str, Rule]] = {
         "id": _SAFE,
         "name": _SAFE,
         "cmdb_record_id": _SAFE,
-        "automation_enabled": Rule("true", lambda path: is_exactly("document", path, "true")),
+        "automation_enabled": Rule("true", lambda value: f"to_json({value}) = 'true'"),
     },
     "tenant_assertion": {"assertion": _SIGNED},
     "target": {
@@ -121,7 +121,7 @@ OBJECT_RULES: Mapping[str, Mapping[str, Rule]] = {
         "approver_source": _among("servicenow"),
         "approved_at": _text_rule("at most 64 characters", lambda text: f"length({text}) <= 64"),
         "plan_fingerprint": _text_rule(
-            "the plan's fingerprint", lambda text: f"{text} = {string_at('document', 'plan.fingerprint')}"
+            "the plan's fingerprint", lambda text: f"{text} = {string_at('members.plan', 'fingerprint')}"
         ),
         "approval_policy_version": _SAFE,
     },
@@ -131,26 +131,27 @@ OBJECT_RULES: Mapping[str, Mapping[str, Rule]] = {
 }
 
 
-def schema_errors(keys: str, mode: str) -> str:
-    """The array of ways in which a request with these top-level `keys` breaks the schema.
+def schema_errors() -> str:
+    """The array of ways in which a request of a given `mode` breaks the schema.
 
     The texts name only fields of the schema, never a name or a value taken from the request.
     """
-    required = switch(mode, {name: literal(listed) for name, listed in REQUIRED_KEYS.items()}, literal(_COMMON_KEYS))
-    optional = switch(mode, {name: literal(listed) for name, listed in OPTIONAL_KEYS.items()}, "array()")
-    unknown = f"array_except({keys}, {required} || {optional})"
+    required = switch("mode", {mode: literal(keys) for mode, keys in REQUIRED_KEYS.items()}, literal(_COMMON_KEYS))
+    optional = switch("mode", {mode: literal(keys) for mode, keys in OPTIONAL_KEYS.items()}, "array()")
+    missing = f"transform(array_except({required}, map_keys(members)), key -> key || ' is missing')"
+    unknown = f"array_except(map_keys(members), {required} || {optional})"
     errors = {"request has keys that its mode does not allow": f"size({unknown}) > 0"}
-
-    def when_present(key: str, requirement: str) -> str:
-        return f"array_contains({keys}, '{key}') AND {fails(requirement)}"
-
     for key, rule in SCALAR_RULES.items():
-        errors[f"{key} must be {rule.expected}"] = when_present(key, rule.test(key))
-    for key, fields in OBJECT_RULES.items():
-        # A missing field fails its own rule, so an object of the right size has no other keys.
-        right_size = f"size({object_at('document', key)}) = {len(fields)}"
-        errors[f"{key} must be an object of exactly {', '.join(fields)}"] = when_present(key, right_size)
-        for field, rule in fields.items():
-            errors[f"{key}.{field} must be {rule.expected}"] = when_present(key, rule.test(f"{key}.{field}"))
-    missing = f"transform(array_except({required}, {keys}), key -> key || ' is missing')"
-    return f"concat({missing}, {labels_where(errors)})"
+        value = f"members['{key}']"
+        errors[f"{key} must be {rule.expected}"] = f"{value} IS NOT NULL AND {fails(rule.test(value))}"
+    nested = (_object_errors(key, fields) for key, fields in OBJECT_RULES.items())
+    return f"concat({missing}, {labels_where(errors)}, {', '.join(nested)})"
+
+
+def _object_errors(key: str, fields: Mapping[str, Rule]) -> str:
+    # A missing field fails its own rule, so an object of the right size has no other keys.
+    checks = {f"{key} must be an object of exactly {', '.join(fields)}": f"size(fields) = {len(fields)}"}
+    for field, rule in fields.items():
+        checks[f"{key}.{field} must be {rule.expected}"] = rule.test(f"fields['{field}']")
+    value = f"members['{key}']"
+    return f"if({value} IS NULL, array(), {let('fields', object_at(value), failed_checks(checks))})"

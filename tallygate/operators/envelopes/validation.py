@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tallygate.functions.dates import zoned_instant
 from tallygate.functions.json import as_bag, is_string, json_type, list_at, object_at, readable_json, string_at
-from tallygate.functions.sql import evaluate_once, fails, first_match, labels_where, literal
+from tallygate.functions.sql import evaluate_once, fails, first_match, labels_where, let, literal
 from tallygate.functions.text import full_match
 from tallygate.operators.distributed.joins import skew_join
 from tallygate.operators.envelopes.prohibited import finding_kinds
@@ -32,16 +32,16 @@ def validate(log: DataFrame, baseline: Baseline) -> DataFrame:
     field_errors = f"transform({_violations()}, v -> concat({field}, ' breaks the rule ', v.rule))"
     content_errors = f"transform({finding_kinds('payload')}, kind -> 'request holds prohibited content: ' || kind)"
     right_size = f"length(payload) BETWEEN {MIN_REQUEST_LENGTH} AND {MAX_REQUEST_LENGTH}"
-    flaws = f"array_distinct(concat({schema_errors('keys', 'mode')}, {field_errors}, {content_errors}))"
+    flaws = f"array_distinct(concat({schema_errors()}, {field_errors}, {content_errors}))"
     requests = evaluate_once(
-        _parse(log, baseline), flaws=f"CASE WHEN keys IS NOT NULL AND {right_size} THEN {flaws} END"
+        _parse(log, baseline), flaws=f"CASE WHEN members IS NOT NULL AND {right_size} THEN {flaws} END"
     )
 
     # (code, condition, errors); the first condition that holds decides.
     refusals = (
         (INVALID, f"document IS NULL OR NOT {right_size}", "array('request is not one JSON value of an allowed size')"),
         (baseline.code, literal(baseline.code != VALID), "array('the operation registry cannot be used')"),
-        (INVALID, "keys IS NULL", "array('request is not a JSON object')"),
+        (INVALID, "members IS NULL", "array('request is not a JSON object')"),
         (
             "UNSUPPORTED_OPERATION",
             f"snapshot_id IS NULL AND {full_match('operation', CANONICAL_NAME)}",
@@ -90,7 +90,7 @@ def _parse(log: DataFrame, baseline: Baseline) -> DataFrame:
     requests = evaluate_once(log.where("direction = 'request'"), document=readable_json("payload"))
     requests = evaluate_once(
         requests,
-        keys=f"map_keys({object_at('document')})",
+        members=object_at("document"),
         mode=string_at("document", "mode"),
         operation=string_at("document", "operation"),
     )
@@ -99,7 +99,7 @@ def _parse(log: DataFrame, baseline: Baseline) -> DataFrame:
 
 def _violations() -> str:
     """An array of `(section, field, rule)`. Only the intended state is checked even when it is absent."""
-    checked = {"parameters": "array_contains(keys, 'parameters')", "intended_state": "true"}
+    checked = {"parameters": "map_contains_key(members, 'parameters')", "intended_state": "true"}
     sections = (
         f"if(snapshot_id IS NOT NULL AND {checked[section]}, {_section_violations(section)}, array())"
         for section in SECTION_SCHEMAS
@@ -111,15 +111,15 @@ def _section_violations(section: str) -> str:
     def violation(field: str, rule: str) -> str:
         return f"struct('{section}' AS section, {field} AS field, {rule} AS rule)"
 
-    broken = _broken_rules("member.value", f"try_element_at({section}_contract.properties, member.key)")
+    rule = f"try_element_at({section}_contract.properties, member.key)"
+    broken = let("spec", rule, _broken_rules("member.value", "spec"))
     absent = f"array_except({section}_contract.required, map_keys(given))"
-    return f"""transform(array({object_at("document", section)}), given -> if(
-        given IS NULL,
-        array({violation("''", "'not_object'")}),
-        concat(
-            transform({absent}, name -> {violation("name", "'required'")}),
-            flatten(transform(map_entries(given),
-                member -> transform({broken}, name -> {violation("member.key", "name")}))))))[0]"""
+    in_object = f"""concat(
+        transform({absent}, name -> {violation("name", "'required'")}),
+        flatten(transform(map_entries(given),
+            member -> transform({broken}, name -> {violation("member.key", "name")}))))"""
+    no_object = violation("''", "'not_object'")
+    return let("given", object_at("document", section), f"if(given IS NULL, array({no_object}), {in_object})")
 
 
 def _broken_rules(value: str, rule: str) -> str:

@@ -16,7 +16,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from tallygate.functions.dates import overlaps
-from tallygate.functions.digests import fingerprint
 from tallygate.functions.money import TOTAL, total
 from tallygate.functions.sql import first_match, holds, named, switch
 from tallygate.operators.distributed.joins import skew_join
@@ -36,7 +35,8 @@ _LOOKUP = (
     "period_start",
     "period_end",
 )
-_LOOKUP_KEY = f"unhex({fingerprint('lookup', *_LOOKUP)}) AS lookup_key"
+# As a struct the key is exact, and nulls in it compare as equal.
+_LOOKUP_KEY = f"struct({', '.join(_LOOKUP)}) AS lookup_key"
 _LINE_IDENTIFIERS = {"service_id": "service_id_normalized", "alternate_id": "alternate_id"}
 
 
@@ -45,7 +45,7 @@ class Matches:
     """What billing returned for a set of lines.
 
     `pairs` has one row per lookup, billing record and rule that found it; `best_tier` marks those of
-    the lookup's best rule priority.
+    the lookup's best rule priority. A lookup's `first_row_id` serves as its short name.
     """
 
     deliveries: DataFrame
@@ -62,8 +62,10 @@ class Matches:
     @cached_property
     def lookups(self) -> DataFrame:
         """Each lookup with the number and the total of its lines."""
-        return self.lines.groupBy("lookup_key", "run_id", "provider", "period_start").agg(
-            *named(first_row_id="min(row_id)", lookup_lines="count(*)", lookup_amount=total("amount"))
+        return (
+            self.lines.groupBy("lookup_key")
+            .agg(*named(first_row_id="min(row_id)", lookup_lines="count(*)", lookup_amount=total("amount")))
+            .selectExpr("*", "lookup_key.*")
         )
 
     def best_pairs(self) -> DataFrame:
@@ -95,12 +97,13 @@ def match_lines(
         f"{switch('account_type', {name: name for name in TYPED_ACCOUNTS})} AS account",
         f"{switch('identifier_type', _LINE_IDENTIFIERS)} AS identifier",
     )
-    records = _billable(billing).selectExpr(
+    records = _distinct_records(_billable(billing)).selectExpr(
         "* EXCEPT (service_id, alternate_id)",
         "stack(2, 'service_id', service_id, 'alternate_id', alternate_id) AS (identifier_type, identifier)",
     )
+    # Billing compresses so well that Spark would take it for small enough to broadcast long after it is not.
     pairs = materialize(
-        skew_join(probes, records, ["provider", "account", "identifier_type", "identifier"])
+        skew_join(probes, records.hint("merge"), ["provider", "account", "identifier_type", "identifier"])
         .where(overlaps("period_start", "period_end", "billed_from", "billed_to"))
         .selectExpr(
             "lookup_key",
@@ -116,8 +119,8 @@ def match_lines(
             "allow_shared_candidate",
         )
     )
-    tiers = pairs.groupBy("lookup_key").agg(*named(best_priority="min(priority)"))
-    tiered = skew_join(pairs, tiers, "lookup_key").selectExpr("*", "priority = best_priority AS best_tier")
+    tiers = pairs.groupBy("first_row_id").agg(*named(best_priority="min(priority)"))
+    tiered = skew_join(pairs, tiers, "first_row_id").selectExpr("*", "priority = best_priority AS best_tier")
     return Matches(lines, has_repeats, billing, tiered)
 
 
@@ -217,17 +220,29 @@ def unbilled_records(matches: Matches) -> DataFrame:
     windows = spans.groupBy("run_id").agg(*named(first_day="min(first_day)", last_day="max(last_day)"))
     accounts = spans.selectExpr("run_id", "provider", f"explode(array({', '.join(LOOKUP_ACCOUNTS)})) AS account")
     scopes = skew_join(accounts.distinct(), windows.where("first_day <= last_day"), "run_id")
-    in_scope = skew_join(_billable(matches.billing), scopes, ["provider", "account"]).where(
+    # Runs are compared with the few distinct periods of an account, never with each of its records.
+    billed_period = ["provider", "account", "billed_from", "billed_to"]
+    records = _billable(matches.billing)
+    covered = skew_join(records.select(*billed_period).distinct(), scopes, ["provider", "account"]).where(
         overlaps("first_day", "last_day", "billed_from", "billed_to")
     )
+    period_key = f"struct({', '.join(billed_period)}) AS period_key"
+    in_scope = skew_join(
+        _distinct_records(records).selectExpr("*", period_key).hint("merge"),
+        covered.selectExpr("run_id", period_key),
+        "period_key",
+    ).drop("period_key")
     retrieved = matches.pairs.select("run_id", "candidate_id").distinct()
     return in_scope.join(retrieved, ["run_id", "candidate_id"], "left_anti")
 
 
+def _distinct_records(records: DataFrame) -> DataFrame:
+    return records.dropDuplicates(["candidate_id"])
+
+
 def _billable(billing: DataFrame) -> DataFrame:
-    """The distinct billing records that have a usable period."""
-    usable = billing.where("period_start <= coalesce(period_end, period_start)")
-    return usable.dropDuplicates(["candidate_id"]).selectExpr(
+    """The billing records that have a usable period."""
+    return billing.where("period_start <= coalesce(period_end, period_start)").selectExpr(
         "candidate_id",
         "provider",
         "account",

@@ -152,7 +152,7 @@ def uncovered_writes(events: DataFrame, decisions: DataFrame) -> DataFrame:
     dispatches = distinct_events(events, "dispatch").select(*attempt, *JOURNAL_ORDER)
     writes = look_back(dispatches, attempt, JOURNAL_ORDER, previous=Earlier("max", event()))
     finding = first_match(
-        ("no_claim_consumed", fails(f"struct(first_use.ts, first_use.event_id) < {event()}")),
+        ("no_claim_consumed", f"first_use IS NULL OR struct(first_use.ts, first_use.event_id) > {event()}"),
         ("not_authorized", fails(f"granted < {event()}")),
         ("repeated_write", "previous > granted"),
     )

@@ -96,8 +96,7 @@ def apply_log(directory: DataFrame, log: DataFrame) -> DataFrame:
         )
     )
     return merged.selectExpr(
-        "object_id",
-        "tenant_id",
+        *directory.drop("account_enabled", "assigned", "tickets_applied", "changed").columns,
         "now_enabled AS account_enabled",
         "now_assigned AS assigned",
         "coalesce(tickets, 0) AS tickets_applied",
@@ -133,4 +132,4 @@ def reachable_resources(directory: DataFrame) -> DataFrame:
 
 
 def _distinct_objects(directory: DataFrame) -> DataFrame:
-    return directory.selectExpr("object_id", "tenant_id", "account_enabled", f"{_HELD} AS assigned").distinct()
+    return directory.dropDuplicates(["object_id"]).selectExpr("* EXCEPT (assigned)", f"{_HELD} AS assigned")

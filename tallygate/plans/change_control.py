@@ -67,7 +67,8 @@ def apply_directory_changes(spark: SparkSession, data_dir: str, out_dir: str | N
     if log.exists():
         changes = changes.unionByName(log.read().select(*changes.columns))
     log.upsert(log.not_yet_stored(directory.change_log(changes, source)))
-    return out.save("directory_snapshot", directory.apply_log(source, log.read()))
+    snapshot = out.save("directory_snapshot", directory.apply_log(source, log.read()))
+    return snapshot.select("object_id", "tenant_id", "account_enabled", "assigned", "tickets_applied", "changed")
 
 
 def close_out_tickets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow.fs as arrow_fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from tallygate.operators.distributed.sizing import shuffle_partitions
+from tallygate.operators.distributed.sizing import costly_partitions
 
 # Task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,8 +48,7 @@ def measure_files(files: DataFrame, root: str) -> DataFrame:
 
 def _by_path(files: DataFrame) -> DataFrame:
     """A list of paths is tiny next to the files it names, so it is spread over a fixed number of tasks."""
-    spark = files.sparkSession
-    return files.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)), "path")
+    return files.repartition(costly_partitions(files.sparkSession), "path")
 
 
 def _connect(root: str) -> tuple[arrow_fs.FileSystem, str]:

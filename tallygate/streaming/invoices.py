@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.functions.money import TOTAL
+from tallygate.operators.distributed.sizing import costly_partitions
 from tallygate.operators.invoices import reports, runs
 from tallygate.operators.invoices.matching import match_lines
 from tallygate.operators.invoices.parsing import parse_packages
@@ -33,7 +34,7 @@ class PackageReconciler(StreamJob):
         self.quarantine = out.table("quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.repartition(self.out.spark.sparkContext.defaultParallelism, "file_id")
+        return stream.repartition(costly_partitions(self.out.spark), "file_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_packages(batch)

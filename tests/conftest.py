@@ -19,6 +19,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.driver.memory": "8g",
+            # On tiny tables the optimising JIT compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -124,7 +124,7 @@ def test_the_change_log_shows_each_change_against_the_one_before(spark):
         (None, None, "no_op"),
     ]
     snapshot = directory.apply_log(source, log)
-    assert tuple(snapshot.first()) == ("kim", "tenant-1", True, [], 6, True)
+    assert rows_of(snapshot) == [rows_of(source)[0] | {"assigned": [], "tickets_applied": 6, "changed": True}]
     assert_same(directory.apply_log(snapshot, log), snapshot, ignoring=["changed"])
 
 
