@@ -4,10 +4,9 @@ import os
 
 import pytest
 
-from tallygate.operators.distributed.sizing import GROUP_ROWS_SETTING
 from tallygate.session import build_session
 from tests.support.awkward import awkward_tables
-from tests.support.data import Dataset, settings
+from tests.support.data import HOT_KEY_SETTINGS, Dataset, settings
 
 
 @pytest.fixture(scope="session")
@@ -18,9 +17,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Adelaide",
-            "spark.driver.memory": "8g",
-            # On tiny tables the optimising JIT compiler costs more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "6g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -49,7 +46,7 @@ def empty(tmp_path_factory):
 @pytest.fixture(params=["sample", "awkward"])
 def data(request, spark):
     """Each data set in turn. The awkward one is run with tiny group limits, to take the hot-key paths."""
-    with settings(spark, {GROUP_ROWS_SETTING: "10"} if request.param == "awkward" else {}):
+    with settings(spark, HOT_KEY_SETTINGS if request.param == "awkward" else {}):
         yield request.getfixturevalue(request.param)
 
 

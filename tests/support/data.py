@@ -11,9 +11,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tallygate.definitions import definition_sql
+from tallygate.operators.distributed.sizing import GROUP_ROWS_SETTING
 from tallygate.sources.tables import SCHEMAS, table_path
 
 START = datetime(2024, 3, 1, tzinfo=UTC)
+HOT_KEY_SETTINGS = {GROUP_ROWS_SETTING: "10"}
 
 
 def at(minutes):

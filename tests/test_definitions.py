@@ -1,16 +1,49 @@
-"""Every job that has a SQL definition returns exactly what that definition says."""
+"""Every job returns exactly what its SQL definition says, and copes with tables that have no rows."""
+
+import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallygate.cli import jobs
 from tallygate.definitions import FREE_COLUMNS, definitions
-from tests.support.data import assert_same
+from tests.support.data import HOT_KEY_SETTINGS, assert_same, rows_of
+
+TABLE_JOBS = {name: job for name, job in jobs().items() if list(inspect.signature(job).parameters)[1] == "data_dir"}
+DEFINED_JOBS = sorted(TABLE_JOBS.keys() & definitions().keys())
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected jobs, started side by side, because a job on small tables leaves most cores idle."""
+    splitting = spark.newSession()
+    for setting in HOT_KEY_SETTINGS.items():
+        splitting.conf.set(*setting)
 
-DEFINED_JOBS = sorted(jobs().keys() & definitions().keys())
+    def run(name, session, data):
+        return rows_of(TABLE_JOBS[name](session, data.dir))
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(
+            run, name, splitting if tables == "awkward" else spark, request.getfixturevalue(tables)
+        )
+        for name, tables in ((case["name"], case["tables"]) for case in selected)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_equals_its_definition(spark, data, name):
-    expected = data.defined(name)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_job_equals_its_definition(request, results, tables, name):
+    expected = request.getfixturevalue(tables).defined(name)
     assert expected
-    assert_same(jobs()[name](spark, data.dir), expected, ignoring=FREE_COLUMNS.get(name, ()))
+    assert_same(results[name, tables].result(), expected, ignoring=FREE_COLUMNS.get(name, ()))
+
+
+@pytest.mark.parametrize("name", sorted(TABLE_JOBS))
+@pytest.mark.parametrize("tables", ["empty"])
+def test_empty_tables_give_an_empty_result(results, tables, name):
+    grand_totals = 1 if name == "reconciliation_summary" else 0
+    assert len(results[name, tables].result()) == grand_totals
