@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 from tallygate.session import materialize
 
-# At most this many ids are sent to every executor; their hash table takes a few tens of megabytes.
+# At most this many ids, or whole rows, are sent to every executor; either takes a few tens of megabytes.
 BROADCAST_IDS = 500_000
+BROADCAST_ROWS = 100_000
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -39,6 +40,14 @@ def id_list(rows: DataFrame, id_column: str, max_broadcast: int = BROADCAST_IDS)
     return ids.hint("broadcast") if ids.count() <= max_broadcast else ids
 
 
+def shuffled_unless_small(table: DataFrame, max_broadcast: int = BROADCAST_ROWS) -> DataFrame:
+    """`table`, barred from being broadcast unless a count shows that it is small.
+
+    Spark judges by file size, and a table that compresses well looks small long after it is not.
+    """
+    return table if table.count() <= max_broadcast else table.hint("merge")
+
+
 def keep_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose id is in an `id_list`."""
     return skew_join(rows, ids, ids.columns, "left_semi")

@@ -14,10 +14,10 @@ from tallygate.operators.invoices.normalize import (
     IS_FATAL,
     IS_SUPPRESSED,
     classify_rows,
+    delivered_lines,
     distinct_rows,
     is_aggregated,
     line_amount,
-    to_lines,
 )
 from tallygate.providers import HEADER_FAMILIES, PROVIDERS, Provider
 
@@ -29,7 +29,7 @@ _SHOWN = ("run_id", "service_id_normalized", "period_start", "period_end")
 def aggregate_usage(lines: DataFrame, providers: Sequence[Provider] = PROVIDERS) -> DataFrame:
     """Collapse usage lines per invoice, account, service and period where a provider rule allows it.
 
-    A collapsed row takes the lowest `row_id` of its lines. All other lines pass through unshuffled.
+    A collapsed row takes the lowest `row_id` of its lines. All other lines pass through, each once.
     """
     collapsed = (
         _usage_lines(lines, providers)
@@ -37,7 +37,7 @@ def aggregate_usage(lines: DataFrame, providers: Sequence[Provider] = PROVIDERS)
         .agg(*named(row_id="min(row_id)", source_rows="count(*)", amount=total("amount")))
         .selectExpr("row_id", *(f"usage_group.{name}" for name in _SHOWN), "true", "source_rows", "amount")
     )
-    passed = lines.where(f"NOT {is_aggregated(providers)}").selectExpr(
+    passed = _other_lines(lines, providers).selectExpr(
         "row_id", *_SHOWN, "false AS aggregated", "1L AS source_rows", f"CAST(amount AS {TOTAL}) AS amount"
     )
     return passed.union(collapsed)
@@ -48,7 +48,7 @@ def usage_lineage(lines: DataFrame, providers: Sequence[Provider] = PROVIDERS) -
     usage = _usage_lines(lines, providers)
     outputs = usage.groupBy("usage_group").agg(*named(output_row_id="min(row_id)"))
     collapsed = skew_join(usage, outputs, "usage_group").selectExpr("row_id", "run_id", "output_row_id")
-    passed = lines.where(f"NOT {is_aggregated(providers)}").selectExpr("row_id", "run_id", "row_id")
+    passed = _other_lines(lines, providers).selectExpr("row_id", "run_id", "row_id")
     return collapsed.union(passed)
 
 
@@ -69,7 +69,7 @@ def account_rows(rows: DataFrame, providers: Sequence[Provider] = PROVIDERS) ->
         )
     )
     counted_out = (
-        aggregate_usage(to_lines(rows, providers), providers)
+        aggregate_usage(delivered_lines(rows, providers), providers)
         .groupBy("run_id")
         .agg(
             *named(
@@ -128,4 +128,8 @@ def control_totals(rows: DataFrame, providers: Sequence[Provider] = PROVIDERS) -
 
 def _usage_lines(lines: DataFrame, providers: Sequence[Provider]) -> DataFrame:
     """The lines under an aggregation rule. Their group is a struct, in which nulls compare as equal."""
-    return lines.where(is_aggregated(providers)).selectExpr("row_id", "run_id", "amount", _USAGE_GROUP)
+    return lines.where(is_aggregated(providers)).selectExpr("row_id", "run_id", "amount", _USAGE_GROUP).distinct()
+
+
+def _other_lines(lines: DataFrame, providers: Sequence[Provider]) -> DataFrame:
+    return distinct_rows(lines.where(f"NOT {is_aggregated(providers)}"))

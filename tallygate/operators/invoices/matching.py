@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from tallygate.functions.dates import overlaps
 from tallygate.functions.money import TOTAL, total
 from tallygate.functions.sql import first_match, holds, named, switch
-from tallygate.operators.distributed.joins import skew_join
+from tallygate.operators.distributed.joins import shuffled_unless_small, skew_join
 from tallygate.operators.invoices.normalize import distinct_rows
 from tallygate.providers import LOOKUP_ACCOUNTS, TYPED_ACCOUNTS
 from tallygate.session import materialize
@@ -86,6 +86,7 @@ def match_lines(
     A line that was delivered several times counts once. Retrieval is indifferent to such repeats, so
     it reads the lines in stored order, where those of a lookup lie together and collapse before the shuffle.
     """
+    billing = shuffled_unless_small(billing)
     lookups = (
         lines.groupBy(*_LOOKUP)
         .agg(*named(first_row_id="min(row_id)", has_many_lines="min(row_id) <> max(row_id)"))
@@ -101,9 +102,8 @@ def match_lines(
         "* EXCEPT (service_id, alternate_id)",
         "stack(2, 'service_id', service_id, 'alternate_id', alternate_id) AS (identifier_type, identifier)",
     )
-    # Billing compresses so well that Spark would take it for small enough to broadcast long after it is not.
     pairs = materialize(
-        skew_join(probes, records.hint("merge"), ["provider", "account", "identifier_type", "identifier"])
+        skew_join(probes, records, ["provider", "account", "identifier_type", "identifier"])
         .where(overlaps("period_start", "period_end", "billed_from", "billed_to"))
         .selectExpr(
             "lookup_key",
@@ -119,8 +119,10 @@ def match_lines(
             "allow_shared_candidate",
         )
     )
-    tiers = pairs.groupBy("first_row_id").agg(*named(best_priority="min(priority)"))
-    tiered = skew_join(pairs, tiers, "first_row_id").selectExpr("*", "priority = best_priority AS best_tier")
+    tiers = pairs.groupBy("first_row_id").agg(*named(best="min(priority)", worst="max(priority)"))
+    tiered = skew_join(pairs, tiers.where("best < worst"), "first_row_id", "left").selectExpr(
+        "* EXCEPT (best, worst)", "best IS NULL OR priority = best AS best_tier"
+    )
     return Matches(lines, has_repeats, billing, tiered)
 
 
@@ -228,7 +230,7 @@ def unbilled_records(matches: Matches) -> DataFrame:
     )
     period_key = f"struct({', '.join(billed_period)}) AS period_key"
     in_scope = skew_join(
-        _distinct_records(records).selectExpr("*", period_key).hint("merge"),
+        _distinct_records(records).selectExpr("*", period_key),
         covered.selectExpr("run_id", period_key),
         "period_key",
     ).drop("period_key")

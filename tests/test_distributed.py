@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tallygate.operators.distributed.graphs import connected_components, shortest_paths
-from tallygate.operators.distributed.joins import skew_join
+from tallygate.operators.distributed.joins import id_list, keep_ids, shuffled_unless_small, skew_join
 from tallygate.operators.distributed.ordering import Earlier, first_rows, look_back
 from tallygate.operators.distributed.sizing import GROUP_ROWS_SETTING
 from tests.support.data import assert_same, by, rows_of, settings
@@ -36,6 +36,18 @@ def test_a_join_to_the_own_aggregate_is_split_even_before_grouping_by_the_key(sp
         assert_same(split, plain)
 
 
+@pytest.mark.parametrize(("max_broadcast", "is_broadcast"), [(100, True), (99, False)])
+def test_broadcasts_follow_a_count(spark, capsys, max_broadcast, is_broadcast):
+    rows, hundred = spark.range(3_000_000), spark.range(100)
+    with settings(spark, SMALL_PARTITIONS):
+        kept = keep_ids(rows, id_list(hundred, "id", max_broadcast))
+        assert ("BroadcastHashJoin" in executed_plan(kept, capsys)) == is_broadcast
+    joined = skew_join(rows, shuffled_unless_small(hundred, max_broadcast).distinct(), "id")
+    assert ("BroadcastHashJoin" in executed_plan(joined, capsys)) == is_broadcast
+    assert_same(kept, hundred)
+    assert_same(joined, hundred)
+
+
 def test_first_rows_are_cut_before_the_shuffle(spark, capsys):
     leading = first_rows(spark.range(0, 1000, 1, 4).selectExpr("id % 2 AS key", "id"), ["key"], ["id"], 2)
     assert "dense_rank(id#" in (plan := executed_plan(leading, capsys)) and "2, Partial" in plan
