@@ -19,8 +19,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def costly_partitions(spark: SparkSession) -> int:
-    """A fixed task count for work whose cost Spark would underrate by the size of its input."""
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    """A fixed task count for work whose cost Spark would underrate by the size of its input.
+
+    It is one task per core, unless the session was configured to shuffle with more.
+    """
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
 def spread(scan: DataFrame) -> DataFrame:

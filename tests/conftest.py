@@ -11,12 +11,13 @@ from tests.support.data import HOT_KEY_SETTINGS, Dataset, settings
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session far from UTC, so that any dependence on the time zone shows."""
+    """A session that refuses cross joins and is far from UTC, so that any dependence on the time zone shows."""
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Adelaide",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.driver.memory": "6g",
         },
     )

@@ -1,6 +1,7 @@
 """The building blocks give exact results, and really do split hot keys."""
 
 import random
+import re
 
 import pytest
 
@@ -8,7 +9,10 @@ from tallygate.operators.distributed.graphs import connected_components, shortes
 from tallygate.operators.distributed.joins import id_list, keep_ids, shuffled_unless_small, skew_join
 from tallygate.operators.distributed.ordering import Earlier, first_rows, look_back
 from tallygate.operators.distributed.sizing import GROUP_ROWS_SETTING
-from tests.support.data import assert_same, by, rows_of, settings
+from tallygate.operators.invoices import matching
+from tallygate.operators.invoices.normalize import delivered_lines
+from tests.support.data import assert_same, by, frame, rows_of, settings
+from tests.support.invoices import charge, record, rule
 
 SMALL_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -48,6 +52,24 @@ def test_broadcasts_follow_a_count(spark, capsys, max_broadcast, is_broadcast):
     assert_same(joined, hundred)
 
 
+def test_a_hot_service_costs_one_probe_and_matching_stays_in_the_jvm(spark, capsys, monkeypatch):
+    def repeated(name, row, id_column, count):
+        return frame(spark, name, row).selectExpr(
+            f"* EXCEPT ({id_column})", f"explode(sequence(1L, {count})) AS {id_column}"
+        )
+
+    rows = repeated("invoice_rows", charge(0), "row_id", 30_000)
+    billing = repeated("billing_records", record(0), "candidate_id", 10_000)
+    checkpoint = type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda step: step.explain() or checkpoint(step))
+
+    matches = matching.match_lines(delivered_lines(rows), billing, frame(spark, "match_rules", rule()))
+    statuses = matching.classify(matches).groupBy("status").count()
+
+    assert matches.pairs.count() == 10_000 and by("status", statuses, "count") == {"multi_match": 30_000}
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop|collect_", executed_plan(statuses, capsys))
+
+
 def test_first_rows_are_cut_before_the_shuffle(spark, capsys):
     leading = first_rows(spark.range(0, 1000, 1, 4).selectExpr("id % 2 AS key", "id"), ["key"], ["id"], 2)
     assert "dense_rank(id#" in (plan := executed_plan(leading, capsys)) and "2, Partial" in plan

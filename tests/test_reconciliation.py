@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tallygate.plans.reconciliation import reconcile_invoices, resume_reconciliation
+from tallygate.plans.reconciliation import reconcile_invoices, reconcile_uploads, resume_reconciliation
 from tallygate.sinks.publication import Publication
 from tallygate.sinks.tables import Outputs
 from tallygate.sources.billing import BillingSchemaError
@@ -16,6 +16,8 @@ from tallygate.streaming.invoices import reconcile_stream
 from tests.support import naive_parser
 from tests.support.data import Dataset, arrow_table, assert_same, by, rows_of
 from tests.support.faults import stopping_at
+from tests.support.invoices import record, rule, run
+from tests.support.packages import LEGACY_DETAIL, csv_text
 
 LINES = SCHEMAS["invoice_rows"] + ", service_id_normalized string, amount decimal(18,6)"
 
@@ -45,7 +47,7 @@ def naive_totals(data, lines, stops):
 
 
 def naive_reconciliation(data):
-    reconciling = {run["run_id"] for run in data.rows("recon_runs") if run["run_mode"] == "reconciliation"}
+    reconciling = {row["run_id"] for row in data.rows("recon_runs") if row["run_mode"] == "reconciliation"}
     files = [file for file in data.rows("invoice_files") if file["run_id"] in reconciling]
     lines = naive_lines(files, "run_id")
     periods = by("run_id", data.defined("resolve_periods", normalize_lines=lines), "decision")
@@ -138,6 +140,24 @@ def test_a_stopped_resume_keeps_finished_files_and_a_second_start_adds_nothing(s
     assert file_times(out_dir) == everything
 
 
+def test_files_dropped_into_run_folders_are_reconciled_and_strays_are_reported(spark, tmp_path, out_dir):
+    invoice = csv_text(LEGACY_DETAIL, [["I", "A", "service-1", "01/01/2024", "31/01/2024", "10", "Link"]])
+    for location in ("teak/7/january.csv", "teak/stray.csv"):
+        (tmp_path / "uploads" / location).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "uploads" / location).write_text(invoice)
+    receipt = {"environment": "prod", "provider": "teak", "source_path": "teak/7/january.csv"}
+    receipt |= {"purpose": "reconciliation", "move_mode": "move", "can_run": True}
+    tables = {"billing_records": [record(1)], "match_rules": [rule()]}
+    data = Dataset.write(tmp_path / "data", recon_runs=[run(7, receipt=receipt, persist_core=True)], **tables)
+
+    outcomes = reconcile_uploads(spark, str(tmp_path / "uploads"), data.dir, out_dir)
+
+    assert_same(outcomes, [{"run_id": 7, "status": "auto_matched", "row_count": 1, "amount": 10}])
+    out = Outputs(spark, out_dir)
+    assert by("location", out.table("unclaimed_uploads").read(), "provider") == {"teak/stray.csv": "teak"}
+    assert by("run_id", out.table("match_results").read(), "candidate_id") == {7: 1}
+
+
 def test_nothing_is_published_against_a_billing_table_of_the_wrong_shape(spark, tmp_path, out_dir):
     data = Dataset.write(tmp_path / "data")
     pq.write_table(arrow_table("candidate_id string", []), table_path(data.dir, "billing_records"))
