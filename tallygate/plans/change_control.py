@@ -86,16 +86,17 @@ def govern_tickets(
 ) -> DataFrame:
     """One scheduled run: give every open ticket a safe outcome; store its notes, its state and a summary."""
     authority, closures = concurrently(spark, partial(_authority, spark, data_dir), partial(_closures, spark, data_dir))
-    governed = materialize(outcomes.govern(*authority, closures, read_table(spark, data_dir, "ticket_events")))
+    governed = outcomes.govern(*authority, closures, read_table(spark, data_dir, "ticket_events"))
+    governed = materialize(governed.selectExpr("*", f"{literal(poll_id)} AS poll_id"))
     out = Outputs(spark, out_dir)
     # Notes hold the evidence, so they are stored before the states that rest on them.
     _add_notes(out, governed.selectExpr("ticket_id", "explode(notes) AS (kind, note)"))
-    states = governed.drop("notes")
-    polled = states.selectExpr(f"{literal(poll_id)} AS poll_id", "ticket_id", "result_state AS state", "reason_code")
+    states = governed.drop("notes", "poll_id")
+    summary = history.summarize_polls(governed.withColumnRenamed("result_state", "state"))
     concurrently(
         spark,
         partial(out.table("ticket_state", "ticket_id").upsert, states),
-        partial(out.table("run_summaries", "poll_id").upsert, history.summarize_polls(polled)),
+        partial(out.table("run_summaries", "poll_id").upsert, summary),
     )
     return states
 

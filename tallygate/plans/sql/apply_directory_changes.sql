@@ -8,7 +8,8 @@ WITH applied AS (
     SELECT object_id, resource_id, operation <> 'remove_license', place FROM applied
     WHERE operation IN ('assign_group', 'assign_license', 'grant_admin_role', 'remove_license')
 ), kept AS (
-    SELECT object_id, resource_id FROM assignments WHERE resource_id IS NOT NULL GROUP BY ALL HAVING arg_max(held, place)
+    SELECT object_id, resource_id FROM assignments WHERE resource_id IS NOT NULL
+    GROUP BY ALL HAVING arg_max(held, place)
 ), merged AS (
     SELECT d.*,
         coalesce((SELECT arg_max(operation = 'enable_user', place) FROM applied a WHERE a.object_id = d.object_id

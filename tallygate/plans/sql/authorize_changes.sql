@@ -1,5 +1,6 @@
 WITH approvals AS (
-    SELECT b.*, place FROM bind_approvals b JOIN ticket_journal USING (event_id) WHERE verdict IN ('bound', 'superseded')
+    SELECT b.*, place FROM bind_approvals b JOIN ticket_journal USING (event_id)
+    WHERE verdict IN ('bound', 'superseded')
 ), coded AS (
     SELECT u.event_id, u.ticket_id, u.attempt_id,
         CASE WHEN p.ticket_id IS NULL THEN 'TICKET_NOT_ELIGIBLE'

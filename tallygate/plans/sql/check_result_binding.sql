@@ -12,7 +12,8 @@ WITH identified AS (
         'claim_id', 'ticket.table', 'ticket.sys_id', 'ticket.number', 'ticket.state_version', 'customer.id',
         'target.resolved_object_id', 'plan.fingerprint', 'approval.activity_id', 'execution_binding.fingerprint'
     ]) AS source, replace(source, '.', '_') AS field
-    UNION ALL VALUES ('target.identifier', 'target_identifier_hash'), ('tenant_assertion.assertion', 'tenant_assertion_hash')
+    UNION ALL
+    VALUES ('target.identifier', 'target_identifier_hash'), ('tenant_assertion.assertion', 'tenant_assertion_hash')
 ), differences AS (
     SELECT a.message_id, list(field ORDER BY field) AS differing
     FROM results a JOIN requests q USING (request_id), bound
@@ -25,6 +26,7 @@ SELECT a.message_id, a.request_id,
     CASE WHEN q.message_id IS NULL THEN 'no_request' WHEN differing IS NULL THEN 'bound'
          ELSE 'RESULT_BINDING_MISMATCH' END AS status,
     coalesce(differing, []) AS differing
-FROM results a LEFT JOIN requests q ON q.request_id = a.request_id LEFT JOIN differences d ON d.message_id = a.message_id
+FROM results a LEFT JOIN requests q ON q.request_id = a.request_id
+LEFT JOIN differences d ON d.message_id = a.message_id
 UNION ALL
 SELECT message_id, request_id, 'no_result', [] FROM requests ANTI JOIN results USING (request_id)

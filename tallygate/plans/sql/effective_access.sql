@@ -13,6 +13,7 @@ WITH RECURSIVE links AS (
     FROM (SELECT *, unnest(ring) AS holder_id FROM rings) JOIN links USING (holder_id)
     WHERE NOT list_contains(seen, resource_id) GROUP BY user_id, hops, seen
 )
-SELECT user_id, resource_id, tenant_id, resource_type, min(hops) + 1 AS hops, bool_or(holder_type = 'group') AS inherited
+SELECT user_id, resource_id, tenant_id, resource_type,
+    min(hops) + 1 AS hops, bool_or(holder_type = 'group') AS inherited
 FROM (SELECT user_id, hops, unnest(ring) AS holder_id FROM rings) JOIN links USING (holder_id)
 GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH recorded AS (
-    SELECT ticket_id, last(gates ORDER BY place) FILTER (kind = 'gates') AS checklist, bool_or(kind = 'dispatch') AS wrote
+    SELECT ticket_id, last(gates ORDER BY place) FILTER (kind = 'gates') AS checklist,
+        bool_or(kind = 'dispatch') AS wrote
     FROM ticket_journal WHERE kind IN ('gates', 'dispatch') GROUP BY ticket_id
 ), tested AS (
     SELECT *, [n::INT FOR n IN range(1, 15) IF checklist[n] IS NOT TRUE] AS failed_gates FROM recorded

@@ -8,5 +8,6 @@ WITH attempts AS (
 )
 SELECT ticket_id, attempt_id, dispatches,
     CASE WHEN dispatches = 0 THEN 'no' WHEN answered THEN 'yes' ELSE 'unknown' END AS write_attempted,
-    CASE WHEN write_attempted <> 'unknown' THEN 'none' WHEN consumed AND asserted THEN 'verify_only' ELSE 'hold' END AS route
+    CASE WHEN write_attempted <> 'unknown' THEN 'none' WHEN consumed AND asserted THEN 'verify_only'
+         ELSE 'hold' END AS route
 FROM attempts

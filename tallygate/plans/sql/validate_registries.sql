@@ -4,9 +4,11 @@ WITH parsed AS (
     SELECT snapshot_id, key AS name, value AS entry FROM parsed, json_each(doc, '$.operations')
     WHERE json_type(doc, '$.operations') = 'OBJECT'
 ), flaws AS (
-    SELECT snapshot_id, unnest(CASE WHEN doc IS NULL THEN ['unreadable'] WHEN json_type(doc) <> 'OBJECT' THEN ['structure']
+    SELECT snapshot_id, unnest(CASE WHEN doc IS NULL THEN ['unreadable']
+        WHEN json_type(doc) <> 'OBJECT' THEN ['structure']
         ELSE [if((doc -> 'schema_version') = '"1.0"', NULL, 'schema_version'),
-              if((doc -> 'future_write_tool_model') = '"explicit_per_operation_tools"', NULL, 'future_write_tool_model'),
+              if((doc -> 'future_write_tool_model') = '"explicit_per_operation_tools"',
+                 NULL, 'future_write_tool_model'),
               if((doc -> 'generic_execute_production_allowed') = 'false', NULL, 'generic_execute_production_allowed'),
               if(json_type(doc, '$.operations') = 'OBJECT', NULL, 'operations')] END) AS flaw
     FROM parsed
