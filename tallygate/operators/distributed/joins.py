@@ -30,14 +30,19 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return joined.drop("_key_hash")
 
 
-def id_list(rows: DataFrame, id_column: str, max_broadcast: int = BROADCAST_IDS) -> DataFrame:
-    """The integer ids in `rows`, computed once and ready to filter a much larger table in a join.
+def broadcast_if_few(rows: DataFrame, max_broadcast: int = BROADCAST_ROWS) -> DataFrame:
+    """Narrow `rows`, computed once and ready to be joined to a much larger table.
 
     Spark cannot tell in advance that a selection from a large table is short, and would shuffle the
-    other side before finding out. So the ids are counted, and marked for broadcast only if they are few.
+    other side before finding out. So the rows are counted, and marked for broadcast only if they are few.
     """
-    ids = materialize(rows.select(id_column))
-    return ids.hint("broadcast") if ids.count() <= max_broadcast else ids
+    rows = materialize(rows)
+    return rows.hint("broadcast") if rows.count() <= max_broadcast else rows
+
+
+def id_list(rows: DataFrame, id_column: str, max_broadcast: int = BROADCAST_IDS) -> DataFrame:
+    """The integer ids in `rows`, for `keep_ids` and `drop_ids`."""
+    return broadcast_if_few(rows.select(id_column), max_broadcast)
 
 
 def shuffled_unless_small(table: DataFrame, max_broadcast: int = BROADCAST_ROWS) -> DataFrame:

@@ -68,9 +68,8 @@ def test_a_large_run_is_split_and_republication_leaves_no_stale_rows(spark, tmp_
 
 def test_changed_and_missing_files_fail_verification(spark, tmp_path):
     folders = RunFolders(spark, str(tmp_path))
-    frozen = folders.publish(
-        frame(spark, "recon_runs", run(1)), [Artifact("rows", "json", spark.sql("SELECT 1L AS run_id"))]
-    )
+    runs = frame(spark, "recon_runs", run(1))
+    frozen = folders.publish(runs, [Artifact("rows", "json", runs.select("run_id"))])
     with pytest.raises(PublicationError):
         verify_files(frozen, f"{folders.root}/elsewhere")
     (tmp_path / frozen.first().path).write_text('{"run_id":2}\n')
