@@ -1,4 +1,4 @@
-"""Store and fetch individually named files from tasks.
+"""List, store and fetch individually named files from tasks.
 
 Spark's writers choose their own file names, and commit and list every folder from a single
 process. Result folders need exact names, and there are several files for each of very many runs, so
@@ -9,6 +9,7 @@ the same path, and a file appears complete or not at all.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import posixpath
 import sys
 import uuid
@@ -17,9 +18,10 @@ from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as arrow_fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.operators.distributed.sizing import costly_partitions
 
@@ -27,6 +29,19 @@ from tallygate.operators.distributed.sizing import costly_partitions
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CHUNK_BYTES = 8 << 20
+_ENTRIES_PER_BATCH = 10_000
+_ENTRY = "path string, is_folder boolean, modified_at timestamp"
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The `path` and `modified_at` of every file under `root`, except for names that start with a dot.
+
+    Unlike Spark's file sources, this sees empty files. Folders are dealt out to tasks level by level.
+    """
+    entries = spark.createDataFrame([("", True, None)], _ENTRY)
+    for recursive in (False, False, True):
+        entries = _by_path(entries).mapInArrow(partial(_open_folders, root, recursive), _ENTRY)
+    return entries.where("NOT is_folder").drop("is_folder")
 
 
 def store_files(files: DataFrame, root: str) -> DataFrame:
@@ -59,6 +74,20 @@ def _connect(root: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}")
 
 
+def _open_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, base = _connect(root)
+    for batch in batches:
+        yield batch.filter(pc.invert(batch["is_folder"]))
+        found = (
+            {"path": entry.path[len(base) + 1 :], "is_folder": not entry.is_file, "modified_at": entry.mtime}
+            for folder in batch["path"].filter(batch["is_folder"]).to_pylist()
+            for entry in store.get_file_info(arrow_fs.FileSelector(f"{base}/{folder}", recursive=recursive))
+            if "/." not in entry.path[len(base) :]
+        )
+        for entries in itertools.batched(found, _ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(entries, batch.schema)
+
+
 def _store(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, base = _connect(root)
     attempt = uuid.uuid4().hex
