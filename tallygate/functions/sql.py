@@ -73,6 +73,13 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def count_below(ascending: str, value: str) -> str:
+    """How many elements of an ascending array are less than `value`, by binary search."""
+    steps = f"sequence(int(log2(size({ascending}) + 1)), 0, -1)"
+    further = "below + shiftleft(1, step)"
+    return f"aggregate({steps}, 0, (below, step) -> if(get({ascending}, {further} - 1) < {value}, {further}, below))"
+
+
 def named(**expressions: str) -> list[Column]:
     """SQL expressions as columns named by their keywords."""
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]

@@ -69,6 +69,15 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     return paths
 
 
+def merge_trees(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each node's root once the edges `a`-`b` are added to a flat forest, by hooking roots onto lower ones."""
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _elect_representatives(edges: DataFrame, seed: int) -> DataFrame:
     """Each node picks, among itself and its neighbours, the first in a seeded random order."""
     ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
@@ -83,12 +92,6 @@ def _contract(edges: DataFrame, representatives: DataFrame) -> DataFrame:
 
 
 def _label_components(edges: pa.Table) -> pa.Table:
-    """Label one batch of edges by hooking roots onto lower ones and flattening the trees."""
     nodes, ends = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
-    a, b = np.split(ends, 2)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
+    root = merge_trees(np.arange(len(nodes)), *np.split(ends, 2))
     return pa.table({"node": nodes, "component": nodes[root]})

@@ -66,7 +66,7 @@ def _by_path(files: DataFrame) -> DataFrame:
     return files.repartition(costly_partitions(files.sparkSession), "path")
 
 
-def _connect(root: str) -> tuple[arrow_fs.FileSystem, str]:
+def file_system(root: str) -> tuple[arrow_fs.FileSystem, str]:
     """The Arrow file system and folder behind a qualified Hadoop path."""
     scheme, _, location = root.partition(":")
     if scheme == "file":
@@ -75,7 +75,7 @@ def _connect(root: str) -> tuple[arrow_fs.FileSystem, str]:
 
 
 def _open_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, base = _connect(root)
+    store, base = file_system(root)
     for batch in batches:
         yield batch.filter(pc.invert(batch["is_folder"]))
         found = (
@@ -89,7 +89,7 @@ def _open_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch])
 
 
 def _store(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, base = _connect(root)
+    store, base = file_system(root)
     attempt = uuid.uuid4().hex
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
@@ -110,7 +110,7 @@ def _chunks(store: arrow_fs.FileSystem, path: str) -> Iterator[bytes]:
 
 
 def _fetch(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, base = _connect(root)
+    store, base = file_system(root)
     for batch in batches:
         contents, held = [], 0
         for done, path in enumerate(batch["path"].to_pylist(), start=1):
@@ -125,7 +125,7 @@ def _fetch(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _measure(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, base = _connect(root)
+    store, base = file_system(root)
     for batch in batches:
         found = [_size_and_checksum(store, f"{base}/{path}") for path in batch["path"].to_pylist()]
         sizes = pa.array([size for size, _ in found], pa.int64())

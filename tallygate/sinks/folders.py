@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.session import shared_folder
 
@@ -32,6 +32,10 @@ class Folder:
         found = self._fs.globStatus(self._new_path(f"{self.uri}/*/{file_name}")) or []
         return sorted(status.getPath().getParent().getName() for status in found)
 
+    def holds(self, name: str) -> bool:
+        """Whether a file or folder of this name exists."""
+        return self._fs.exists(self._new_path(f"{self.uri}/{name}"))
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small new text file."""
         stream = self._fs.create(self._new_path(f"{self.uri}/{name}"), False)
@@ -47,3 +51,14 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+def stored(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute `rows` once into a scratch table that outlives any executor.
+
+    Unlike a checkpoint, the table is compressed, and its readers fetch only the columns and partitions they need.
+    """
+    spark = rows.sparkSession
+    path = f"{Folder.scratch(spark).uri}/rows"
+    rows.write.parquet(path, partitionBy=list(partition_by) or None, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path).select(*(f"`{name}`" for name in rows.columns))

@@ -29,6 +29,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample():
     """The supplied sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.", pytrace=False)
     return Dataset(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
