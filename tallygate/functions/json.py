@@ -10,7 +10,7 @@ _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def readable_json(text: str) -> str:
-    """`text` as a variant if it is exactly one standard JSON value, else null.
+    """`text` as a variant if it is exactly one standard JSON value, else null. For deep texts see `deep_json`.
 
     Spark rejects repeated keys and NaN but ignores trailing text. The value is therefore parsed as
     the first item of a list whose second item, a hash of `text`, cannot occur in `text` itself.

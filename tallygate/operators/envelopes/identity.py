@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tallygate.functions.deep_json import with_document
 from tallygate.functions.digests import fingerprint
-from tallygate.functions.json import as_bag, is_exactly, object_at, readable_json, string_at, strings_at, value_at
-from tallygate.functions.sql import evaluate_once, first_match, holds, labels_where, named
+from tallygate.functions.json import as_bag, is_exactly, object_at, string_at, strings_at, value_at
+from tallygate.functions.sql import first_match, holds, labels_where, named
 from tallygate.operators.distributed.joins import skew_join
 from tallygate.operators.distributed.ordering import Earlier, look_back
 from tallygate.session import materialize
@@ -103,10 +104,13 @@ def read_messages(log: DataFrame) -> DataFrame:
         {string_at("document", "kind")} AS kind,
         {string_at("document", "result.status")} AS status,
         {string_at("document", "result.operation")} AS operation,
+        {string_at("document", "result.target_resolved_object_id")} AS target,
+        {string_at("document", "result.cmdb_tenant_id")} AS tenant_id,
+        {string_at("document", "result.correlation_id")} AS correlation_id,
         {string_at("document", "result.write_attempted")} AS write_attempted,
         {holds(is_exactly("document", "result.verified", "true"))} AS verified,
         to_json({value_at("document", "result.observed_state")}) AS observed_state)"""
-    parsed = evaluate_once(log.where("direction IN ('request', 'result')"), document=readable_json("payload"))
+    parsed = with_document(log.where("direction IN ('request', 'result')"), "payload")
     messages = parsed.selectExpr(
         *LOG_ORDER,
         "ticket_id",

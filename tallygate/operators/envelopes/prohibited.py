@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import json
 import sys
 from collections.abc import Iterator
-from typing import NoReturn
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from tallygate.functions.deep_json import parse
 from tallygate.functions.json import names_and_strings
 from tallygate.functions.secrets import is_oversized, is_secret_name, is_secret_value, may_hold_secrets
 from tallygate.functions.sql import evaluate_once, let
@@ -53,7 +52,7 @@ def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         located = [
             {"message_id": message["message_id"], "path": path, "finding": finding}
             for message in batch.to_pylist()
-            for path, finding in _walk(_parse(message["payload"]), dict(message["offenders"]))
+            for path, finding in _walk(parse(message["payload"]), dict(message["offenders"]))
         ]
         yield pa.RecordBatch.from_pylist(located, _LOCATED)
 
@@ -77,28 +76,3 @@ def _walk(document: object, offenders: dict[str, list[str]]) -> Iterator[tuple[s
 def _as_spark_reads(text: str) -> str:
     """JSON may escape half of a surrogate pair, which becomes a question mark in UTF-8."""
     return text.encode(errors="replace").decode()
-
-
-def _parse(payload: str) -> object:
-    """The payload's value, or None unless it is standard JSON."""
-    decoder = json.JSONDecoder(object_pairs_hook=_unique, parse_constant=_refuse, parse_int=float)
-    limit = sys.getrecursionlimit()
-    if payload.count("[") + payload.count("{") > limit:
-        # Unlike the compiled scanner, the one written in Python can be given room for any depth.
-        decoder.scan_once = json.scanner.py_make_scanner(decoder)
-    sys.setrecursionlimit(limit + 2 * len(payload))
-    try:
-        return decoder.decode(payload)
-    except ValueError:
-        return None
-    finally:
-        sys.setrecursionlimit(limit)
-
-
-def _unique(pairs: list[tuple[str, object]]) -> dict[str, object]:
-    members = dict(pairs)
-    return members if len(members) == len(pairs) else _refuse("a repeated key")
-
-
-def _refuse(what: str) -> NoReturn:
-    raise ValueError(f"Not standard JSON: {what}")

@@ -6,15 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallygate.functions.json import (
-    comparable,
-    is_exactly,
-    list_at,
-    object_at,
-    readable_json,
-    string_at,
-    value_at,
-)
+from tallygate.functions.deep_json import with_document
+from tallygate.functions.json import comparable, is_exactly, list_at, object_at, string_at, value_at
 from tallygate.functions.sql import evaluate_once, failed_checks, first_match, literal, named
 from tallygate.functions.text import full_match
 from tallygate.operators.distributed.joins import skew_join
@@ -25,6 +18,7 @@ CANONICAL_NAME = "[a-z][a-z0-9_]{0,63}"
 TOOL_PREFIX = "m365_graph_"
 DEFAULT_MAX_LENGTH = 512
 DEFAULT_MAX_ITEMS = 64
+IS_READY = "implemented AND NOT (status <=> 'blocked')"
 
 # The sections of a request that an operation constrains, and the registry entry that does it.
 SECTION_SCHEMAS = {"parameters": "parameter_schema", "intended_state": "intended_state_schema"}
@@ -59,7 +53,7 @@ def check_registries(snapshots: DataFrame) -> DataFrame:
         ("INVALID_OPERATION_REGISTRY", "size(problems) > 0"),
         otherwise=VALID,
     )
-    parsed = evaluate_once(snapshots, document=readable_json("registry"))
+    parsed = with_document(snapshots, "registry")
     parsed = parsed.selectExpr("*", f"{object_at('document', 'operations')} AS declared")
     return evaluate_once(parsed, problems=problems).selectExpr(
         "* EXCEPT (registry, document, declared)",
@@ -107,9 +101,18 @@ def load_baseline(snapshots: DataFrame) -> Baseline:
     return Baseline(verdict.code if verdict else "DEPENDENCY_UNAVAILABLE", materialize(operations(checked)))
 
 
+def write_windows(snapshots: DataFrame) -> DataFrame:
+    """When each environment allowed each operation: from a snapshot that did until the next one, if any."""
+    until = "lead(taken_at) OVER (PARTITION BY environment ORDER BY taken_at, snapshot_id) AS allowed_until"
+    checked = materialize(check_registries(snapshots.selectExpr("*", until)).where("write_gate"))
+    ready = operations(checked).where(IS_READY).select("snapshot_id", "operation")
+    enabled = checked.join(ready, "snapshot_id").where("array_contains(enabled_operations, operation)")
+    return enabled.selectExpr("environment", "operation", "taken_at AS allowed_from", "allowed_until")
+
+
 def drift(snapshots: DataFrame) -> DataFrame:
     """The tools, operations and flags in which each snapshot differs from the baseline."""
-    parsed = evaluate_once(snapshots, document=readable_json("registry"))
+    parsed = with_document(snapshots, "registry")
     entry_maps = {
         "tool": "map_from_entries(transform(array_distinct(array_compact(tools)), tool -> struct(tool, '')))",
         "operation": _comparable_members(object_at("document", "operations")),

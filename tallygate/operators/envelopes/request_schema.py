@@ -15,6 +15,7 @@ from tallygate.functions.text import full_match
 from tallygate.operators.envelopes.registry import CANONICAL_NAME
 
 IDENTIFIER_TYPES = ("object_id", "user_principal_name", "immutable_create_key")
+ID_PATTERN = "[A-Za-z0-9][A-Za-z0-9._:-]{0,127}"
 
 
 class Rule(NamedTuple):
@@ -46,7 +47,7 @@ def _fits_lifecycle(value: str) -> str:
 
 
 # The value formats of a request.
-_ID = _matching("an id", "[A-Za-z0-9][A-Za-z0-9._:-]{0,127}")
+_ID = _matching("an id", ID_PATTERN)
 _SAFE = _matching("safe text", "[A-Za-z0-9][A-Za-z0-9 ._:@/#-]{0,255}")
 _DIGEST = _matching("a SHA-256 digest", "[a-f0-9]{64}")
 _SYS_ID = _matching("32 hex digits", "[0-9a-fA-F]{32}")

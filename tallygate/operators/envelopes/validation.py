@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallygate.functions.dates import zoned_instant
-from tallygate.functions.json import as_bag, is_string, json_type, list_at, object_at, readable_json, string_at
+from tallygate.functions.deep_json import with_document
+from tallygate.functions.json import as_bag, is_string, json_type, list_at, object_at, string_at
 from tallygate.functions.sql import evaluate_once, fails, first_match, labels_where, let, literal
 from tallygate.functions.text import full_match
 from tallygate.operators.distributed.joins import skew_join
@@ -87,7 +88,7 @@ def advisories(validated: DataFrame) -> DataFrame:
 
 
 def _parse(log: DataFrame, baseline: Baseline) -> DataFrame:
-    requests = evaluate_once(log.where("direction = 'request'"), document=readable_json("payload"))
+    requests = with_document(log.where("direction = 'request'"), "payload")
     requests = evaluate_once(
         requests,
         members=object_at("document"),

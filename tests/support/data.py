@@ -86,6 +86,12 @@ def by(key, result, value=None):
     return keyed
 
 
+def tuples(result, *columns):
+    """The rows as ascending tuples of the given columns, or of all."""
+    rows = [tuple(row[name] for name in columns or row) for row in rows_of(result)]
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+
+
 def frozen(value):
     """A hashable form of a nested value."""
     if isinstance(value, dict):

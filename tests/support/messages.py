@@ -4,13 +4,21 @@ import copy
 import hashlib
 import json
 
-from tallygate.operators.envelopes.identity import BOUND_FIELDS, HASHED_FIELDS
 from tests.support.data import START, at
 
 GUID = "0a1b2c3d-0000-4000-8000-00000000beef"
 SIGNED = {"assertion": "made-up-signature-" + "x" * 20}
 MODES = ("planning", "execution_binding", "execute", "execute_explicit", "verify_only", "verify_explicit")
 
+# What a result repeats from its request, under the same name with an underscore for the dot, and what as a hash.
+BOUND_PATHS = (
+    *("correlation_id", "cmdb_tenant_id", "operation", "operation_schema_version", "risk", "attempt_id", "claim_id"),
+    *("ticket.table", "ticket.sys_id", "ticket.number", "ticket.state_version", "customer.id"),
+    *("target.resolved_object_id", "plan.fingerprint", "approval.activity_id", "execution_binding.fingerprint"),
+)
+BOUND_FIELDS = {path.replace(".", "_"): path for path in BOUND_PATHS}
+HASHED_FIELDS = {"target_identifier_hash": "target.identifier", "tenant_assertion_hash": "tenant_assertion.assertion"}
+
 # Values that break one rule or another, among them made-up secrets of each recognised shape.
 ODD_VALUES = (
     *(None, True, False, 0, 1, 1.5, 2.0, 10**25, "", "true", "1.0", [], {}, ["a", 1], ["a", None], ["a"] * 4),
