@@ -1,9 +1,11 @@
-"""Connected components and shortest paths, both in a logarithmic number of passes."""
+"""Connected components and shortest paths, for many small graphs as well as for a few huge ones."""
 
 from __future__ import annotations
 
+import functools
 import itertools
 import sys
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +13,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from tallygate.functions.sql import named
-from tallygate.operators.distributed.joins import skew_join
+from tallygate.operators.distributed.joins import fan_out_join, skew_join
 from tallygate.operators.distributed.sizing import group_rows
 from tallygate.session import materialize
 
 # Task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_WALK_STEPS_PER_ROW = 20
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected `(scope, a, b)` edges with their component: `(node, component)`.
@@ -48,25 +52,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def shortest_paths(edges: DataFrame) -> DataFrame:
-    """`(source, target, hops)` for every two different nodes that directed `edges` connect.
+def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """`(source, target, hops)` from each of the `(scope, source)` starts to every other node that it reaches.
 
-    Each pass doubles the longest known path by extending only the paths of exactly that length, and
-    the walk ends when there are none. Cycles end because a pair keeps its shortest path only.
+    The directed `(scope, source, target)` edges stay in their scope. Only the frontier is ever extended, so what
+    no start reaches costs nothing. Scopes with little work are walked inside tasks, however deep they are; the
+    others take one join per hop.
     """
-    paths = materialize(edges.where("source <> target").selectExpr("source", "target", "1 AS hops").distinct())
-    length = 1
-    while not (longest := paths.where(f"hops = {length}")).isEmpty():
-        extended = skew_join(
-            longest.selectExpr("source", "target AS via"), paths.withColumnRenamed("source", "via"), "via"
-        ).selectExpr("source", "target", f"hops + {length} AS hops")
-        paths = materialize(
-            paths.unionByName(extended.where("source <> target"))
-            .groupBy("source", "target")
-            .agg(*named(hops="min(hops)"))
-        )
-        length *= 2
-    return paths
+    both = materialize(edges.unionByName(starts, allowMissingColumns=True).distinct())
+    work = both.groupBy("scope").agg(*named(steps="count(target) * count_if(target IS NULL)"))
+    limit = _WALK_STEPS_PER_ROW * group_rows(edges.sparkSession)
+    sized = materialize(skew_join(both, work.where("steps > 0"), "scope"))
+    small, large = sized.where(f"steps <= {limit}"), sized.where(f"steps > {limit}")
+
+    links = large.where("target IS NOT NULL").selectExpr("source AS via", "target")
+    levels = [large.where("target IS NULL").selectExpr("source", "source AS target", "0 AS hops")]
+    while not levels[-1].isEmpty():
+        reached = fan_out_join(levels[-1].withColumnRenamed("target", "via"), links, ["via"])
+        known = functools.reduce(DataFrame.union, levels)
+        new = reached.select("source", "target").distinct().join(known, ["source", "target"], "left_anti")
+        levels.append(materialize(new.selectExpr("*", f"{len(levels)} AS hops")))
+    return functools.reduce(DataFrame.union, levels[1:], small.groupBy("scope").applyInArrow(_walk, levels[0].schema))
 
 
 def merge_trees(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -95,3 +101,22 @@ def _label_components(edges: pa.Table) -> pa.Table:
     nodes, ends = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
     root = merge_trees(np.arange(len(nodes)), *np.split(ends, 2))
     return pa.table({"node": nodes, "component": nodes[root]})
+
+
+def _walk(scope: pa.Table) -> pa.Table:
+    """Breadth-first search from each start of one scope; a start is a row without a target."""
+    starts, successors, paths = [], defaultdict(list), []
+    for source, target in zip(scope["source"].to_pylist(), scope["target"].to_pylist()):
+        if target is None:
+            starts.append(source)
+        else:
+            successors[source].append(target)
+    for start in starts:
+        hops, queue = {start: 0}, [start]
+        for node in queue:
+            new = [target for target in successors[node] if target not in hops]
+            hops |= dict.fromkeys(new, hops[node] + 1)
+            queue += new
+        paths += ({"source": start, "target": node, "hops": hops[node]} for node in queue[1:])
+    node_type = scope["source"].type
+    return pa.Table.from_pylist(paths, pa.schema({"source": node_type, "target": node_type, "hops": pa.int32()}))

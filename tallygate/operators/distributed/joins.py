@@ -7,6 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tallygate.functions.sql import named
+from tallygate.operators.distributed.sizing import costly_partitions, fan_out
 from tallygate.session import materialize
 
 # At most this many ids, or whole rows, are sent to every executor; either takes a few tens of megabytes.
@@ -30,6 +32,54 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return joined.drop("_key_hash")
 
 
+class CrowdedKeys:
+    """The values of `keys` that many of `rows` share, for joins in which both sides repeat a key.
+
+    Such a join makes far more rows than it reads, so Spark, which splits by input size, would leave it to one task.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self.keys = list(keys)
+        salts = f"int(ceil(count(*) / {fan_out(rows.sparkSession)}))"
+        crowded = materialize(rows.dropna(subset=self.keys).groupBy(*keys).agg(*named(_salts=salts)).where("_salts > 1"))
+        self.count = crowded.count()
+        self._salts = crowded.hint("broadcast") if self.count <= BROADCAST_ROWS else crowded
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The rows with a crowded key."""
+        return skew_join(rows, self._salts, self.keys, "left_semi")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """The other rows."""
+        return skew_join(rows, self._salts, self.keys, "left_anti") if self.count else rows
+
+    def join(self, left: DataFrame, right: DataFrame, *more_keys: str) -> DataFrame:
+        """An inner join in which each crowded key is a grid of small cells: salts of `right` by lanes of `left`."""
+        on, spark = [*self.keys, *more_keys], left.sparkSession
+        ordinary = skew_join(left, self.outside(right), on)
+        if not self.count:
+            return ordinary
+        lanes = self.among(left).groupBy(*self.keys).agg(*named(_lanes=f"int(ceil(count(*) / {group_rows(spark)}))"))
+        grid = broadcast_if_few(lanes.join(self._salts, self.keys))
+
+        def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+            return skew_join(rows, grid, self.keys).selectExpr(
+                *rows.columns,
+                f"pmod(hash({', '.join(rows.columns)}), {own}s) AS {own}",
+                f"explode(sequence(0, {other}s - 1)) AS {other}",
+            ).repartition(costly_partitions(spark), *on, "_salt", "_lane")
+
+        cells = in_cells(left, "_lane", "_salt").join(
+            in_cells(right, "_salt", "_lane").hint("merge"), [*on, "_salt", "_lane"]
+        )
+        return ordinary.union(cells.drop("_salt", "_lane"))
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`left.join(right, keys)` with the pairs of one key made by many tasks. `right` is read twice."""
+    return CrowdedKeys(right, keys).join(left, right)
+
+
 def broadcast_if_few(rows: DataFrame, max_broadcast: int = BROADCAST_ROWS) -> DataFrame:
     """Narrow `rows`, computed once and ready to be joined to a much larger table.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 GROUP_ROWS_SETTING = "spark.tallygate.groupRows"
@@ -13,6 +15,11 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def fan_out(spark: SparkSession) -> int:
+    """How many partners one row may meet in one place, so that two such sides make a group of `group_rows`."""
+    return max(2, math.isqrt(group_rows(spark)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that share a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,8 +2,10 @@
 
 Lines of a run that agree in accounts, identifiers and period ask billing the same question. They are
 collapsed into one *lookup* before the join and get its answer back afterwards, so a service with
-millions of usage lines costs one probe. Each rule is one equality key, never an OR of identifiers,
-and every later step is an aggregate or a splittable join.
+millions of usage lines costs one probe. Each rule is one equality key, never an OR of identifiers.
+
+A status depends only on whether no record, one or several were found. So billing is reduced to the least and
+the greatest record before it meets the runs, and pairs are made only for the jobs that list them.
 
 Ties are never broken and amounts never decide a match.
 """
@@ -14,17 +16,26 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallygate.functions.dates import overlaps
 from tallygate.functions.money import TOTAL, total
 from tallygate.functions.sql import first_match, holds, named, switch
-from tallygate.operators.distributed.joins import shuffled_unless_small, skew_join
+from tallygate.operators.distributed.joins import (
+    CrowdedKeys,
+    broadcast_if_few,
+    fan_out_join,
+    keep_ids,
+    shuffled_unless_small,
+    skew_join,
+)
 from tallygate.operators.invoices.normalize import distinct_rows
 from tallygate.providers import LOOKUP_ACCOUNTS, TYPED_ACCOUNTS
 from tallygate.session import materialize
 
 CURRENT_VERSION = "v2"
 IS_UNRESOLVED = "status <> 'auto_matched'"
+LINE_IDENTIFIERS = {"service_id": "service_id_normalized", "alternate_id": "alternate_id"}
 
 _LOOKUP = (
     "run_id",
@@ -37,21 +48,29 @@ _LOOKUP = (
 )
 # As a struct the key is exact, and nulls in it compare as equal.
 _LOOKUP_KEY = f"struct({', '.join(_LOOKUP)}) AS lookup_key"
-_LINE_IDENTIFIERS = {"service_id": "service_id_normalized", "alternate_id": "alternate_id"}
+_LOOKUP_NAME = ("run_id", "first_row_id")
+_PROBE_KEY = ("provider", "account", "identifier_type", "identifier")
+_QUESTION = (*_PROBE_KEY, "period_start", "period_end")
+_RULE = ("rule_id", "priority", "rule_status", "allow_shared_candidate")
+_IDENTIFIERS = "stack(2, 'service_id', service_id, 'alternate_id', alternate_id) AS (identifier_type, identifier)"
+_IN_PERIOD = overlaps("period_start", "period_end", "billed_from", "billed_to")
+_EXTREMES = {"least": "min(least)", "greatest": "max(greatest)"}
+_IS_SOLE = "least.candidate_id = greatest"
 
 
 @dataclass(frozen=True)
 class Matches:
     """What billing returned for a set of lines.
 
-    `pairs` has one row per lookup, billing record and rule that found it; `best_tier` marks those of
-    the lookup's best rule priority. A lookup's `first_row_id` serves as its short name.
+    `hits` has one row per lookup and rule that found something, with the `least` record and the `greatest` id among
+    the finds; `best_tier` marks the lookup's best rule priority. Its `first_row_id` names a lookup within its run.
     """
 
     deliveries: DataFrame
     has_repeats: bool
     billing: DataFrame
-    pairs: DataFrame
+    hits: DataFrame
+    crowded: CrowdedKeys
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -68,6 +87,16 @@ class Matches:
             .selectExpr("*", "lookup_key.*")
         )
 
+    @cached_property
+    def pairs(self) -> DataFrame:
+        """One row per lookup, billing record and rule that found it. Only hits of several records go back to billing."""
+        shown = ("lookup_key", *_LOOKUP_NAME, *_RULE, "best_tier")
+        several = self.hits.where(f"NOT {_IS_SOLE}").select(*shown, *_QUESTION)
+        wanted = skew_join(_by_identifier(self.billing), several.select(*_PROBE_KEY).distinct(), _PROBE_KEY, "left_semi")
+        listed = self.crowded.join(several, wanted.distinct()).where(_IN_PERIOD)
+        sole = self.hits.where(_IS_SOLE).select(*shown, "least.candidate_id", "least.customer_service_id")
+        return sole.union(materialize(listed.select(*shown, "record.candidate_id", "record.customer_service_id")))
+
     def best_pairs(self) -> DataFrame:
         """The pairs that survive identifier precedence."""
         return self.pairs.where("best_tier")
@@ -96,46 +125,38 @@ def match_lines(
     probes = skew_join(lookups.where("period_start <= period_end"), in_force, "provider").selectExpr(
         "*",
         f"{switch('account_type', {name: name for name in TYPED_ACCOUNTS})} AS account",
-        f"{switch('identifier_type', _LINE_IDENTIFIERS)} AS identifier",
-    )
-    records = _distinct_records(_billable(billing)).selectExpr(
-        "* EXCEPT (service_id, alternate_id)",
-        "stack(2, 'service_id', service_id, 'alternate_id', alternate_id) AS (identifier_type, identifier)",
+        f"{switch('identifier_type', LINE_IDENTIFIERS)} AS identifier",
     )
-    pairs = materialize(
-        skew_join(probes, records, ["provider", "account", "identifier_type", "identifier"])
-        .where(overlaps("period_start", "period_end", "billed_from", "billed_to"))
-        .selectExpr(
-            "lookup_key",
-            "run_id",
-            "first_row_id",
-            "has_many_lines",
-            "candidate_id",
-            "customer_service_id",
-            "billing_amount",
-            "rule_id",
-            "priority",
-            "rule_status",
-            "allow_shared_candidate",
-        )
-    )
-    tiers = pairs.groupBy("first_row_id").agg(*named(best="min(priority)", worst="max(priority)"))
-    tiered = skew_join(pairs, tiers.where("best < worst"), "first_row_id", "left").selectExpr(
-        "* EXCEPT (best, worst)", "best IS NULL OR priority = best AS best_tier"
-    )
-    return Matches(lines, has_repeats, billing, tiered)
+    probes = probes.select("lookup_key", *_LOOKUP_NAME, "has_many_lines", *_RULE, *_QUESTION)
+    records = _by_identifier(billing)
+    crowded = CrowdedKeys(records, _PROBE_KEY)
+    finds = _probe(probes, records, crowded).repartition(*_LOOKUP_NAME).groupBy(probes.columns).agg(*named(**_EXTREMES))
+    best_tier = f"priority = min(priority) OVER (PARTITION BY {', '.join(_LOOKUP_NAME)}) AS best_tier"
+    return Matches(lines, has_repeats, billing, materialize(finds.selectExpr("*", best_tier)), crowded)
+
+
+def billing_of(lines: DataFrame, billing: DataFrame) -> DataFrame:
+    """The billing records of the accounts that `lines` name, so that a small batch shuffles no others."""
+    accounts = lines.selectExpr("provider", f"explode(array({', '.join(TYPED_ACCOUNTS)})) AS account").distinct()
+    return materialize(keep_ids(billing, broadcast_if_few(accounts)))
 
 
 def candidates(matches: Matches) -> DataFrame:
     """One row per line, billing record and rule that found it."""
-    return skew_join(matches.lines.select("row_id", "lookup_key"), matches.pairs, "lookup_key").selectExpr(
+    return fan_out_join(matches.lines.select("row_id", "lookup_key"), matches.pairs, ["lookup_key"]).selectExpr(
         "row_id", "candidate_id", "rule_id", "run_id", "priority", "rule_status", "best_tier"
     )
 
 
+def candidate_lists(matches: Matches) -> DataFrame:
+    """The ascending `candidate_ids` of each lookup's best tier."""
+    return matches.best_pairs().groupBy("lookup_key").agg(*named(candidate_ids="sort_array(collect_set(candidate_id))"))
+
+
 def associations(matches: Matches) -> DataFrame:
     """Per line: its rule, its candidates and whether it may be matched without a person."""
-    return skew_join(matches.lines, _associate(matches).drop("run_id"), "lookup_key", "left").selectExpr(
+    found = _associate(matches).drop("run_id").join(candidate_lists(matches), "lookup_key")
+    return skew_join(matches.lines, found, "lookup_key", "left").selectExpr(
         "row_id",
         "run_id",
         "rule.rule_id",
@@ -153,7 +174,7 @@ def cardinality(matches: Matches) -> DataFrame:
         *named(line_candidates="count(*)", line_services="count(DISTINCT customer_service_id)")
     )
     lines = matches.lines.select("row_id", "lookup_key")
-    pairs = skew_join(lines, skew_join(links, per_lookup, "lookup_key"), "lookup_key")
+    pairs = fan_out_join(lines, materialize(skew_join(links, per_lookup, "lookup_key")), ["lookup_key"])
     pairs = materialize(pairs.drop("lookup_key", "customer_service_id"))
     per_candidate = pairs.groupBy("run_id", "candidate_id").agg(*named(candidate_lines="count(*)"))
     shape = first_match(
@@ -176,26 +197,14 @@ def cardinality(matches: Matches) -> DataFrame:
 
 def verdicts(matches: Matches) -> DataFrame:
     """The status of each lookup that found something, with its candidate if it found exactly one."""
-    shared = (
-        matches.best_pairs()
-        .groupBy("run_id", "candidate_id")
-        .agg(*named(is_shared="bool_or(has_many_lines) OR min(first_row_id) <> max(first_row_id)"))
-        .where("is_shared")
-    )
     status = first_match(
         ("multi_match", "candidate_id IS NULL"),
-        ("conflicting", "lacks_customer_service OR (is_shared AND NOT rule.allow_shared_candidate)"),
+        ("conflicting", "customer_service_id IS NULL OR (is_shared AND NOT rule.allow_shared_candidate)"),
         ("provisional", "rule.unverified"),
         otherwise="auto_matched",
     )
-    return skew_join(_associate(matches), shared, ["run_id", "candidate_id"], "left").selectExpr(
-        "lookup_key",
-        f"{status} AS status",
-        "rule.rule_id",
-        "candidate_id",
-        "candidate_ids",
-        "CASE WHEN candidate_id IS NOT NULL THEN customer_service_id END AS customer_service_id",
-        "CASE WHEN candidate_id IS NOT NULL THEN billing_amount END AS billing_amount",
+    return skew_join(_associate(matches), _shared_records(matches), ["run_id", "candidate_id"], "left").selectExpr(
+        "lookup_key", f"{status} AS status", "rule.rule_id", "candidate_id", "customer_service_id", "billing_amount"
     )
 
 
@@ -208,7 +217,7 @@ def with_verdicts(keyed: DataFrame, matches: Matches) -> DataFrame:
 def classify(matches: Matches) -> DataFrame:
     """Every line with its status. The variance against billing is shown and never changes it."""
     return with_verdicts(matches.lines, matches).selectExpr(
-        "* EXCEPT (lookup_key, amount)",
+        "* EXCEPT (amount)",
         "amount AS supplier_amount",
         f"CAST(amount - billing_amount AS {TOTAL}) AS variance",
     )
@@ -221,25 +230,69 @@ def unbilled_records(matches: Matches) -> DataFrame:
     )
     windows = spans.groupBy("run_id").agg(*named(first_day="min(first_day)", last_day="max(last_day)"))
     accounts = spans.selectExpr("run_id", "provider", f"explode(array({', '.join(LOOKUP_ACCOUNTS)})) AS account")
-    scopes = skew_join(accounts.distinct(), windows.where("first_day <= last_day"), "run_id")
+    scopes = materialize(skew_join(accounts.distinct(), windows.where("first_day <= last_day"), "run_id"))
+    busy = CrowdedKeys(scopes, ["provider", "account"])
     # Runs are compared with the few distinct periods of an account, never with each of its records.
-    billed_period = ["provider", "account", "billed_from", "billed_to"]
-    records = _billable(matches.billing)
-    covered = skew_join(records.select(*billed_period).distinct(), scopes, ["provider", "account"]).where(
-        overlaps("first_day", "last_day", "billed_from", "billed_to")
+    records = _billable(matches.billing).selectExpr("*", "struct(billed_from, billed_to) AS billed")
+    covered = busy.join(records.select("provider", "account", "billed").distinct(), scopes).where(
+        overlaps("first_day", "last_day", "billed.billed_from", "billed.billed_to")
     )
-    period_key = f"struct({', '.join(billed_period)}) AS period_key"
-    in_scope = skew_join(
-        _distinct_records(records).selectExpr("*", period_key),
-        covered.selectExpr("run_id", period_key),
-        "period_key",
-    ).drop("period_key")
-    retrieved = matches.pairs.select("run_id", "candidate_id").distinct()
-    return in_scope.join(retrieved, ["run_id", "candidate_id"], "left_anti")
+    unbilled = busy.join(records, covered.drop("first_day", "last_day"), "billed").drop("billed")
+    for name in LINE_IDENTIFIERS:
+        unbilled = _asked_for(unbilled, matches.hits.where(f"identifier_type = '{name}'"), name, "left_anti")
+    return unbilled.distinct()
+
 
+def _probe(probes: DataFrame, records: DataFrame, crowded: CrowdedKeys) -> DataFrame:
+    """Each probe with the extremes of what it finds, in a bounded number of rows.
 
-def _distinct_records(records: DataFrame) -> DataFrame:
-    return records.dropDuplicates(["candidate_id"])
+    An ordinary key gives a row per billed period. A crowded key is first answered once for each distinct line
+    period, whatever the number of runs that ask.
+    """
+    offers = records.groupBy(*_PROBE_KEY, "billed_from", "billed_to").agg(
+        *named(least="min(record)", greatest="max(record.candidate_id)")
+    )
+    finds = skew_join(probes, crowded.outside(offers), _PROBE_KEY).where(_IN_PERIOD).drop("billed_from", "billed_to")
+    if not crowded.count:
+        return finds
+    questions = crowded.among(probes).select(*_QUESTION).distinct()
+    answers = crowded.join(questions, crowded.among(offers)).where(_IN_PERIOD).groupBy(*_QUESTION)
+    return finds.unionByName(skew_join(crowded.among(probes), answers.agg(*named(**_EXTREMES)), _QUESTION))
+
+
+def _shared_records(matches: Matches) -> DataFrame:
+    """Per run, the records that some rule found alone and that are in the best tier of more than one line."""
+    best = matches.hits.where("best_tier")
+    claims = best.where(_IS_SOLE).select(*_LOOKUP_NAME, "has_many_lines", "provider", "account", "least.*")
+    several = best.where(f"NOT {_IS_SOLE}").withColumn("identifier", F.struct("identifier_type", "identifier"))
+    rivalled = _asked_for(claims.selectExpr("*", _IDENTIFIERS), several, "(identifier_type, identifier)", "left_semi")
+    return (
+        claims.select("run_id", "candidate_id", "first_row_id", "has_many_lines")
+        .union(rivalled.selectExpr("run_id", "candidate_id", "first_row_id", "true"))
+        .groupBy("run_id", "candidate_id")
+        .agg(*named(is_shared="bool_or(has_many_lines) OR min(first_row_id) <> max(first_row_id)"))
+        .where("is_shared")
+    )
+
+
+def _asked_for(records: DataFrame, hits: DataFrame, identifier: str, how: str) -> DataFrame:
+    """Keep or drop the records of a run that one of its `hits` found under `identifier`, without making pairs."""
+    asked = hits.selectExpr(
+        *(f"{name} AS asked_{name}" for name in ("run_id", "provider", "account", "identifier")),
+        "period_start",
+        "period_end",
+    )
+    same_key = "run_id = asked_run_id AND provider = asked_provider AND account = asked_account"
+    return records.join(asked.distinct(), F.expr(f"{same_key} AND {identifier} = asked_identifier AND {_IN_PERIOD}"), how)
+
+
+def _by_identifier(billing: DataFrame) -> DataFrame:
+    """Each billable `record` under each identifier that it has."""
+    record = "struct(candidate_id, customer_service_id, billing_amount, service_id, alternate_id, billed_from, billed_to)"
+    keyed = _billable(billing).selectExpr(
+        "provider", "account", _IDENTIFIERS, "billed_from", "billed_to", f"{record} AS record"
+    )
+    return keyed.where("identifier IS NOT NULL")
 
 
 def _billable(billing: DataFrame) -> DataFrame:
@@ -258,19 +311,10 @@ def _billable(billing: DataFrame) -> DataFrame:
 
 
 def _associate(matches: Matches) -> DataFrame:
-    """Per lookup, what its best tier found. The candidate list is built only if it is selected."""
-    return (
-        matches.best_pairs()
-        .groupBy("lookup_key", "run_id")
-        .agg(
-            *named(
-                rule="""min(struct(rule_status <> 'verified' AS unverified, rule_id, rule_status,
-                    allow_shared_candidate))""",
-                candidate_id="CASE WHEN min(candidate_id) = max(candidate_id) THEN min(candidate_id) END",
-                candidate_ids="sort_array(collect_set(candidate_id))",
-                lacks_customer_service="bool_or(customer_service_id IS NULL)",
-                customer_service_id="min(customer_service_id)",
-                billing_amount="min(billing_amount)",
-            )
-        )
+    """Per lookup, the rule of its best tier and the record that this tier found, if it found only one."""
+    rule = "min(struct(rule_status <> 'verified' AS unverified, rule_id, rule_status, allow_shared_candidate))"
+    found = matches.hits.where("best_tier").groupBy("lookup_key", "run_id").agg(*named(rule=rule, **_EXTREMES))
+    fields = ("candidate_id", "customer_service_id", "billing_amount")
+    return found.selectExpr(
+        "lookup_key", "run_id", "rule", *(f"CASE WHEN {_IS_SOLE} THEN least.{name} END AS {name}" for name in fields)
     )

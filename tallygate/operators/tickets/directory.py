@@ -107,7 +107,7 @@ def apply_log(directory: DataFrame, log: DataFrame) -> DataFrame:
 def reachable_resources(directory: DataFrame) -> DataFrame:
     """Every group, licence and role that each user holds, directly or through nested groups.
 
-    Chains are followed once, between groups. Users, who are far more numerous, are joined on at the end.
+    Chains are followed once, from the groups that users hold. The many users are joined on at the end.
     """
     resources = directory.where("object_type IN ('group', 'license', 'role')").selectExpr(
         "tenant_id", "object_id AS resource_id", "object_type AS resource_type"
@@ -117,15 +117,18 @@ def reachable_resources(directory: DataFrame) -> DataFrame:
     )
     links = materialize(skew_join(assignments.distinct(), resources.distinct(), ["tenant_id", "resource_id"]))
     direct = links.where("is_user").withColumnRenamed("holder_id", "user_id")
+    memberships = direct.where("resource_type = 'group'").selectExpr("user_id", "tenant_id", "resource_id AS group_id")
     grants = links.where("NOT is_user").selectExpr("holder_id AS group_id", "resource_id", "resource_type", "1 AS hops")
 
-    nesting = grants.where("resource_type = 'group'").selectExpr("group_id AS source", "resource_id AS target")
-    chains = shortest_paths(nesting).selectExpr("source", "target AS group_id", "hops AS depth")
+    nesting = links.where("NOT is_user AND resource_type = 'group'").selectExpr(
+        "tenant_id AS scope", "holder_id AS source", "resource_id AS target"
+    )
+    held = memberships.selectExpr("tenant_id AS scope", "group_id AS source")
+    chains = shortest_paths(nesting, held).selectExpr("source", "target AS group_id", "hops AS depth")
     deeper = skew_join(chains, grants, "group_id").selectExpr("source", "resource_id", "resource_type", "depth + 1")
     offered = grants.union(deeper).groupBy("group_id", "resource_id", "resource_type").agg(*named(hops="min(hops)"))
 
     holding = ("user_id", "resource_id", "tenant_id", "resource_type")
-    memberships = direct.where("resource_type = 'group'").selectExpr("user_id", "tenant_id", "resource_id AS group_id")
     inherited = skew_join(memberships, offered, "group_id").selectExpr(*holding, "hops + 1 AS hops")
     ways = inherited.union(direct.selectExpr(*holding, "1"))
     return ways.groupBy(*holding).agg(*named(hops="min(hops)", inherited=holds("max(hops) > 1")))

@@ -108,4 +108,4 @@ def refined_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rows and money per provider, run and match status, with subtotals."""
-    return reports.summarize(reports.raw(load_matches(spark, data_dir)))
+    return reports.summarize(load_matches(spark, data_dir))

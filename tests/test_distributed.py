@@ -11,7 +11,7 @@ from tallygate.operators.distributed.ordering import Earlier, first_rows, look_b
 from tallygate.operators.distributed.sizing import GROUP_ROWS_SETTING
 from tallygate.operators.invoices import matching
 from tallygate.operators.invoices.normalize import delivered_lines
-from tests.support.data import assert_same, by, frame, rows_of, settings
+from tests.support.data import assert_same, by, frame, rows_of, settings, tuples
 from tests.support.invoices import charge, record, rule
 
 SMALL_PARTITIONS = {
@@ -70,6 +70,32 @@ def test_a_hot_service_costs_one_probe_and_matching_stays_in_the_jvm(spark, caps
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|collect_", executed_plan(statuses, capsys))
 
 
+def one_service_everywhere(spark, size, day):
+    """As many runs as billing records for one service, each for the single `day` that its number `n` gives."""
+
+    def numbered(name, row, *ids):
+        rows = frame(spark, name, row).selectExpr("*", f"explode(sequence(1L, {size})) AS n")
+        period = [f"date_add(DATE '2000-01-01', int({day})) AS period_{end}" for end in ("start", "end")]
+        return rows.drop(*ids, "period_start", "period_end").selectExpr("*", *(f"n AS {key}" for key in ids), *period)
+
+    lines = delivered_lines(numbered("invoice_rows", charge(0), "row_id", "run_id"))
+    billing = numbered("billing_records", record(0), "candidate_id")
+    return matching.match_lines(lines, billing, frame(spark, "match_rules", rule()))
+
+
+@pytest.mark.parametrize(("day", "status"), [("0", "multi_match"), ("n", "auto_matched")])
+def test_a_service_in_many_runs_and_records_is_classified_without_pairs(spark, day, status):
+    matches = one_service_everywhere(spark, 10_000, day)
+    assert by("status", matching.classify(matches).groupBy("status").count(), "count") == {status: 10_000}
+    assert matches.hits.count() == 10_000 and "pairs" not in vars(matches)
+
+
+def test_the_pairs_of_one_service_are_made_by_many_tasks(spark):
+    pairs = one_service_everywhere(spark, 1500, "0").pairs
+    shares = [row[1] for row in pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(shares) == 1500**2 and len(shares) >= 4 and max(shares) < sum(shares) / 2
+
+
 def test_first_rows_are_cut_before_the_shuffle(spark, capsys):
     leading = first_rows(spark.range(0, 1000, 1, 4).selectExpr("id % 2 AS key", "id"), ["key"], ["id"], 2)
     assert "dense_rank(id#" in (plan := executed_plan(leading, capsys)) and "2, Partial" in plan
@@ -111,6 +137,17 @@ def test_components_of_long_chains_stars_and_pairs(spark, group_rows):
     assert found == set(map(frozenset, [chain, star, *twos]))
 
 
+@pytest.mark.parametrize("group_rows", ["2", "100000"])
+def test_shortest_paths_leave_only_from_the_starts(spark, group_rows):
+    cycle = [(n, (n + 1) % 8) for n in range(8)] + [(1, 5), (7, 7)]
+    unreached_chain = [(n, n + 1) for n in range(100, 5000)]
+    edges = spark.createDataFrame(cycle + unreached_chain, "source int, target int").selectExpr("0 AS scope", "*")
+    with settings(spark, {GROUP_ROWS_SETTING: group_rows}):
+        paths = tuples(shortest_paths(edges, spark.sql("VALUES (0, 0), (0, 4999) AS starts(scope, source)")))
+    hops = {1: 1, 2: 2, 3: 3, 4: 4, 5: 2, 6: 3, 7: 4}
+    assert paths == [*((0, *path) for path in hops.items()), (4999, 5000, 1)]
+
+
 def test_shortest_paths_around_a_long_cycle_with_a_shortcut(spark):
     edges = [(n, (n + 1) % 40) for n in range(40)] + [(3, 20), (7, 7)]
     expected = []
@@ -121,4 +158,5 @@ def test_shortest_paths_around_a_long_cycle_with_a_shortcut(spark):
             hops |= dict.fromkeys(reached, hops[node] + 1)
             queue += reached
         expected += [{"source": source, "target": target, "hops": count} for target, count in hops.items() if count]
-    assert_same(shortest_paths(spark.createDataFrame(edges, "source int, target int")), expected)
+    graph = spark.createDataFrame(edges, "source int, target int").selectExpr("0 AS scope", "*")
+    assert_same(shortest_paths(graph, graph.drop("target")), expected)
