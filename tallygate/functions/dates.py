@@ -34,9 +34,18 @@ def month_start(day: str, offset: int = 0) -> str:
 
 def utc_date(instant: str) -> str:
     """The UTC calendar day of `instant`."""
-    return f"CAST(convert_timezone(current_timezone(), 'UTC', CAST({instant} AS timestamp_ntz)) AS date)"
+    return f"CAST({_utc_clock(instant)} AS date)"
+
+
+def utc_text(instant: str) -> str:
+    """`instant` for people to read, in UTC."""
+    return f"concat(string({_utc_clock(instant)}), ' UTC')"
 
 
 def overlaps(start: str, end: str, other_start: str, other_end: str) -> str:
     """Whether two ordered, inclusive periods share a day; a null `other_end` is open-ended."""
     return f"({other_start} <= {end} AND ({other_end} IS NULL OR {other_end} >= {start}))"
+
+
+def _utc_clock(instant: str) -> str:
+    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"

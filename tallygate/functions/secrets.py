@@ -47,13 +47,13 @@ def is_oversized(text: str) -> str:
 
 
 def is_sensitive(text: str) -> str:
-    """Whether `text` must be withheld; false for null."""
+    """Whether `text` must be kept out of an audit export; false for null."""
     return holds(f"{is_oversized(text)} OR {is_secret_value(text)}")
 
 
-def unless_sensitive(text: str) -> str:
-    """`text`, or null when it must be withheld."""
-    return f"CASE WHEN NOT {is_sensitive(text)} THEN {text} END"
+def unless_secret(text: str) -> str:
+    """`text` at any length, or null when it has the shape of a credential."""
+    return f"CASE WHEN NOT {is_secret_value(text)} THEN {text} END"
 
 
 def may_hold_secrets(json_text: str) -> str:

@@ -9,6 +9,7 @@ from tallygate.operators.distributed.joins import skew_join
 from tallygate.operators.distributed.ordering import Earlier, look_back
 from tallygate.operators.journal import JOURNAL_ORDER, distinct_events, event, events_of, first_event, last_event
 from tallygate.operators.tickets.planning import LACKS_FORMAL_APPROVAL
+from tallygate.session import materialize
 
 APPROVAL_CHANNEL = "servicenow"
 
@@ -143,6 +144,44 @@ def authorize(counted_uses: DataFrame, plans: DataFrame, approvals: DataFrame) -
     )
 
 
+def authorize_as_of_use(
+    counted_uses: DataFrame, approvals: DataFrame, events: DataFrame, tickets: DataFrame, windows: DataFrame
+) -> DataFrame:
+    """Like `authorize`, but by what held when each claim was used: the journal so far and the `write_windows`.
+
+    Later plans, today's ticket status and today's directory say nothing about a past write and are not consulted.
+    """
+    plans = distinct_events(events, "plan").selectExpr("ticket_id", *JOURNAL_ORDER, "fingerprint", "planned.operation")
+    plans = look_back(plans, ["ticket_id"], JOURNAL_ORDER, previous=Earlier("max", event("fingerprint"))).selectExpr(
+        "* EXCEPT (fingerprint, previous)", f"{fails('fingerprint = previous.fingerprint')} AS is_change"
+    )
+    timeline = look_back(
+        plans.drop("operation").unionByName(counted_uses, allowMissingColumns=True),
+        ["ticket_id"],
+        JOURNAL_ORDER,
+        last_change=Earlier("max", event(where="is_change")),
+    )
+    approved = plans.selectExpr("event_id AS plan_event_id", "operation", f"{event()} AS approved_plan")
+    given = skew_join(approvals.where("verdict IN ('bound', 'superseded')"), approved, "plan_event_id").selectExpr(
+        "ticket_id", "event_id AS ref_id", f"{event()} AS approval", "operation", "approved_plan"
+    )
+    uses = skew_join(timeline.where("is_change IS NULL"), given, ["ticket_id", "ref_id"], "left")
+    uses = materialize(skew_join(uses, tickets.select("ticket_id", "environment"), "ticket_id", "left"))
+    allowed = skew_join(uses, windows, ["environment", "operation"]).where(
+        f"ts >= allowed_from AND {fails('ts >= allowed_until')}"
+    )
+    code = first_match(
+        ("ACTION_NOT_APPROVED", fails(f"approval < {event()}")),
+        ("PLAN_CHANGED", "last_change > approved_plan"),
+        ("APPROVAL_ALREADY_CONSUMED", "approval_use > 1"),
+        ("UNSUPPORTED_OPERATION", "was_allowed IS NULL"),
+        ("CONCURRENCY_CONFLICT", "size(problems) > 0 OR claim_use > 1"),
+    )
+    return uses.join(allowed.selectExpr("event_id", "true AS was_allowed"), "event_id", "left").selectExpr(
+        "event_id", "ticket_id", "attempt_id", f"{code} IS NULL AS authorized", f"{code} AS reason_code", "ts"
+    )
+
+
 def uncovered_writes(events: DataFrame, decisions: DataFrame) -> DataFrame:
     """The dispatched writes that no authorization covers. An authorized attempt covers one later write."""
     attempt = ["ticket_id", "attempt_id"]

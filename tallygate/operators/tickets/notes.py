@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from tallygate.functions.secrets import unless_sensitive
+from tallygate.functions.dates import utc_text
+from tallygate.functions.secrets import is_secret_value
 from tallygate.functions.sql import literal, switch
 
 HIGH_RISK_HEADER = "HIGH RISK M365 ACTION - "
@@ -30,56 +31,77 @@ NEXT_STEPS = {
 }
 _CHECK_BY_HAND = "Check the state in the directory. Do not repeat the change."
 
+# The state that each operation intends, and what that means for the user.
+EFFECTS = {
+    "assign_group": ("direct_member=true", "The user gains all access that the group gives."),
+    "assign_license": ("direct_assignment_present=true", "The user gains the licensed services and takes up a seat."),
+    "create_user": ("created=true", "A new account exists in the tenant."),
+    "disable_user": ("account_enabled=false", "The user can no longer sign in."),
+    "enable_user": ("account_enabled=true", "The user can sign in again."),
+    "grant_admin_role": ("assignment_present=true", "The user gains the administrative rights of the role."),
+    "remove_license": ("direct_assignment_present=false", "The user loses the licensed services, and maybe their data."),
+    "reset_password": ("password_reset_verified=true", "The user's current password stops working."),
+}
+INTENDED_STATE = switch("operation", {operation: literal(state) for operation, (state, _) in EFFECTS.items()})
+_EXPECTED_EFFECT = switch("operation", {operation: literal(effect) for operation, (_, effect) in EFFECTS.items()})
+
 
-def planned_note() -> str:
+def planned_note(intended_state: str, fingerprint: str, context: Mapping[str, str]) -> str:
     """The plan that an approver signs off; high-risk work is flagged in the first line."""
     body = _note(
-        "Planned directory change. It needs approval of this exact plan by a designated approver.",
+        "Planned directory change. A designated approver must give explicit approval of this exact plan.",
         {
-            "Ticket": "ticket_number",
+            **context,
             "Customer": "customer_id",
             "Tenant": "tenant_id",
             "Target": "target",
             "Operation": "operation",
-            "Resource": "coalesce(resource_id, 'none')",
+            "Intended state": intended_state,
             "Risk": "risk",
-            "Plan fingerprint": "plan_fingerprint",
+            "Expected effect": _EXPECTED_EFFECT,
+            "Plan fingerprint": fingerprint,
         },
     )
-    return rf"concat(if(risk = 'high', concat({literal(HIGH_RISK_HEADER)}, upper(operation), '\n'), ''), {body})"
+    header = rf"concat({literal(HIGH_RISK_HEADER)}, upper({shown('operation')}), '\n')"
+    return f"concat(if(risk = 'high', {header}, ''), {body})"
 
 
-def blocked_note(reason_code: str) -> str:
+def blocked_note(reason: str, context: Mapping[str, str]) -> str:
     """A safe stop before any change."""
     return _note(
         "Automation stopped without changing the directory.",
-        {"Reason": reason_code, "Next step": _next_step(reason_code)},
+        {**context, "Reason": reason, "write_attempted": "'no'", "Next step": next_step(reason)},
     )
 
 
-def success_note(operation: str, observed_state: str) -> str:
+def success_note(operation: str, target: str, tenant: str, observed: str, time: str, context: Mapping[str, str]) -> str:
     """The evidence on which a ticket is closed."""
+    fields = {"Operation": operation, "Target": target, "Tenant": tenant, "Observed state": observed}
     return _note(
-        "The change was completed and independently verified.",
-        {"Operation": operation, "Observed state": observed_state},
+        "The change was completed and independently verified.", {**context, **fields, "Verified at": utc_text(time)}
     )
 
 
-def failure_note(reason: str, write_attempted: str) -> str:
+def failure_note(reason: str, write_attempted: str, context: Mapping[str, str]) -> str:
     """An outcome that is not proven, with what is known about the write."""
     return _note(
         "The change could not be confirmed. The ticket remains open.",
-        {"Reason": reason, "write_attempted": write_attempted, "Next step": _next_step(reason)},
+        {**context, "Reason": reason, "write_attempted": write_attempted, "Next step": next_step(reason)},
     )
 
 
-def _next_step(reason_code: str) -> str:
+def next_step(reason_code: str) -> str:
+    """What a person should do about a stop."""
     return switch(reason_code, {code: literal(step) for code, step in NEXT_STEPS.items()}, literal(_CHECK_BY_HAND))
 
 
+def shown(value: str) -> str:
+    """A value as a note shows it: whole, but unable to leak a secret or to forge a line of its own."""
+    return rf"""CASE WHEN {value} IS NULL THEN 'not available' WHEN {is_secret_value(value)} THEN '{WITHHELD}'
+        ELSE translate({value}, '\r\n', '  ') END"""
+
+
 def _note(title: str, fields: Mapping[str, str]) -> str:
-    """One line per field. A value can neither leak a secret nor forge a line of its own."""
-    shown = rf"coalesce(translate({unless_sensitive('value')}, '\r\n', '  '), '{WITHHELD}')"
-    values = ", ".join(fields.values())
-    lines = f"zip_with({literal(list(fields))}, array({values}), (label, value) -> concat(label, ': ', {shown}))"
+    labels, values = literal(list(fields)), ", ".join(fields.values())
+    lines = f"zip_with({labels}, array({values}), (label, value) -> concat(label, ': ', {shown('value')}))"
     return rf"concat_ws('\n', {literal(title)}, {lines})"

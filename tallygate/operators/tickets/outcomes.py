@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallygate.functions.json import object_at
-from tallygate.functions.secrets import is_secret_name, unless_sensitive
-from tallygate.functions.sql import fails, first_match, holds, named
+from tallygate.functions.json import names_and_strings, object_at
+from tallygate.functions.secrets import is_secret_name, is_secret_value
+from tallygate.functions.sql import fails, first_match, holds, let, named
 from tallygate.operators.distributed.joins import skew_join
 from tallygate.operators.distributed.ordering import first_rows
 from tallygate.operators.envelopes.identity import LOG_ORDER
-from tallygate.operators.envelopes.prohibited import finding_kinds
 from tallygate.operators.journal import JOURNAL_ORDER, distinct_events, event, events_of, first_event, last_event
-from tallygate.operators.tickets.notes import WITHHELD, failure_note, success_note
+from tallygate.operators.tickets.notes import WITHHELD, failure_note, shown, success_note
 
 READ_RETRIES = 3
 
@@ -101,7 +100,7 @@ def dispositions(tickets: DataFrame, bound_results: DataFrame) -> DataFrame:
         bound_results.where("claims.kind = 'operation_verification' AND ticket_id IS NOT NULL")
         .groupBy("ticket_id")
         .agg(*named(result=f"max(struct({', '.join(LOG_ORDER)}, status, claims))"))
-        .selectExpr("ticket_id", "result.message_id", "result.status AS binding", "result.claims")
+        .selectExpr("ticket_id", "result.message_id", "result.logged_at", "result.status AS binding", "result.claims")
     )
     is_proven = """claims.status = 'verified_success' AND claims.verified AND startswith(claims.observed_state, '{"')"""
     disposition = first_match(
@@ -117,10 +116,12 @@ def dispositions(tickets: DataFrame, bound_results: DataFrame) -> DataFrame:
         ("VERIFICATION_FAILED", "claims.status = 'failed'"),
         otherwise="VERIFICATION_INCONCLUSIVE",
     )
-    note = f"""CASE WHEN disposition = 'close' THEN {success_note("claims.operation", "evidence")}
-        WHEN disposition IN ('mismatch', 'leave_open') THEN {failure_note(reason, "write_attempted")} END"""
+    context = {"Ticket": "ticket_number", "Correlation id": "claims.correlation_id", "Stage": "'verification'"}
+    success = success_note("claims.operation", "claims.target", "claims.tenant_id", "evidence", "logged_at", context)
+    note = f"""CASE WHEN disposition = 'close' THEN {success}
+        WHEN disposition IN ('mismatch', 'leave_open') THEN {failure_note(reason, "write_attempted", context)} END"""
     return (
-        tickets.select("ticket_id", "in_scope")
+        tickets.select("ticket_id", "ticket_number", "in_scope")
         .join(latest, "ticket_id", "left")
         .selectExpr(
             "ticket_id",
@@ -170,7 +171,8 @@ def govern(
     )
     states = " ".join(f"WHEN {condition} THEN {state}" for condition, state, _ in ladder)
     codes = " ".join(f"WHEN {condition} THEN {code}" for condition, _, code in ladder)
-    failure = failure_note("reason_code", "coalesce(write_attempted, 'unknown')")
+    context = {"Ticket": "ticket_number", "Stage": "if(granted IS NULL, 'authorization', 'verification')"}
+    failure = failure_note("reason_code", "coalesce(write_attempted, 'unknown')", context)
     return evidence.selectExpr(
         "ticket_id",
         "ticket_number",
@@ -186,9 +188,10 @@ def govern(
 def _safe_state(state: str) -> str:
     """An observed state as `name=value` pairs, withholding every value that is or sits under a secret."""
     value = "to_json(fact.value)"
-    is_unsafe = f"""{value} NOT IN ('true', 'false')
-        AND ({is_secret_name("fact.key")} OR size({finding_kinds(value)}) > 0)"""
+    secret_name = f"exists(found.names, name -> {is_secret_name('name')})"
+    secret_value = f"exists(found.strings, text -> {is_secret_value('text')})"
+    holds_secret = let("found", names_and_strings(value), f"{secret_name} OR {secret_value}")
+    is_unsafe = f"{value} NOT IN ('true', 'false') AND ({is_secret_name('fact.key')} OR {holds_secret})"
     facts = f"map_entries({object_at(f'try_parse_json({state})')})"
-    name = f"coalesce({unless_sensitive('fact.key')}, '{WITHHELD}')"
-    pair = f"concat({name}, '=', if({is_unsafe}, '{WITHHELD}', {value}))"
+    pair = f"concat({shown('fact.key')}, '=', if({is_unsafe}, '{WITHHELD}', {value}))"
     return f"array_join(transform({facts}, fact -> {pair}), ', ')"

@@ -15,7 +15,7 @@ from tallygate.functions.sql import fails, first_match, literal, named, one_of,
 from tallygate.operators.distributed.joins import skew_join
 from tallygate.operators.envelopes import registry
 from tallygate.operators.envelopes.request_schema import IDENTIFIER_TYPES
-from tallygate.operators.tickets.notes import blocked_note, planned_note
+from tallygate.operators.tickets.notes import INTENDED_STATE, blocked_note, planned_note
 from tallygate.session import materialize
 
 AUTOMATION = "automation"
@@ -148,7 +148,7 @@ def judge_enablement(bound: DataFrame, snapshots: DataFrame) -> DataFrame:
     newest_ids = snapshots.groupBy("environment").agg(*named(snapshot_id="max(snapshot_id)"))
     newest = materialize(registry.check_registries(snapshots.join(newest_ids, newest_ids.columns, "left_semi")))
     handlers = registry.operations(newest).selectExpr(
-        "snapshot_id", "operation", "implemented AND NOT (status <=> 'blocked') AS handler_ready"
+        "snapshot_id", "operation", f"{registry.IS_READY} AS handler_ready"
     )
     environments = newest.selectExpr(
         "environment",
@@ -169,9 +169,14 @@ def judge_enablement(bound: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
+def assess(tickets: DataFrame, tenant_map: DataFrame, directory: DataFrame) -> DataFrame:
+    """Every ticket with its triage, tenant, target and risk."""
+    return assess_risk(find_target(bind_tenant(triage(tickets), tenant_map), directory), directory)
+
+
 def plan(tickets: DataFrame, tenant_map: DataFrame, directory: DataFrame) -> DataFrame:
     """One row per open ticket: its `state`, and either a plan or the `reason_code` of its first stop."""
-    assessed = assess_risk(find_target(bind_tenant(triage(open_tickets(tickets)), tenant_map), directory), directory)
+    assessed = assess(open_tickets(tickets), tenant_map, directory)
     formal_code = first_match(("RITM_NOT_APPROVED", LACKS_FORMAL_APPROVAL))
     contents = ("ticket_id", "customer_id", "tenant_id", "target", "object_id", "operation", "resource_id", "risk")
     decided = assessed.selectExpr(
@@ -184,8 +189,10 @@ def plan(tickets: DataFrame, tenant_map: DataFrame, directory: DataFrame) -> Dat
         ("awaiting_ritm_approval", "reason_code = 'RITM_NOT_APPROVED'"),
         otherwise="failed",
     )
-    note = f"""CASE WHEN reason_code IS NULL THEN {planned_note()}
-        WHEN reason_code <> '{OUT_OF_SCOPE}' THEN {blocked_note("reason_code")} END"""
+    context = {"Ticket": "ticket_number"}
+    proposal = planned_note(INTENDED_STATE, "plan_fingerprint", context | {"Resource": "coalesce(resource_id, 'none')"})
+    refusal = blocked_note("reason_code", context | {"Stage": "'planning'"})
+    note = f"CASE WHEN reason_code IS NULL THEN {proposal} WHEN reason_code <> '{OUT_OF_SCOPE}' THEN {refusal} END"
     planned = ("tenant_id", "object_id", "operation", "risk", "plan_fingerprint", "resource_id", "allowed_operations")
     return decided.selectExpr(
         "ticket_id",

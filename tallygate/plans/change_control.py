@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygate.functions.digests import fingerprint
 from tallygate.functions.sql import literal
 from tallygate.operators.distributed.sizing import spread
-from tallygate.operators.envelopes import identity
-from tallygate.operators.tickets import authorization, directory, history, outcomes, planning
+from tallygate.operators.envelopes import identity, registry
+from tallygate.operators.tickets import authorization, correspondence, directory, history, outcomes, planning
 from tallygate.session import concurrently, materialize
 from tallygate.sinks.tables import Outputs
 from tallygate.sources.tables import read_table, read_tables
@@ -48,9 +48,39 @@ def authorize_changes(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def unauthorized_writes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find writes that were dispatched without a claim, against a failed gate, or for a second time."""
-    events = read_table(spark, data_dir, "ticket_events")
-    return authorization.uncovered_writes(events, _authority(spark, data_dir).decisions)
+    """Find writes that were dispatched without a claim, against a gate that failed at the time, or twice."""
+    events, tickets, tenant_map, snapshots = read_tables(
+        spark, data_dir, "ticket_events", "tickets", "tenant_map", "registry_snapshots"
+    )
+    uses, approvals, windows = concurrently(
+        spark,
+        lambda: authorization.count_uses(authorization.judge_claim_uses(events)),
+        partial(authorization.judge_approvals, events, tickets, tenant_map),
+        partial(registry.write_windows, snapshots),
+    )
+    decisions = authorization.authorize_as_of_use(uses, approvals, events, tickets, windows)
+    return authorization.uncovered_writes(events, decisions)
+
+
+def compose_notes_and_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn the ticket journal into work notes and alerts: what to sign, what was verified and what to do next."""
+    events, log, *facts = read_tables(
+        spark, data_dir, "ticket_events", "envelope_log", "tickets", "tenant_map", "directory_objects"
+    )
+    context = concurrently(
+        spark,
+        partial(planning.assess, *facts),
+        lambda: materialize(correspondence.correlation_ids(spread(log))),
+        partial(history.failure_alerts, events, history.EXTRA_ALERTS),
+    )
+    notes = materialize(correspondence.journal_notes(events, *context))
+    out = Outputs(spark, out_dir)
+    concurrently(
+        spark,
+        partial(out.table("work_notes", "event_id").upsert, notes),
+        partial(out.table("open_alerts").replace, correspondence.open_alerts(notes)),
+    )
+    return notes
 
 
 def apply_directory_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,22 +11,7 @@ from tallygate.sources.tables import read_tables
 from tests.support import messages
 from tests.support.data import START, Dataset, assert_same, at, by, frame, rows_of
 from tests.support.faults import stopping_at
-
-MAPPING = {"mapping_id": 1, "customer_id": "C", "active": True, "automation_enabled": True} | dict.fromkeys(
-    ("tenant_id", "token_tenant_id", "organization_id"), "tenant-1"
-)
-
-
-def ticket(ticket_id=1, **changes):
-    row = {"ticket_id": ticket_id, "ticket_table": "incident", "ticket_number": f"INC{ticket_id}", "opened_at": START}
-    row |= {"status": "new", "assigned_to": "automation", "in_scope": True, "description": "private prose"}
-    return row | {
-        "customer_ids": ["C"], "operations": ["disable_user"], "targets": ["kim"], "identifier_type": "object_id"
-    } | changes
-
-
-def user(object_id, **changes):
-    return {"object_id": object_id, "tenant_id": "tenant-1", "object_type": "user"} | changes
+from tests.support.tickets import MAPPING, ticket, user
 
 
 def planned(spark, *tickets):
@@ -86,6 +71,7 @@ def test_a_scheduled_run_after_a_stop_repeats_no_note(spark, awkward, out_dir):
 def test_closing_notes_name_the_evidence_but_no_secret(spark, tmp_path, out_dir):
     # The credentials in this observed state are made up.
     state = {"enabled": False, "password_reset": True, "token": "hunter2", "header": ["Bearer hunter2"], "sku": "E3"}
+    state |= {f"harmless_{number}": number for number in range(300)} | {"remark": "x" * 5000}
     claims = {1: {"observed_state": state}, 2: {"verified": "true", "write_attempted": "maybe"}, 3: {"risk": "high"}}
     log = []
     for number, changes in claims.items():
@@ -100,6 +86,7 @@ def test_closing_notes_name_the_evidence_but_no_secret(spark, tmp_path, out_dir)
     notes = by("ticket_id", change_control.close_out_tickets(spark, data.dir, out_dir), "note")
 
     assert all(part in notes[1] for part in ("disable_user", "enabled=false", "password_reset=true", 'sku="E3"'))
+    assert all(part in notes[1] for part in ("harmless_299=299", "x" * 5000, messages.GUID, "cor-1", "00:11:00 UTC"))
     assert "hunter2" not in notes[1] and notes[4] is None
     assert "remains open" in notes[2] and "write_attempted: unknown" in notes[2]
     assert "remains open" in notes[3] and "write_attempted: yes" in notes[3]

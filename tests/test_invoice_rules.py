@@ -80,6 +80,7 @@ def test_a_case_receipt_reports_truncation_and_secret_notes_are_not_stored(spark
     )
     out = Outputs(spark, out_dir)
     assert by("event_id", out.table("accepted_evidence").read(), "note") == dict.fromkeys(range(5)) | {9: "seen"}
+    assert out.table("accepted_evidence").read().where("redacted").count() == 5
     assert_same(
         out.table("case_receipts").read(),
         [
@@ -99,6 +100,7 @@ def test_every_root_cause_is_found_where_it_was_planted(spark, tmp_path):
         "MISSING_IDENTIFIER": (charge(5, " "), []),
         "MISSING_ACCOUNT": (charge(6, supplier_invoice_account=None), []),
         "INVALID_LINE_PERIOD": (charge(7, period_end=None), []),
+        "NO_MATCH_RULE": (charge(14, "exact", customer_billing_account="B"), [record(14, "exact", account="B")]),
         "IDENTIFIER_FORMAT": (charge(8, "padded"), [record(8, " 00PADDED")]),
         "MISTYPED_IDENTIFIER": (charge(9, "mistyped"), [record(9, "mistypod"), record(29, "mistyped", **last_year)]),
         "OTHER_ACCOUNT": (charge(10, "moved"), [record(10, "moved", account="B")]),
@@ -106,12 +108,14 @@ def test_every_root_cause_is_found_where_it_was_planted(spark, tmp_path):
         "OUTSIDE_BILLED_PERIOD": (charge(12, "ended"), [record(12, "ended", **last_year)]),
         "NOT_IN_BILLING": (charge(13, "nowhere"), []),
     }
+    by_circuit, ended = charge(31, None, alternate_id="old"), record(31, None, alternate_id="old", **last_year)
+    finding = "No order found. " * 300
     data = Dataset.write(
         tmp_path,
-        invoice_rows=[*(line for line, _ in planted.values()), charge(23, "shared"), charge(30)],
-        billing_records=[record(30), *(found for _, records in planted.values() for found in records)],
+        invoice_rows=[*(line for line, _ in planted.values()), charge(23, "shared"), charge(30), by_circuit],
+        billing_records=[record(30), ended, *(found for _, records in planted.values() for found in records)],
         match_rules=[rule(), BY_CIRCUIT],
-        run_events=[run_event(1, "evidence", row_id=13, case_id="k", query_no=1, note="No order found")],
+        run_events=[run_event(1, "evidence", row_id=13, case_id="k", query_no=1, note=finding)],
     )
     diagnoses = by("row_id", analysis.diagnose_exceptions(spark, data.dir))
     assert planted.keys() == RECOMMENDED_ACTIONS.keys() and 30 not in diagnoses
@@ -120,7 +124,7 @@ def test_every_root_cause_is_found_where_it_was_planted(spark, tmp_path):
         suggested = line["row_id"] if records and cause != "SEVERAL_BILLING_RECORDS" else None
         assert (found["root_cause"], found["suggested_candidate_id"]) == (cause, suggested)
         assert found["recommended_action"] == RECOMMENDED_ACTIONS[cause]
-    assert diagnoses[13]["latest_finding"] == "No order found"
+    assert diagnoses[13]["latest_finding"] == finding and diagnoses[31]["root_cause"] == "OUTSIDE_BILLED_PERIOD"
 
 
 def test_every_unresolved_line_is_diagnosed_once(spark, data):
