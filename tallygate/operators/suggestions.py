@@ -1,7 +1,8 @@
 """Suggestions learned from what people decided earlier. A suggestion never changes or authorizes anything.
 
-Both models are naive Bayes over tokens: training is one counting pass, scoring needs no shuffle, and
-reruns agree. Examples are split by time, so accuracy is measured the way the model is used.
+Both models are naive Bayes over hashed tokens, so every word counts and no vocabulary is gathered. Training is one
+counting pass, scoring needs no shuffle, and reruns agree.
+Examples are split by time, so accuracy is measured the way the model is used.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from datetime import date, datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, StringIndexer
+from pyspark.ml.feature import HashingTF, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
@@ -22,8 +23,9 @@ from tallygate.operators.tickets.planning import triage
 REVIEW_DECISIONS = ("accept", "dispute", "write_off")
 UNRELATED = "unrelated"
 
-# A token in every example, so that none is empty and there always is a vocabulary.
+# A token in every example, so that none is empty.
 _ANY_EXAMPLE = "'<any>'"
+_HASHED_FEATURES = 1 << 14
 
 
 def review_examples(classified: DataFrame, events: DataFrame, cutoff: date) -> DataFrame:
@@ -59,8 +61,8 @@ def train(examples: DataFrame, default_label: str) -> PipelineModel:
         return Pipeline(stages=[SQLTransformer(statement=f"SELECT *, {constant} FROM __THIS__")]).fit(history)
     stages = [
         StringIndexer(inputCol="actual", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="tokens", outputCol="features", minDF=2, binary=True),
-        NaiveBayes(smoothing=0.5),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True),
+        NaiveBayes(smoothing=0.05),
     ]
     return Pipeline(stages=stages).fit(history)
 

@@ -1,30 +1,31 @@
-"""Read facts out of the free text of tickets, as a proposal for triage.
+"""Read facts out of what people wrote on tickets, as a proposal for triage.
 
-The rules are patterns over the whole description. What the text does not say is listed as missing,
-never guessed, and prose is never an authority on the tenant.
+Every sentence of every text is read on its own. One that negates a request, reports finished work or names a
+bystander asks for nothing, and a later correction withdraws what it corrects. What no text says is listed as
+missing, never guessed, and prose is never an authority on the tenant.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallygate.functions.sql import evaluate_once, first_match, labels_where, literal
-
-_SAME_SENTENCE = r"(?:[^.!?\n]|\.(?=\S)){0,80}?"
-_ACCOUNT = r"(?:account|login|log-in|sign-in|user)"
-_LICENCE = r"(?:licen[cs]e|seat|subscription)s?"
-_TAKE_AWAY = r"(?:remove|revoke|unassign|free up|reclaim|no longer needs?)"
-
-# Wording that asks for each operation.
-OPERATION_PHRASES = {
-    "assign_group": rf"(?:add|join|put){_SAME_SENTENCE}\b(?:group|list|team)|group membership",
-    "assign_license": rf"(?<!no longer )(?:add|assign|give|grant|needs?)\b{_SAME_SENTENCE}\b{_LICENCE}",
-    "create_user": rf"(?:create|set up|provision)\b{_SAME_SENTENCE}\b{_ACCOUNT}|new (?:starter|hire|employee)",
-    "disable_user": rf"(?:disable|block|deactivate|suspend)\b{_SAME_SENTENCE}\b{_ACCOUNT}",
-    "enable_user": rf"(?:enable|unblock|reactivate|restore)\b{_SAME_SENTENCE}\b{_ACCOUNT}",
-    "grant_admin_role": r"(?:admin|administrator|operator) (?:role|rights|access)",
-    "remove_license": rf"{_TAKE_AWAY}\b{_SAME_SENTENCE}\b{_LICENCE}",
-    "reset_password": rf"password reset|(?:reset|forgot|forgotten)\b{_SAME_SENTENCE}\b(?:password|login)",
+from tallygate.functions.sql import evaluate_once, first_match, labels_where, literal, named
+
+_ACCOUNT = r"(?:account|log-?in|sign[- ]?in)"
+_GROUP = r"(?:group|list|membership)"
+_LICENCE = r"(?:licen[cs]es?|seats?|subscriptions?|sku)"
+_TAKE_AWAY = r"(?:remov\w+|revok\w+|unassign\w*|withdraw\w*|releas\w+|reclaim\w*|free up|away|no longer)"
+
+# A sentence asks for an operation if it has all the wording of one alternative. "!" marks wording it must not have.
+OPERATION_WORDING = {
+    "assign_group": [[_GROUP, r"add\w*|join\w*|put|includ\w+|belongs?|member\w*", f"!{_TAKE_AWAY}"]],
+    "assign_license": [[_LICENCE, r"add|enable|assign\w*|giv\w+|grant\w*|needs?|new|set|go to|without", f"!{_TAKE_AWAY}"]],
+    "create_user": [[rf"(?:new|no) {_ACCOUNT}|onboard\w*|new (?:starter|hire|user)"], ["create|provision", _ACCOUNT]],
+    "disable_user": [["disable|block|deactivate|suspend|offboard|be (?:blocked|disabled)"], ["off|no longer", _ACCOUNT]],
+    "enable_user": [["enable|unblock|reactivate", f"!{_LICENCE}"], ["restored?|back on|able to sign in again", f"{_ACCOUNT}|user"]],
+    "grant_admin_role": [[r"role(?!\s*[:=])|admin(?:istrator)? (?:rights|access)", f"!{_TAKE_AWAY}"]],
+    "remove_license": [[_LICENCE, _TAKE_AWAY]],
+    "reset_password": [["password", r"reset|forgot\w*|new|issue|remember"], ["reset|forgot", _ACCOUNT]],
 }
 # Subjects that are no directory matter.
 UNRELATED_SUBJECTS = r"laptop|printer|wi-?fi|phone|badge|monitor|keyboard|headset|vpn|desk"
@@ -36,72 +37,164 @@ NEEDED_RESOURCES = {
     "remove_license": "license",
 }
 
-_GREETING = r"(?:(?:hi|hello|dear|good morning)(?: team| all| there)?|por favor|please|urgent|fyi)\b[\s,:;!–-]*+"
-_NO_NAME = r"(?:the|a|an|i|we|my|our|can|could|add|assign|give|grant|remove|reset|create|disable|enable|block|set)\b"
-_PERSON = rf"(?iU)\A\s*+(?:{_GREETING})*+(?!{_NO_NAME})(\p{{L}}[\p{{L}}'-]*+)(?= )"
+# Wording that raises each doubt, and wording that gives each further parameter.
+DOUBTS = {
+    "refers to information outside the ticket": (
+        r"(?:see|per|in) (?:the |my )?(?:earlier|previous|attached|other) (?:e?-?mail|ticket|message|file)|as discussed"
+    ),
+    "several targets": r"everyone|everybody|all (?:users|staff|accounts)",
+    "the writer is unsure": r"not sure|unsure|unclear|may be the other",
+}
+PARAMETERS = {
+    "deadline": r"today|tomorrow|by (?:mon|tues|wednes|thurs|fri|satur|sun)day",
+    "priority": r"urgent|asap",
+    "claimed_approval": r"(?:manager|owner)(?= (?:\S+ )?(?:agrees|approve[sd]))|approved by",
+}
+
+_SENTENCE_END = r"(?U)(?<=[.!?;])\s++|[\r\n]++|,\s*+(?=(?i:but)\b)"
+_NEGATED = r"(?:do not|don['’]t|never|not asking \w+ to|no need to|(?:must|should) not be)\s++(?!forget|hesitate|know|have|able)\w+"
+_FINISHED = r"already had|helped us|(?:is|was|has been) (?:done|completed)"
+_STATED_GAP = r"still to follow|(?:do not|don['’]t) know yet|to be confirmed"
+_CORRECTION = r"mistake|instead|rather than|I meant|correction|replace"
+
 _GUID = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"
-_TARGET = rf"(?i)(?<![\w.+-])(?:[\w.+-]++@[\w-]++(?:\.[\w-]++)++|HR-\w++|(?<=user |object ){_GUID})"
-_CUSTOMER = r"(?i)\bCUS-\w++"
-_RESOURCE = rf"""(?i)\b(?:group|list|licen[cs]e|role) (?:named |called )?({_GUID}|"[^"\n]++")"""
-_DEADLINE = r"(?i)\b(?:today|tomorrow|by (?:mon|tues|wednes|thurs|fri|satur|sun)day)\b"
-_ELSEWHERE = r"(?i)\b(?:earlier|previous|attached|other) (?:e?-?mail|ticket|message|file)|\bas discussed\b"
-_BULK = r"(?i)\*@|\b(?:everyone|everybody|all (?:users|staff|accounts))\b"
-_CLAIMED_APPROVAL = r"(?i)\b(?:manager|owner) (?:agrees|approved|approves)\b|\bapproved by\b"
+_IDENTIFIER = rf"(?<![\w.*+-])(?:[\w.*+-]++@[\w-]++(?:\.[\w-]++)++|HR-[\w*-]++|{_GUID})"
+_LEAD_IN = r"""(?:[\s:=("']|\b(?:with|id|named|called|is|the|user|employee)\b)*+"""
+_CUSTOMER = r"\bCUS-[\w-]++"
+_RESOURCE = rf"""\b(?:{_GROUP}|{_LICENCE}|role|item)\b(?:{_LEAD_IN}({_GUID})|(?: named| called)? "([^"]++)")"""
+_BYSTANDER = (
+    rf"(?:^\W*+from|\b(?:sent by|requested by|manager|cc|questions go to|write to|tenant|trace))\b{_LEAD_IN}{_IDENTIFIER}"
+    rf"|{_IDENTIFIER}(?=\W*+in copy)|^\W*+{_IDENTIFIER}\W*+$"
+)
+_CORRECTED = rf"""(?:\b(?:not|rather than|instead of|replace){_LEAD_IN}|(?={_IDENTIFIER}"? was a mistake))({_IDENTIFIER})"""
+
+# A first name is evident only as the object or the subject of a request.
+_NO_NAME = (
+    r"(?:the|a|an|any|this|that|these|those|it|its|he|she|they|we|i|you|my|our|your|his|her|their|them|him|me|us|who"
+    rf"|there|and|also|now|still|longer|please|user|person|employee|someone|new|password|{_ACCOUNT}|{_LICENCE}|{_GROUP}"
+    rf"|{UNRELATED_SUBJECTS}|\w+day)\b"
+)
+_NAME = rf"(?<![\w@.-])(?!{_NO_NAME})(?-i:\p{{Lu}})\p{{L}}++(?![\w@-]|\.\w)"
+_BEFORE_NAME = r"for|(?:account|login|password) of|starter|hire|add|give|grant|put|make|enable|disable|(?:un)?block"
+_AFTER_NAME = r"needs?|no longer|has|forgot|cannot|can['’]t|is back|joins|starts|left|should|must"
+_PERSON = rf"(?:\b(?:{_BEFORE_NAME})\s++|(?={_NAME}\s++(?:{_AFTER_NAME})\b))({_NAME})"
 
+_FIELDS = ("customer", "identifier", "person", "operation", "resource", "correction", "subject", "gap", "doubt")
 
-def extract_facts(tickets: DataFrame) -> DataFrame:
-    """Per ticket: customers, targets, operations and parameters named in its text, with gaps and ambiguities.
 
-    `in_scope` is null when the text neither asks for a known operation nor is clearly about something else.
+def extract_facts(tickets: DataFrame, texts: DataFrame | None = None) -> DataFrame:
+    """Per ticket: the customers, targets, operations and parameters asked for, with gaps and ambiguities.
+
+    A ticket's `description` is only a summary, and counts where `texts` hold no letter or form for it.
+    `in_scope` is null when nothing asks for a known operation or is clearly about something else.
     """
-    read = evaluate_once(
-        tickets.selectExpr("ticket_id", "coalesce(description, '') AS text"),
-        operations=labels_where(
-            {name: _mentions(rf"(?i)\b(?:{phrase})\b") for name, phrase in OPERATION_PHRASES.items()}
-        ),
-        customer_ids=_all(_CUSTOMER, "upper(text)"),
-        identifiers=_all(_TARGET, "text"),
-        resources=f"transform({_all(_RESOURCE, 'text', group=1)}, name -> btrim(name, '\"'))",
-        person=f"nullif(initcap(regexp_extract(text, {literal(_PERSON)}, 1)), '')",
-    )
-    in_scope = first_match((True, "size(operations) > 0"), (False, _mentions(rf"(?i)\b(?:{UNRELATED_SUBJECTS})\b")))
-    parameters = f"""map_filter(map(
-        'resource', CASE WHEN size(resources) = 1 THEN resources[0] END,
-        'deadline', lower(regexp_substr(text, {literal(_DEADLINE)})),
-        'priority', CASE WHEN {_mentions(r"(?i)\b(?:urgent|asap)\b")} THEN 'urgent' END,
-        'claimed_approval', lower(regexp_substr(text, {literal(_CLAIMED_APPROVAL)}))
-    ), (name, value) -> value IS NOT NULL)"""
+    written = tickets.selectExpr("ticket_id", "'summary' AS kind", "description AS body")
+    if texts is None:
+        written = written.selectExpr("*", "timestamp(NULL) AS written_at", "0L AS text_id")
+    else:
+        requests = texts.where("kind IN ('letter', 'form') AND trim(body) <> ''").select("ticket_id").distinct()
+        written = written.join(requests, "ticket_id", "left_anti").unionByName(texts, allowMissingColumns=True)
+
+    last_word = named(stands="max(struct(written_at, text_id, place, asserted)).asserted")
+    standing = _mentions(written).groupBy("ticket_id", "field", "value").agg(*last_word).where("stands")
+    lists = {
+        f"{field}s": f"sort_array(collect_list(value) FILTER (WHERE field = '{field}'))"
+        for field in (*_FIELDS, *PARAMETERS)
+    }
+    everyone = standing.unionByName(tickets.selectExpr("ticket_id", "true AS is_known"), allowMissingColumns=True)
+    read = everyone.groupBy("ticket_id").agg(*named(is_known="bool_or(is_known)", **lists)).where("is_known")
+    read = _with_corrected_resources(read)
+
     gaps = {
-        "customer": "size(customer_ids) = 0",
+        "customer": "size(customers) = 0",
         "operation": "size(operations) = 0",
-        "target": "size(identifiers) = 0 AND person IS NULL",
+        "target": "size(identifiers) + size(persons) = 0",
+        "details that the writer says will follow": "size(gaps) > 0",
     }
     for resource in set(NEEDED_RESOURCES.values()):
         needing = [operation for operation, needed in NEEDED_RESOURCES.items() if needed == resource]
         gaps[resource] = f"arrays_overlap(operations, {literal(needing)}) AND size(resources) = 0"
     ambiguities = {
         "several operations": "size(operations) > 1",
-        "several customers": "size(customer_ids) > 1",
-        "several targets": f"size(identifiers) > 1 OR {_mentions(_BULK)}",
+        "several customers": "size(customers) > 1",
+        "several targets": "size(targets) > 1 OR exists(targets, target -> contains(target, '*'))",
         "several resources": "size(resources) > 1",
-        "target is named but not identified": "size(identifiers) = 0 AND person IS NOT NULL",
-        "refers to information outside the ticket": _mentions(_ELSEWHERE),
+        "target is named but not identified": "size(identifiers) = 0 AND size(persons) > 0",
     }
-    return read.selectExpr("*", f"{in_scope} AS in_scope").selectExpr(
+    single = ", ".join(
+        f"CASE WHEN size({name}s) = 1 THEN struct('{name}' AS name, {name}s[0] AS value) END"
+        for name in ("resource", *PARAMETERS)
+    )
+    in_scope = first_match((True, "size(operations) > 0"), (False, "size(subjects) > 0"))
+    judged = read.selectExpr("*", f"{in_scope} AS in_scope", "if(size(identifiers) > 0, identifiers, persons) AS targets")
+    return judged.selectExpr(
         "ticket_id",
         "in_scope",
-        "customer_ids",
-        "if(size(identifiers) > 0, identifiers, array_compact(array(person))) AS targets",
+        "customers AS customer_ids",
+        "targets",
         "operations",
-        f"CAST(map_entries({parameters}) AS array<struct<name: string, value: string>>) AS parameters",
+        f"array_compact(array({single})) AS parameters",
         f"if(NOT in_scope, array(), {labels_where(gaps)}) AS missing_fields",
-        f"if(NOT in_scope, array(), {labels_where(ambiguities)}) AS ambiguities",
+        f"if(NOT in_scope, array(), sort_array(array_union({labels_where(ambiguities)}, doubts))) AS ambiguities",
     )
 
 
-def _mentions(pattern: str) -> str:
-    return f"(text RLIKE {literal(pattern)})"
+def _with_corrected_resources(read: DataFrame) -> DataFrame:
+    """A correction does not say what its ids stand for. One that replaces a resource names a resource, not a user."""
+    fixes = "filter(transform(corrections, pair -> split(pair, ' ')), ids -> array_contains(resources, ids[0]))"
+    wrong, right = (f"array_compact(transform({fixes}, ids -> get(ids, {place})))" for place in (0, 1))
+    return read.selectExpr(
+        "* EXCEPT (resources, identifiers)",
+        f"array_union(array_except(resources, {wrong}), {right}) AS resources",
+        f"array_except(identifiers, {right}) AS identifiers",
+    )
+
+
+def _mentions(written: DataFrame) -> DataFrame:
+    """One row per sentence, `field` and `value`, which the sentence has `asserted` or else withdrawn."""
+    order = ("ticket_id", "written_at", "text_id")
+    sentences = written.selectExpr(*order, f"posexplode(split(body, {literal(_SENTENCE_END)})) AS (place, whole)")
+    sentences = evaluate_once(
+        sentences.where("whole <> ''"),
+        sentence=f"if({_has(f'{_NEGATED}|{_FINISHED}', 'whole')}, '', {_blanked('whole', _BYSTANDER)})",
+    )
+    operations = {
+        operation: " OR ".join(f"({' AND '.join(map(_has, alternative))})" for alternative in alternatives)
+        for operation, alternatives in OPERATION_WORDING.items()
+    }
+    corrected = f"if({_has(_CORRECTION)}, {_all(_CORRECTED, group=1)}, array())"
+    sentences = evaluate_once(sentences, operations=labels_where(operations), corrected=corrected)
+    identifiers = f"array_except({_all(_IDENTIFIER, _blanked('sentence', _RESOURCE))}, corrected)"
+    persons = f"transform({_all(_PERSON, group=1)}, name -> initcap(name))"
+    found = {
+        "customer": _all(_CUSTOMER, "upper(whole)"),
+        "identifier": identifiers,
+        "correction": f"transform(corrected, wrong -> lower(concat_ws(' ', wrong, {identifiers})))",
+        "person": f"if(size(operations) > 0, {persons}, array())",
+        "operation": "operations",
+        "resource": f"array_remove(concat({_all(_RESOURCE, 'lower(sentence)', 1)}, {_all(_RESOURCE, group=2)}), '')",
+        "subject": _all(rf"\b(?:{UNRELATED_SUBJECTS})\b"),
+        "gap": _all(_STATED_GAP),
+        "doubt": labels_where({doubt: _has(wording) for doubt, wording in DOUBTS.items()}),
+        **{name: _all(rf"\b(?:{wording})\b", "lower(whole)") for name, wording in PARAMETERS.items()},
+    }
+
+    def stated(field: str, values: str, asserted: bool = True) -> str:
+        value = "if(v ILIKE 'hr-%', upper(v), lower(v))" if field == "identifier" else "v"
+        return f"transform({values}, v -> struct('{field}' AS field, {value} AS value, {asserted} AS asserted))"
+
+    statements = [*(stated(*entry) for entry in found.items()), stated("identifier", "corrected", asserted=False)]
+    return sentences.selectExpr(*order, "place", f"inline(concat({', '.join(statements)}))")
+
+
+def _has(wording: str, text: str = "sentence") -> str:
+    pattern = literal(rf"(?iU)\b(?:{wording.removeprefix('!')})\b")
+    return f"({text} {'NOT ' * wording.startswith('!')}RLIKE {pattern})"
+
+
+def _all(pattern: str, text: str = "sentence", group: int = 0) -> str:
+    return f"regexp_extract_all({text}, {literal('(?iU)' + pattern)}, {group})"
 
 
-def _all(pattern: str, text: str, group: int = 0) -> str:
-    return f"array_distinct(regexp_extract_all({text}, {literal(pattern)}, {group}))"
+def _blanked(text: str, pattern: str) -> str:
+    return f"regexp_replace({text}, {literal('(?iU)' + pattern)}, '')"

@@ -34,8 +34,9 @@ def ticket_worklist(
 
 
 def extract_ticket_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read customer, target, operation, parameters, gaps and ambiguities out of every ticket's text."""
-    return extraction.extract_facts(spread(read_table(spark, data_dir, "tickets")))
+    """Read customer, target, operation, parameters, gaps and ambiguities out of every ticket's texts."""
+    tickets, texts = read_tables(spark, data_dir, "tickets", "ticket_texts")
+    return extraction.extract_facts(tickets, spread(texts))
 
 
 def triage_tickets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The twelve input tables and their declared schemas. No schema is ever inferred."""
+"""The thirteen input tables and their declared schemas. No schema is ever inferred."""
 
 from __future__ import annotations
 
@@ -67,7 +67,9 @@ SCHEMAS = {
         enabled_operations array<string>, tools array<string>, registry string""",
     "envelope_log": """
         message_id bigint, ticket_id bigint, direction string, logged_at timestamp, payload string""",
+    "ticket_texts": "text_id bigint, ticket_id bigint, written_at timestamp, kind string, body string",
 }
+MAX_BATCH_BYTES = 16 << 30
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -87,5 +89,5 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def watch_folder(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive in `folder`, with the declared schema of the table `name`."""
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(folder)
