@@ -34,16 +34,20 @@ def catalogue(packages: DataFrame, runs: DataFrame, rows: DataFrame) -> DataFram
     """Every package with its measured size and checksum, plus the runs that have no source at all.
 
     Several files for one run are all `ambiguous`; none is preferred. `first_file_id` points to the
-    earliest package of the provider with the same bytes, which exposes repeated uploads.
+    earliest package of the provider with the same bytes, which exposes repeated uploads. A file that `is_lost`
+    keeps its id and path, and is `missing` like a run without any.
     """
-    files = materialize(packages.selectExpr("run_id", "file_id", "provider", "path", *_MEASURES))
-    per_run = files.groupBy("run_id").agg(*named(selection="if(count(*) = 1, 'selected', 'ambiguous')"))
+    known = ("run_id", "file_id", "provider", "path")
+    expected = materialize(packages.selectExpr(*known, *_MEASURES, "is_lost"))
+    files = expected.where("NOT is_lost").drop("is_lost")
+    per_run = expected.groupBy("run_id").agg(*named(selection="if(count(*) = 1, 'selected', 'ambiguous')"))
     per_content = files.groupBy("provider", "sha256").agg(*named(first_file_id="min(file_id)"))
     listed = skew_join(skew_join(files, per_run, "run_id"), per_content, ["provider", "sha256"])
-    sourced = files.select("run_id").union(rows.select("run_id")).distinct()
-    missing = runs.join(sourced, "run_id", "left_anti").selectExpr("run_id", "provider", "'missing' AS selection")
+    sourced = expected.select("run_id").union(rows.select("run_id")).distinct()
+    unsourced = runs.join(sourced, "run_id", "left_anti").select("run_id", "provider")
+    missing = expected.where("is_lost").select(*known).unionByName(unsourced, allowMissingColumns=True)
     listed = listed.selectExpr(*files.columns, "selection", "first_file_id")
-    return listed.unionByName(missing, allowMissingColumns=True)
+    return listed.unionByName(missing.selectExpr("*", "'missing' AS selection"), allowMissingColumns=True)
 
 
 def check_intake(packages: DataFrame, runs: DataFrame) -> DataFrame:
@@ -61,26 +65,30 @@ def check_intake(packages: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def check_manifest_binding(packages: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per parsed package with a manifest: how many of its lines lie outside what the manifest declared.
+    """Per package with a manifest: how many of its lines lie outside what the manifest declared.
 
     A line that states no account, invoice or period cannot be shown to belong, and counts as outside.
+    A package that gave no lines is not bound.
     """
-    declared = packages.where("manifest IS NOT NULL").select("file_id", "manifest")
+    declared = packages.where("manifest IS NOT NULL").select("file_id", "run_id", "manifest")
     belongs = {
         "other_account_lines": "supplier_invoice_account = manifest.account",
         "other_invoice_lines": "invoice_id = manifest.invoice_id",
         "other_period_lines": "period_start >= manifest.period_start AND period_end <= manifest.period_end",
     }
-    return (
-        skew_join(lines, declared, "file_id")
-        .groupBy("file_id", "run_id")
-        .agg(*named(line_count="count(*)", **{name: f"count_if({fails(test)})" for name, test in belongs.items()}))
-        .selectExpr("*", f"{' + '.join(belongs)} = 0 AS bound")
-    )
+    counts = {"line_count": "count(*)"} | {name: f"count_if({fails(test)})" for name, test in belongs.items()}
+    counted = skew_join(lines, declared.drop("run_id"), "file_id").groupBy("file_id").agg(*named(**counts))
+    every = declared.drop("manifest").join(counted, "file_id", "left").fillna(0, list(counts))
+    return every.selectExpr("*", f"line_count > 0 AND {' + '.join(belongs)} = 0 AS bound")
+
+
+def required_members(providers: Sequence[Provider] = PROVIDERS) -> set[str]:
+    """The names that `route` looks for in a package's outline."""
+    return {provider.required_member for provider in providers if provider.required_member}
 
 
 def route(opened: DataFrame, providers: Sequence[Provider] = PROVIDERS) -> DataFrame:
-    """Give each opened package either a `parser_key` or a `reject_code`.
+    """Give each row of an opened package either a `parser_key` or a `reject_code`.
 
     The provider is always explicit: a file extension only chooses among that provider's parsers.
     """
@@ -97,11 +105,11 @@ def _route_of(provider: Provider) -> str:
     own_type = file_type("path")
     types = f"array({own_type})"
     if provider.routes_by_member:
-        types = f"if({own_type} = 'zip', transform(members, m -> {file_type('m.name')}), {types})"
+        types = f"if({own_type} = 'zip', transform(outline, name -> {file_type('name')}), {types})"
     routes = {kind: literal(parser_key) for kind, parser_key in provider.routes.items()}
     parsers = f"array_distinct(transform({types}, kind -> {switch('kind', routes)}))"
     required = provider.required_member
-    complete = f"exists(members, m -> m.name = {literal(required)})" if required else "true"
+    complete = f"array_contains(outline, {literal(required)})" if required else "true"
     return f"""CASE
         WHEN size(array_compact({parsers})) > 1 THEN {_refuse("'AMBIGUOUS_ROUTE'")}
         WHEN size({parsers}) <> 1 OR get({parsers}, 0) IS NULL THEN {_refuse("'UNSUPPORTED_TYPE'")}

@@ -11,7 +11,8 @@ from tallygate.operators.distributed.sizing import spread
 from tallygate.operators.invoices import intake
 from tallygate.operators.invoices.parsing import parse_packages
 from tallygate.providers import PROVIDERS
-from tallygate.session import concurrently, materialize
+from tallygate.session import concurrently
+from tallygate.sinks.folders import stored
 from tallygate.sinks.tables import Outputs
 from tallygate.sources import archives
 from tallygate.sources.landing import LandingZone
@@ -48,7 +49,7 @@ def verify_manifest_binding(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpack_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate and unpack all archives, storing the safe members and one unpack record per archive."""
     packages = read_table(spark, data_dir, "invoice_files").where(archives.IS_ARCHIVE)
-    opened = materialize(archives.open_packages(spread(packages.select("file_id", "path", "content"))))
+    opened = stored(archives.open_packages(spread(packages.select("file_id", "path", "content"))))
     saved = Outputs(spark, out_dir).save_all(
         members=archives.archive_members(opened), unpack_records=archives.unpack_records(opened)
     )
@@ -60,7 +61,8 @@ def route_packages(spark: SparkSession, data_dir: str) -> DataFrame:
     packages = read_table(spark, data_dir, "invoice_files").selectExpr(
         "file_id", "provider", "path", f"if({archives.IS_ARCHIVE}, content, X'') AS content"
     )
-    return intake.route(archives.open_packages(spread(packages))).drop("path", "members")
+    opened = archives.open_packages(spread(packages), intake.required_members()).where("is_first")
+    return intake.route(opened).select("file_id", "provider", "parser_key", "reject_code")
 
 
 def parse_folder(
