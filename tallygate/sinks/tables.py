@@ -36,8 +36,8 @@ class OutputTable:
     """A table that is replaced whole or upserted by `key`; without a key, upserts append.
 
     A key may have many rows, which are replaced together, and must not be null. An upsert writes
-    only the rows it is given. After `compact_after` upserts, the next one writes a full commit,
-    which bounds the work of reading.
+    only the rows it is given. After `compact_after` upserts by key, the next one writes a full commit,
+    which bounds the work of reading. Appended rows are never rewritten.
     """
 
     def __init__(
@@ -119,12 +119,10 @@ class OutputTable:
         if commits and clearing is not None:
             markers = clearing.selectExpr(*{*self.key, *self.partition_by}, "true AS _cleared")
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        if len(commits) <= self.compact_after:
+        if not self.key or len(commits) <= self.compact_after:
             self._commit(changes, number, "delta")
             return
-        untouched = self.read()
-        if self.key:
-            untouched = skew_join(untouched, changes.select(*self.key).distinct(), self.key, "left_anti")
+        untouched = skew_join(self.read(), changes.select(*self.key).distinct(), self.key, "left_anti")
         self._commit(changes.unionByName(untouched, allowMissingColumns=True), number, "full")
 
     def _commit(self, rows: DataFrame, number: int, kind: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygate.functions.money import TOTAL
 from tallygate.operators.distributed.sizing import costly_partitions
 from tallygate.operators.invoices import reports, runs
-from tallygate.operators.invoices.matching import match_lines
+from tallygate.operators.invoices.matching import billing_of, match_lines
 from tallygate.operators.invoices.parsing import parse_packages
 from tallygate.session import concurrently, materialize
 from tallygate.sinks.tables import Outputs
@@ -41,7 +41,7 @@ class PackageReconciler(StreamJob):
         lines = parsed.lines().selectExpr("* EXCEPT (run_id)", "file_id AS run_id")
 
         def store_report() -> None:
-            report = reports.raw(match_lines(lines, self.billing, self.rules, has_repeats=False))
+            report = reports.raw(match_lines(lines, billing_of(lines, self.billing), self.rules, has_repeats=False))
             self.report.upsert(report.withColumnRenamed("run_id", "file_id"), batch=batch_id)
 
         concurrently(

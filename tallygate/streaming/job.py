@@ -12,6 +12,8 @@ from tallygate.sinks.tables import Outputs
 from tallygate.sources.tables import read_table, table_path, watch_folder
 
 REPLAY_BATCHES = 3
+MAX_BATCH_FILES = 128
+MAX_DELIVERY_ROWS = 1_000_000
 
 
 class StreamJob(ABC):
@@ -50,7 +52,7 @@ class StreamJob(ABC):
         return self.result()
 
     def replay(self, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """Drain a stored table as if it were arriving in about `batches` deliveries.
+        """Drain a stored table as if it were arriving in about `batches` deliveries, or more if it is large.
 
         A table of enough files is streamed where it lies. Any other is first rewritten, in its own
         row order, as one file per delivery.
@@ -58,7 +60,9 @@ class StreamJob(ABC):
         spark, folder = self.out.spark, table_path(data_dir, self.source)
         rows = read_table(spark, data_dir, self.source)
         if len(rows.inputFiles()) < max(batches, 2):
-            deliveries = self.out.table("deliveries", rows_per_file=math.ceil(rows.count() / batches))
+            rows_per_file = min(math.ceil(rows.count() / batches), MAX_DELIVERY_ROWS)
+            deliveries = self.out.table("deliveries", rows_per_file=rows_per_file)
             rows = deliveries.read() if deliveries.exists() else deliveries.replace(rows)
             folder = deliveries.last_written()
-        return self.drain(watch_folder(spark, folder, self.source, math.ceil(len(rows.inputFiles()) / batches)))
+        files_per_batch = min(math.ceil(len(rows.inputFiles()) / batches), MAX_BATCH_FILES)
+        return self.drain(watch_folder(spark, folder, self.source, files_per_batch))

@@ -12,15 +12,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygate.functions.sql import literal, named
+from tallygate.functions.sql import literal, named, one_of
 from tallygate.operators.distributed.joins import skew_join
-from tallygate.operators.journal import JOURNAL_ORDER, event, events_of, last_event
+from tallygate.operators.journal import JOURNAL_ORDER, distinct_events, event, events_of, last_event
 from tallygate.operators.tickets import history
-from tallygate.session import concurrently
+from tallygate.operators.tickets.correspondence import PROGRESS_KINDS, with_progress
+from tallygate.operators.tickets.notes import next_step
+from tallygate.session import concurrently, materialize
 from tallygate.sinks.tables import Outputs
+from tallygate.sources.tables import read_table
 from tallygate.streaming.job import StreamJob
 
-EXTRA_ALERTS = ("DEPENDENCY_UNAVAILABLE", "AUTHENTICATION_CLEANUP_FAILED")
+TICKETS_PER_BUCKET = 10_000
+JOURNAL_BUCKETS = 4096
 
 
 class TicketJournalJob(StreamJob):
@@ -30,18 +34,20 @@ class TicketJournalJob(StreamJob):
 
     def __init__(self, out: Outputs):
         super().__init__(out)
-        self.journal = out.table("journal")
+        self.journal = out.table("journal", partition_by=["bucket"])
 
     def remember(self, events: DataFrame, batch_id: int, *columns: str) -> DataFrame:
-        """Store `events` and return all stored events of their tickets, each with its `batch_id`."""
-        kept = events.selectExpr("ticket_id", *JOURNAL_ORDER, "kind", *columns, f"{batch_id}L AS batch_id")
-        self.journal.upsert(kept.sortWithinPartitions("ticket_id"), batch=batch_id)
-        stored = self.journal.read()
-        touched = stored.where(f"batch_id = {batch_id}").select("ticket_id")
-        # The range lets Parquet statistics skip the stored files of tickets that are long quiet.
-        lowest, highest = touched.selectExpr("min(ticket_id)", "max(ticket_id)").first()
-        nearby = stored.where(f"ticket_id BETWEEN {literal(lowest)} AND {literal(highest)}")
-        return skew_join(nearby, touched.distinct(), "ticket_id", "left_semi")
+        """Store `events` and return all stored events of their tickets, each with its `batch_id`.
+
+        Only the buckets of those tickets are read. Neighbouring ids share a bucket, as they are active together.
+        """
+        bucket = f"int(pmod(ticket_id DIV {TICKETS_PER_BUCKET}, {JOURNAL_BUCKETS})) AS bucket"
+        kept = events.selectExpr("ticket_id", *JOURNAL_ORDER, "kind", *columns, f"{batch_id}L AS batch_id", bucket)
+        kept = materialize(kept)
+        self.journal.upsert(kept, batch=batch_id)
+        buckets = kept.selectExpr("collect_set(bucket)").first()[0]
+        nearby = self.journal.read().where(one_of("bucket", buckets))
+        return skew_join(nearby, kept.select("ticket_id").distinct(), "ticket_id", "left_semi")
 
 
 class TicketTracker(TicketJournalJob):
@@ -70,48 +76,53 @@ class TicketTracker(TicketJournalJob):
 
 
 class FailureAlerter(TicketJournalJob):
-    """Keeps the alert table current. It sends nothing; a notifier reads the table."""
+    """Keeps the alert table current, with what a person needs in order to act. A notifier reads the table.
+
+    Ticket numbers come from `tickets`, and are null without that table.
+    """
 
-    def __init__(self, out: Outputs, extra_codes: Sequence[str] = EXTRA_ALERTS):
+    def __init__(self, out: Outputs, extra_codes: Sequence[str] = history.EXTRA_ALERTS, tickets: DataFrame | None = None):
         super().__init__(out)
         self.extra_codes = extra_codes
+        self.tickets = tickets or out.spark.createDataFrame([], "ticket_id bigint, ticket_number string")
         self.alerts = out.table("alerts", "event_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        relevant = batch.where(f"{history.is_alerting(self.extra_codes)} OR (kind = 'notify' AND delivered)")
-        events = self.remember(relevant, batch_id, "reason_code", "ref_id", "delivered")
-        self.alerts.upsert(history.failure_alerts(events, self.extra_codes), batch=batch_id)
+        relevant = events_of(batch, *PROGRESS_KINDS, "notify")
+        events = materialize(self.remember(relevant, batch_id, "state", "reason_code", "ref_id", "delivered"))
+        alerts, progress = concurrently(
+            self.out.spark,
+            partial(history.failure_alerts, events, self.extra_codes),
+            partial(with_progress, distinct_events(events, *PROGRESS_KINDS)),
+        )
+        alerts = alerts.join(progress.select("event_id", "stage", "write_attempted"), "event_id")
+        numbered = skew_join(alerts, self.tickets.select("ticket_id", "ticket_number"), "ticket_id", "left")
+        self.alerts.upsert(numbered.selectExpr("*", f"{next_step('reason_code')} AS next_action"), batch=batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().select("event_id", "ticket_id", "ts", "reason_code", "alert_status")
 
 
 class LeaseWatcher(TicketJournalJob):
-    """Keeps the outcome of every claim current. Leases lapse by the journal's latest time, not by the clock."""
+    """Keeps every claim's lease and use current.
+
+    Leases lapse by the journal's latest time, which is stored apart, so the passing of time rewrites no lease.
+    """
 
     def __init__(self, out: Outputs):
         super().__init__(out)
         self.leases = out.table("leases", "event_id")
-        self.clock = out.table("clock")
+        self.clock = out.table("clock", "journal")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        claims = events_of(batch, "claim", "consume")
-        now, changed = concurrently(
-            self.out.spark,
-            partial(self._advance_clock, batch, batch_id),
-            lambda: history.claim_leases(self.remember(claims, batch_id, "claim_id", "expires_at")),
-        )
-        if self.leases.exists():
-            lapsed = self.leases.read().where(f"outcome = 'live' AND expires_at <= {now}").drop("outcome")
-            changed = changed.unionByName(lapsed.join(changed, "event_id", "left_anti"))
-        self.leases.upsert(changed.selectExpr("*", f"{history.lease_outcome(now)} AS outcome"), batch=batch_id)
+        times = batch.select("ts").union(self.clock.read().select("ts")) if self.clock.exists() else batch
+        self.clock.upsert(times.selectExpr(f"'{self.source}' AS journal", "max(ts) AS ts"), batch=batch_id)
+        claims = self.remember(events_of(batch, "claim", "consume"), batch_id, "claim_id", "expires_at")
+        self.leases.upsert(history.claim_leases(claims), batch=batch_id)
 
     def result(self) -> DataFrame:
-        return self.leases.read().drop("expires_at")
-
-    def _advance_clock(self, batch: DataFrame, batch_id: int) -> str:
-        self.clock.upsert(batch.selectExpr("max(ts) AS ts"), batch=batch_id)
-        return f"timestamp_micros({literal(self.clock.read().selectExpr('unix_micros(max(ts))').first()[0])})"
+        now = f"timestamp_micros({literal(self.clock.read().selectExpr('unix_micros(ts)').first()[0])})"
+        return self.leases.read().selectExpr("* EXCEPT (expires_at)", f"{history.lease_outcome(now)} AS outcome")
 
 
 def track_tickets_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -120,10 +131,10 @@ def track_tickets_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def failure_alerts_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, extra_codes: Sequence[str] = EXTRA_ALERTS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, extra_codes: Sequence[str] = history.EXTRA_ALERTS
 ) -> DataFrame:
     """Turn failures into alerts, suppressing unchanged ones and marking unconfirmed deliveries for fallback."""
-    return FailureAlerter(Outputs(spark, out_dir), extra_codes).replay(data_dir)
+    return FailureAlerter(Outputs(spark, out_dir), extra_codes, read_table(spark, data_dir, "tickets")).replay(data_dir)
 
 
 def claim_leases_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

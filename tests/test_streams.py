@@ -1,12 +1,14 @@
 """Streams give the batch answer whatever the batches, the arrival order and the stops."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from tallygate.cli import jobs
 from tallygate.sinks.tables import Outputs
 from tallygate.sources.tables import SCHEMAS, watch_folder
-from tallygate.streaming.tickets import FailureAlerter, LeaseWatcher, TicketTracker
+from tallygate.streaming.tickets import TICKETS_PER_BUCKET, FailureAlerter, LeaseWatcher, TicketTracker
 from tests.support.data import arrow_table, assert_same, at, by, rows_of
 from tests.support.faults import stopping_at
 
@@ -64,6 +66,23 @@ def test_a_late_event_withdraws_the_violations_that_its_absence_suggested(spark,
     assert by("event_id", Outputs(spark, out_dir).table("late_arrivals").read(), "arrived_after") == {1: 2}
 
 
+def test_a_batch_reads_only_the_buckets_of_its_tickets(deliver, out_dir):
+    deliver(TicketTracker, {"event_id": 1, "state": "discovered"})
+    # The first ticket's stored events are corrupted on purpose, so that reading them would fail.
+    (quiet,) = Path(out_dir).glob("journal/*/bucket=0/*.parquet")
+    quiet.write_bytes(b"unreadable")
+    states = deliver(TicketTracker, {"event_id": 2, "ticket_id": TICKETS_PER_BUCKET, "state": "discovered"})
+    assert len(states) == 2
+
+
+def test_stored_alerts_say_how_far_the_ticket_had_come(spark, deliver, out_dir):
+    started, failed = {"state": "write_started"}, {"state": "failed", "reason_code": "EXECUTION_FAILED"}
+    deliver(FailureAlerter, started | {"event_id": 1}, {"event_id": 2, "kind": "dispatch"}, failed | {"event_id": 3})
+    (alert,) = rows_of(Outputs(spark, out_dir).table("alerts").read())
+    assert (alert["stage"], alert["write_attempted"]) == ("write_started", "unknown")
+    assert "Do not repeat" in alert["next_action"]
+
+
 def test_a_late_failure_lifts_a_suppression(deliver):
     failed, unknown = {"reason_code": "EXECUTION_FAILED"}, {"reason_code": "EXECUTION_OUTCOME_UNKNOWN"}
     early = deliver(FailureAlerter, failed | {"event_id": 1}, failed | {"event_id": 3})
