@@ -2,26 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
-from tallygate.functions.sql import fails, first_match, literal
+from tallygate.functions.sql import fails, first_match, literal, one_of
 from tallygate.operators.distributed.joins import skew_join
 from tallygate.operators.invoices.investigation import last_reviews
 from tallygate.operators.invoices.matching import IS_UNRESOLVED
 
 
-def merge_actions(classified: DataFrame, stored: DataFrame | None, mapping_version: str) -> DataFrame:
-    """The rows that a load writes, each marked `inserted`, `updated` or `unchanged` against `stored`."""
+def merge_actions(
+    classified: DataFrame, stored: DataFrame | None, mapping_version: str, later_versions: Collection[str] = ()
+) -> DataFrame:
+    """The rows that a load writes, each marked `inserted`, `updated` or `unchanged` against `stored`.
+
+    It skips the lines that this version already stored with the same result, and those of `later_versions`.
+    """
     load = classified.selectExpr(
         "row_id", "run_id", "status", "candidate_id", f"{literal(mapping_version)} AS mapping_version"
     )
     if stored is None:
         return load.selectExpr("*", "'inserted' AS merge_action")
-    earlier = stored.selectExpr("row_id", "struct(status, candidate_id) AS earlier")
+    earlier = stored.selectExpr("row_id", "struct(status, candidate_id) AS earlier", "mapping_version AS stored_under")
     action = first_match(
         ("inserted", "earlier IS NULL"), ("unchanged", "earlier = struct(status, candidate_id)"), otherwise="updated"
     )
-    return load.join(earlier, "row_id", "left").selectExpr("* EXCEPT (earlier)", f"{action} AS merge_action")
+    merged = load.join(earlier, "row_id", "left").selectExpr("*", f"{action} AS merge_action")
+    is_own, is_later = one_of("stored_under", [mapping_version]), one_of("stored_under", later_versions)
+    return merged.where(fails(f"if({is_own}, merge_action = 'unchanged', {is_later})")).drop("earlier", "stored_under")
 
 
 def judge_resolutions(results: DataFrame, events: DataFrame, runs: DataFrame, billing: DataFrame) -> DataFrame:

@@ -1,14 +1,12 @@
-"""List, store and fetch individually named files from tasks.
+"""The files of a landing zone, which Spark's file sources cannot stand in for.
 
-Spark's writers choose their own file names, and commit and list every folder from a single
-process. Result folders need exact names, and there are several files for each of very many runs, so
-here each task handles its own files. Storing is idempotent: a retried task writes the same bytes to
-the same path, and a file appears complete or not at all.
+An upload must be accounted for even if it is empty or its name starts with an underscore, and Spark skips both
+in silence. Nor can Spark write a package's bytes under a given name. Storing is idempotent: a retried task writes
+the same bytes to the same path, and a file appears complete or not at all.
 """
 
 from __future__ import annotations
 
-import hashlib
 import itertools
 import posixpath
 import sys
@@ -55,12 +53,6 @@ def fetch_files(files: DataFrame, root: str) -> DataFrame:
     return _by_path(files).mapInArrow(partial(_fetch, root), schema)
 
 
-def measure_files(files: DataFrame, root: str) -> DataFrame:
-    """Add the `size_bytes` and `sha256` of what is stored at `root/path`; nulls for a missing file."""
-    schema = files.selectExpr("*", "CAST(NULL AS bigint) AS size_bytes", "CAST(NULL AS string) AS sha256").schema
-    return _by_path(files).mapInArrow(partial(_measure, root), schema)
-
-
 def _by_path(files: DataFrame) -> DataFrame:
     """A list of paths is tiny next to the files it names, so it is spread over a fixed number of tasks."""
     return files.repartition(costly_partitions(files.sparkSession), "path")
@@ -122,23 +114,3 @@ def _fetch(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             if held >= _CHUNK_BYTES or done == len(batch):
                 yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))
                 contents, held = [], 0
-
-
-def _measure(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, base = file_system(root)
-    for batch in batches:
-        found = [_size_and_checksum(store, f"{base}/{path}") for path in batch["path"].to_pylist()]
-        sizes = pa.array([size for size, _ in found], pa.int64())
-        checksums = pa.array([checksum for _, checksum in found], pa.string())
-        yield batch.append_column("size_bytes", sizes).append_column("sha256", checksums)
-
-
-def _size_and_checksum(store: arrow_fs.FileSystem, path: str) -> tuple[int | None, str | None]:
-    size, digest = 0, hashlib.sha256()
-    try:
-        for chunk in _chunks(store, path):
-            size += len(chunk)
-            digest.update(chunk)
-    except FileNotFoundError:
-        return None, None
-    return size, digest.hexdigest()

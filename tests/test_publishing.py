@@ -9,22 +9,25 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from tallygate.plans import publishing
-from tallygate.sinks.run_folders import Artifact, PublicationError, RunFolders, verify_files
-from tallygate.sinks.tables import Outputs
-from tests.support.data import START, Dataset, arrow_table, assert_same, by, frame, rows_of
+from tallygate.sinks.publication import Publication
+from tallygate.sinks.run_folders import Artifact, PublicationError, RunFolders
+from tallygate.sinks.tables import Outputs, OutputTable
+from tests.support.data import START, Dataset, arrow_table, assert_same, by, frame, rows_of, tuples
 from tests.support.faults import stopping_at
 from tests.support.invoices import charge, record, rule, run, run_event
 
 
-def contents(folder):
-    return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+def current_files(folders, artifact):
+    """The bytes of an artifact's frozen files, by path."""
+    paths = sorted(row["path"] for row in rows_of(folders.frozen.read()) if row["artifact"] == artifact)
+    return {path: Path(folders.root.removeprefix("file:"), path).read_bytes() for path in paths}
 
 
-@settings(max_examples=5, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@settings(max_examples=5, deadline=None, phases=[Phase.generate], derandomize=True, suppress_health_check=list(HealthCheck))
 @given(texts=st.lists(st.none() | st.text(',"\r\n\\ \0#0é🙂') | st.text(), min_size=60))
 def test_any_text_survives_the_csv_round_trip(spark, texts):
     schema = "run_id bigint, number int, text string, amount decimal(18,6), seen timestamp, tags array<string>"
@@ -35,11 +38,12 @@ def test_any_text_survives_the_csv_round_trip(spark, texts):
     table = spark.createDataFrame(arrow_table(schema, rows), schema)
     folders = RunFolders(spark, Outputs(spark).root)
 
-    frozen = folders.publish(frame(spark, "recon_runs", run(1)), [Artifact("rows", "csv", table, order="number")])
+    artifact = Artifact("rows", "csv", table, ["number"])
+    edition = folders.publish(frame(spark, "recon_runs", run(1)), [artifact])
 
-    assert_same(folders.read_csv(frozen, "rows", table.schema), rows)
-    (stored,) = contents(Path(folders.root.removeprefix("file:"), "runs")).values()
-    independently_read = csv.DictReader(io.StringIO(stored.decode(), newline=""))
+    assert_same(folders.read_csv(edition, artifact), rows)
+    files = current_files(folders, "rows.csv").values()
+    independently_read = [row for data in files for row in csv.DictReader(io.StringIO(data.decode(), newline=""))]
     assert [row["text"] for row in independently_read] == [text or "" for text in texts]
 
 
@@ -48,50 +52,66 @@ def test_a_large_run_is_split_and_republication_leaves_no_stale_rows(spark, tmp_
     runs = frame(spark, "recon_runs", run(1), run(2, provider="../a b"))
     rows = spark.range(101).selectExpr("if(id < 100, 1L, 2L) AS run_id", "id")
 
-    frozen = rows_of(folders.publish(runs, [Artifact("rows", "csv", rows)]))
+    folders.publish(runs, [Artifact("rows", "csv", rows, ["id"])])
 
-    first = contents(tmp_path / "runs")
-    assert {row["path"]: (row["size_bytes"], row["sha256"]) for row in frozen} == {
-        f"runs/{path}": (len(data), hashlib.sha256(data).hexdigest()) for path, data in first.items()
-    }
-    other = "provider=..%2Fa%20b/year=2024/month=3/run_id=2/rows-00000.csv"
-    assert len(first) == 11 and first[other] == b"run_id,id\n2,100\n"
+    first = current_files(folders, "rows.csv")
+    assert tuples(folders.frozen.read(), "path", "size_bytes", "sha256") == [
+        (path, len(data), hashlib.sha256(data).hexdigest()) for path, data in first.items()
+    ]
+    large = [data.split()[1:] for path, data in first.items() if "/run_year=2024/run_month=3/run_id=1/" in path]
+    assert max(map(len, large)) <= 10 and [int(row) for part in large for row in part] == list(range(100))
+    (other,) = (path for path in first if "/run_provider=..%2Fa b/" in path)
 
     folders.publish(runs.where("run_id = 1"), [Artifact("rows", "csv", rows.where("id = 7"))])
 
-    filled = {path: data for path, data in contents(tmp_path / "runs").items() if data}
-    assert filled == {
-        other: first[other], "provider=teak/year=2024/month=3/run_id=1/rows-00000.csv": b"run_id,id\n1,7\n"
-    }
-    assert folders.frozen.read().count() == 2
+    second = current_files(folders, "rows.csv")
+    assert second.pop(other) == b"id\n100\n" and list(second.values()) == [b"id\n7\n"]
 
 
 def test_changed_and_missing_files_fail_verification(spark, tmp_path):
     folders = RunFolders(spark, str(tmp_path))
     runs = frame(spark, "recon_runs", run(1))
-    frozen = folders.publish(runs, [Artifact("rows", "json", runs.select("run_id"))])
-    with pytest.raises(PublicationError):
-        verify_files(frozen, f"{folders.root}/elsewhere")
-    (tmp_path / frozen.first().path).write_text('{"run_id":2}\n')
-    with pytest.raises(PublicationError, match="rows-00000.json"):
-        verify_files(frozen, folders.root)
+    folders.publish(runs, [Artifact("rows", "json", runs.select("run_id"))])
+    folders.verify(runs)
+    frozen = folders.frozen.read()
+    for column in ("sha256", "edition"):
+        folders.frozen.upsert(frozen.withColumn(column, frozen.artifact))
+        with pytest.raises(PublicationError, match="rows.json"):
+            folders.verify(runs)
+    folders.frozen.upsert(frozen)
+    (tmp_path / frozen.first().path).write_text("")
+    with pytest.raises(PublicationError, match="rows.json"):
+        folders.verify(runs)
+
+
+def test_a_short_report_table_fails_verification(spark, out_dir, monkeypatch):
+    commit = OutputTable._commit
+    monkeypatch.setattr(OutputTable, "_commit", lambda table, rows, *more: commit(table, rows.limit(2), *more))
+    report = spark.range(3).selectExpr("id DIV 9 + 1 AS run_id", "id")
+    with pytest.raises(PublicationError, match="tables/raw does not hold the 3 rows"):
+        Publication(Outputs(spark, out_dir)).publish_reports(frame(spark, "recon_runs", run(1)), {"raw": report})
 
 
 def test_parsed_output_holds_lines_warnings_and_accounting_but_no_matches(spark, tmp_path, out_dir):
     late_in_the_year = datetime(2023, 12, 31, 23, 59, tzinfo=UTC)
     rows = [charge(1, "007"), charge(2, description=" "), charge(3, suppress_reason="disputed")]
-    data = Dataset.write(tmp_path / "data", recon_runs=[run(1, started_at=late_in_the_year)], invoice_rows=rows)
+    runs = [run(1, started_at=late_in_the_year), run(2)]
+    data = Dataset.write(tmp_path / "data", recon_runs=runs, invoice_rows=[*rows, charge(4, run_id=2)])
 
     publishing.publish_parsed(spark, data.dir, out_dir)
 
-    files = contents(Path(out_dir, "ParsedOutput/runs/provider=teak/year=2023/month=12/run_id=1"))
-    assert files.keys() == {"lines-00000.csv", "lines-00000.json", "manifest-00000.json", "warnings-00000.json"}
-    manifest = json.loads(files["manifest-00000.json"])
+    folders = Publication(Outputs(spark, out_dir)).parsed
+
+    def stored(artifact, address="run_provider=teak/run_year=2023/run_month=12/run_id=1"):
+        return b"".join(data for path, data in current_files(folders, artifact).items() if address in path)
+
+    assert stored("lines.csv") and stored("warnings.json", "run_id=2") == b"\n"
+    manifest = json.loads(stored("manifest.json"))
     assert (
         manifest["raw_rows"], manifest["suppressed_rows"], manifest["output_total"], manifest["balanced"]
     ) == (3, 1, 20, True)
-    assert json.loads(files["warnings-00000.json"]) == {"run_id": 1, "row_id": 2, "code": "MISSING_DESCRIPTION"}
-    lines = [json.loads(line) for line in files["lines-00000.json"].splitlines()]
+    assert json.loads(stored("warnings.json")) == {"run_id": 1, "row_id": 2, "code": "MISSING_DESCRIPTION"}
+    lines = [json.loads(line) for line in stored("lines.json").splitlines()]
     assert [line["service_id_raw"] for line in lines] == ["007", "service-1"] and "status" not in lines[0]
 
 
@@ -109,7 +129,7 @@ def test_republished_reports_replace_one_run_and_leave_the_others(spark, tmp_pat
         (2, "raw"): 10,
         (2, "refined"): 10,
     }
-    assert [path.read_bytes() for path in Path(out_dir).rglob("evidence-*.csv")] == [b""]
+    assert current_files(Publication(Outputs(spark, out_dir)).reconciled, "evidence.csv") == {}
 
 
 def test_a_stopped_merge_leaves_the_first_load_and_a_repeated_one_changes_nothing(spark, awkward, out_dir):
@@ -126,6 +146,17 @@ def test_a_stopped_merge_leaves_the_first_load_and_a_repeated_one_changes_nothin
     assert by("run_id", skipped).keys() == by("run_id", switched_off).keys()
 
 
+def test_a_later_call_stores_new_runs_and_changed_results(spark, tmp_path, out_dir):
+    tables = {"recon_runs": [run(n, persist_core=True) for n in (1, 2)], "match_rules": [rule()]}
+    first = Dataset.write(tmp_path / "first", invoice_rows=[charge(1), charge(3, "dropped")], **tables)
+    rows = [charge(1), charge(2, run_id=2)]
+    second = Dataset.write(tmp_path / "second", invoice_rows=rows, billing_records=[record(1)], **tables)
+    publishing.persist_results(spark, first.dir, out_dir)
+    assert tuples(publishing.persist_results(spark, second.dir, out_dir), "row_id", "status", "merge_action") == [
+        (1, "auto_matched", "updated"), (2, "auto_matched", "inserted"), (3, "zero_match", "inserted"),
+    ]
+
+
 def test_resolutions_change_only_their_own_stored_lines(spark, tmp_path, out_dir):
     reviews = [
         run_event(n, "review", row_id=n, decision="accept", candidate_id=chosen) for n, chosen in ((2, 1), (3, 99))
@@ -138,8 +169,11 @@ def test_resolutions_change_only_their_own_stored_lines(spark, tmp_path, out_dir
         match_rules=[rule()],
         run_events=reviews,
     )
-    for _ in range(2):
+    for stopped_commit in (3, None):
         outcomes = by("row_id", publishing.apply_accepted_resolutions(spark, data.dir, out_dir), "outcome")
+        if stopped_commit:
+            with stopping_at("resolved_results", stopped_commit):
+                publishing.apply_accepted_resolutions(spark, data.dir, out_dir)
         stored = by("row_id", Outputs(spark, out_dir).table("resolved_results", "row_id").read(), "status")
         assert (outcomes, stored) == (
             {2: "applied", 3: "rejected"}, {1: "auto_matched", 2: "resolved", 3: "zero_match"}

@@ -7,17 +7,23 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tallygate.plans.reconciliation import reconcile_invoices, reconcile_uploads, resume_reconciliation
+from tallygate.operators.invoices.runs import stage_findings
+from tallygate.plans.reconciliation import (
+    investigate_uploads,
+    reconcile_invoices,
+    reconcile_uploads,
+    resume_reconciliation,
+)
 from tallygate.sinks.publication import Publication
 from tallygate.sinks.tables import Outputs
 from tallygate.sources.billing import BillingSchemaError
-from tallygate.sources.tables import SCHEMAS, table_path
+from tallygate.sources.tables import SCHEMAS, read_table, table_path
 from tallygate.streaming.invoices import reconcile_stream
 from tests.support import naive_parser
-from tests.support.data import Dataset, arrow_table, assert_same, by, rows_of
+from tests.support.data import Dataset, arrow_table, assert_same, by, rows_of, tuples
 from tests.support.faults import stopping_at
-from tests.support.invoices import record, rule, run
-from tests.support.packages import LEGACY_DETAIL, csv_text
+from tests.support.invoices import record, rule, run, run_event
+from tests.support.packages import LEGACY_DETAIL, csv_text, package
 
 LINES = SCHEMAS["invoice_rows"] + ", service_id_normalized string, amount decimal(18,6)"
 
@@ -69,8 +75,10 @@ def file_times(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
-def csv_rows(folder, artifact):
-    files = Path(folder).rglob(f"{artifact}-*.csv")
+def csv_rows(out, report):
+    folders = Publication(out).reconciled
+    frozen = folders.frozen.read().where(f"artifact = '{report}.csv'")
+    files = [Path(folders.root.removeprefix("file:"), row["path"]) for row in rows_of(frozen)]
     return [row for path in files for row in csv.DictReader(path.read_bytes().decode().splitlines(keepends=True))]
 
 
@@ -100,8 +108,8 @@ def test_a_stopped_reconciliation_neither_redoes_nor_doubles_its_output(spark, a
     assert_same(outcomes, naive_reconciliation(awkward))
     assert file_times(f"{out_dir}/ParsedOutput/runs") == parsed_files
     report_size = sum(row["row_count"] for row in outcomes)
-    assert len(csv_rows(out_dir, "raw")) == Publication(out).report_table("raw").read().count() == report_size
-    assert len(csv_rows(out_dir, "exceptions")) == sum(
+    assert len(csv_rows(out, "raw")) == Publication(out).report_table("raw").read().count() == report_size
+    assert len(csv_rows(out, "exceptions")) == sum(
         r["row_count"] for r in outcomes if r["status"] != "auto_matched"
     )
 
@@ -119,6 +127,10 @@ def test_a_stopped_reconciliation_neither_redoes_nor_doubles_its_output(spark, a
         else:
             assert len(recorded) == 14 and recorded[7] == ("completed" if persists[row["run_id"]] else "skipped")
 
+    as_events = ("'stage' AS kind", "100 * run_id + stage_no AS event_id", "timestamp_seconds(0) AS ts")
+    own_journal = out.table("stage_log").read().selectExpr("*", *as_events)
+    assert stage_findings(own_journal, read_table(spark, awkward.dir, "recon_runs")).isEmpty()
+
     everything = file_times(out_dir)
     assert_same(reconcile_invoices(spark, awkward.dir, out_dir), outcomes)
     assert file_times(out_dir) == everything
@@ -133,8 +145,9 @@ def test_a_stopped_resume_keeps_finished_files_and_a_second_start_adds_nothing(s
 
     assert_same(outcomes, awkward.defined("resume_reconciliation"))
     assert file_times(f"{out_dir}/ReconciledOutput/runs") == published
-    refined = Publication(Outputs(spark, out_dir)).report_table("refined").read()
-    assert len(csv_rows(out_dir, "refined")) == refined.count() == sum(row["report_rows"] or 0 for row in outcomes)
+    out = Outputs(spark, out_dir)
+    refined = Publication(out).report_table("refined").read()
+    assert len(csv_rows(out, "refined")) == refined.count() == sum(row["report_rows"] or 0 for row in outcomes)
     everything = file_times(out_dir)
     assert_same(resume_reconciliation(spark, awkward.dir, out_dir), outcomes)
     assert file_times(out_dir) == everything
@@ -158,6 +171,34 @@ def test_files_dropped_into_run_folders_are_reconciled_and_strays_are_reported(s
     assert by("run_id", out.table("match_results").read(), "candidate_id") == {7: 1}
 
 
+def test_a_reviewer_can_name_a_line_of_an_investigated_upload(spark, tmp_path, out_dir):
+    services = ("service-1", "moved", "nowhere")
+    invoice = csv_text(LEGACY_DETAIL, [["I", "A", name, "01/01/2024", "31/01/2024", "10", "Link"] for name in services])
+    upload = package(1, "teak", "a.csv", invoice)
+    receipt = {"environment": "prod", "provider": "teak", "source_path": upload["path"]}
+    receipt |= {"purpose": "reconciliation", "move_mode": "move", "can_run": True}
+    tables = {"invoice_files": [upload], "recon_runs": [run(1, receipt=receipt)], "match_rules": [rule()]}
+    tables["billing_records"] = [record(7), record(8, "moved", account="B"), record(9, "idle")]
+    evidence = run_event(1, "evidence", row_id=2, case_id="k", query_no=1)
+    reviews = [run_event(10 + n, "review", row_id=n, decision="dispute") for n in (1, 3)]
+    before = Dataset.write(tmp_path / "before", run_events=[evidence], **tables)
+    after = Dataset.write(tmp_path / "after", run_events=[evidence, evidence, *reviews], **tables)
+
+    for data, decision in ((before, None), (after, "dispute")):
+        refined = investigate_uploads(spark, data.dir, out_dir)
+        assert tuples(refined, "row_id", "candidate_id", "status", "root_cause", "evidence_count", "decision") == [
+            (1, 7, "auto_matched", None, 0, None),
+            (2, None, "zero_match", "OTHER_ACCOUNT", 1, None),
+            (3, None, "zero_match", "NOT_IN_BILLING", 0, decision),
+            (None, 9, "billing_only", None, 0, None),
+        ]
+    out = Outputs(spark, out_dir)
+    request, lookup = (out.table(name).read().first() for name in ("billing_requests", "lookup_receipts"))
+    assert lookup.idempotency_key == request.idempotency_key and "A" not in lookup.asDict().values()
+    assert (lookup.line_count, lookup.lines_with_candidates, lookup.billing_only_records) == (3, 1, 1)
+    assert sorted(row["decision"] for row in csv_rows(out, "refined")) == ["", "", "", "dispute"]
+
+
 def test_nothing_is_published_against_a_billing_table_of_the_wrong_shape(spark, tmp_path, out_dir):
     data = Dataset.write(tmp_path / "data")
     pq.write_table(arrow_table("candidate_id string", []), table_path(data.dir, "billing_records"))
