@@ -5,11 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 # A fifth of the documents, whose labels no model may see, so that accuracy can be measured on them.
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
 
+def sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most `size` distinct rows, those with the lowest hashes, so the same ones under any partitioning.
+
+    Tasks pass on only the rows that have a chance of being among them, so their number does not matter.
+    """
+    share = 4 * size / max(rows.count(), 1)
+    drawn = rows.selectExpr("*", "shiftrightunsigned(xxhash64(*), 1) AS _lot").where(f"_lot <= {share * 2**63}D")
+    return drawn.distinct().orderBy("_lot").limit(size).drop("_lot")
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """Probabilities from log-odds, without overflow."""
     return 0.5 + 0.5 * np.tanh(logits / 2)

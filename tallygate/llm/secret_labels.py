@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from tallygate.llm.character_network import Candidate
 from tallygate.llm.corpus import map_batches, text_chunks
+from tallygate.llm.learning import sample
 from tallygate.llm.secret_scan import suspects
 from tallygate.session import materialize
 
@@ -52,16 +53,14 @@ def label_findings(docs: DataFrame, drawn_per_class: int = 3000, found_per_class
     """
     texts = docs.selectExpr("make_valid_utf8(text) AS text")
     found = materialize(map_batches(texts, _label_by_rule, _SCHEMA).distinct())
-    found = found.selectExpr("*", "xxhash64(before, value, after) AS lot").orderBy("lot").drop("lot")
-
-    openings = texts.selectExpr("xxhash64(text) AS lot", f"left(text, {_SNIPPET_CHARS}) AS snippet")
-    snippets = [row.snippet or "" for row in openings.orderBy("lot").limit(drawn_per_class).collect()] or [""]
+    openings = texts.selectExpr(f"left(text, {_SNIPPET_CHARS}) AS snippet")
+    snippets = [row.snippet or "" for row in sample(openings, drawn_per_class).collect()] or [""]
     dice = random.Random(0)
     drawn = [_draw(dice, dice.choice(snippets), secret) for secret in (True, False) for _ in range(drawn_per_class)]
     return (
         docs.sparkSession.createDataFrame(pa.table(list(map(list, zip(*drawn))), names=found.columns))
-        .union(found.where("secret").limit(found_per_class))
-        .union(found.where("NOT secret").limit(found_per_class))
+        .union(sample(found.where("secret"), found_per_class))
+        .union(sample(found.where("NOT secret"), found_per_class))
     )
 
 

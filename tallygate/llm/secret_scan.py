@@ -16,10 +16,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallygate.llm.character_network import AFTER, BEFORE, Candidate, Detector, fit_detector
 from tallygate.llm.corpus import map_texts, without
+from tallygate.llm.learning import sample
+from tallygate.session import materialize
 
 PLACEHOLDER = "[REDACTED]"
 
@@ -81,8 +82,8 @@ def train_detector(findings: DataFrame, max_per_class: int = 3000, min_recall: f
     usable = findings.where("value <> ''").selectExpr(
         "coalesce(before, '') AS before", "value", "coalesce(after, '') AS after", "secret"
     )
-    shuffled = usable.distinct().orderBy(F.xxhash64(*Candidate._fields), *Candidate._fields)
-    secrets, harmless = (shuffled.where(label).limit(max_per_class) for label in ("secret", "NOT secret"))
+    distinct = materialize(usable.distinct())
+    secrets, harmless = (sample(distinct.where(label), max_per_class) for label in ("secret", "NOT secret"))
     rows = sorted(secrets.union(harmless).collect())
     return fit_detector([Candidate(*row[:3]) for row in rows], np.array([row.secret for row in rows], bool), min_recall)
 

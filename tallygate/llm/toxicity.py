@@ -167,8 +167,8 @@ def _match(folded: pa.Array, terms: Sequence[str], exceptions: Sequence[str]) ->
 def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     """Folded labelled texts. Those that share their least shingle hash are taken for copies, and one stays."""
     verdicts = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id")
-    verdicts = verdicts.agg(*named(toxic="max(toxic) = 1")).orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = verdicts.where("toxic").limit(per_class).union(verdicts.where("NOT toxic").limit(per_class))
+    verdicts = materialize(verdicts.agg(*named(toxic="max(toxic) = 1")))
+    chosen = sample(verdicts.where("toxic"), per_class).union(sample(verdicts.where("NOT toxic"), per_class))
 
     def fold_and_sketch(texts: pa.Array) -> list:
         folded = fold(texts)
