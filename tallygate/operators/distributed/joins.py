@@ -22,8 +22,9 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     Spark splits a skewed partition only if both sides come straight from a shuffle and no later
     step relies on the join's partitioning. That excludes the commonest shapes: joining rows to
     their own per-key aggregate, and grouping by the key afterwards. Adding a seeded hash of the key
-    to the join columns gives the join a partitioning that nothing else shares, so the split always
-    applies. The result is the same, and Spark still broadcasts a side that it finds small.
+    to the join columns gives the join a partitioning that nothing else shares, so a key that is large
+    in bytes is split. The result is the same, and Spark still broadcasts a side that it finds small. Where both
+    sides repeat a key, use `CrowdedKeys`.
     """
     keys = [on] if isinstance(on, str) else list(on)
     seed = zlib.crc32(" ".join([how, *right.columns]).encode())
@@ -41,7 +42,8 @@ class CrowdedKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         salts = f"int(ceil(count(*) / {fan_out(rows.sparkSession)}))"
-        crowded = materialize(rows.dropna(subset=self.keys).groupBy(*keys).agg(*named(_salts=salts)).where("_salts > 1"))
+        sizes = rows.dropna(subset=self.keys).groupBy(*keys).agg(*named(_salts=salts))
+        crowded = materialize(sizes.where("_salts > 1"))
         self.count = crowded.count()
         self._salts = crowded.hint("broadcast") if self.count <= BROADCAST_ROWS else crowded
 

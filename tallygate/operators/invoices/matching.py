@@ -89,10 +89,10 @@ class Matches:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        """One row per lookup, billing record and rule that found it. Only hits of several records go back to billing."""
+        """One row per lookup, billing record and rule. Only the hits of several records go back to billing."""
         shown = ("lookup_key", *_LOOKUP_NAME, *_RULE, "best_tier")
         several = self.hits.where(f"NOT {_IS_SOLE}").select(*shown, *_QUESTION)
-        wanted = skew_join(_by_identifier(self.billing), several.select(*_PROBE_KEY).distinct(), _PROBE_KEY, "left_semi")
+        wanted = keep_ids(_by_identifier(self.billing), several.select(*_PROBE_KEY).distinct())
         listed = self.crowded.join(several, wanted.distinct()).where(_IN_PERIOD)
         sole = self.hits.where(_IS_SOLE).select(*shown, "least.candidate_id", "least.customer_service_id")
         return sole.union(materialize(listed.select(*shown, "record.candidate_id", "record.customer_service_id")))
@@ -283,14 +283,15 @@ def _asked_for(records: DataFrame, hits: DataFrame, identifier: str, how: str) -
         "period_end",
     )
     same_key = "run_id = asked_run_id AND provider = asked_provider AND account = asked_account"
-    return records.join(asked.distinct(), F.expr(f"{same_key} AND {identifier} = asked_identifier AND {_IN_PERIOD}"), how)
+    is_found = F.expr(f"{same_key} AND {identifier} = asked_identifier AND {_IN_PERIOD}")
+    return records.join(asked.distinct(), is_found, how)
 
 
 def _by_identifier(billing: DataFrame) -> DataFrame:
     """Each billable `record` under each identifier that it has."""
-    record = "struct(candidate_id, customer_service_id, billing_amount, service_id, alternate_id, billed_from, billed_to)"
+    record = "candidate_id, customer_service_id, billing_amount, service_id, alternate_id, billed_from, billed_to"
     keyed = _billable(billing).selectExpr(
-        "provider", "account", _IDENTIFIERS, "billed_from", "billed_to", f"{record} AS record"
+        "provider", "account", _IDENTIFIERS, "billed_from", "billed_to", f"struct({record}) AS record"
     )
     return keyed.where("identifier IS NOT NULL")
 

@@ -59,7 +59,7 @@ def journal_notes(events: DataFrame, assessed: DataFrame, correlations: DataFram
         has_begun=Earlier("max", "kind IN ('consume', 'dispatch')"),
     )
     proofs = verify_attempts(events).where("confirmed_by IS NOT NULL").selectExpr("confirmed_by AS event_id", "outcome")
-    is_stop = f"""kind = 'state' AND state IN ('failed', 'inconclusive') AND {fails(f"reason_code = '{OUT_OF_SCOPE}'")}"""
+    is_stop = f"kind = 'state' AND state IN ('failed', 'inconclusive') AND NOT (reason_code <=> '{OUT_OF_SCOPE}')"
     note_kind = first_match(
         ("planned", "kind = 'plan'"),
         ("success", "outcome IS NOT NULL"),

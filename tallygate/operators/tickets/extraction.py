@@ -14,15 +14,22 @@ from tallygate.functions.sql import evaluate_once, first_match, labels_where, li
 _ACCOUNT = r"(?:account|log-?in|sign[- ]?in)"
 _GROUP = r"(?:group|list|membership)"
 _LICENCE = r"(?:licen[cs]es?|seats?|subscriptions?|sku)"
+_HAND_OUT = r"(?:add|enable|assign\w*|giv\w+|grant\w*|needs?|new|set|go to|without)"
 _TAKE_AWAY = r"(?:remov\w+|revok\w+|unassign\w*|withdraw\w*|releas\w+|reclaim\w*|free up|away|no longer)"
 
 # A sentence asks for an operation if it has all the wording of one alternative. "!" marks wording it must not have.
 OPERATION_WORDING = {
     "assign_group": [[_GROUP, r"add\w*|join\w*|put|includ\w+|belongs?|member\w*", f"!{_TAKE_AWAY}"]],
-    "assign_license": [[_LICENCE, r"add|enable|assign\w*|giv\w+|grant\w*|needs?|new|set|go to|without", f"!{_TAKE_AWAY}"]],
+    "assign_license": [[_LICENCE, _HAND_OUT, f"!{_TAKE_AWAY}"]],
     "create_user": [[rf"(?:new|no) {_ACCOUNT}|onboard\w*|new (?:starter|hire|user)"], ["create|provision", _ACCOUNT]],
-    "disable_user": [["disable|block|deactivate|suspend|offboard|be (?:blocked|disabled)"], ["off|no longer", _ACCOUNT]],
-    "enable_user": [["enable|unblock|reactivate", f"!{_LICENCE}"], ["restored?|back on|able to sign in again", f"{_ACCOUNT}|user"]],
+    "disable_user": [
+        ["disable|block|deactivate|suspend|offboard|be (?:blocked|disabled)"],
+        ["off|no longer", _ACCOUNT],
+    ],
+    "enable_user": [
+        ["enable|unblock|reactivate", f"!{_LICENCE}"],
+        ["restored?|back on|able to sign in again", f"{_ACCOUNT}|user"],
+    ],
     "grant_admin_role": [[r"role(?!\s*[:=])|admin(?:istrator)? (?:rights|access)", f"!{_TAKE_AWAY}"]],
     "remove_license": [[_LICENCE, _TAKE_AWAY]],
     "reset_password": [["password", r"reset|forgot\w*|new|issue|remember"], ["reset|forgot", _ACCOUNT]],
@@ -52,7 +59,8 @@ PARAMETERS = {
 }
 
 _SENTENCE_END = r"(?U)(?<=[.!?;])\s++|[\r\n]++|,\s*+(?=(?i:but)\b)"
-_NEGATED = r"(?:do not|don['’]t|never|not asking \w+ to|no need to|(?:must|should) not be)\s++(?!forget|hesitate|know|have|able)\w+"
+_NEGATION = r"(?:do not|don['’]t|never|not asking \w+ to|no need to|(?:must|should) not be)"
+_NEGATED = rf"{_NEGATION}\s++(?!forget|hesitate|know|have|able)\w+"
 _FINISHED = r"already had|helped us|(?:is|was|has been) (?:done|completed)"
 _STATED_GAP = r"still to follow|(?:do not|don['’]t) know yet|to be confirmed"
 _CORRECTION = r"mistake|instead|rather than|I meant|correction|replace"
@@ -63,10 +71,11 @@ _LEAD_IN = r"""(?:[\s:=("']|\b(?:with|id|named|called|is|the|user|employee)\b)*+
 _CUSTOMER = r"\bCUS-[\w-]++"
 _RESOURCE = rf"""\b(?:{_GROUP}|{_LICENCE}|role|item)\b(?:{_LEAD_IN}({_GUID})|(?: named| called)? "([^"]++)")"""
 _BYSTANDER = (
-    rf"(?:^\W*+from|\b(?:sent by|requested by|manager|cc|questions go to|write to|tenant|trace))\b{_LEAD_IN}{_IDENTIFIER}"
-    rf"|{_IDENTIFIER}(?=\W*+in copy)|^\W*+{_IDENTIFIER}\W*+$"
+    rf"(?:^\W*+from|\b(?:sent by|requested by|manager|cc|questions go to|write to|tenant|trace))\b"
+    rf"{_LEAD_IN}{_IDENTIFIER}|{_IDENTIFIER}(?=\W*+in copy)|^\W*+{_IDENTIFIER}\W*+$"
 )
-_CORRECTED = rf"""(?:\b(?:not|rather than|instead of|replace){_LEAD_IN}|(?={_IDENTIFIER}"? was a mistake))({_IDENTIFIER})"""
+_DISOWNING = r"\b(?:not|rather than|instead of|replace)"
+_CORRECTED = rf"""(?:{_DISOWNING}{_LEAD_IN}|(?={_IDENTIFIER}"? was a mistake))({_IDENTIFIER})"""
 
 # A first name is evident only as the object or the subject of a request.
 _NO_NAME = (
@@ -126,8 +135,8 @@ def extract_facts(tickets: DataFrame, texts: DataFrame | None = None) -> DataFra
         for name in ("resource", *PARAMETERS)
     )
     in_scope = first_match((True, "size(operations) > 0"), (False, "size(subjects) > 0"))
-    judged = read.selectExpr("*", f"{in_scope} AS in_scope", "if(size(identifiers) > 0, identifiers, persons) AS targets")
-    return judged.selectExpr(
+    targets = "if(size(identifiers) > 0, identifiers, persons)"
+    return read.selectExpr("*", f"{in_scope} AS in_scope", f"{targets} AS targets").selectExpr(
         "ticket_id",
         "in_scope",
         "customers AS customer_ids",

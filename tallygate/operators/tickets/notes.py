@@ -39,7 +39,7 @@ EFFECTS = {
     "disable_user": ("account_enabled=false", "The user can no longer sign in."),
     "enable_user": ("account_enabled=true", "The user can sign in again."),
     "grant_admin_role": ("assignment_present=true", "The user gains the administrative rights of the role."),
-    "remove_license": ("direct_assignment_present=false", "The user loses the licensed services, and maybe their data."),
+    "remove_license": ("direct_assignment_present=false", "The user loses the licensed services and maybe data."),
     "reset_password": ("password_reset_verified=true", "The user's current password stops working."),
 }
 INTENDED_STATE = switch("operation", {operation: literal(state) for operation, (state, _) in EFFECTS.items()})

@@ -81,7 +81,9 @@ class FailureAlerter(TicketJournalJob):
     Ticket numbers come from `tickets`, and are null without that table.
     """
 
-    def __init__(self, out: Outputs, extra_codes: Sequence[str] = history.EXTRA_ALERTS, tickets: DataFrame | None = None):
+    def __init__(
+        self, out: Outputs, extra_codes: Sequence[str] = history.EXTRA_ALERTS, tickets: DataFrame | None = None
+    ):
         super().__init__(out)
         self.extra_codes = extra_codes
         self.tickets = tickets or out.spark.createDataFrame([], "ticket_id bigint, ticket_number string")

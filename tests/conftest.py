@@ -19,6 +19,8 @@ def spark():
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.sql.crossJoin.enabled": "false",
             "spark.driver.memory": "6g",
+            # Tables this small never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -27,7 +27,9 @@ def current_files(folders, artifact):
     return {path: Path(folders.root.removeprefix("file:"), path).read_bytes() for path in paths}
 
 
-@settings(max_examples=5, deadline=None, phases=[Phase.generate], derandomize=True, suppress_health_check=list(HealthCheck))
+@settings(
+    max_examples=5, deadline=None, phases=[Phase.generate], derandomize=True, suppress_health_check=list(HealthCheck)
+)
 @given(texts=st.lists(st.none() | st.text(',"\r\n\\ \0#0é🙂') | st.text(), min_size=60))
 def test_any_text_survives_the_csv_round_trip(spark, texts):
     schema = "run_id bigint, number int, text string, amount decimal(18,6), seen timestamp, tags array<string>"
