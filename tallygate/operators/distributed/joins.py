@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallygate.functions.sql import named
-from tallygate.operators.distributed.sizing import costly_partitions, fan_out
+from tallygate.operators.distributed.sizing import costly_partitions, fan_out, group_rows
 from tallygate.session import materialize
 
 # At most this many ids, or whole rows, are sent to every executor; either takes a few tens of megabytes.

@@ -20,15 +20,15 @@ WITH approvals AS (
                           AND (later.fingerprint = a.fingerprint) IS NOT TRUE) THEN 'PLAN_CHANGED'
              WHEN r.approval_use > 1 THEN 'APPROVAL_ALREADY_CONSUMED'
              WHEN allowed.operation IS NULL THEN 'UNSUPPORTED_OPERATION'
-             WHEN NOT c.ok OR r.claim_use > 1 THEN 'CONCURRENCY_CONFLICT' END AS failed_gate,
-        failed_gate IS NULL AS authorized
+             WHEN NOT c.ok OR r.claim_use > 1 THEN 'CONCURRENCY_CONFLICT' END AS failed_gate
     FROM dated u
     JOIN check_claims c ON c.event_id = u.event_id
     JOIN detect_replays r ON r.event_id = u.event_id
     LEFT JOIN approvals a ON a.event_id = u.ref_id AND a.ticket_id = u.ticket_id AND a.place < u.place
     LEFT JOIN allowed ON allowed.snapshot_id = u.snapshot_id AND allowed.operation = a.operation
 ), writes AS (
-    SELECT w.event_id, w.ticket_id, w.attempt_id, w.place, bool_or(u.authorized) AS covered,
+    SELECT w.event_id, w.ticket_id, w.attempt_id, w.place,
+        bool_or(u.failed_gate IS NULL) FILTER (u.place IS NOT NULL) AS covered,
         first(u.failed_gate ORDER BY u.place) AS first_code
     FROM ticket_journal w
     LEFT JOIN uses u ON u.ticket_id = w.ticket_id AND u.attempt_id = w.attempt_id AND u.place < w.place
