@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallygate.functions.sql import named
 from tallygate.llm import arrays
 from tallygate.llm.corpus import map_batches, map_texts, text_chunks
-from tallygate.llm.learning import Adam, sigmoid
+from tallygate.llm.learning import Adam, sample, sigmoid
 from tallygate.session import materialize
 
 # Cyrillic and Greek letters, digits and signs, under the Latin letter that they are used for.
