@@ -15,6 +15,7 @@ from pathlib import Path
 FREE_COLUMNS = {
     "candidate_requests": ("input_hash", "idempotency_key"),
     "close_out_tickets": ("note",),
+    "compose_notes_and_alerts": ("note",),
     "plan_changes": ("plan_fingerprint", "note"),
     "read_billing_snapshot": ("schema_fingerprint",),
 }

@@ -104,10 +104,11 @@ def test_parsed_output_holds_lines_warnings_and_accounting_but_no_matches(spark,
 
     folders = Publication(Outputs(spark, out_dir)).parsed
 
-    def stored(artifact, address="run_provider=teak/run_year=2023/run_month=12/run_id=1"):
+    def stored(artifact, address="run_provider=teak/run_year=2023/run_month=12/"):
         return b"".join(data for path, data in current_files(folders, artifact).items() if address in path)
 
-    assert stored("lines.csv") and stored("warnings.json", "run_id=2") == b"\n"
+    assert stored("lines.csv", "run_month=12/run_id=1/")
+    assert json.loads(stored("warnings.json", "run_month=3/")) == {"run_id": 2, "row_id": None, "code": None}
     manifest = json.loads(stored("manifest.json"))
     assert (
         manifest["raw_rows"], manifest["suppressed_rows"], manifest["output_total"], manifest["balanced"]
