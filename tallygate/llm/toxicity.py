@@ -45,7 +45,7 @@ _STEM_LENGTHS = (3, 4, 5, 7)
 _SHINGLE_WORDS = 5
 _MIN_LIFT = 3
 _MIN_EVIDENCE = 5.0
-_WEIGHT_PENALTY = 0.002
+_LASSO, _RIDGE = 0.04, 0.0004
 _FIT_STEPS = 400
 
 
@@ -214,7 +214,7 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, limit: int)
 
 
 def _fit(matches: pa.Table, n_terms: int) -> tuple[np.ndarray, float]:
-    """Non-negative ridge logistic regression of `toxic` on the strengths of the terms found."""
+    """Non-negative elastic-net logistic regression of `toxic` on the strengths of the terms found."""
     term, offsets = arrays.flat(matches["found"].combine_chunks())
     strength, _ = arrays.flat(matches["strengths"].combine_chunks())
     text, toxic = arrays.owners(offsets), matches["toxic"].to_numpy()
@@ -222,7 +222,7 @@ def _fit(matches: pa.Table, n_terms: int) -> tuple[np.ndarray, float]:
     optimizer = Adam([weights, bias], rate=0.5)
     for _ in range(_FIT_STEPS):
         error = sigmoid(bias + np.bincount(text, weights[term] * strength, len(toxic))) - toxic
-        optimizer.step([np.bincount(term, error[text] * strength, n_terms) + _WEIGHT_PENALTY * weights, error.sum()])
+        optimizer.step([np.bincount(term, error[text] * strength, n_terms) + _LASSO + _RIDGE * weights, error.sum()])
         np.maximum(weights, 0, out=weights)
         # However many of the examples are toxic, a text without any term is not.
         np.minimum(bias, -1, out=bias)

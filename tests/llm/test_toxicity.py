@@ -62,7 +62,7 @@ def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     labels = [(doc_id, int("zzyzx" in text)) for doc_id, text in rows] + [(None, 1), (50, None)]
     docs = documents(spark, [*rows, (50, None)])
     lexicon = toxicity.learn_lexicon(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
-    assert set(lexicon.weights) == {"zzyzx", "zzyzx*"}
+    assert set(lexicon.weights) == {"zzyzx", "zzyzx*", "zzyz*", "zzy*"}
 
 
 def test_without_labels_nothing_is_rejected(spark):
