@@ -103,7 +103,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_lexicon(spark: SparkSession, data_dir: str) -> toxicity.Lexicon:
     """The lexicon learned from a data folder's labels, the held-out ones excepted."""
     labels = read_labels(spark, data_dir).where(f"NOT ({HELD_OUT})")
-    return toxicity.learn_lexicon(read_documents(spark, data_dir), labels)
+    return toxicity.learn_lexicon(read_documents(spark, data_dir), labels, prior=toxicity.GENERAL_WEIGHTS)
 
 
 def piece_listing(pieces: DataFrame) -> DataFrame:

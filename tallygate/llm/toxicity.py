@@ -30,6 +30,18 @@ LOOK_ALIKES = {
     "k": "кκ", "l": "ӏ", "m": "мΜ", "n": "ηΝ", "o": "оο0", "p": "рρ", "s": "ѕ5$", "t": "тτ7", "u": "υ",
     "v": "ν", "w": "ԝω", "x": "хχ", "y": "уΥ", "z": "Ζ",
 }
+# Common English insults, profanity and threats. A term that ends in `*` is a stem.
+INSULTS = (
+    "arsehole*", "asshole*", "bastard*", "bitch*", "braindead", "brainless", "buffoon*", "bullshit*", "clown",
+    "clowns", "coward*", "cretin*", "degenerates", "despicable", "dickhead*", "dimwit*", "dipshit*", "disgusting",
+    "douchebag*", "drop dead", "dumb", "dumbass*", "dumbest", "filth*", "fool", "fools", "freak", "freaks", "fuck*",
+    "garbage", "go to hell", "halfwit*", "hate you", "idiot*", "ignoramus*", "imbecile*", "jackass*", "jerk", "jerks",
+    "kill you", "kill yourself", "loser", "losers", "lowlife*", "moron*", "motherfuck*", "nitwit*", "numbskull*",
+    "pathetic", "piece of shit", "piss off", "scum", "scumbag*", "shithead*", "shut up", "stupid*", "trash", "ugly",
+    "vermin", "wanker*", "worthless",
+)
+# Under the default bias, two of them in a hundred words make a text toxic and one does not.
+GENERAL_WEIGHTS = dict.fromkeys(INSULTS, 25.0)
 # Harmless phrases that contain an insult.
 EXCEPTIONS = (
     "clown fish", "circus clown", "dumb luck", "dumb terminal", "garbage collect*", "idiot proof", "jerk chicken",
@@ -79,28 +91,33 @@ def learn_lexicon(
     max_labels_per_class: int = 20_000,
     max_terms: int = 2_000,
     exceptions: Sequence[str] = EXCEPTIONS,
+    prior: Mapping[str, float] | None = None,
 ) -> Lexicon:
     """Learn a lexicon from `labels` with `doc_id` and `toxic` (0 or 1).
 
     At most `max_labels_per_class` labels of each class are used, chosen by a hash of the id, and near copies
     among their texts count once. Spark counts every word and stem in them and picks up to `max_terms` that mark
     toxic texts best. Their weights come from a logistic regression on the matches, with no weight below zero.
+    The terms of `prior`, such as `GENERAL_WEIGHTS`, leave their given weights only as far as the labels demand, so
+    a few labels need not show every insult, and many can clear a word that is harmless in this corpus.
 
     Null labels and ids are ignored, and an id labelled both ways is toxic. Without examples of both classes the
-    lexicon is empty and rejects nothing.
+    lexicon is the prior, and without that it rejects nothing.
     """
     examples = _examples(docs, labels, max_labels_per_class)
     n_toxic, n_clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
-    terms = _telling_terms(examples, n_toxic, n_clean, max_terms) if n_toxic and n_clean else []
+    prior = dict(prior or {})
+    terms = _extended(list(prior), _telling_terms(examples, n_toxic, n_clean, max_terms)) if n_toxic and n_clean else []
     if not terms:
-        return Lexicon({}, exceptions=exceptions)
+        return Lexicon(prior, exceptions=exceptions)
 
     def match_texts(folded: pa.Array) -> list:
         found, strengths, offsets = _match(folded, terms, exceptions)
         return [arrays.lists(found, offsets), arrays.lists(strengths, offsets)]
 
     matches = map_texts(examples, match_texts, "found array<int>, strengths array<float>", ["sketch", "toxic"])
-    weights, bias = _fit(matches.toArrow().sort_by([("sketch", "ascending"), ("toxic", "ascending")]), len(terms))
+    matches = matches.toArrow().sort_by([("sketch", "ascending"), ("toxic", "ascending")])
+    weights, bias = _fit(matches, np.array([prior.get(term, 0) for term in terms], float))
     return Lexicon({term: float(weight) for term, weight in zip(terms, weights) if weight > 0}, bias, exceptions)
 
 
@@ -136,16 +153,27 @@ def _fold_character(character: str) -> int:
     return ord(letter.replace("l", "i")) if category[0] in "LMN" else _SPACE
 
 
+def _patterns(phrases: Sequence[str]) -> list[str]:
+    """What to look for in folded text. A stem needs no word border at its end."""
+    folded = fold(pa.array(phrases, pa.string())).tolist() if phrases else []
+    return [pattern[:-1] if phrase.endswith("*") else pattern for phrase, pattern in zip(phrases, folded)]
+
+
+def _extended(terms: list[str], more: Sequence[str]) -> list[str]:
+    """`terms`, followed by those of `more` that do not fold to one of them."""
+    known = set(_patterns(terms))
+    return terms + [term for term, pattern in zip(more, _patterns(more)) if pattern not in known]
+
+
 def _match(folded: pa.Array, terms: Sequence[str], exceptions: Sequence[str]) -> tuple[np.ndarray, ...]:
     """The terms found in each folded text, their length-normalised strengths, and the offsets of the texts."""
     if not terms:
         return np.zeros(0, np.int64), np.zeros(0), np.zeros(len(folded) + 1, np.int64)
     phrases = [*terms, *exceptions]
     automaton = ahocorasick.Automaton()
-    for number, (phrase, pattern) in enumerate(zip(phrases, fold(pa.array(phrases)).tolist())):
+    for number, (phrase, pattern) in enumerate(zip(phrases, _patterns(phrases))):
         if not pattern.strip():
             raise ValueError(f"The lexicon entry {phrase!r} has no letters.")
-        pattern = pattern[:-1] if phrase.endswith("*") else pattern
         automaton.add_word(pattern, (number, len(pattern), len(pattern.strip())))
     automaton.make_automaton()
 
@@ -213,16 +241,17 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, limit: int)
     return [row.term for row in best.collect()]
 
 
-def _fit(matches: pa.Table, n_terms: int) -> tuple[np.ndarray, float]:
-    """Non-negative elastic-net logistic regression of `toxic` on the strengths of the terms found."""
+def _fit(matches: pa.Table, prior: np.ndarray) -> tuple[np.ndarray, float]:
+    """Non-negative logistic regression of `toxic` on the terms' strengths, with an elastic net around `prior`."""
     term, offsets = arrays.flat(matches["found"].combine_chunks())
     strength, _ = arrays.flat(matches["strengths"].combine_chunks())
     text, toxic = arrays.owners(offsets), matches["toxic"].to_numpy()
-    weights, bias = np.zeros(n_terms), np.zeros(1)
+    weights, bias = prior.copy(), np.zeros(1)
     optimizer = Adam([weights, bias], rate=0.5)
     for _ in range(_FIT_STEPS):
         error = sigmoid(bias + np.bincount(text, weights[term] * strength, len(toxic))) - toxic
-        optimizer.step([np.bincount(term, error[text] * strength, n_terms) + _LASSO + _RIDGE * weights, error.sum()])
+        penalty = _LASSO * np.where(prior > 0, np.sign(weights - prior), 1) + _RIDGE * (weights - prior)
+        optimizer.step([np.bincount(term, error[text] * strength, len(prior)) + penalty, error.sum()])
         np.maximum(weights, 0, out=weights)
         # However many of the examples are toxic, a text without any term is not.
         np.minimum(bias, -1, out=bias)

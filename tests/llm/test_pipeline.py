@@ -55,7 +55,6 @@ def test_the_sample_keeps_most_documents(kept, texts):
     assert len(kept) > 0.75 * len(texts)
 
 
-@pytest.mark.xfail(reason="This sample has too few toxic labels for a full lexicon: 12 of 51 toxic documents stay.")
 def test_the_sample_loses_four_fifths_of_its_toxic_documents(kept, sample):
     toxic = {row["doc_id"] for row in sample.rows("labels") if row["toxic"]}
     assert len(kept & toxic) < 0.2 * len(toxic)

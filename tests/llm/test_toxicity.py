@@ -69,3 +69,17 @@ def test_without_labels_nothing_is_rejected(spark):
     docs = documents(spark, enumerate(ODD_TEXTS))
     lexicon = toxicity.learn_lexicon(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.score(docs, lexicon).where("score < 0.5").count() == len(ODD_TEXTS)
+
+
+def test_labels_correct_a_prior_and_leave_its_unseen_terms_alone(spark):
+    rows = [(n, prose(n, 40) + (" l0ser zzyzx" if n < 20 else " garbage" * 9 * (n % 2))) for n in range(200)]
+    labels = spark.createDataFrame([(n, int(n < 20)) for n in range(200)], "doc_id long, toxic int")
+    docs = documents(spark, rows)
+    unlabelled = toxicity.learn_lexicon(docs, labels.limit(0), prior=toxicity.GENERAL_WEIGHTS)
+    assert unlabelled.weights == toxicity.GENERAL_WEIGHTS
+    assert toxicity.score(docs, unlabelled).where("doc_id >= 20 AND score >= 0.5").count() == 90
+
+    lexicon = toxicity.learn_lexicon(docs, labels, prior=toxicity.GENERAL_WEIGHTS)
+    assert by("doc_id", toxicity.score(docs, lexicon).where("score >= 0.5")).keys() == set(range(20))
+    assert lexicon.weights["nitwit*"] == toxicity.GENERAL_WEIGHTS["nitwit*"]
+    assert "loser" in lexicon.weights and "ioser" not in lexicon.weights
