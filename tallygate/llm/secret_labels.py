@@ -53,8 +53,9 @@ def label_findings(docs: DataFrame, drawn_per_class: int = 3000, found_per_class
     """
     texts = docs.selectExpr("make_valid_utf8(text) AS text")
     found = materialize(map_batches(texts, _label_by_rule, _SCHEMA).distinct())
-    openings = texts.selectExpr(f"left(text, {_SNIPPET_CHARS}) AS snippet")
-    snippets = [row.snippet or "" for row in sample(openings, drawn_per_class).collect()] or [""]
+    anywhere = f"1 + pmod(hash(text), greatest(length(text) - {_SNIPPET_CHARS}, 0) + 1)"
+    settings = texts.selectExpr(f"substring(text, {anywhere}, {_SNIPPET_CHARS}) AS snippet")
+    snippets = [row.snippet or "" for row in sample(settings, drawn_per_class).collect()] or [""]
     dice = random.Random(0)
     drawn = [_draw(dice, dice.choice(snippets), secret) for secret in (True, False) for _ in range(drawn_per_class)]
     return (
