@@ -12,8 +12,8 @@ from tallygate.operators.distributed.joins import skew_join
 from tallygate.operators.invoices.normalize import (
     IS_CHARGE,
     IS_FATAL,
+    IS_REFERENCE,
     IS_SUPPRESSED,
-    classify_rows,
     delivered_lines,
     distinct_rows,
     is_aggregated,
@@ -25,6 +25,27 @@ _USAGE_GROUP = """struct(run_id, invoice_id, supplier_invoice_account, service_i
     period_start, period_end) AS usage_group"""
 _SHOWN = ("run_id", "service_id_normalized", "period_start", "period_end")
 
+_COUNTS_IN = {
+    "raw_rows": "count(*)",
+    "charge_rows": "count_if(is_charge)",
+    "reference_rows": "count_if(is_reference)",
+    "suppressed_rows": "count_if(is_charge AND is_suppressed)",
+    "aggregation_in": "count_if(is_charge AND NOT is_suppressed AND is_aggregated)",
+    "passthrough_rows": "count_if(is_charge AND NOT is_suppressed AND NOT is_aggregated)",
+}
+_COUNTS_OUT = {
+    "aggregation_out": "count_if(aggregated)",
+    "normalized_rows": "count(*)",
+    "absorbed_rows": "sum(if(aggregated, source_rows, 0))",
+}
+_MONEY = {
+    "passed": "NOT bool_or(is_fatal)",
+    "input": total("written", "is_charge"),
+    "suppressed": total("written", "is_charge AND is_suppressed"),
+    "output": total("emitted", "is_charge AND NOT is_suppressed"),
+    "header": "min_by(written, CASE WHEN is_header AND written IS NOT NULL THEN row_id END)",
+}
+
 
 def aggregate_usage(lines: DataFrame, providers: Sequence[Provider] = PROVIDERS) -> DataFrame:
     """Collapse usage lines per invoice, account, service and period where a provider rule allows it.
@@ -54,63 +75,48 @@ def usage_lineage(lines: DataFrame, providers: Sequence[Provider] = PROVIDERS) -
 
 def account_rows(rows: DataFrame, providers: Sequence[Provider] = PROVIDERS) -> DataFrame:
     """Per run, count rows on the way in and lines on the way out, and test that the two balance."""
-    counted_in = (
-        classify_rows(rows, providers)
-        .groupBy("run_id")
-        .agg(
-            *named(
-                raw_rows="count(*)",
-                charge_rows="count_if(row_class = 'charge')",
-                reference_rows="count_if(row_class = 'reference')",
-                suppressed_rows="count_if(disposition = 'suppressed')",
-                aggregation_in="count_if(disposition = 'aggregation_input')",
-                passthrough_rows="count_if(disposition = 'passthrough')",
-            )
-        )
-    )
-    counted_out = (
-        aggregate_usage(delivered_lines(rows, providers), providers)
-        .groupBy("run_id")
-        .agg(
-            *named(
-                aggregation_out="count_if(aggregated)",
-                normalized_rows="count(*)",
-                absorbed_rows="sum(if(aggregated, source_rows, 0))",
-            )
-        )
-    )
-    balanced = """raw_rows = charge_rows + reference_rows
-        AND normalized_rows = passthrough_rows + aggregation_out
-        AND absorbed_rows = aggregation_in"""
-    both = counted_in.join(counted_out, "run_id", "left").fillna(0)
-    return both.selectExpr("* EXCEPT (absorbed_rows)", f"{balanced} AS balanced")
+    counted_in = _row_facts(rows, providers).groupBy("run_id").agg(*named(**_COUNTS_IN))
+    return _with_balance(counted_in, delivered_lines(rows, providers), providers)
 
 
 def control_totals(rows: DataFrame, providers: Sequence[Provider] = PROVIDERS) -> DataFrame:
     """Per run, the money that came in, was withheld and went out. The header total is only reported."""
+    return _with_totals(_row_facts(rows, providers).groupBy("run_id").agg(*named(**_MONEY)))
+
+
+def account_runs(rows: DataFrame, lines: DataFrame, providers: Sequence[Provider] = PROVIDERS) -> DataFrame:
+    """`account_rows` and `control_totals` in one pass over `rows`, balanced against the `lines` made from them."""
+    counted_in = _row_facts(rows, providers).groupBy("run_id").agg(*named(**_COUNTS_IN, **_MONEY))
+    return _with_totals(_with_balance(counted_in, lines, providers))
+
+
+def _row_facts(rows: DataFrame, providers: Sequence[Provider]) -> DataFrame:
+    """Each distinct row as the few flags and amounts that accounting reads, so that no text is shuffled."""
     facts = rows.selectExpr(
         "row_id",
         "run_id",
         f"{IS_FATAL} AS is_fatal",
         f"{IS_CHARGE} AS is_charge",
+        f"{IS_REFERENCE} AS is_reference",
         f"{IS_SUPPRESSED} AS is_suppressed",
+        f"{is_aggregated(providers)} AS is_aggregated",
         f"{one_of('record_family', HEADER_FAMILIES)} AS is_header",
         f"{parse_amount('amount_text')} AS written",
         f"{line_amount('written', providers)} AS emitted",
     )
-    totals = (
-        distinct_rows(facts)
-        .groupBy("run_id")
-        .agg(
-            *named(
-                passed="NOT bool_or(is_fatal)",
-                input=total("written", "is_charge"),
-                suppressed=total("written", "is_charge AND is_suppressed"),
-                output=total("emitted", "is_charge AND NOT is_suppressed"),
-                header="min_by(written, CASE WHEN is_header AND written IS NOT NULL THEN row_id END)",
-            )
-        )
-    )
+    return distinct_rows(facts)
+
+
+def _with_balance(counted_in: DataFrame, lines: DataFrame, providers: Sequence[Provider]) -> DataFrame:
+    counted_out = aggregate_usage(lines, providers).groupBy("run_id").agg(*named(**_COUNTS_OUT))
+    balanced = """raw_rows = charge_rows + reference_rows
+        AND normalized_rows = passthrough_rows + aggregation_out
+        AND absorbed_rows = aggregation_in"""
+    both = counted_in.join(counted_out, "run_id", "left").fillna(0, list(_COUNTS_OUT))
+    return both.selectExpr("* EXCEPT (absorbed_rows)", f"{balanced} AS balanced")
+
+
+def _with_totals(sums: DataFrame) -> DataFrame:
     figures = {
         "input_total": "input",
         "suppressed_total": "suppressed",
@@ -119,8 +125,8 @@ def control_totals(rows: DataFrame, providers: Sequence[Provider] = PROVIDERS) -
         "header_total": "header",
         "header_difference": "header - input",
     }
-    return totals.selectExpr(
-        "run_id",
+    return sums.selectExpr(
+        f"* EXCEPT ({', '.join(_MONEY)})",
         "passed",
         *(f"CASE WHEN passed THEN CAST({figure} AS {TOTAL}) END AS {name}" for name, figure in figures.items()),
     )

@@ -27,11 +27,12 @@ def current_files(folders, artifact):
     return {path: Path(folders.root.removeprefix("file:"), path).read_bytes() for path in paths}
 
 
+@pytest.mark.parametrize("shared", [False, True])
 @settings(
     max_examples=5, deadline=None, phases=[Phase.generate], derandomize=True, suppress_health_check=list(HealthCheck)
 )
 @given(texts=st.lists(st.none() | st.text(',"\r\n\\ \0#0é🙂') | st.text(), min_size=60))
-def test_any_text_survives_the_csv_round_trip(spark, texts):
+def test_any_text_survives_the_csv_round_trip(spark, shared, texts):
     schema = "run_id bigint, number int, text string, amount decimal(18,6), seen timestamp, tags array<string>"
     rows = [
         {"run_id": 1, "number": number, "text": text, "amount": Decimal("-0.000001"), "seen": START, "tags": [text]}
@@ -40,7 +41,7 @@ def test_any_text_survives_the_csv_round_trip(spark, texts):
     table = spark.createDataFrame(arrow_table(schema, rows), schema)
     folders = RunFolders(spark, Outputs(spark).root)
 
-    artifact = Artifact("rows", "csv", table, ["number"])
+    artifact = Artifact("rows", "csv", table, ["number"], shared=shared)
     edition = folders.publish(frame(spark, "recon_runs", run(1)), [artifact])
 
     assert_same(folders.read_csv(edition, artifact), rows)
@@ -70,10 +71,30 @@ def test_a_large_run_is_split_and_republication_leaves_no_stale_rows(spark, tmp_
     assert second.pop(other) == b"id\n100\n" and list(second.values()) == [b"id\n7\n"]
 
 
-def test_changed_and_missing_files_fail_verification(spark, tmp_path):
+def test_runs_that_share_a_file_are_counted_and_replaced_one_by_one(spark, tmp_path):
+    folders = RunFolders(spark, str(tmp_path))
+    runs = frame(spark, "recon_runs", *map(run, range(-1, 99)))
+    # A line of this text looks like the start of another run's record.
+    rows = spark.range(200).selectExpr("id DIV 2 - 1 AS run_id", "id", r"'a\n7,b' AS text")
+    artifact = Artifact("rows", "csv", rows, ["id"], shared=True)
+    folders.publish(runs, [artifact])
+    assert len(current_files(folders, "rows.csv")) < 100
+    assert by("run_id", folders.frozen.read().groupBy("run_id").sum("records"), "sum(records)") == dict.fromkeys(
+        range(-1, 99), 2
+    )
+
+    folders.publish(runs.where("run_id IN (7, 8)"), [artifact._replace(rows=rows.where("id = 16"))])
+
+    folders.verify(runs)
+    assert_same(folders.current_csv(runs, artifact), rows_of(rows.where("id NOT IN (17, 18, 19)")))
+    assert folders.current_csv(runs.where("run_id = 8"), artifact).isEmpty()
+
+
+@pytest.mark.parametrize("shared", [False, True])
+def test_changed_and_missing_files_fail_verification(spark, tmp_path, shared):
     folders = RunFolders(spark, str(tmp_path))
     runs = frame(spark, "recon_runs", run(1))
-    folders.publish(runs, [Artifact("rows", "json", runs.select("run_id"))])
+    folders.publish(runs, [Artifact("rows", "json", runs.select("run_id", "provider"), shared=shared)])
     folders.verify(runs)
     frozen = folders.frozen.read()
     for column in ("sha256", "edition"):
@@ -107,7 +128,9 @@ def test_parsed_output_holds_lines_warnings_and_accounting_but_no_matches(spark,
     def stored(artifact, address="run_provider=teak/run_year=2023/run_month=12/"):
         return b"".join(data for path, data in current_files(folders, artifact).items() if address in path)
 
-    assert stored("lines.csv", "run_month=12/run_id=1/")
+    december = (data for path, data in current_files(folders, "lines.csv").items() if "run_month=12/" in path)
+    written = [line for data in december for line in csv.DictReader(io.StringIO(data.decode()))]
+    assert [(line["run_id"], line["service_id_raw"]) for line in written] == [("1", "007"), ("1", "service-1")]
     assert json.loads(stored("warnings.json", "run_month=3/")) == {"run_id": 2, "row_id": None, "code": None}
     manifest = json.loads(stored("manifest.json"))
     assert (
