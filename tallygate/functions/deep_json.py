@@ -1,4 +1,7 @@
-"""JSON of any depth. Spark's own parser stops at a thousand levels, and a message must not hide behind that."""
+"""JSON of any depth, with numbers, names and strings of any length.
+
+Spark's own parser gives up at a limit for each of these, and a message must not hide behind one.
+"""
 
 from __future__ import annotations
 
@@ -22,6 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # No rule reads a value this deep; rules only compare such values, which a digest can stand for.
 _OPEN_LEVELS = 200
+# The longest tokens that Spark's parser takes, counting two UTF-16 units for every character.
+_NUMBER_CHARS, _NAME_CHARS, _STRING_CHARS = 1000, 25_000, 10_000_000
 _BY_VALUE = Context(prec=38, traps=[])
 
 
@@ -32,12 +37,15 @@ class _Number(bytes):
 def with_document(rows: DataFrame, text: str) -> DataFrame:
     """Add `document`: the column `text` as a variant if it is exactly one standard JSON value, else null.
 
-    Only texts with enough brackets to be deep are sent to Python. There each list or object below the first
-    200 levels is replaced by a digest, which is equal exactly for equal values.
+    Only texts that could pass one of the parser's limits are sent to Python. There each list or object below the
+    first 200 levels, and the end of an overlong name or string, is replaced by a digest, which is equal exactly for
+    equal values. An overlong number becomes a double, as every number of more than 38 digits does.
     """
     brackets = f"octet_length({text}) - octet_length(replace(replace({text}, '[', ''), '{{', ''))"
-    maybe_deep = F.expr(f"CASE WHEN {brackets} > {_OPEN_LEVELS} THEN make_valid_utf8({text}) END")
-    folded = rows.withColumn("_folded", F.arrow_udf(_fold_texts, "string")(maybe_deep))
+    # A number has at most three runs of digits.
+    is_long = f"octet_length({text}) > {_NAME_CHARS} OR {text} RLIKE '[0-9]{{{_NUMBER_CHARS // 3}}}'"
+    unwieldy = F.expr(f"CASE WHEN {brackets} > {_OPEN_LEVELS} OR {is_long} THEN make_valid_utf8({text}) END")
+    folded = rows.withColumn("_folded", F.arrow_udf(_fold_texts, "string")(unwieldy))
     return evaluate_once(folded, document=readable_json(f"coalesce(_folded, {text})")).drop("_folded")
 
 
@@ -64,13 +72,25 @@ def _fold_texts(texts: pa.Array) -> pa.Array:
 
 
 def _folded(value: object, levels: int) -> str:
+    if isinstance(value, _Number):
+        return value.decode() if len(value) <= _NUMBER_CHARS else f"{float(value):.17e}".replace("inf", "1e999")
+    if isinstance(value, str):
+        return _quoted(value, _STRING_CHARS)
     if not isinstance(value, dict | list):
-        return value.decode() if isinstance(value, _Number) else json.dumps(value)
+        return json.dumps(value)
     if not levels:
         return json.dumps([hashlib.sha256("\n".join(_tokens(value)).encode()).hexdigest()])
     if isinstance(value, list):
         return f"[{','.join([_folded(item, levels - 1) for item in value])}]"
-    return f"{{{','.join([f'{json.dumps(key)}:{_folded(item, levels - 1)}' for key, item in value.items()])}}}"
+    members = [f"{_quoted(key, _NAME_CHARS)}:{_folded(item, levels - 1)}" for key, item in value.items()]
+    return f"{{{','.join(members)}}}"
+
+
+def _quoted(text: str, limit: int) -> str:
+    if len(text) <= limit:
+        return json.dumps(text)
+    digest = hashlib.sha256(text.encode(errors="surrogatepass")).hexdigest()
+    return json.dumps(text[: limit - len(digest)] + digest)
 
 
 def _tokens(value: object) -> Iterator[str]:

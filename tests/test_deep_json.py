@@ -1,4 +1,4 @@
-"""No answer depends on how deeply a made-up message or registry is nested."""
+"""No answer depends on how deeply a made-up message or registry is nested, or on how long its tokens are."""
 
 import json
 
@@ -42,6 +42,24 @@ def test_a_later_failed_verification_keeps_the_ticket_open(spark, deep):
     assert tuples(envelopes.check_result_binding(spark, deep), "status") == [("bound",)] * 6
 
 
+def test_a_long_number_name_or_string_hides_no_failed_verification(spark, tmp_path):
+    values = ["7" * 900, "7" * 1001, f"-0.{'3' * 5000}", f"{'1' * 340}.{'2' * 340}e{'0' * 340}"]
+    values += [json.dumps({"k" * 60_000: 1, "k" * 60_001: 2}), json.dumps("s" * 20_000_001)]
+    log = []
+    for n, value in enumerate(values):
+        asked = messages.request("verify_explicit", request_id=f"req-{n}")
+        failed = messages.result(asked, status="failed", verified=False, safe_error="DEEP")
+        log += [
+            messages.message(10 * n, asked),
+            messages.message(10 * n + 1, messages.result(asked), "result", ticket_id=n),
+            messages.message(10 * n + 2, nested(failed, 0, value), "result", ticket_id=n),
+        ]
+    data = Dataset.write(tmp_path, envelope_log=log, tickets=list(map(ticket, range(len(values)))))
+    dispositions = by("ticket_id", change_control.close_out_tickets(spark, data.dir), "disposition")
+    assert dispositions == dict.fromkeys(range(len(values)), "leave_open")
+    assert tuples(envelopes.check_result_binding(spark, data.dir), "status") == [("bound",)] * 2 * len(values)
+
+
 def test_requests_are_judged_alike_and_as_strictly(spark, deep):
     codes = by("message_id", envelopes.validate_envelopes(spark, deep), "safe_reason_code")
     assert {(codes[n + 3], codes[n + 4]) for n in DEPTHS} == {("UNSUPPORTED_OPERATION", "INVALID_EXECUTION_ENVELOPE")}
