@@ -33,8 +33,12 @@ def look_back(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **colu
     A plain window sorts each key in one task. It is used only after checking that no key exceeds a
     task's even share of the rows; otherwise the keys are cut into slices.
     """
+    return look_back_in_table(materialize(rows), keys, order, **columns)
+
+
+def look_back_in_table(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Earlier) -> DataFrame:
+    """`look_back` without a copy, for `rows` that come from a stored table and are cheap to read twice."""
     spark = rows.sparkSession
-    rows = materialize(rows)
     if _has_hot_key(rows, keys):
         return _look_back_in_slices(rows, keys, order, columns, _SLICES_PER_TASK * shuffle_partitions(spark))
     return rows.selectExpr("*", *_running(columns, keys, order))
