@@ -17,17 +17,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygate.functions.sql import literal, named
 from tallygate.llm import arrays, vocabularies
-from tallygate.llm.corpus import CHUNK_BYTES, IDENTITY, identified, map_batches, text_chunks
+from tallygate.llm.corpus import CHUNK_BYTES, IDENTITY, identified, map_batches, map_texts, text_chunks
 from tallygate.sinks.files import file_system
-from tallygate.sinks.folders import Folder
+from tallygate.sinks.folders import Folder, stored
 
 MANIFEST = "manifest.json"
 
+# Documents enter the stream by a keyed hash, whose leading bits cut that order into even lanes.
+_STREAM_ORDER = ("draw", *IDENTITY)
+_LANE_BITS = 12
+
 
 class Permutation:
     """A keyed bijection of `range(size)`.
@@ -100,8 +106,8 @@ def write_shards(
     """Write all tokens of `docs` to `out_dir` in the order that `key` selects.
 
     Every row gives its ids and `end_id`, also a repeated row or a null text, and only the stream's last sequence
-    is padded, with `end_id`. The stream takes the input's partitions in turn, each in document order, so the same
-    files give the same shards. An empty table gives a manifest and no shards.
+    is padded, with `end_id`. The stream takes the documents by a hash of key, id and text, so the same rows and key
+    give the same bytes however the input is ordered or partitioned. An empty table gives a manifest and no shards.
 
     The texts are read twice, to count and to encode, so that the tokens are on disk only in the shuffle and in
     the shards. A shard appears whole or not at all, and the manifest comes last: a folder without one is
@@ -112,19 +118,12 @@ def write_shards(
     if folder.holds(MANIFEST):
         raise FileExistsError(f"{folder.uri} already holds finished shards.")
     vocabulary = vocabularies.share(spark, tokenizer)
-    texts = identified(docs).drop("kept").sortWithinPartitions(*IDENTITY).selectExpr("make_valid_utf8(text) AS text")
-
-    def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        chunks = text_chunks(batches, vocabularies.ENCODING_CHUNK_BYTES)
-        tokens = sum(int(vocabulary().count(chunk).sum()) + len(chunk) for _, chunk in chunks)
-        yield [[tokens], [vocabulary().id_type.str]]
-
-    partitions = map_batches(texts, count_tokens, "tokens bigint, id_type string").collect()
-    bounds = arrays.offsets_of([partition.tokens for partition in partitions])
-    id_type = partitions[0].id_type if partitions else "<u2"
-    layout = Layout(int(bounds[-1]), id_type, sequence_length, sequences_per_shard, key, end_id)
+    texts = identified(docs).selectExpr(f"xxhash64({literal(key)}, id, tie) AS draw", *IDENTITY, "text")
+    places = f"{Folder.scratch(spark).uri}/places"
+    tokens = _write_places(texts, vocabulary, places)
+    layout = Layout(tokens, vocabulary().id_type.str, sequence_length, sequences_per_shard, key, end_id)
     if layout.tokens:
-        _store(_slotted(texts, vocabulary, bounds, layout), folder.uri, layout)
+        _store(_slotted(texts, vocabulary, places, layout), folder.uri, layout)
     folder.write_text(MANIFEST, json.dumps(layout._asdict()))
     return layout
 
@@ -149,29 +148,63 @@ def read_shards(spark: SparkSession, shard_dir: str, first_slot: int = 0) -> Dat
     )
 
 
+def _write_places(texts: DataFrame, vocabulary: Callable[[], vocabularies.Vocabulary], places: str) -> int:
+    """Write where each document starts in the stream, and return the stream's length.
+
+    The table has a folder for each input partition, so the task that encodes a partition reads its own places
+    and no text is shuffled to meet them.
+    """
+
+    def count_tokens(chunk: pa.Array) -> list:
+        return [vocabulary().count(chunk) + 1]
+
+    counted = map_texts(texts, count_tokens, "tokens bigint", _STREAM_ORDER, vocabularies.ENCODING_CHUNK_BYTES)
+    lane = f"shiftright(draw, {64 - _LANE_BITS})"
+    sizes = stored(counted.selectExpr("*", "spark_partition_id() AS part", f"{lane} AS lane"))
+    lanes = sizes.groupBy("lane").agg(*named(tokens="sum(tokens)")).toArrow().sort_by("lane")
+    bounds = arrays.offsets_of(lanes["tokens"].to_numpy())
+    lane_starts = texts.sparkSession.createDataFrame(pa.table({"lane": lanes["lane"], "lane_start": bounds[:-1]}))
+    so_far = f"sum(tokens) OVER (PARTITION BY lane ORDER BY {', '.join(_STREAM_ORDER)}, part ROWS UNBOUNDED PRECEDING)"
+    placed = sizes.join(F.broadcast(lane_starts), "lane").selectExpr(
+        "part", "draw", "tokens", f"lane_start + {so_far} - tokens AS start"
+    )
+    placed.repartition("part").write.parquet(places, partitionBy="part")
+    return int(bounds[-1])
+
+
 def _slotted(
-    texts: DataFrame, vocabulary: Callable[[], vocabularies.Vocabulary], bounds: np.ndarray, layout: Layout
+    texts: DataFrame, vocabulary: Callable[[], vocabularies.Vocabulary], places: str, layout: Layout
 ) -> DataFrame:
-    """The stream as `(slot, offset, ids)`. A sequence that spans two chunks comes in parts."""
-    shared_bounds, length = texts.sparkSession.sparkContext.broadcast(bounds), layout.sequence_length
+    """The stream as `(slot, offset, ids)`, with a row for each document's share of a sequence."""
+    length = layout.sequence_length
 
     def assign_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        permutation, partition = Permutation(layout.sequences, layout.key), TaskContext.get().partitionId()
-        position, end = shared_bounds.value[partition : partition + 2].tolist()
-        for _, chunk in text_chunks(batches, vocabularies.ENCODING_CHUNK_BYTES):
-            ids, _ = vocabularies.terminated(*vocabulary().encode(chunk), layout.end_id)
-            cuts = np.union1d([0], np.arange(-position % length, len(ids), length))
-            sequence, offset = np.divmod(position + cuts, length)
-            position += len(ids)
-            if position > end:
-                break
-            if position == layout.tokens:
-                ids = np.pad(ids, (0, -position % length), constant_values=layout.end_id)
-            yield [permutation.forward(sequence), offset, arrays.binaries(ids, np.append(cuts, len(ids)))]
-        if position != end:
-            raise RuntimeError("The documents changed between counting and encoding; write them to a table first.")
-
-    return map_batches(texts, assign_slots, "slot bigint, offset int, ids binary")
+        permutation, pending = Permutation(layout.sequences, layout.key), _own_places(places)
+        for rows, chunk in text_chunks(batches, vocabularies.ENCODING_CHUNK_BYTES):
+            ids, offsets = vocabularies.terminated(*vocabulary().encode(chunk), layout.end_id)
+            (draws, tokens, starts), pending = np.hsplit(pending, [len(rows)])
+            if not np.array_equal([draws, tokens], [rows["draw"].to_numpy(), np.diff(offsets)]):
+                raise RuntimeError("The documents changed between counting and encoding; write them to a table first.")
+            shares = (starts + tokens - 1) // length - starts // length + 1
+            row, sequence = np.repeat(np.arange(len(rows)), shares), arrays.ranges(starts // length, shares)
+            position = np.maximum(sequence * length, starts[row])
+            if starts[-1] + tokens[-1] == layout.tokens:
+                ids = np.pad(ids, (0, -layout.tokens % length), constant_values=layout.end_id)
+            cuts = np.append(offsets[row] + position - starts[row], len(ids))
+            yield [permutation.forward(sequence), position % length, arrays.binaries(ids, cuts)]
+
+    in_order = texts.sortWithinPartitions(*_STREAM_ORDER).selectExpr("draw", "make_valid_utf8(text) AS text")
+    return map_batches(in_order, assign_slots, "slot bigint, offset int, ids binary")
+
+
+def _own_places(places: str) -> np.ndarray:
+    """The draws, token counts and starts of the documents in this task's partition, in stream order."""
+    files, folder = file_system(places)
+    try:
+        own = pq.read_table(f"{folder}/part={TaskContext.get().partitionId()}", filesystem=files, use_threads=False)
+    except FileNotFoundError:
+        return np.zeros((3, 0), np.int64)
+    return np.array([column.to_numpy() for column in own.sort_by("start").select(["draw", "tokens", "start"])])
 
 
 def _store(slotted: DataFrame, uri: str, layout: Layout) -> None:

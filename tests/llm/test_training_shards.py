@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 import tokenizers
+from pyspark.errors import PythonException
 
 from tallygate.llm import training_shards as shards
 from tallygate.llm import vocabularies
@@ -50,6 +51,26 @@ def test_round_trip_and_resuming(spark, tmp_path):
     assert shards.read_shards(spark, str(folder)).selectExpr("sum(n_tokens)").first()[0] == layout.tokens
 
 
+def test_the_bytes_depend_on_the_rows_and_the_key_but_not_on_partitions(spark, tmp_path):
+    rows = [*enumerate(ODD_TEXTS), *[(4, "one")] * 3, (4, "other text"), (None, "no id"), (50, prose(1, 300))]
+
+    def written(name, rows, partitions, key):
+        shards.write_shards(documents(spark, rows, partitions), str(tmp_path / name), key, **SMALL)
+        return (tmp_path / name / shards.shard_name(0)).read_bytes()
+
+    whole = written("whole", rows, 1, "it's a key")
+    assert written("dealt", rows[::-1], 4, "it's a key") == whole
+    rekeyed = written("rekeyed", rows, 1, "another")
+    assert rekeyed != whole and sorted(np.frombuffer(rekeyed, "<u2")) == sorted(np.frombuffer(whole, "<u2"))
+
+
+def test_documents_that_change_between_the_passes_leave_no_manifest(spark, tmp_path):
+    changing = spark.range(3, numPartitions=1).selectExpr("id AS doc_id", "string(current_timestamp()) AS text")
+    with pytest.raises(PythonException, match="changed between counting and encoding"):
+        shards.write_shards(changing, str(tmp_path), **SMALL)
+    assert not (tmp_path / shards.MANIFEST).exists()
+
+
 def test_an_unfinished_folder_is_written_again_and_a_finished_one_is_not(spark, tmp_path):
     docs = documents(spark, [(1, "some text")], partitions=1)
     (tmp_path / shards.shard_name(0)).write_bytes(b"left by a stopped run")
