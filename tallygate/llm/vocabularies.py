@@ -28,8 +28,8 @@ _REMEMBERED_BYTES = 10 << 20
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-# A space and then visible characters from Latin to Cyrillic, with line breaks only in between.
-_PLAIN_WORD = r"^ [\n!-~¡-ӿ]*[!-~¡-ӿ]$"
+# A space or line break and then visible characters from Latin to Cyrillic, with line breaks only in between.
+_PLAIN_WORD = r"^[ \n][\n!-~¡-ӿ]*[!-~¡-ӿ]$"
 _PLAIN_WORD_BYTES = 100
 
 
@@ -57,6 +57,10 @@ class Vocabulary:
         """The texts as they are cut into words."""
         return texts
 
+    def word_borders(self, data: np.ndarray) -> np.ndarray:
+        """For each position in UTF-8 `data`, its end included, whether no token can reach over it."""
+        return _after_visible(data, data == 0x20)
+
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word, which includes the white space before it."""
         raise NotImplementedError
@@ -68,8 +72,11 @@ class Vocabulary:
 
     def _look_up(self, texts: pa.Array) -> tuple[pa.ListArray, pa.Array, np.ndarray]:
         """The ids of the distinct words, which of them each word is, and the first word of each text."""
-        words, first_words = _cut_before_spaces(self.prepare(texts))
-        coded = words.dictionary_encode()
+        data, offsets = arrays.utf8(self.prepare(texts))
+        borders = self.word_borders(data)
+        borders[offsets] = True
+        bounds = np.flatnonzero(borders)
+        coded = arrays.binaries(data, bounds).view(pa.string()).dictionary_encode()
         while self._words.nbytes > _REMEMBERED_BYTES:
             earliest = slice(len(self._words) * 3 // 4)
             self._words, self._ids = self._words[earliest], self._ids[earliest]
@@ -80,7 +87,7 @@ class Vocabulary:
             place[place < 0] = len(self._words) + np.arange(len(new))
             self._ids = pa.concat_arrays([self._ids, self.encode_words(new)])
             self._words = pa.concat_arrays([self._words, new])
-        return self._ids.take(place), coded.indices, first_words
+        return self._ids.take(place), coded.indices, np.searchsorted(bounds, offsets)
 
 
 class BytePairs(Vocabulary):
@@ -105,6 +112,13 @@ class BytePairs(Vocabulary):
         partial = [rank for token, rank in ranks.items() if token.decode(errors="ignore").encode() != token]
         super().__init__(tokenizer.get_vocab_size(), partial)
 
+    def word_borders(self, data: np.ndarray) -> np.ndarray:
+        """The split pattern also parts a word from a line break and from its closing mark, so more words repeat."""
+        borders = _after_visible(data, (data == 0x20) | (data == 0x0A))
+        marks = np.flatnonzero(borders[2:] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))) + 1
+        borders[marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]] = True
+        return borders
+
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         short = pc.less_equal(pc.binary_length(words), _PLAIN_WORD_BYTES)
         plain = pc.and_(short, pc.match_substring_regex(words, _PLAIN_WORD))
@@ -164,14 +178,11 @@ def terminated(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.nd
     return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space that follows a visible character. Returns the words and each text's first one."""
-    data, offsets = arrays.utf8(texts)
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20)
+def _after_visible(data: np.ndarray, is_gap: np.ndarray) -> np.ndarray:
+    """For each position in `data`, its end included, whether a gap starts there that follows a visible character."""
+    borders = np.zeros(len(data) + 1, bool)
+    borders[1:-1] = is_gap[1:] & (data[:-1] > 0x20)
     # Unicode's other spaces, and the mark that SentencePiece puts for one, start with these bytes.
-    cuts[2:] &= data[:-1] != 0xC2
-    cuts[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
-    cuts[offsets] = True
-    bounds = np.flatnonzero(cuts)
-    return arrays.binaries(data, bounds).view(pa.string()), np.searchsorted(bounds, offsets)
+    borders[2:] &= data[:-1] != 0xC2
+    borders[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    return borders

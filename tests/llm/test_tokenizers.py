@@ -1,5 +1,6 @@
 """Word-by-word encoding and the piece lattice give the ids of the tokenizer libraries."""
 
+import itertools
 import struct
 from pathlib import Path
 
@@ -47,6 +48,11 @@ def test_random_texts(encoders, texts_drawn):
     assert_encodes_alike(*encoders, texts_drawn)
 
 
+def test_every_short_mix_of_words_marks_and_line_breaks(encoders):
+    parts = ("it", "'s", "A", "1", ".", ",", " ", "\n", "\r", "»", "\u3000")
+    assert_encodes_alike(*encoders, ["".join(mix) for mix in itertools.product(parts, repeat=4)])
+
+
 def test_forgetting_words_changes_nothing(encoders, monkeypatch):
     monkeypatch.setattr(vocabularies, "_REMEMBERED_BYTES", 500)
     for seed in (1, 2, 1):
