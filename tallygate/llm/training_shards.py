@@ -12,12 +12,14 @@ import hashlib
 import itertools
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -179,32 +181,44 @@ def _slotted(
     length = layout.sequence_length
 
     def assign_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        permutation, pending = Permutation(layout.sequences, layout.key), _own_places(places)
+        permutation, free = Permutation(layout.sequences, layout.key), _own_places(places)
         for rows, chunk in text_chunks(batches, vocabularies.ENCODING_CHUNK_BYTES):
             ids, offsets = vocabularies.terminated(*vocabulary().encode(chunk), layout.end_id)
-            (draws, tokens, starts), pending = np.hsplit(pending, [len(rows)])
-            if not np.array_equal([draws, tokens], [rows["draw"].to_numpy(), np.diff(offsets)]):
-                raise RuntimeError("The documents changed between counting and encoding; write them to a table first.")
+            tokens = np.diff(offsets)
+            starts = _claim(free, rows["draw"].tolist(), tokens.tolist())
             shares = (starts + tokens - 1) // length - starts // length + 1
             row, sequence = np.repeat(np.arange(len(rows)), shares), arrays.ranges(starts // length, shares)
             position = np.maximum(sequence * length, starts[row])
-            if starts[-1] + tokens[-1] == layout.tokens:
-                ids = np.pad(ids, (0, -layout.tokens % length), constant_values=layout.end_id)
             cuts = np.append(offsets[row] + position - starts[row], len(ids))
             yield [permutation.forward(sequence), position % length, arrays.binaries(ids, cuts)]
+            if layout.tokens % length and layout.tokens in starts + tokens:
+                last = permutation.forward(np.array([layout.sequences - 1]))
+                padding = np.full(-layout.tokens % length, layout.end_id, ids.dtype)
+                yield [last, [layout.tokens % length], [padding.tobytes()]]
 
-    in_order = texts.sortWithinPartitions(*_STREAM_ORDER).selectExpr("draw", "make_valid_utf8(text) AS text")
-    return map_batches(in_order, assign_slots, "slot bigint, offset int, ids binary")
+    readable = texts.selectExpr("draw", "make_valid_utf8(text) AS text")
+    return map_batches(readable, assign_slots, "slot bigint, offset int, ids binary")
 
 
-def _own_places(places: str) -> np.ndarray:
-    """The draws, token counts and starts of the documents in this task's partition, in stream order."""
+def _own_places(places: str) -> dict[tuple[int, int], list[int]]:
+    """The starts of the documents in this task's partition, by draw and token count. A repeated row has several."""
     files, folder = file_system(places)
+    own, free = f"{folder}/part={TaskContext.get().partitionId()}", defaultdict(list)
+    for file in files.get_file_info(FileSelector(own, allow_not_found=True)):
+        if file.extension == "parquet":
+            with pq.ParquetFile(file.path, filesystem=files) as reader:
+                table = reader.read(use_threads=False)
+            for draw, tokens, start in zip(*(table[name].to_numpy().tolist() for name in ("draw", "tokens", "start"))):
+                free[draw, tokens].append(start)
+    return free
+
+
+def _claim(free: dict[tuple[int, int], list[int]], draws: list[int], tokens: list[int]) -> np.ndarray:
+    """Take a start out of `free` for each document."""
     try:
-        own = pq.read_table(f"{folder}/part={TaskContext.get().partitionId()}", filesystem=files, use_threads=False)
-    except FileNotFoundError:
-        return np.zeros((3, 0), np.int64)
-    return np.array([column.to_numpy() for column in own.sort_by("start").select(["draw", "tokens", "start"])])
+        return np.array([free[document].pop() for document in zip(draws, tokens)], np.int64)
+    except LookupError:
+        raise RuntimeError("The documents changed between counting and encoding; store them as a table.") from None
 
 
 def _store(slotted: DataFrame, uri: str, layout: Layout) -> None:
