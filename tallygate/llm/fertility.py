@@ -13,10 +13,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallygate.functions.sql import labels_where, named, switch
+from tallygate.functions.sql import labels_where, literal, named, switch
 from tallygate.llm import arrays, vocabularies
 from tallygate.llm.corpus import map_texts
 from tallygate.operators.distributed.joins import broadcast_if_few, skew_join
+from tallygate.session import materialize
 from tallygate.sinks.folders import stored
 
 MIN_WORDS = 50
@@ -41,6 +42,9 @@ SCRIPTS = {
 _CHARACTER_STARTS = [*range(0x80), *range(0xC0, 0x100)]
 _WHITE_SPACE = list(b" \t\n\v\f\r")
 _ENTROPY_WINDOW = 64
+# As how many texts of a language its script counts. Languages differ in their medians, which a few texts reveal,
+# far more than in their spreads, which take many.
+_MEDIAN_PRIOR_TEXTS, _SPREAD_PRIOR_TEXTS = 5, 50
 
 
 class Band(NamedTuple):
@@ -54,7 +58,7 @@ class Rule(NamedTuple):
     """How a measure is judged.
 
     A learned band reaches `below` and `above` interquartile ranges beyond the quartiles, counting that range as
-    at least `min_spread`. Where too few texts exist to learn from, the band of the script holds, else `otherwise`.
+    at least `min_spread`. A script's prior band is kept within its entry in `by_script`, else within `otherwise`.
     """
 
     below: float
@@ -75,29 +79,20 @@ def judge(
     docs: DataFrame,
     tokenizers: Sequence[str] = VOCABULARIES,
     rules: Mapping[str, Rule] = RULES,
-    min_group_size: int = 50,
 ) -> DataFrame:
     """The columns of `measure`, and `base_failed`, the measures that are `out_of_band`, and `kept`.
 
     A text fails the base rules if it is shorter than `MIN_WORDS` or mostly repeats itself; null and empty ones do.
-    Bands are learned from all other distinct texts, for each `lang` and script with at least `min_group_size` of
-    them. A null or missing `lang` is a language of its own. Every row gets a verdict, whatever its id.
+    Bands are learned from all other distinct texts, for each `lang` and script, by one rule however few they are.
+    A null or missing `lang` is a language of its own. Every row gets a verdict, whatever its id.
     """
     language = "coalesce(lang, '')" if "lang" in docs.columns else "''"
     source = docs.selectExpr("doc_id", "text", f"{language} AS lang", "xxhash64(text) AS text_hash")
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words AS base_failed"
     measured = stored(measure(source, tokenizers, ["doc_id", "lang", "text_hash"]).selectExpr("*", failed))
     typical = measured.where("NOT base_failed").select("lang", "script", "text_hash", *rules).distinct()
-    bands = broadcast_if_few(learn_bands(typical, rules, min_group_size))
-
-    def outside(name: str, rule: Rule) -> str:
-        def within(band: Band) -> str:
-            return f"{name} BETWEEN {band.low} AND {band.high}"
-
-        declared = switch("script", {key: within(band) for key, band in rule.by_script.items()}, within(rule.otherwise))
-        return f"NOT coalesce({name} BETWEEN bands.{name}.low AND bands.{name}.high, {declared})"
-
-    out_of_band = labels_where({name: outside(name, rule) for name, rule in rules.items()})
+    bands = broadcast_if_few(learn_bands(typical, rules, measured.select("lang", "script")))
+    out_of_band = labels_where({name: f"{name} NOT BETWEEN bands.{name}.low AND bands.{name}.high" for name in rules})
     return (
         skew_join(measured, bands, ["lang", "script"], "left")
         .selectExpr(*measured.drop("text_hash").columns, f"{out_of_band} AS out_of_band")
@@ -137,29 +132,70 @@ def measure(docs: DataFrame, tokenizers: Sequence[str] = VOCABULARIES, keep: Seq
     return map_texts(docs, measure_texts, ", ".join(columns), keep, vocabularies.ENCODING_CHUNK_BYTES // 2)
 
 
-def learn_bands(measured: DataFrame, rules: Mapping[str, Rule], min_group_size: int) -> DataFrame:
-    """`(lang, script, bands)` for every large enough group: a map from each measure to its `low` and `high`.
+def learn_bands(typical: DataFrame, rules: Mapping[str, Rule], groups: DataFrame) -> DataFrame:
+    """`(lang, script, bands)` for each of `groups`: a map from each measure to its `low` and `high`.
+
+    A language starts from a prior band around the quartiles of all `typical` texts in its script. Each end then
+    moves as far as the language's own median demands. The distances from median to quartiles are shrunk, by the
+    language's count, towards those usual in the script. So a stray text is judged by its script, and a language
+    unlike the others needs only a handful of texts to get a band that is as tight as theirs.
 
     Quartiles come from a histogram in steps of 0.001, so a language is a few thousand rows however large it is.
     """
-    group = "lang, script, measure"
-    values = measured.unpivot(["lang", "script"], list(rules), "measure", "value")
-    histogram = values.selectExpr("lang", "script", "measure", "floor(value * 1000) / 1000 AS value")
-    running = histogram.groupBy(histogram.columns).count().selectExpr(
+    script, language = ["script", "measure"], ["lang", "script", "measure"]
+    values = typical.unpivot(["lang", "script"], list(rules), "measure", "value")
+    steps = values.selectExpr(*language, "floor(value * 1000) / 1000 AS value")
+    histogram = materialize(steps.groupBy(steps.columns).count())
+    own = _quartiles(histogram, language).selectExpr("* EXCEPT (q1, q2, q3)", "q2 - q1 AS down", "q3 - q2 AS up")
+    pooled = _quartiles(histogram.groupBy(*script, "value").agg(*named(count="sum(count)")), script)
+    usual = own.groupBy(script).agg(
+        *named(usual_down="percentile(down, 0.5, texts)", usual_up="percentile(up, 0.5, texts)")
+    )
+    priors = pooled.select(*script, "q1", "q3").join(usual, script)
+    wanted = groups.distinct().selectExpr("*", f"explode(array({', '.join(map(literal, rules))})) AS measure")
+
+    def shrunk(side: str) -> str:
+        share = f"texts / (texts + {_SPREAD_PRIOR_TEXTS})"
+        return f"round(coalesce(usual_{side} + {share} * ({side} - usual_{side}), usual_{side}, 0), 9) AS {side}"
+
+    known = skew_join(wanted, own, language, "left").join(priors.hint("broadcast"), script, "left")
+    known = known.selectExpr("* EXCEPT (down, up)", shrunk("down"), shrunk("up"))
+    band = switch("measure", {name: _fences(rule) for name, rule in rules.items()})
+    return known.groupBy("lang", "script").agg(*named(bands=f"map_from_entries(collect_list((measure, {band})))"))
+
+
+def _quartiles(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's `texts`, its quartiles, and how far the prior's texts can move its median; null is no bound."""
+    group = ", ".join(keys)
+    running = histogram.selectExpr(
         "*",
         f"sum(count) OVER (PARTITION BY {group} ORDER BY value) AS so_far",
         f"sum(count) OVER (PARTITION BY {group}) AS texts",
     )
-    reached = {f"q{n}": f"min(value) FILTER (WHERE 4 * so_far >= {n} * texts)" for n in (1, 3)}
-    large = running.where(f"texts >= {min_group_size:d}")
-    quartiles = large.groupBy("lang", "script", "measure").agg(*named(**reached))
+    half = f"(texts + {_MEDIAN_PRIOR_TEXTS}) / 2"
+    return running.groupBy(*keys, "texts").agg(
+        *named(**{f"q{n}": f"min(value) FILTER (WHERE 4 * so_far >= {n} * texts)" for n in (1, 2, 3)}),
+        *named(
+            min_median=f"max(value) FILTER (WHERE texts - so_far + count >= {half})",
+            max_median=f"min(value) FILTER (WHERE so_far >= {half})",
+        ),
+    )
+
+
+def _fences(rule: Rule) -> str:
+    """The band of one measure: of those that the language's median allows, the nearest to its script's prior."""
+
+    def declared(end: str) -> str:
+        by_script = {script: f"{getattr(band, end)}D" for script, band in rule.by_script.items()}
+        return switch("script", by_script, f"{getattr(rule.otherwise, end)}D")
 
-    def fences(rule: Rule) -> str:
-        spread = f"greatest(q3 - q1, {rule.min_spread})"
-        return f"struct(q1 - {rule.below} * {spread} AS low, q3 + {rule.above} * {spread} AS high)"
+    def nearest(prior: str, offset: str) -> str:
+        return f"least(greatest({prior}, min_median {offset}), max_median {offset})"
 
-    band = switch("measure", {name: fences(rule) for name, rule in rules.items()})
-    return quartiles.groupBy("lang", "script").agg(*named(bands=f"map_from_entries(collect_list((measure, {band})))"))
+    below, above = (f"{times} * greatest(down + up, {rule.min_spread})" for times in (rule.below, rule.above))
+    low = nearest(f"greatest(q1 - {below}, {declared('low')})", f"- down - {below}")
+    high = nearest(f"least(q3 + {above}, {declared('high')})", f"+ up + {above}")
+    return f"struct({low} AS low, {high} AS high)"
 
 
 def _repeated_words(split: pa.ListArray) -> np.ndarray:
