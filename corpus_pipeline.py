@@ -25,8 +25,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of runs of lines. Every row stays, even if none of its text does."""
-    return _recounted(line_runs.remove_repeated_lines(spread(docs), keep=COLUMNS))
+    """Delete later repeats of runs of lines and of boilerplate. Every row stays, even if none of its text does."""
+    rest = line_runs.remove_repeated_lines(spread(docs), keep=COLUMNS, min_documents=line_runs.BOILERPLATE_DOCUMENTS)
+    return _recounted(rest)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ A window is the shortest run of lines from some start that would be worth deleti
 fingerprint, so equal runs are sure to have one at the same place. Only fingerprints are shuffled. Those that
 occur twice are extended over their neighbours in both directions, and each extended run is joined to its earliest
 occurrence. A run that millions of documents share thus costs one aggregate and no pairs.
+
+Boilerplate may be shorter than any window. It is found by an exact count of the documents that hold each line.
 """
 
 from __future__ import annotations
@@ -14,18 +16,27 @@ from pyspark.sql import DataFrame
 
 from tallygate.functions.sql import evaluate_once, let, literal, named
 from tallygate.llm.corpus import IDENTITY, attach_spans, identified, without
-from tallygate.operators.distributed.joins import skew_join
+from tallygate.operators.distributed.joins import broadcast_if_few, skew_join
 from tallygate.sinks.folders import stored
 
+# A line that so many documents share is taken for boilerplate.
+BOILERPLATE_DOCUMENTS = 10
+
 _NEWLINE = literal("\n")
 _MARGIN = literal(" \t\r")
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = 3, min_chars: int = 200, keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    min_lines: int = 3,
+    min_chars: int = 200,
+    keep: Sequence[str] = ("doc_id",),
+    min_documents: int | None = None,
 ) -> DataFrame:
     """Delete every run of lines that also starts earlier and has `min_lines` lines or `min_chars` characters.
 
+    With `min_documents`, a line that so many documents hold is a run of its own, however short it is.
+
     Earlier means in an earlier document or further up in the same one, judged on the input. Lines are compared
     without their margins. Blank lines are skipped when matching and go only from the inside of a run.
 
@@ -38,7 +49,8 @@ def remove_repeated_lines(
     rows = identified(docs, without(keep, "text", "n_lines", "n_removed", "removed"))
     fingerprints = stored(_winnow(rows, min_lines, min_chars))
     shared = fingerprints.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    runs = stored(_extend(skew_join(fingerprints, shared, "fingerprint", "left_semi"), min_lines, min_chars))
+    runs = _extend(skew_join(fingerprints, shared, "fingerprint", "left_semi"), min_lines, min_chars)
+    runs = stored(runs if min_documents is None else runs.unionByName(_frequent_lines(rows, min_documents)))
 
     place = "struct(id, tie, start)"
     origins = runs.groupBy("hashes").agg(*named(origin=f"min({place})"))
@@ -56,6 +68,18 @@ def remove_repeated_lines(
     )
 
 
+def _frequent_lines(rows: DataFrame, min_documents: int) -> DataFrame:
+    """Every occurrence of a line that at least `min_documents` distinct documents hold, as a run."""
+    numbered = rows.selectExpr(*IDENTITY, f"posexplode(split(text, {_NEWLINE})) AS (start, line)")
+    trimmed = f"btrim(line, {_MARGIN})"
+    lines = stored(numbered.where(f"{trimmed} <> ''").selectExpr(*IDENTITY, "start", f"xxhash64({trimmed}) AS hash"))
+    holders = lines.drop("start").distinct().groupBy("hash").count()
+    frequent = broadcast_if_few(holders.where(f"count >= {min_documents:d}").select("hash"))
+    return skew_join(lines, frequent, "hash", "left_semi").selectExpr(
+        *IDENTITY, "array(hash) AS hashes", "start", "start + 1 AS end"
+    )
+
+
 def _long_enough(run: str, min_lines: int, min_chars: int) -> str:
     return f"(size({run}) >= {min_lines} OR aggregate({run}, 0L, (total, line) -> total + line.chars) >= {min_chars})"
 

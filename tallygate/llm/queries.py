@@ -48,8 +48,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of lines that the corpus already had."""
-    return line_runs.remove_repeated_lines(read_documents(spark, data_dir)).selectExpr(
+    """Every document without the runs of lines and the boilerplate that the corpus already had."""
+    docs = read_documents(spark, data_dir)
+    return line_runs.remove_repeated_lines(docs, min_documents=line_runs.BOILERPLATE_DOCUMENTS).selectExpr(
         "doc_id", "text", "n_lines", "n_removed", "bigint(size(removed)) AS n_runs"
     )
 
