@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -112,11 +113,17 @@ class Detector(NamedTuple):
 
 
 def fit_detector(
-    candidates: Sequence[Candidate], labels: np.ndarray, min_recall: float, epochs: int = 4, seed: int = 0
+    candidates: Sequence[Candidate],
+    labels: np.ndarray,
+    min_recall: float,
+    epochs: int = 4,
+    seed: int = 0,
+    seen: np.ndarray | None = None,
 ) -> Detector:
     """Train on three quarters of each class. On the rest, calibrate and choose the threshold.
 
     The threshold is one half, or as much lower as it takes to find the share `min_recall` of the secrets.
+    Those that a search would not have `seen` are missed at any threshold, and count against that share.
     """
     random = np.random.default_rng(seed)
     classes = [random.permutation(np.flatnonzero(labels == label)) for label in (False, True)]
@@ -130,8 +137,10 @@ def fit_detector(
     logits, secret = network.logits([candidates[number] for number in held]), labels[held]
     scale, shift = _platt_scaling(logits, secret)
     probabilities = sigmoid(scale * logits + shift)
-    threshold = min(0.5, float(np.quantile(probabilities[secret], 1 - min_recall, method="lower")))
-    reported = probabilities >= threshold
+    scored = np.ones(len(held), bool) if seen is None else seen[held]
+    needed = np.sort(probabilities[secret & scored])[::-1][: math.ceil(min_recall * (secret.sum() - 1)) + 1]
+    threshold = float(needed.min(initial=0.5))
+    reported = scored & (probabilities >= threshold)
     return Detector(network, scale, shift, threshold, float(reported[secret].mean()), float(secret[reported].mean()))
 
 

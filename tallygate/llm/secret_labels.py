@@ -1,8 +1,8 @@
 """Labelled findings for a corpus that nobody has reviewed yet.
 
 The corpus's own candidates are labelled where a rule can tell: those inside a finding are secrets, and numbers
-and mail addresses are not. To teach the network what no rule covers, randomly drawn keys and harmless look-alikes
-are set into snippets of the same corpus. Reviewed findings can be added to the result, or used in its place.
+and mail addresses are not. To teach the network what no rule covers, randomly drawn keys, passwords and harmless
+look-alikes are set into snippets of the same corpus. Reviewed findings can be added to the result, or replace it.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from tallygate.llm.character_network import Candidate
 from tallygate.llm.corpus import map_batches, text_chunks
 from tallygate.llm.learning import sample
-from tallygate.llm.secret_scan import suspects
+from tallygate.llm.secret_scan import is_announced, suspects
 from tallygate.session import materialize
 
 _BASE62 = string.ascii_letters + string.digits
@@ -33,6 +33,15 @@ KEY_PREFIXES = ("AIza", "ASIA", "eyJ", "ghp_", "glpat-", "hf_", "npm_", "sk-", "
 KEY_CUES = ("Authorization: Bearer ", "the key is ", "auth=", "credential: ", "pwd=", "--key ", "SESSION_KEY=")
 HARMLESS_CUES = ("version ", "id=", "order ", "see https:", "file: ", "import ", "date: ", "call ", "name=", "@")
 NEUTRAL_CUES = ("", "", "", "", '"', "(", "= ", ": ", "\n")
+# What announces a credential of any shape, with what closes it. The loose cues also occur before ordinary words.
+LOOSE_CUES = ("the key is ", "key: ", "the secret is ", "the password is ", "token is ")
+PASSWORD_SETTINGS = (
+    *((cue, "") for cue in (*KEY_CUES, "pwd: ", "DB_PASS=", "password=", "Password: ", "--password ", "api_key=")),
+    ('"password": "', '"'), ("passwd = '", "'"), ("postgres://{}:", "@{}.net"), ("https://{}:", "@{}.com"),
+)
+PLACEHOLDERS = ("********", "<hidden>", "[REDACTED]")
+# Said about a setting in place of its value. In a URL's login, such a word would be the password itself.
+REMARKS = ("required", "optional", "missing", "undefined", "disabled")
 # Words that names in source code and paths are made of.
 NAME_WORDS = (
     "account add application buffer build cache client config connection content create data default docs element "
@@ -71,7 +80,7 @@ def _label_by_rule(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             (*candidate, covered)
             for _, _, candidates in suspects(texts)
             for _, candidate, covered in candidates
-            if covered or _is_number_or_address(candidate)
+            if covered or (_is_number_or_address(candidate) and not is_announced(candidate))
         ]
         if labelled:
             yield list(zip(*labelled))
@@ -87,11 +96,48 @@ def _draw(dice: random.Random, snippet: str, secret: bool) -> tuple[str, str, st
     words = snippet.split(" ")
     at = dice.choice([0, len(words), *(dice.randint(0, len(words)) for _ in range(8))])
     cue = dice.choice(NEUTRAL_CUES if dice.random() < 0.7 else KEY_CUES if secret else HARMLESS_CUES)
-    value = _key(dice) if secret else _look_alike(dice, re.findall("[a-z]{3,}", snippet))
+    corpus_words = re.findall("[a-z]{3,}", snippet)
+    value = _key(dice) if secret else _look_alike(dice, corpus_words)
     closing = dice.choice(["", "", "", ".", ",", '"', ")", ";", "\n"])
+    if dice.random() < 0.3:
+        cue, value, end = _announced(dice, corpus_words, secret)
+        closing = end + closing
     return " ".join([*words[:at], cue]), value, " ".join([closing, *words[at:]]), secret
 
 
+def _announced(dice: random.Random, corpus_words: list[str], secret: bool) -> tuple[str, str, str]:
+    """A cue, a password or something harmless in its place, and what closes it."""
+    first, second = dice.sample(NAME_WORDS, 2)
+    cue, end = (part.format(dice.choice(NAME_WORDS)) for part in dice.choice(PASSWORD_SETTINGS))
+    if dice.random() < (0.1 if secret else 0.4):
+        cue, end = dice.choice(LOOSE_CUES), ""
+    if secret:
+        return cue, _password(dice, may_be_wordlike=cue not in LOOSE_CUES), end
+    word = dice.choice([word for word in (*corpus_words, *dice.sample(NAME_WORDS, 9), first + second) if len(word) > 5])
+    if cue in LOOSE_CUES:
+        return cue, word, end
+    if dice.random() < 0.15:
+        return f"{dice.choice(['https', 'postgres', 'ssh'])}://", word, dice.choice([f"@{first}", f":{_key(dice)}@"])
+    name = f"{first}_{second}"
+    stand_ins = [f"${{{name.upper()}}}", f"${name.upper()}", f"<{name}>", f"{first}.{second}"]
+    fixed = PLACEHOLDERS if "://" in cue else PLACEHOLDERS + REMARKS
+    return cue, dice.choice(dice.choice([stand_ins, fixed])), end
+
+
+def _password(dice: random.Random, may_be_wordlike: bool) -> str:
+    signs = "!#$%&*?@^~"
+    alphabet = dice.choice([string.ascii_lowercase, string.ascii_lowercase, string.ascii_uppercase, string.digits])
+    word = dice.choice([str.lower, str.title])(dice.choice(NAME_WORDS))
+    return dice.choice(
+        [
+            "".join(dice.choices(_BASE62, k=dice.randint(6, 12))),
+            "".join(dice.choices(_BASE62 + 2 * signs, k=dice.randint(6, 20))),
+            "".join(dice.choices(alphabet, k=dice.randint(6 if may_be_wordlike else 20, 32))),
+            f"{word}{dice.randrange(100, 10**4)}{dice.choice(['', dice.choice(signs)])}",
+        ]
+    )
+
+
 def _key(dice: random.Random) -> str:
     alphabet = dice.choice(KEY_ALPHABETS)
     parts = ("".join(dice.choices(alphabet, k=dice.randint(16, 44))) for _ in range(1 if dice.random() < 0.95 else 3))

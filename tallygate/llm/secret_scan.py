@@ -1,7 +1,8 @@
 """Finding and redacting credentials in texts.
 
 Three fixed rules report what is plainly a secret. Beyond them, every long string that is not an ordinary word is a
-candidate, and a character network judges it together with its surroundings.
+candidate, as is every value that is announced as a credential, and a character network judges it together with its
+surroundings.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 import bisect
 import itertools
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -34,8 +35,17 @@ KINDS = (*RULES, "model")
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{10,}[A-Za-z0-9+/_-]={0,2}")
 _UNLIKE_A_WORD = re.compile(r"[0-9]|[a-z][A-Z]")
+_CREDENTIAL = r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|key|auth(?:orization)?|credentials?)"
+_CUE = re.compile(
+    rf"""(?ai){_CREDENTIAL}["']?(?:[ \t]*(?:=>|:=|[:=])[ \t]*(?:(?:bearer|basic|token) +)?| is:? +)"""
+    rf"|--(?:[a-z]+[-_])*(?:api)?{_CREDENTIAL} +|bearer +"
+)
+# A quoted value may hold spaces. Any other ends before white space, less the punctuation that closes it.
+_CUED_VALUE = re.compile(r""""([^"\n]*)"|'([^'\n]*)'|["']?(\S+)""")
+_CLOSING, _MIN_CUED_CHARS = ".,;)\"'", 6
+_URL_LOGIN = re.compile(r"://([^\s/:@]*)(?::([^\s/]+))?@")
 # Every finding and every candidate holds one of these, so a quick pass can clear most texts.
-_ANY_HINT = r"[0-9:=]|[a-z][A-Z]|AKIA|[a-f]{24}"
+_ANY_HINT = rf"[0-9:=]|[a-z][A-Z]|AKIA|[a-f]{{24}}|(?i:bearer|{_CREDENTIAL})"
 _FINDINGS = "findings array<struct<kind: string, start: int, end: int, value_start: int, probability: double>>"
 
 
@@ -77,7 +87,8 @@ def train_detector(findings: DataFrame, max_per_class: int = 3000, min_recall: f
     """Fit the network on labelled findings with the columns `before`, `value`, `after` and boolean `secret`.
 
     At most `max_per_class` distinct findings of each class are used, chosen by their hash. Those without a value
-    or a label are ignored. The threshold finds at least `min_recall` of the secrets that were held out.
+    or a label are ignored. The threshold finds at least `min_recall` of the secrets that were held out,
+    as far as `scan` can: a secret that is no candidate where it stands counts as missed.
     """
     usable = findings.where("value <> ''").selectExpr(
         "coalesce(before, '') AS before", "value", "coalesce(after, '') AS after", "secret"
@@ -85,7 +96,14 @@ def train_detector(findings: DataFrame, max_per_class: int = 3000, min_recall: f
     distinct = materialize(usable.distinct())
     secrets, harmless = (sample(distinct.where(label), max_per_class) for label in ("secret", "NOT secret"))
     rows = sorted(secrets.union(harmless).collect())
-    return fit_detector([Candidate(*row[:3]) for row in rows], np.array([row.secret for row in rows], bool), min_recall)
+    candidates, labels = [Candidate(*row[:3]) for row in rows], np.array([row.secret for row in rows], bool)
+    seen = np.array([_lies_in(candidate, _candidate_spans) for candidate in candidates], bool)
+    return fit_detector(candidates, labels, min_recall, seen=seen)
+
+
+def is_announced(candidate: Candidate) -> bool:
+    """Whether the value follows a credential cue or is part of a URL's login."""
+    return _lies_in(candidate, _announced_spans)
 
 
 def suspects(texts: pa.Array) -> Iterator[tuple[int, list[Finding], list[tuple[int, Candidate, bool]]]]:
@@ -104,18 +122,43 @@ def suspects(texts: pa.Array) -> Iterator[tuple[int, list[Finding], list[tuple[i
         ruled.sort(key=lambda finding: finding.start)
         starts = [finding.start for finding in ruled]
         reaches = list(itertools.accumulate((finding.end for finding in ruled), max, initial=0))
-        spans = (match.span() for match in _CANDIDATE.finditer(text) if _UNLIKE_A_WORD.search(match[0]))
         candidates = [
             (
                 start,
                 Candidate(text[max(start - BEFORE, 0) : start], text[start:end], text[end : end + AFTER]),
                 reaches[bisect.bisect_right(starts, start)] >= end,
             )
-            for start, end in spans
+            for start, end in _candidate_spans(text)
         ]
         yield row, ruled, candidates
 
 
+def _candidate_spans(text: str) -> list[tuple[int, int]]:
+    unlike_words = (match.span() for match in _CANDIDATE.finditer(text) if _UNLIKE_A_WORD.search(match[0]))
+    return sorted({*unlike_words, *_announced_spans(text)})
+
+
+def _announced_spans(text: str) -> Iterator[tuple[int, int]]:
+    """The values after credential cues and in the logins of URLs, whatever their characters."""
+    done = 0
+    for cue in _CUE.finditer(text):
+        if cue.end() >= done and (match := _CUED_VALUE.match(text, cue.end())):
+            value = match[3].rstrip(_CLOSING) if match[3] else match[match.lastindex]
+            start, done = match.start(match.lastindex), match.end(3)
+            if len(value) >= _MIN_CUED_CHARS:
+                yield start, start + len(value)
+    for login in _URL_LOGIN.finditer(text):
+        if len(login[1]) >= _MIN_CUED_CHARS:
+            yield login.span(1)
+        if login[2]:
+            yield login.span(2)
+
+
+def _lies_in(candidate: Candidate, spans: Callable[[str], Iterable[tuple[int, int]]]) -> bool:
+    first = len(candidate.before)
+    return any(start <= first and first + len(candidate.value) <= end for start, end in spans("".join(candidate)))
+
+
 def _find(texts: pa.Array, detector: Detector) -> list[list[Finding]]:
     findings, asked = [[] for _ in range(len(texts))], []
     for row, ruled, candidates in suspects(texts):

@@ -86,6 +86,37 @@ def test_redaction(spark, detector):
     assert redacted == dict(enumerate([*texts[:3], 'é token = "[REDACTED]" then [REDACTED] end']))
 
 
+@pytest.mark.parametrize(
+    ("alphabet", "length"),
+    [
+        (string.ascii_letters + string.digits, 8),
+        (string.ascii_letters + "!#$%&*@" * 3, 14),
+        (string.ascii_lowercase, 24),
+    ],
+)
+def test_announced_values_of_any_shape_are_found_in_whole_texts(spark, detector, alphabet, length):
+    # Passwords made up for the test.
+    settings = ["pwd={}", "Authorization: Bearer {}", "mysql://root:{}@db.example.org/shop", 'DB_PASS="{}"', "--key {}"]
+    values = ["".join(random.Random(n).choices(alphabet, k=length)) for n in range(300)]
+    texts = [f"{prose(n, 9)} {settings[n % 5].format(value)} {prose(-n, 9)}" for n, value in enumerate(values)]
+    findings = by("doc_id", secret_scan.scan(documents(spark, enumerate(texts)), detector), "findings")
+    found = [any(values[n] in text[f["value_start"] : f["end"]] for f in findings[n]) for n, text in enumerate(texts)]
+    assert sum(found) >= 0.98 * len(texts)
+
+
+def test_words_and_placeholders_after_a_cue_stay(spark, detector):
+    texts = ["and so the key is patience, they say", "set pwd=${DB_SECRET} first", "a header auth: required here"]
+    assert secret_scan.scan(documents(spark, enumerate(texts)), detector).where("size(findings) > 0").collect() == []
+
+
+def test_secrets_that_are_no_candidates_count_against_recall(spark):
+    # Keys made up for the test; those without a cue are too short to be candidates.
+    rows = [("pwd=" if n % 2 else "so ", made_up_key(n, 8), "", True) for n in range(200)]
+    rows += [("see ", f"reportServer{n}", "", False) for n in range(200)]
+    findings = spark.createDataFrame(rows, "before string, value string, after string, secret boolean")
+    assert 0.3 < secret_scan.train_detector(findings).recall < 0.7
+
+
 def test_the_sample(spark, sample, texts):
     rows = rows_of(queries.secret_spans(spark, sample.dir))
     assert len(rows) == len(texts) and sum(row["n_assign"] for row in rows) > 0
