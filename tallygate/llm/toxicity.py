@@ -89,15 +89,14 @@ def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     max_labels_per_class: int = 20_000,
-    max_terms: int = 2_000,
     exceptions: Sequence[str] = EXCEPTIONS,
     prior: Mapping[str, float] | None = None,
 ) -> Lexicon:
     """Learn a lexicon from `labels` with `doc_id` and `toxic` (0 or 1).
 
     At most `max_labels_per_class` labels of each class are used, chosen by a hash of the id, and near copies
-    among their texts count once. Spark counts every word and stem in them and picks up to `max_terms` that mark
-    toxic texts best. Their weights come from a logistic regression on the matches, with no weight below zero.
+    among their texts count once. Spark counts every word and stem in them and picks all that clearly mark
+    toxic texts. Their weights come from a logistic regression on the matches, with no weight below zero.
     The terms of `prior`, such as `GENERAL_WEIGHTS`, leave their given weights only as far as the labels demand, so
     a few labels need not show every insult, and many can clear a word that is harmless in this corpus.
 
@@ -107,7 +106,7 @@ def learn_lexicon(
     examples = _examples(docs, labels, max_labels_per_class)
     n_toxic, n_clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
     prior = dict(prior or {})
-    terms = _extended(list(prior), _telling_terms(examples, n_toxic, n_clean, max_terms)) if n_toxic and n_clean else []
+    terms = _extended(list(prior), _telling_terms(examples, n_toxic, n_clean)) if n_toxic and n_clean else []
     if not terms:
         return Lexicon(prior, exceptions=exceptions)
 
@@ -228,7 +227,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             yield [terms.dictionary.filter(texts > 0), texts[texts > 0], toxic_texts[texts > 0]]
 
 
-def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -> list[str]:
+def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int) -> list[str]:
     """The terms that are far more common in toxic texts, by the log-likelihood ratio against chance."""
     share = n_toxic / (n_toxic + n_clean)
     counts = map_batches(examples, _count_terms, "term string, texts int, toxic int").groupBy("term")
@@ -237,8 +236,8 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, limit: int)
     telling = counts.where(f"toxic * {n_clean} >= {_MIN_LIFT} * clean * {n_toxic}").selectExpr(
         "term", f"{evidence} AS evidence"
     )
-    best = telling.where(f"evidence >= {_MIN_EVIDENCE}").orderBy(F.desc("evidence"), "term").limit(limit)
-    return [row.term for row in best.collect()]
+    rows = telling.where(f"evidence >= {_MIN_EVIDENCE}").collect()
+    return [row.term for row in sorted(rows, key=lambda row: (-row.evidence, row.term))]
 
 
 def _fit(matches: pa.Table, prior: np.ndarray) -> tuple[np.ndarray, float]:

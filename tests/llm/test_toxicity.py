@@ -1,5 +1,6 @@
 """Folding, exceptions, length normalisation and held-out accuracy. The insults are made up for these tests."""
 
+import itertools
 import math
 from pathlib import Path
 
@@ -83,3 +84,10 @@ def test_labels_correct_a_prior_and_leave_its_unseen_terms_alone(spark):
     assert by("doc_id", toxicity.score(docs, lexicon).where("score >= 0.5")).keys() == set(range(20))
     assert lexicon.weights["nitwit*"] == toxicity.GENERAL_WEIGHTS["nitwit*"]
     assert "loser" in lexicon.weights and "ioser" not in lexicon.weights
+
+
+def test_a_large_toxic_vocabulary_is_learned_whole(spark):
+    insults = ["".join(letters) + "zzyzx" for letters in itertools.product("bgjkpqvx", repeat=3)]
+    rows = [(n, f"{prose(n, 4)} {word}") for n, word in enumerate(insults * 4 + ["plain"] * 8000)]
+    labels = spark.createDataFrame([(n, int("zzyzx" in text)) for n, text in rows], "doc_id long, toxic int")
+    assert toxicity.learn_lexicon(documents(spark, rows), labels).weights.keys() >= set(insults)
