@@ -38,41 +38,14 @@ def look_back(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **colu
 
 def look_back_in_table(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Earlier) -> DataFrame:
     """`look_back` without a copy, for `rows` that come from a stored table and are cheap to read twice."""
-    spark = rows.sparkSession
     if _has_hot_key(rows, keys):
-        return _look_back_in_slices(rows, keys, order, columns, _SLICES_PER_TASK * shuffle_partitions(spark))
+        return look_back_in_slices(rows, keys, order, **columns)
     return rows.selectExpr("*", *_running(columns, keys, order))
 
 
-def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
-    """The rows of each key that have one of its `limit` lowest values of `order`.
-
-    Spark applies a rank limit on both sides of the shuffle, so a hot key reaches its task with only
-    its leading rows from each input partition. Ties in `order` must be few.
-    """
-    rank = f"dense_rank() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}) AS _rank"
-    return rows.selectExpr("*", rank).where(f"_rank <= {limit:d}").drop("_rank")
-
-
-def _has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    spark = rows.sparkSession
-    sizes = rows.groupBy(*keys).agg(*named(size="count(*)"))
-    largest, all_rows = sizes.selectExpr("coalesce(max(size), 0)", "coalesce(sum(size), 0)").first()
-    return largest > max(group_rows(spark), all_rows / shuffle_partitions(spark))
-
-
-def _running(columns: Mapping[str, Earlier], keys: Sequence[str], order: Sequence[str]) -> list[str]:
-    window = (
-        f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    )
-    return [f"{function}({value}) OVER ({window}) AS {name}" for name, (function, value) in columns.items()]
-
-
-def _look_back_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Earlier], slices: int
-) -> DataFrame:
-    """Run the window inside equal ranges of (key, order), then add what earlier ranges contribute."""
+def look_back_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Earlier) -> DataFrame:
+    """`look_back` for keys known to be large: a window inside equal ranges, plus what earlier ranges contribute."""
+    slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
     # Range bounds come from a sample, so the slices are fixed before they are read twice.
     sliced = materialize(
         rows.repartitionByRange(slices, *keys, *order).selectExpr(
@@ -96,3 +69,28 @@ def _look_back_in_slices(
         .join(F.broadcast(carried), ["_key", "_slice"], "left")
         .selectExpr(*rows.columns, *combined)
     )
+
+
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
+    """The rows of each key that have one of its `limit` lowest values of `order`.
+
+    Spark applies a rank limit on both sides of the shuffle, so a hot key reaches its task with only
+    its leading rows from each input partition. Ties in `order` must be few.
+    """
+    rank = f"dense_rank() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}) AS _rank"
+    return rows.selectExpr("*", rank).where(f"_rank <= {limit:d}").drop("_rank")
+
+
+def _has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    spark = rows.sparkSession
+    sizes = rows.groupBy(*keys).agg(*named(size="count(*)"))
+    largest, all_rows = sizes.selectExpr("coalesce(max(size), 0)", "coalesce(sum(size), 0)").first()
+    return largest > max(group_rows(spark), all_rows / shuffle_partitions(spark))
+
+
+def _running(columns: Mapping[str, Earlier], keys: Sequence[str], order: Sequence[str]) -> list[str]:
+    window = (
+        f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    )
+    return [f"{function}({value}) OVER ({window}) AS {name}" for name, (function, value) in columns.items()]
