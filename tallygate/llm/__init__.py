@@ -1,6 +1,6 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-They take a DataFrame with `doc_id` and `text` and agree on odd input:
+They take a DataFrame with `doc_id` and `text` and, unless one says otherwise, agree on odd input:
 
 - A null text is an empty text, and every text is processed whole.
 - Where order matters, documents ascend by `doc_id`. A null id comes last, and different texts under one id are

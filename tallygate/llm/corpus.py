@@ -18,6 +18,7 @@ from tallygate.sources.tables import table_path
 
 DOCUMENTS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
 LABELS = "doc_id bigint, quality int, toxic int"
+PAGES = "page_id bigint, url string, html string"
 
 # A task works on this much text at a time, which bounds its memory whatever the size of Spark's batches.
 CHUNK_BYTES = 2 << 20
@@ -38,6 +39,11 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LABELS).parquet(table_path(data_dir, "labels"))
 
 
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `pages` table of raw web pages."""
+    return spark.read.schema(PAGES).parquet(table_path(data_dir, "pages"))
+
+
 def identified(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Each row as `IDENTITY`, its `text` and a struct `kept`, in which no name can clash with a working column."""
     return docs.selectExpr(

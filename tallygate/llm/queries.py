@@ -7,19 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygate.llm import (
     fertility,
     line_runs,
+    merkle,
     packing,
     piece_lattice,
     repeated_spans,
     secret_labels,
     secret_scan,
     simhash,
+    token_alignment,
     toxicity,
     training_shards,
+    url_templates,
 )
-from tallygate.llm.corpus import read_documents, read_labels
+from tallygate.llm.corpus import read_documents, read_labels, read_pages
 from tallygate.llm.learning import HELD_OUT
+from tallygate.llm.url_templates import Rule
 from tallygate.sinks.folders import Folder
 
+# The hand-written exceptions for the sample's sites, which override what is learned.
+SITE_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
+
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text."""
@@ -101,6 +114,30 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's byte-pair tokens and sentence pieces line up, and how usual its links are."""
+    aligned = token_alignment.align(read_documents(spark, data_dir))
+    digest = "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
+    return token_alignment.score_links(aligned.selectExpr("* EXCEPT (groups)", digest)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict, by the site rules or else by the labels of the pages that share its path template."""
+    pages = read_pages(spark, data_dir)
+    tree = url_templates.learn_templates(url_templates.label_by_document(pages, read_labels(spark, data_dir)))
+    return url_templates.judge(pages, tree, SITE_RULES)
+
+
+def copy_verdicts(docs: DataFrame) -> DataFrame:
+    """Whether each document's `copy` is proven by the manifest of the originals, with a digest of the proof."""
+    siblings = "array_join(transform(proof, step -> concat(step.before, step.after)), '')"
+    return merkle.audit_copies(docs).selectExpr(
+        "doc_id", "leaf", "subroot", "root", f"sha2({siblings}, 256) AS proof_sha256", "folded_root", "verified"
+    )
+
+
 def corpus_lexicon(spark: SparkSession, data_dir: str) -> toxicity.Lexicon:
     """The lexicon learned from a data folder's labels, the held-out ones excepted."""
     labels = read_labels(spark, data_dir).where(f"NOT ({HELD_OUT})")

@@ -65,6 +65,10 @@ class Vocabulary:
         """The ids of each word, which includes the white space before it."""
         raise NotImplementedError
 
+    def spellings(self) -> list[bytes]:
+        """The bytes that each id stands for."""
+        raise NotImplementedError
+
     def as_lists(self, ids: list[list[int]]) -> pa.ListArray:
         """Python lists of ids in the type of this vocabulary."""
         values = np.fromiter(itertools.chain.from_iterable(ids), self.id_type)
@@ -132,6 +136,21 @@ class BytePairs(Vocabulary):
         both = pa.concat_arrays([arrays.lists(ids.astype(self.id_type), first_ids), self.as_lists(rest)])
         return both.take(np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1)
 
+    def spellings(self) -> list[bytes]:
+        decode = self._merger.decode_single_token_bytes
+        return [decode(number) if size else b"" for number, size in enumerate(self._token_bytes)]
+
+
+class SpacedBytePairs(BytePairs):
+    """Byte-level BPE that reads a text as SentencePiece does: after a space, and with special strings as plain text."""
+
+    def __init__(self, model: bytes):
+        super().__init__(model)
+        self._tokenizer.encode_special_tokens = True
+
+    def prepare(self, texts: pa.Array) -> pa.Array:
+        return spaced(texts)
+
 
 class SentencePieces(Vocabulary):
     """A SentencePiece model that splits at white space and puts a space before each text, as is the default."""
@@ -146,7 +165,7 @@ class SentencePieces(Vocabulary):
         super().__init__(len(processor), [processor.unk_id(), *self.byte_ids[:0x09], *self.byte_ids[0x0E:]])
 
     def prepare(self, texts: pa.Array) -> pa.Array:
-        return pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
+        return spaced(texts)
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         bare = [word[1:] for word in words.tolist()]
@@ -154,6 +173,17 @@ class SentencePieces(Vocabulary):
         encoded = self.processor.encode(bare, num_threads=1)
         return self.as_lists([ids if word else space for word, ids in zip(bare, encoded)])
 
+    def spellings(self) -> list[bytes]:
+        spelled = [piece.replace("▁", " ").encode() for piece in self.pieces]
+        for number in self.byte_ids:
+            spelled[number] = bytes.fromhex(self.pieces[number].removeprefix("<0x").removesuffix(">"))
+        return spelled
+
+
+def spaced(texts: pa.Array) -> pa.Array:
+    """Each text after a space; an empty one stays empty."""
+    return pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
+
 
 def tokenizer_path(name: str) -> str:
     """A tokenizer file, given by its path on the submitting machine or by its name in `$TOKENIZER_DIR`."""
