@@ -1,15 +1,17 @@
 """JSON of any depth, with numbers, names and strings of any length.
 
-Spark's own parser gives up at a limit for each of these, and a message must not hide behind one.
+Spark's parser gives up at a limit for each of these, and a message must not hide behind one. So the parts of a text
+that could pass a limit are set aside whole, and the parser reads a short stand-in for each. The functions of
+`functions.json` put the parts back wherever a rule reads or prints a value.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import re
 import sys
 from collections.abc import Iterator
-from decimal import Context
 from typing import NoReturn
 
 import pyarrow as pa
@@ -18,40 +20,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions.json import readable_json
-from tallygate.functions.sql import evaluate_once
+from tallygate.functions.sql import evaluate_once, fails, literal
 
 # Task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# No rule reads a value this deep; rules only compare such values, which a digest can stand for.
-_OPEN_LEVELS = 200
-# The longest tokens that Spark's parser takes, counting two UTF-16 units for every character.
-_NUMBER_CHARS, _NAME_CHARS, _STRING_CHARS = 1000, 25_000, 10_000_000
-_BY_VALUE = Context(prec=38, traps=[])
+# What a variant is sure to hold exactly: so many levels, so many characters in a name or string, which may each
+# take two UTF-16 units, and so many in a number without exponent.
+_LEVELS, _TEXT_CHARS, _NUMBER_CHARS = 200, 25_000, 36
+_STAND_IN = re.compile("outsized:[0-9a-f]{64}")
+_PARTS = pa.struct({"outline": pa.string(), "outsized": pa.map_(pa.string(), pa.string())})
 
 
-class _Number(bytes):
-    """A JSON number as it was written."""
+class _Written(bytes):
+    """A number or a mark, as it is written."""
 
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Add `document`: the column `text` as a variant if it is exactly one standard JSON value, else null.
+    """Add `document`, which is `text` as a variant if it is exactly one standard JSON value, and `outsized` parts.
 
-    Only texts that could pass one of the parser's limits are sent to Python. There each list or object below the
-    first 200 levels, and the end of an overlong name or string, is replaced by a digest, which is equal exactly for
-    equal values. An overlong number becomes a double, as every number of more than 38 digits does.
+    Ordinary texts have none and never leave the JVM. A text that still overfills a variant, with 128 MiB of short
+    tokens, stops the job; it is never taken for unreadable.
     """
+    ordinary, unwieldy = _divided(rows, text)
+    overfull = "raise_error('A JSON text has more short tokens than a variant can hold')"
+    outlined = f"CASE WHEN _parts IS NOT NULL THEN coalesce(try_parse_json(_parts.outline), {overfull}) END"
+    whole = evaluate_once(unwieldy, document=outlined, outsized="_parts.outsized").drop("_parts")
+    return evaluate_once(ordinary, document=readable_json(text)).unionByName(whole, allowMissingColumns=True)
+
+
+def readable(rows: DataFrame, text: str) -> DataFrame:
+    """The rows whose `text` is exactly one standard JSON value, of any size."""
+    ordinary, unwieldy = _divided(rows, text)
+    return ordinary.where(f"{readable_json(text)} IS NOT NULL").union(unwieldy.dropna(subset="_parts").drop("_parts"))
+
+
+def _divided(rows: DataFrame, text: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose text is within all limits, and the others, with the `_parts` of those that are readable."""
     brackets = f"octet_length({text}) - octet_length(replace(replace({text}, '[', ''), '{{', ''))"
-    # A number has at most three runs of digits.
-    is_long = f"octet_length({text}) > {_NAME_CHARS} OR {text} RLIKE '[0-9]{{{_NUMBER_CHARS // 3}}}'"
-    unwieldy = F.expr(f"CASE WHEN {brackets} > {_OPEN_LEVELS} OR {is_long} THEN make_valid_utf8({text}) END")
-    folded = rows.withColumn("_folded", F.arrow_udf(_fold_texts, "string")(unwieldy))
-    return evaluate_once(folded, document=readable_json(f"coalesce(_folded, {text})")).drop("_folded")
+    number = literal(rf"[:,\[]\s*+-?(?:[0-9.]{{{_NUMBER_CHARS + 1}}}|[0-9.]++[eE])")
+    is_unwieldy = f"octet_length({text}) > {_TEXT_CHARS} OR {brackets} > {_LEVELS} OR '[' || {text} RLIKE {number}"
+    parts = F.arrow_udf(_take_apart, "outline string, outsized map<string, string>")(F.expr(f"make_valid_utf8({text})"))
+    return rows.where(fails(is_unwieldy)), rows.where(is_unwieldy).withColumn("_parts", parts)
+
 
+def _take_apart(texts: pa.Array) -> pa.Array:
+    def parts(text: str) -> dict | None:
+        try:
+            value, outsized = _parse(text), {}
+        except ValueError:
+            return None
+        return {"outline": _written(_outlined(value, _LEVELS, outsized)), "outsized": outsized}
 
-def parse(text: str) -> object:
-    """The value of `text`, or None unless it is standard JSON."""
-    hooks = dict.fromkeys(("parse_int", "parse_float"), lambda digits: _Number(digits.encode()))
+    return pa.array(map(parts, texts.to_pylist()), _PARTS)
+
+
+def _parse(text: str) -> object:
+    hooks = dict.fromkeys(("parse_int", "parse_float"), lambda digits: _Written(digits.encode("ascii")))
     decoder = json.JSONDecoder(object_pairs_hook=_unique, parse_constant=_refuse, **hooks)
     limit = sys.getrecursionlimit()
     if text.count("[") + text.count("{") > limit:
@@ -60,54 +85,55 @@ def parse(text: str) -> object:
     sys.setrecursionlimit(limit + 2 * len(text))
     try:
         return decoder.decode(text)
-    except ValueError:
-        return None
     finally:
         sys.setrecursionlimit(limit)
 
 
-def _fold_texts(texts: pa.Array) -> pa.Array:
-    values = (text and parse(text) for text in texts.to_pylist())
-    return pa.array([None if value is None else _folded(value, _OPEN_LEVELS) for value in values], pa.string())
-
-
-def _folded(value: object, levels: int) -> str:
-    if isinstance(value, _Number):
-        return value.decode() if len(value) <= _NUMBER_CHARS else f"{float(value):.17e}".replace("inf", "1e999")
+def _outlined(value: object, levels: int, outsized: dict[str, str]) -> object:
+    """`value` with stand-ins. Each is entered in `outsized` as JSON, and that of a string also as plain text."""
+    match value:
+        case dict() if levels:
+            return {_outlined(key, 0, outsized): _outlined(item, levels - 1, outsized) for key, item in value.items()}
+        case list() if levels:
+            return [_outlined(item, levels - 1, outsized) for item in value]
+        case str() if len(value) <= _TEXT_CHARS and not _STAND_IN.fullmatch(value):
+            return value
+        case _Written() if len(value) <= _NUMBER_CHARS and b"e" not in value.lower():
+            return value
+        case None | bool():
+            return value
+    written = _written(value)
+    digest = hashlib.sha256(written.encode()).hexdigest()
+    stand_in = f"outsized:{digest}"
     if isinstance(value, str):
-        return _quoted(value, _STRING_CHARS)
-    if not isinstance(value, dict | list):
-        return json.dumps(value)
-    if not levels:
-        return json.dumps([hashlib.sha256("\n".join(_tokens(value)).encode()).hexdigest()])
-    if isinstance(value, list):
-        return f"[{','.join([_folded(item, levels - 1) for item in value])}]"
-    members = [f"{_quoted(key, _NAME_CHARS)}:{_folded(item, levels - 1)}" for key, item in value.items()]
-    return f"{{{','.join(members)}}}"
+        outsized[stand_in] = json.loads(written)
+    elif isinstance(value, _Written):
+        # A number stands in for a number, with one digit too many to be real, and is an integer if that one is.
+        ending = "1" if value.strip(b"-").isdigit() else "1.5"
+        stand_in = _Written(f"{str(int(digest, 16))[:_NUMBER_CHARS]}{ending}".encode())
+    outsized[_written(stand_in)] = written
+    return stand_in
 
 
-def _quoted(text: str, limit: int) -> str:
-    if len(text) <= limit:
-        return json.dumps(text)
-    digest = hashlib.sha256(text.encode(errors="surrogatepass")).hexdigest()
-    return json.dumps(text[: limit - len(digest)] + digest)
+def _written(value: object) -> str:
+    """Compact JSON with sorted keys. As in Spark, half of a surrogate pair becomes a question mark."""
+    return "".join(_tokens(value)).encode(errors="replace").decode()
 
 
 def _tokens(value: object) -> Iterator[str]:
-    """A value in prefix order, with keys sorted and numbers by value."""
-    pending = [value]
+    pending, comma, colon = [value], _Written(b","), _Written(b":")
     while pending:
         match value := pending.pop():
             case dict():
-                yield f"object {json.dumps(sorted(value))}"
-                pending += (value[key] for key in sorted(value))
+                members = [part for key in sorted(value) for part in (comma, key, colon, value[key])]
+                pending += reversed([_Written(b"{"), *members[1:], _Written(b"}")])
             case list():
-                yield f"list {len(value)}"
-                pending += value
-            case _Number():
-                yield str(_BY_VALUE.create_decimal(value.decode()).normalize(_BY_VALUE) or 0)
+                items = [part for item in value for part in (comma, item)]
+                pending += reversed([_Written(b"["), *items[1:], _Written(b"]")])
+            case _Written():
+                yield value.decode()
             case _:
-                yield json.dumps(value)
+                yield json.dumps(value, ensure_ascii=False)
 
 
 def _unique(pairs: list[tuple[str, object]]) -> dict[str, object]:

@@ -1,4 +1,7 @@
-"""Strict JSON on Spark's variant type: no coercion between types, and null is not absence."""
+"""Strict JSON on Spark's variant type: no coercion between types, and null is not absence.
+
+Functions that give a name, a string or JSON text give it whole, from the column `outsized` that `with_document` adds.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +9,15 @@ from collections.abc import Iterable
 
 from tallygate.functions.sql import let, literal
 
-_STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
+STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"?'
+
+_STRING_NUMBER_OR_REST = literal(STRING_TOKEN + '|[-0-9][-+.0-9eE]*+|[^"0-9-]++')
+# At most a million characters of a string, never ending inside an escape or between the halves of an escaped pair.
+_STRING_PIECE = literal(r"(?i)(?:[^\\]{1,1000}+|\\ud[89ab]..\\ud[c-f]..|\\u....|\\.){1,1000}+")
 
 
 def readable_json(text: str) -> str:
-    """`text` as a variant if it is exactly one standard JSON value, else null. For deep texts see `deep_json`.
+    """`text` as a variant if it is exactly one standard JSON value, else null. For any size see `deep_json`.
 
     Spark rejects repeated keys and NaN but ignores trailing text. The value is therefore parsed as
     the first item of a list whose second item, a hash of `text`, cannot occur in `text` itself.
@@ -30,6 +37,11 @@ def object_at(document: str, path: str = "") -> str:
     return value_at(document, path, "map<string, variant>")
 
 
+def members_at(document: str, path: str = "") -> str:
+    """`object_at` for a reader of the names, which may be of any length."""
+    return f"transform_keys({object_at(document, path)}, (name, value) -> {_whole('name')})"
+
+
 def list_at(document: str, path: str = "") -> str:
     """The items of the list under `path`; null for any other value."""
     return value_at(document, path, "array<variant>")
@@ -40,20 +52,32 @@ def is_string(value: str) -> str:
     return f"(schema_of_variant({value}) = 'STRING')"
 
 
+def text_of(value: str) -> str:
+    """The text of a variant that is a JSON string."""
+    return _whole(f"string({value})")
+
+
+def json_text(value: str) -> str:
+    """A variant as compact JSON text, with the keys of each object in a fixed order."""
+    tokens = f"regexp_extract_all(to_json({value}), {_STRING_NUMBER_OR_REST}, 0)"
+    restored = f"array_join(transform({tokens}, token -> {_whole('token')}), '')"
+    return f"if(outsized IS NULL, to_json({value}), {restored})"
+
+
 def string_at(document: str, path: str) -> str:
     """The JSON string under `path`; null for any other value."""
-    return f"CASE WHEN {is_string(value_at(document, path))} THEN {value_at(document, path, 'string')} END"
+    return f"CASE WHEN {is_string(value_at(document, path))} THEN {_whole(value_at(document, path, 'string'))} END"
 
 
 def strings_at(document: str, paths: Iterable[str]) -> str:
     """`string_at` for many paths at once, as an array."""
     values = ", ".join(value_at(document, path) for path in paths)
-    return f"transform(array({values}), value -> CASE WHEN {is_string('value')} THEN string(value) END)"
+    return f"transform(array({values}), value -> CASE WHEN {is_string('value')} THEN {text_of('value')} END)"
 
 
-def is_exactly(document: str, path: str, json_text: str) -> str:
+def is_exactly(document: str, path: str, constant: str) -> str:
     """Whether the value under `path` is this JSON constant, in type as well as in value."""
-    return f"(to_json({value_at(document, path)}) = {literal(json_text)})"
+    return f"(to_json({value_at(document, path)}) = {literal(constant)})"
 
 
 def json_type(value: str) -> str:
@@ -67,15 +91,21 @@ def json_type(value: str) -> str:
 
 def comparable(value: str) -> str:
     """Text that is equal exactly for equal JSON values: keys in any order, numbers by value."""
-    tokens = f"regexp_extract_all(to_json({value}), {literal(_STRING_TOKEN + '|[-0-9][-+.0-9E]*+|[^"0-9-]++')}, 0)"
-    number = "concat_ws('~', string(try_cast(token AS decimal(38,18))), string(try_cast(token AS double) + 0))"
-    return f"array_join(transform({tokens}, token -> if(token RLIKE '^[-0-9]', {number}, token)), '')"
+    tokens = f"regexp_extract_all({json_text(value)}, {_STRING_NUMBER_OR_REST}, 0)"
+    return f"array_join(transform({tokens}, token -> if(token RLIKE '^[-0-9]', {_by_value('token')}, token)), '')"
 
 
 def as_bag(value: str) -> str:
     """A variant as JSON text in which the items of a list are sorted, so that their order does not matter."""
-    items = f"array_join(sort_array(transform({list_at(value)}, item -> to_json(item))), ',')"
-    return f"coalesce(concat('[', {items}, ']'), to_json({value}))"
+    items = f"array_join(sort_array(transform({list_at(value)}, item -> {json_text('item')})), ',')"
+    return f"coalesce(concat('[', {items}, ']'), {json_text(value)})"
+
+
+def unescaped(token: str) -> str:
+    """The text of a quoted JSON string. Escapes are decoded in pieces that Spark's parser takes."""
+    body = f"substring({token}, 2, length({token}) - 2)"
+    pieces = f"""concat('["', array_join(regexp_extract_all({body}, {_STRING_PIECE}, 0), '","'), '"]')"""
+    return rf"if(contains({token}, '\\'), array_join(from_json({pieces}, 'array<string>'), ''), {body})"
 
 
 def names_and_strings(text: str) -> str:
@@ -83,11 +113,22 @@ def names_and_strings(text: str) -> str:
 
     Outside strings JSON has no quotes, so one flat pass finds them at any depth.
     """
-    tokens = f"regexp_extract_all({text}, {literal(_STRING_TOKEN + r'(?:\s*+:)?')}, 0)"
+    tokens = f"regexp_extract_all({text}, {literal(STRING_TOKEN + r'(?:\s*+:)?')}, 0)"
+    names = r"transform(filter(tokens, token -> endswith(token, ':')), token -> rtrim(': \t\r\n', token))"
+    strings = "filter(tokens, token -> NOT endswith(token, ':'))"
+    decoded = [f"transform({quoted}, token -> {unescaped('token')})" for quoted in (names, strings)]
+    return let("tokens", tokens, f"struct({decoded[0]} AS names, {decoded[1]} AS strings)")
+
+
+def _whole(text: str) -> str:
+    return f"coalesce(try_element_at(outsized, {text}), {text})"
 
-    def decoded(items: str) -> str:
-        return f"from_json(concat('[', array_join({items}, ','), ']'), 'array<string>')"
 
-    names = decoded("transform(filter(tokens, token -> endswith(token, ':')), token -> rtrim(':', token))")
-    strings = decoded("filter(tokens, token -> NOT endswith(token, ':'))")
-    return let("tokens", tokens, f"struct({names} AS names, {strings} AS strings)")
+def _by_value(number: str) -> str:
+    """A JSON number as its sign, its significant digits and the place of their point."""
+    exponent = f"regexp_extract({number} || 'e0', '[eE]([-+0-9]+)')"
+    shift = f"(length(regexp_extract({number}, '([0-9]+)')) + length(ltrim('0', digits)) - length(digits))"
+    point = f"coalesce(string(try_cast({exponent} AS decimal(37,0)) + {shift}), {exponent} || '+' || {shift})"
+    scientific = f"concat(regexp_extract({number}, '(-?)'), btrim(digits, '0'), 'e', {point})"
+    digits = f"regexp_replace({number}, '[-.]|[eE].*', '')"
+    return let("digits", digits, f"if(btrim(digits, '0') = '', '0', {scientific})")

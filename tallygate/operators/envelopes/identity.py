@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from tallygate.functions.deep_json import with_document
 from tallygate.functions.digests import fingerprint
-from tallygate.functions.json import as_bag, is_exactly, object_at, string_at, strings_at, value_at
-from tallygate.functions.sql import first_match, holds, labels_where, named
+from tallygate.functions.json import as_bag, is_exactly, json_text, members_at, string_at, strings_at, value_at
+from tallygate.functions.sql import first_match, holds, labels_where, let, named
 from tallygate.operators.distributed.joins import skew_join
 from tallygate.operators.distributed.ordering import Earlier, look_back
 from tallygate.session import materialize
@@ -52,14 +52,22 @@ BOUND_FIELDS = {
 HASHED_FIELDS = {"target_identifier_hash": "target.identifier", "tenant_assertion_hash": "tenant_assertion.assertion"}
 
 
+def plan_fingerprint() -> str:
+    """The fingerprint of the plan in a request's `document`, in which the order of keys does not matter."""
+    values = ", ".join(value_at("document", path) for path in PLAN_VALUES)
+    sections = (
+        f"transform_values({members_at('document', section)}, (name, value) -> {as_bag('value')})"
+        for section in PLAN_SECTIONS
+    )
+    texts = (f"texts[{place}]" for place in range(len(PLAN_VALUES)))
+    whole = f"transform(array({values}), value -> {json_text('value')})"
+    return let("texts", whole, fingerprint("request-plan/1", *texts, *sections))
+
+
 def plan_fingerprints(validated: DataFrame) -> DataFrame:
     """A fingerprint of the plan of each valid request, and the first request with the same plan."""
-    # A variant keeps the keys of an object sorted, so their order in the request does not matter.
-    values = [f"to_json({value_at('document', path)})" for path in PLAN_VALUES]
-    for section in PLAN_SECTIONS:
-        values.append(f"transform_values({object_at('document', section)}, (name, value) -> {as_bag('value')})")
     planned = validated.where("valid AND mode <> 'verify_only'").selectExpr(
-        "message_id", f"{fingerprint('request-plan/1', *values)} AS fingerprint"
+        "message_id", f"{plan_fingerprint()} AS fingerprint"
     )
     plans = materialize(planned.distinct())
     firsts = plans.groupBy("fingerprint").agg(*named(first_message_id="min(message_id)"))
@@ -72,7 +80,7 @@ def repeated_writes(validated: DataFrame) -> DataFrame:
     Repeats are flagged and kept, because disable, enable, disable repeats a key legitimately.
     """
     value = """try_variant_get(document, concat('$["', replace(path, '.', '"]["'), '"]'))"""
-    values = f"transform(idempotency_key_fields, path -> coalesce(to_json({value}), 'null'))"
+    values = f"transform(idempotency_key_fields, path -> coalesce({json_text(value)}, 'null'))"
     key = fingerprint("idempotency", "operation", values)
     writes = validated.where("valid AND mode = 'execute_explicit'").selectExpr(
         *LOG_ORDER, "operation", "duplicate_behavior", f"{key} AS idempotency_key"
@@ -109,7 +117,8 @@ def read_messages(log: DataFrame) -> DataFrame:
         {string_at("document", "result.correlation_id")} AS correlation_id,
         {string_at("document", "result.write_attempted")} AS write_attempted,
         {holds(is_exactly("document", "result.verified", "true"))} AS verified,
-        to_json({value_at("document", "result.observed_state")}) AS observed_state)"""
+        transform(map_entries({members_at("document", "result.observed_state")}),
+            fact -> struct(fact.key AS name, {json_text("fact.value")} AS value)) AS observed_state)"""
     parsed = with_document(log.where("direction IN ('request', 'result')"), "payload")
     messages = parsed.selectExpr(
         *LOG_ORDER,

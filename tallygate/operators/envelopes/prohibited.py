@@ -2,77 +2,34 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from tallygate.functions.deep_json import parse
 from tallygate.functions.json import names_and_strings
 from tallygate.functions.secrets import is_oversized, is_secret_name, is_secret_value, may_hold_secrets
-from tallygate.functions.sql import evaluate_once, let
-
-# Task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tallygate.functions.sql import evaluate_once, labels_where, let
+from tallygate.operators.envelopes.tokens import marked_paths, token_rows
 
-_LOCATED = pa.schema({"message_id": pa.int64(), "path": pa.string(), "finding": pa.string()})
+# Each kind of finding, as a condition on a `name` or on the `text` of a string.
+_FINDINGS = {
+    "name": is_secret_name("name"),
+    "oversized": is_oversized("text"),
+    "value": f"NOT {is_oversized('text')} AND {is_secret_value('text')}",
+}
 
 
 def finding_kinds(payload: str) -> str:
     """Which of `name`, `oversized` and `value` occur anywhere in readable JSON text."""
-    return f"map_keys({_offenders(payload)})"
+    occurring = {kind: f"exists(found.strings, text -> {condition})" for kind, condition in _FINDINGS.items()}
+    occurring["name"] = f"exists(found.names, name -> {_FINDINGS['name']})"
+    searched = let("found", names_and_strings(payload), labels_where(occurring))
+    return f"if({may_hold_secrets(payload)}, {searched}, array())"
 
 
 def locate_findings(messages: DataFrame) -> DataFrame:
-    """`(message_id, path, finding)` for every finding in a readable payload, at any depth.
+    """`(message_id, path, finding)` for every finding in a readable payload, at any depth and length.
 
-    Spark decides which keys and strings are prohibited. Only the few messages that have one are then
-    walked in Python to spell out its path, which avoids a stage for every level of nesting.
+    Only the messages that have a finding are shuffled and cut into tokens.
     """
-    flagged = evaluate_once(messages.select("message_id", "payload"), offenders=_offenders("payload"))
-    located = flagged.where("size(offenders) > 0").mapInArrow(_locate, "message_id bigint, path string, finding string")
-    return located.distinct()
-
-
-def _offenders(payload: str) -> str:
-    """A map from each kind of finding that occurs to the keys or strings that cause it."""
-    by_kind = f"""map(
-        'name', filter(found.names, name -> {is_secret_name("name")}),
-        'oversized', filter(found.strings, text -> {is_oversized("text")}),
-        'value', filter(found.strings, text -> NOT {is_oversized("text")} AND {is_secret_value("text")}))"""
-    occurring = f"map_filter({by_kind}, (kind, texts) -> size(texts) > 0)"
-    searched = let("found", names_and_strings(payload), occurring)
-    return f"if({may_hold_secrets(payload)}, {searched}, map())"
-
-
-def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        located = [
-            {"message_id": message["message_id"], "path": path, "finding": finding}
-            for message in batch.to_pylist()
-            for path, finding in _walk(parse(message["payload"]), dict(message["offenders"]))
-        ]
-        yield pa.RecordBatch.from_pylist(located, _LOCATED)
-
-
-def _walk(document: object, offenders: dict[str, list[str]]) -> Iterator[tuple[str, str]]:
-    names = set(offenders.pop("name", ()))
-    strings = {text: finding for finding, texts in offenders.items() for text in texts}
-    pending = [("$", document)]
-    while pending:
-        path, value = pending.pop()
-        if isinstance(value, dict):
-            members = [(_as_spark_reads(key), item) for key, item in value.items()]
-            yield from ((f"{path}.{key}", "name") for key, _ in members if key in names)
-            pending += ((f"{path}.{key}", item) for key, item in members)
-        elif isinstance(value, list):
-            pending += ((f"{path}[{place}]", item) for place, item in enumerate(value))
-        elif isinstance(value, str) and (finding := strings.get(_as_spark_reads(value))):
-            yield path, finding
-
-
-def _as_spark_reads(text: str) -> str:
-    """JSON may escape half of a surrogate pair, which becomes a question mark in UTF-8."""
-    return text.encode(errors="replace").decode()
+    tokens = token_rows(messages.where(f"size({finding_kinds('payload')}) > 0"))
+    marked = evaluate_once(tokens, marks=labels_where(_FINDINGS)).drop("text")
+    return marked_paths(marked).selectExpr("message_id", "path", "explode(marks) AS finding").distinct()

@@ -7,7 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallygate.functions.deep_json import with_document
-from tallygate.functions.json import comparable, is_exactly, list_at, object_at, string_at, value_at
+from tallygate.functions.json import (
+    comparable,
+    is_exactly,
+    json_text,
+    list_at,
+    members_at,
+    object_at,
+    string_at,
+    text_of,
+    value_at,
+)
 from tallygate.functions.sql import evaluate_once, failed_checks, first_match, literal, named
 from tallygate.functions.text import full_match
 from tallygate.operators.distributed.joins import skew_join
@@ -54,7 +64,7 @@ def check_registries(snapshots: DataFrame) -> DataFrame:
         otherwise=VALID,
     )
     parsed = with_document(snapshots, "registry")
-    parsed = parsed.selectExpr("*", f"{object_at('document', 'operations')} AS declared")
+    parsed = parsed.selectExpr("*", f"{members_at('document', 'operations')} AS declared")
     return evaluate_once(parsed, problems=problems).selectExpr(
         "* EXCEPT (registry, document, declared)",
         f"{code} AS code",
@@ -67,12 +77,12 @@ def operations(checked: DataFrame) -> DataFrame:
     """One row per operation of each valid registry, with a contract for each constrained section."""
     texts = ("status", "target_type", "target_lifecycle", "duplicate_behavior")
     lists = ("supplied_risk_levels", "idempotency_key_fields")
-    return checked.selectExpr("snapshot_id", "explode(definitions) AS (operation, definition)").selectExpr(
+    return checked.selectExpr("*", "explode(definitions) AS (operation, definition)").selectExpr(
         "snapshot_id",
         "operation",
         f"{is_exactly('definition', 'implemented', 'true')} AS implemented",
         *(f"{string_at('definition', name)} AS {name}" for name in texts),
-        *(f"{value_at('definition', name, 'array<string>')} AS {name}" for name in lists),
+        *(f"{_texts(name)} AS {name}" for name in lists),
         *(f"{_contract(schema)} AS {section}_contract" for section, schema in SECTION_SCHEMAS.items()),
     )
 
@@ -115,8 +125,8 @@ def drift(snapshots: DataFrame) -> DataFrame:
     parsed = with_document(snapshots, "registry")
     entry_maps = {
         "tool": "map_from_entries(transform(array_distinct(array_compact(tools)), tool -> struct(tool, '')))",
-        "operation": _comparable_members(object_at("document", "operations")),
-        "flag": _comparable_members(f"map_filter({object_at('document')}, (name, value) -> name <> 'operations')"),
+        "operation": _comparable_members(members_at("document", "operations")),
+        "flag": _comparable_members(f"map_filter({members_at('document')}, (name, value) -> name <> 'operations')"),
     }
     kinds = ", ".join(f"'{kind}', coalesce({entries}, map())" for kind, entries in entry_maps.items())
     contents = materialize(
@@ -147,15 +157,19 @@ def _operation_problems(name: str, definition: str) -> str:
     return f"if({object_at(definition)} IS NULL, {no_object}, {failed_checks(well_named | checks)})"
 
 
+def _texts(path: str) -> str:
+    return f"transform({list_at('definition', path)}, item -> {text_of('item')})"
+
+
 def _contract(schema: str) -> str:
     rule = f"""struct(
         {string_at("spec", "type")} AS type,
-        to_json({value_at("spec", "const")}) AS const,
-        transform({list_at("spec", "enum")}, choice -> to_json(choice)) AS enum,
+        {json_text(value_at("spec", "const"))} AS const,
+        transform({list_at("spec", "enum")}, choice -> {json_text("choice")}) AS enum,
         coalesce({value_at("spec", "maxLength", "bigint")}, {DEFAULT_MAX_LENGTH}) AS max_length,
         {string_at("spec", "pattern")} AS pattern,
         coalesce({value_at("spec", "maxItems", "bigint")}, {DEFAULT_MAX_ITEMS}) AS max_items)"""
-    required = value_at("definition", f"{schema}.required", "array<string>")
-    properties = object_at("definition", f"{schema}.properties")
+    required = _texts(f"{schema}.required")
+    properties = members_at("definition", f"{schema}.properties")
     return f"""struct(coalesce(array_compact({required}), array()) AS required,
         transform_values({properties}, (field, spec) -> {rule}) AS properties)"""

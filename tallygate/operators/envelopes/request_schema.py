@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from tallygate.functions.json import is_string, object_at, string_at
+from tallygate.functions.json import is_string, object_at, string_at, text_of
 from tallygate.functions.sql import failed_checks, fails, labels_where, let, literal, one_of, switch
 from tallygate.functions.text import full_match
 from tallygate.operators.envelopes.registry import CANONICAL_NAME
@@ -26,7 +26,7 @@ class Rule(NamedTuple):
 
 
 def _text_rule(expected: str, test: Callable[[str], str]) -> Rule:
-    return Rule(expected, lambda value: f"{is_string(value)} AND {test(f'string({value})')}")
+    return Rule(expected, lambda value: f"{is_string(value)} AND {test(text_of(value))}")
 
 
 def _matching(expected: str, pattern: str) -> Rule:

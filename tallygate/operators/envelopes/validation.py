@@ -10,7 +10,17 @@ from pyspark.sql import DataFrame
 
 from tallygate.functions.dates import zoned_instant
 from tallygate.functions.deep_json import with_document
-from tallygate.functions.json import as_bag, is_string, json_type, list_at, object_at, string_at
+from tallygate.functions.json import (
+    as_bag,
+    is_string,
+    json_text,
+    json_type,
+    list_at,
+    members_at,
+    object_at,
+    string_at,
+    text_of,
+)
 from tallygate.functions.sql import evaluate_once, fails, first_match, labels_where, let, literal
 from tallygate.functions.text import full_match
 from tallygate.operators.distributed.joins import skew_join
@@ -34,13 +44,12 @@ def validate(log: DataFrame, baseline: Baseline) -> DataFrame:
     content_errors = f"transform({finding_kinds('payload')}, kind -> 'request holds prohibited content: ' || kind)"
     right_size = f"length(payload) BETWEEN {MIN_REQUEST_LENGTH} AND {MAX_REQUEST_LENGTH}"
     flaws = f"array_distinct(concat({schema_errors()}, {field_errors}, {content_errors}))"
-    requests = evaluate_once(
-        _parse(log, baseline), flaws=f"CASE WHEN members IS NOT NULL AND {right_size} THEN {flaws} END"
-    )
+    parsed = _parse(log, baseline, f"CASE WHEN {right_size} THEN payload END")
+    requests = evaluate_once(parsed, flaws=f"CASE WHEN members IS NOT NULL THEN {flaws} END")
 
     # (code, condition, errors); the first condition that holds decides.
     refusals = (
-        (INVALID, f"document IS NULL OR NOT {right_size}", "array('request is not one JSON value of an allowed size')"),
+        (INVALID, "document IS NULL", "array('request is not one JSON value of an allowed size')"),
         (baseline.code, literal(baseline.code != VALID), "array('the operation registry cannot be used')"),
         (INVALID, "members IS NULL", "array('request is not a JSON object')"),
         (
@@ -71,14 +80,14 @@ def advisories(validated: DataFrame) -> DataFrame:
     """`(message_id, field, advisory)` for what is doubtful in a valid request but does not change its verdict."""
 
     def flagged(section: str, advisory: str, condition: str) -> str:
-        fields = f"map_keys(map_filter({object_at('document', section)}, (name, value) -> {condition}))"
+        fields = f"map_keys(map_filter({members_at('document', section)}, (name, value) -> {condition}))"
         return f"transform(coalesce({fields}, array()), name -> ('{section}.' || name, '{advisory}'))"
 
     def unlisted(section: str) -> str:
         choices = f"try_element_at({section}_contract.properties, name).enum"
-        return flagged(section, "not_a_listed_choice", f"NOT array_contains({choices}, to_json(value))")
+        return flagged(section, "not_a_listed_choice", f"NOT array_contains({choices}, {json_text('value')})")
 
-    parameter = f"try_element_at({object_at('document', 'parameters')}, name)"
+    parameter = f"try_element_at({members_at('document', 'parameters')}, name)"
     contradicted = flagged("intended_state", "contradicts_parameter", f"{as_bag('value')} <> {as_bag(parameter)}")
     approved_at = string_at("document", "approval.approved_at")
     undated = f"""if({approved_at} IS NOT NULL AND {zoned_instant(approved_at)} IS NULL,
@@ -87,8 +96,8 @@ def advisories(validated: DataFrame) -> DataFrame:
     return validated.where("valid").selectExpr("message_id", f"inline(concat({found})) AS (field, advisory)").distinct()
 
 
-def _parse(log: DataFrame, baseline: Baseline) -> DataFrame:
-    requests = with_document(log.where("direction = 'request'"), "payload")
+def _parse(log: DataFrame, baseline: Baseline, text: str = "payload") -> DataFrame:
+    requests = with_document(log.where("direction = 'request'"), text)
     requests = evaluate_once(
         requests,
         members=object_at("document"),
@@ -120,17 +129,17 @@ def _section_violations(section: str) -> str:
         flatten(transform(map_entries(given),
             member -> transform({broken}, name -> {violation("member.key", "name")}))))"""
     no_object = violation("''", "'not_object'")
-    return let("given", object_at("document", section), f"if(given IS NULL, array({no_object}), {in_object})")
+    return let("given", members_at("document", section), f"if(given IS NULL, array({no_object}), {in_object})")
 
 
 def _broken_rules(value: str, rule: str) -> str:
     """The rules that one given field breaks. A wrong type hides the others; `enum` is advisory."""
     is_text, is_list = f"{rule}.type = 'string'", f"{rule}.type = 'array'"
     # A pattern that does not compile gives null here, and so matches nothing.
-    fits_pattern = rf"regexp_instr(string({value}), concat('\\A(?:', {rule}.pattern, ')\\z')) = 1"
+    fits_pattern = rf"regexp_instr({text_of(value)}, concat('\\A(?:', {rule}.pattern, ')\\z')) = 1"
     broken = {
-        "const": f"{rule}.const <> to_json({value})",
-        "length": f"{is_text} AND length(string({value})) > {rule}.max_length",
+        "const": f"{rule}.const <> {json_text(value)}",
+        "length": f"{is_text} AND length({text_of(value)}) > {rule}.max_length",
         "pattern": f"{is_text} AND {rule}.pattern IS NOT NULL AND {fails(fits_pattern)}",
         "max_items": f"{is_list} AND size({list_at(value)}) > {rule}.max_items",
         "item_type": f"{is_list} AND exists({list_at(value)}, item -> item IS NULL OR NOT {is_string('item')})",

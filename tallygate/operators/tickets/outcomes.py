@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallygate.functions.json import names_and_strings, object_at
+from tallygate.functions.json import names_and_strings
 from tallygate.functions.secrets import is_secret_name, is_secret_value
 from tallygate.functions.sql import fails, first_match, holds, let, named
 from tallygate.operators.distributed.joins import skew_join
@@ -102,7 +102,7 @@ def dispositions(tickets: DataFrame, bound_results: DataFrame) -> DataFrame:
         .agg(*named(result=f"max(struct({', '.join(LOG_ORDER)}, status, claims))"))
         .selectExpr("ticket_id", "result.message_id", "result.logged_at", "result.status AS binding", "result.claims")
     )
-    is_proven = """claims.status = 'verified_success' AND claims.verified AND startswith(claims.observed_state, '{"')"""
+    is_proven = "claims.status = 'verified_success' AND claims.verified AND size(claims.observed_state) > 0"
     disposition = first_match(
         ("ignore", "NOT in_scope"),
         ("pending", "message_id IS NULL"),
@@ -185,13 +185,11 @@ def govern(
     )
 
 
-def _safe_state(state: str) -> str:
-    """An observed state as `name=value` pairs, withholding every value that is or sits under a secret."""
-    value = "to_json(fact.value)"
-    secret_name = f"exists(found.names, name -> {is_secret_name('name')})"
+def _safe_state(facts: str) -> str:
+    """An observed state as `name=value` pairs, withholding every value that is, holds or sits under a secret."""
+    secret_name = f"exists(found.names, name -> {is_secret_name('name')} OR {is_secret_value('name')})"
     secret_value = f"exists(found.strings, text -> {is_secret_value('text')})"
-    holds_secret = let("found", names_and_strings(value), f"{secret_name} OR {secret_value}")
-    is_unsafe = f"{value} NOT IN ('true', 'false') AND ({is_secret_name('fact.key')} OR {holds_secret})"
-    facts = f"map_entries({object_at(f'try_parse_json({state})')})"
-    pair = f"concat({shown('fact.key')}, '=', if({is_unsafe}, '{WITHHELD}', {value}))"
+    holds_secret = let("found", names_and_strings("fact.value"), f"{secret_name} OR {secret_value}")
+    is_safe = f"fact.value IN ('true', 'false') OR NOT ({is_secret_name('fact.name')} OR {holds_secret})"
+    pair = f"concat({shown('fact.name')}, '=', if({is_safe}, fact.value, '{WITHHELD}'))"
     return f"array_join(transform({facts}, fact -> {pair}), ', ')"

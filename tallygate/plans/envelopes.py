@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.operators.distributed.sizing import spread
-from tallygate.operators.envelopes import identity, prohibited, registry, validation
-from tallygate.session import materialize
+from tallygate.operators.envelopes import chains, identity, prohibited, registry, tokens, validation
+from tallygate.session import concurrently, materialize
 from tallygate.sinks.tables import Outputs
 from tallygate.sources.tables import read_table
 
@@ -52,6 +52,11 @@ def scan_prohibited_content(spark: SparkSession, data_dir: str) -> DataFrame:
     return prohibited.locate_findings(_log(spark, data_dir))
 
 
+def measure_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the depth and the longest name and string of every message, to show what parsers must cope with."""
+    return tokens.payload_sizes(_log(spark, data_dir))
+
+
 def fingerprint_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each requested change a fingerprint that changes exactly when its plan does."""
     return identity.plan_fingerprints(validation.validate(*_log_and_baseline(spark, data_dir)))
@@ -67,6 +72,16 @@ def check_result_binding(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.binding_report(identity.read_messages(_log(spark, data_dir)))
 
 
+def audit_request_chains(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Follow each change from planning to verification, and store where a step was skipped or something swapped."""
+    linked, messages = concurrently(
+        spark,
+        lambda: chains.link_requests(validation.validate(*_log_and_baseline(spark, data_dir))),
+        lambda: identity.read_messages(_log(spark, data_dir)),
+    )
+    return Outputs(spark, out_dir).save("chain_findings", chains.audit_chains(linked, identity.bind_results(messages)))
+
+
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "envelope_log"))
 

@@ -2,12 +2,18 @@
 
 import json
 
+import pyarrow as pa
 import pytest
+from hypothesis import HealthCheck, Phase, given, settings
+from hypothesis import strategies as st
 
+from tallygate.functions import deep_json
+from tallygate.functions.json import json_text
+from tallygate.operators.envelopes import prohibited
 from tallygate.plans import change_control, envelopes
 from tallygate.streaming.envelopes import validate_envelopes_stream
-from tests.support import messages
-from tests.support.data import Dataset, by, tuples
+from tests.support import messages, naive_validator
+from tests.support.data import Dataset, by, frame, tuples
 from tests.support.tickets import ticket
 
 DEPTHS = (5, 1100, 10_000)
@@ -79,3 +85,90 @@ def test_deep_values_are_still_compared_by_value(spark, tmp_path):
     snapshots = [messages.snapshot(n, nested({"remark": "DEEP"}, 2000, core)) for n, core in enumerate(cores)]
     drift = envelopes.registry_drift(spark, Dataset.write(tmp_path, registry_snapshots=snapshots).dir)
     assert by("snapshot_id", drift, "drift") == {2: "changed"}
+
+
+def test_numbers_of_any_length_are_compared_by_value_and_keep_their_type(spark, tmp_path):
+    big = "1" + "0" * 60
+    numbers = [big, "1e60", f"0.{big}E+61", big[:-1] + "1", "-1e60", "1e999"]
+    limited = messages.REGISTRY | {"limit": "DEEP"}
+    snapshots = [messages.snapshot(n, nested(limited, 0, number)) for n, number in enumerate(numbers)]
+    asked = messages.request(parameters={"evidence": "ref-1", "seats": "DEEP"})
+    log = [messages.message(n, nested(asked, 0, number)) for n, number in enumerate(numbers)]
+    data = Dataset.write(tmp_path, registry_snapshots=snapshots, envelope_log=log).dir
+    assert by("snapshot_id", envelopes.registry_drift(spark, data), "drift") == dict.fromkeys([3, 4, 5], "changed")
+    assert by("message_id", envelopes.contract_violations(spark, data), "rule") == dict.fromkeys([1, 2, 4, 5], "type")
+
+
+def test_closing_notes_withhold_the_secret_and_show_the_facts_at_any_size(spark, tmp_path):
+    # The passwords and the token are made up.
+    long_text, deep_fact = "é\n" * 10_000_001, "[" * 250 + '{"a":1,"b":"x"}' + "]" * 250
+    shown = {json.dumps({name: "hunter2"}): f"{name}=[withheld]" for name in ("password", "k" * 30_000 + "password")}
+    shown[nested({"a": "DEEP"}, 250, '{"b": "x", "a": 1}')] = f"a={deep_fact}"
+    shown[nested({"a": "DEEP", "b": None}, 250, '{"password": "hunter2"}')] = "a=[withheld], b=null"
+    shown[json.dumps({"a": long_text}, ensure_ascii=False)] = f"a={json.dumps(long_text, ensure_ascii=False)}"
+    shown[json.dumps({"a": ["s" * 20_000_001, "Bearer hunter2"]})] = "a=[withheld]"
+    log = []
+    for n, state in enumerate(shown):
+        asked = messages.request("verify_explicit", request_id=f"req-{n}")
+        answer = nested(messages.result(asked, observed_state="DEEP"), 0, state)
+        log += [messages.message(2 * n, asked), messages.message(2 * n + 1, answer, "result", ticket_id=n)]
+    data = Dataset.write(tmp_path, envelope_log=log, tickets=list(map(ticket, range(len(shown)))))
+    notes = by("ticket_id", change_control.close_out_tickets(spark, data.dir), "note")
+    assert [f"Observed state: {facts}\n" in notes[n] for n, facts in enumerate(shown.values())] == [True] * len(shown)
+
+
+def test_a_long_string_or_name_hides_no_other_finding(spark):
+    fillers = ["x" * 5000, "x" * 20_000_001, "\t🙂" * 1_500_000]
+    log = [messages.message(n, json.dumps({"a": filler, "b": ["Bearer x"]})) for n, filler in enumerate(fillers)]
+    name = '🙂"' * 600_000 + "Token"
+    log.append(messages.message(9, json.dumps([0, {name: 1}])))
+    expected = [(n, *finding) for n in range(3) for finding in (("$.a", "oversized"), ("$.b[0]", "value"))]
+    found = tuples(prohibited.locate_findings(frame(spark, "envelope_log", *log)))
+    assert found[:-1] == expected and (found[-1] == (9, f"$[1].{name}", "name")) is True
+
+
+def test_long_names_come_back_whole_and_long_strings_are_judged_whole(spark, tmp_path):
+    declared, unknown, digits = "d" * 60_000, "u" * 30_000, "ref-" + "1" * 40_000
+    registry = json.loads(json.dumps(messages.REGISTRY))
+    schema = registry["operations"]["disable_user"]["parameter_schema"]
+    schema["required"] = [declared]
+    schema["properties"][declared] = schema["properties"]["evidence"] | {"maxLength": 40_005}
+    sent = [{declared: digits}, {declared: digits + "x"}, {declared: digits + "11"}, {unknown: 1}]
+    data = Dataset.write(
+        tmp_path,
+        envelope_log=[messages.message(n, messages.request(parameters=own)) for n, own in enumerate(sent)],
+        registry_snapshots=[messages.snapshot(0, registry), messages.snapshot(1, registry | {unknown: 1})],
+    )
+    assert tuples(envelopes.contract_violations(spark, data.dir), "message_id", "field", "rule") == [
+        (1, declared, "pattern"), (2, declared, "length"), (3, declared, "required"), (3, unknown, "unknown"),
+    ]
+    assert tuples(envelopes.registry_drift(spark, data.dir), "name", "drift") == [(unknown, "extra")]
+
+
+TEXTS = st.sampled_from(["", "token", "Bearer x", '"]:{,\\', "outsized:" + "0" * 64]) | st.text()
+VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | TEXTS,
+    lambda inner: st.lists(inner) | st.dictionaries(TEXTS, inner),
+)
+
+
+@settings(
+    max_examples=3, deadline=None, phases=[Phase.generate], derandomize=True, suppress_health_check=list(HealthCheck)
+)
+@given(values=st.lists(VALUES, min_size=40))
+def test_any_value_survives_being_taken_apart_and_has_its_paths_found(spark, values):
+    texts = [nested("DEEP", 199, json.dumps(value, indent=1)).ljust(30_000) for value in values]
+    log = frame(spark, "envelope_log", *(messages.message(n, text) for n, text in enumerate(texts)))
+    printed = deep_json.with_document(log, "payload").selectExpr("message_id", f"{json_text('document')} AS text")
+    assert [json.loads(text) for _, text in tuples(printed)] == list(map(json.loads, texts))
+    expected = {(n, *found) for n, text in enumerate(texts) for found in naive_validator.findings(json.loads(text))}
+    assert set(tuples(prohibited.locate_findings(log))) == expected
+
+
+def test_ordinary_messages_never_reach_python(spark, monkeypatch):
+    def refuse(texts: pa.Array) -> pa.Array:
+        raise AssertionError(f"{len(texts)} texts were sent to Python")
+
+    monkeypatch.setattr(deep_json, "_take_apart", refuse)
+    log = frame(spark, "envelope_log", messages.message(1, messages.request()), messages.message(2, None))
+    assert deep_json.with_document(log, "payload").where("document IS NOT NULL").count() == 1
