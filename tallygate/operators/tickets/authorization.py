@@ -43,6 +43,9 @@ GATE_CODES = (
     "TENANT_MISMATCH",
     "GENERIC_EXECUTE_NOT_PRODUCTION_PATH",
 )
+# The gates that a recorded `checklist` does not show to be true, and the code of the first of these `failed_gates`.
+_FAILED_GATES = f"filter(sequence(1, {len(GATE_CODES)}), gate -> {fails('get(checklist.gates, gate - 1)')})"
+_FIRST_GATE_CODE = f"get({literal(GATE_CODES)}, get(failed_gates, 0) - 1)"
 
 
 def judge_approvals(events: DataFrame, tickets: DataFrame, tenant_map: DataFrame) -> DataFrame:
@@ -150,17 +153,23 @@ def authorize_as_of_use(
     """Like `authorize`, but by what held when each claim was used: the journal so far and the `write_windows`.
 
     Later plans, today's ticket status and today's directory say nothing about a past write and are not consulted.
+    The ticket, tenant and target gates are taken from the last checklist that was recorded before the use.
     """
     plans = distinct_events(events, "plan").selectExpr("ticket_id", *JOURNAL_ORDER, "fingerprint", "planned.operation")
     plans = look_back(plans, ["ticket_id"], JOURNAL_ORDER, previous=Earlier("max", event("fingerprint"))).selectExpr(
         "* EXCEPT (fingerprint, previous)", f"{fails('fingerprint = previous.fingerprint')} AS is_change"
     )
+    checklists = distinct_events(events, "gates").selectExpr(
+        "ticket_id", *JOURNAL_ORDER, "gates", "true AS is_checklist", "false AS is_change"
+    )
+    context = plans.drop("operation").unionByName(checklists, allowMissingColumns=True)
     timeline = look_back(
-        plans.drop("operation").unionByName(counted_uses, allowMissingColumns=True),
+        context.unionByName(counted_uses, allowMissingColumns=True),
         ["ticket_id"],
         JOURNAL_ORDER,
         last_change=Earlier("max", event(where="is_change")),
-    )
+        checklist=Earlier("max", event("gates", where="is_checklist")),
+    ).selectExpr("*", f"CASE WHEN checklist IS NOT NULL THEN {_FAILED_GATES} END AS failed_gates")
     approved = plans.selectExpr("event_id AS plan_event_id", "operation", f"{event()} AS approved_plan")
     given = skew_join(approvals.where("verdict IN ('bound', 'superseded')"), approved, "plan_event_id").selectExpr(
         "ticket_id", "event_id AS ref_id", f"{event()} AS approval", "operation", "approved_plan"
@@ -177,6 +186,7 @@ def authorize_as_of_use(
         ("UNSUPPORTED_OPERATION", "was_allowed IS NULL"),
         ("CONCURRENCY_CONFLICT", "size(problems) > 0 OR claim_use > 1"),
     )
+    code = f"coalesce({code}, {_FIRST_GATE_CODE})"
     return uses.join(allowed.selectExpr("event_id", "true AS was_allowed"), "event_id", "left").selectExpr(
         "event_id", "ticket_id", "attempt_id", f"{code} IS NULL AS authorized", f"{code} AS reason_code", "ts"
     )
@@ -206,17 +216,16 @@ def uncovered_writes(events: DataFrame, decisions: DataFrame) -> DataFrame:
 
 def recorded_gates(events: DataFrame) -> DataFrame:
     """Evaluate each ticket's last recorded checklist, and expose writes that were made despite it."""
-    failed = f"filter(sequence(1, {len(GATE_CODES)}), gate -> {fails('get(checklist.gates, gate - 1)')})"
     return (
         events_of(events, "gates", "dispatch")
         .groupBy("ticket_id")
         .agg(*named(checklist=last_event("gates", where="kind = 'gates'"), wrote="bool_or(kind = 'dispatch')"))
-        .selectExpr("*", f"{failed} AS failed_gates")
+        .selectExpr("*", f"{_FAILED_GATES} AS failed_gates")
         .selectExpr(
             "ticket_id",
             "size(failed_gates) = 0 AS passed",
             "failed_gates",
-            f"get({literal(GATE_CODES)}, get(failed_gates, 0) - 1) AS reason_code",
+            f"{_FIRST_GATE_CODE} AS reason_code",
             "wrote AND NOT passed AS wrote_anyway",
         )
     )

@@ -6,9 +6,6 @@ WITH recorded AS (
     SELECT *, [n::INT FOR n IN range(1, 15) IF checklist[n] IS NOT TRUE] AS failed_gates FROM recorded
 )
 SELECT ticket_id, len(failed_gates) = 0 AS passed, failed_gates,
-    ['NOT_M365', 'NOT_SINGLE_OPERATION', 'RITM_NOT_APPROVED', 'ACTION_NOT_APPROVED', 'ACTION_NOT_APPROVED',
-     'PLAN_CHANGED', 'APPROVAL_ALREADY_CONSUMED', 'TENANT_NOT_FOUND', 'AUTOMATION_NOT_ENABLED', 'TARGET_NOT_FOUND',
-     'UNSUPPORTED_OPERATION', 'CONCURRENCY_CONFLICT', 'TENANT_MISMATCH', 'GENERIC_EXECUTE_NOT_PRODUCTION_PATH'
-    ][failed_gates[1]] AS reason_code,
+    (SELECT codes FROM gate_codes)[failed_gates[1]] AS reason_code,
     wrote AND NOT passed AS wrote_anyway
 FROM tested

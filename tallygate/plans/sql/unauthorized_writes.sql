@@ -10,7 +10,9 @@ WITH approvals AS (
       AND (value ->> 'status') IS DISTINCT FROM 'blocked'
 ), dated AS (
     SELECT j.*, (SELECT first(snapshot_id ORDER BY taken_at DESC, snapshot_id DESC) FROM registry_snapshots s
-                 WHERE s.environment = t.environment AND taken_at <= j.ts) AS snapshot_id
+                 WHERE s.environment = t.environment AND taken_at <= j.ts) AS snapshot_id,
+        (SELECT last([n FOR n IN range(1, 15) IF g.gates[n] IS NOT TRUE][1] ORDER BY g.place) FROM ticket_journal g
+         WHERE g.kind = 'gates' AND g.ticket_id = j.ticket_id AND g.place < j.place) AS false_gate
     FROM ticket_journal j LEFT JOIN tickets t USING (ticket_id) WHERE kind = 'consume'
 ), uses AS (
     SELECT u.ticket_id, u.attempt_id, u.place,
@@ -20,7 +22,8 @@ WITH approvals AS (
                           AND (later.fingerprint = a.fingerprint) IS NOT TRUE) THEN 'PLAN_CHANGED'
              WHEN r.approval_use > 1 THEN 'APPROVAL_ALREADY_CONSUMED'
              WHEN allowed.operation IS NULL THEN 'UNSUPPORTED_OPERATION'
-             WHEN NOT c.ok OR r.claim_use > 1 THEN 'CONCURRENCY_CONFLICT' END AS failed_gate
+             WHEN NOT c.ok OR r.claim_use > 1 THEN 'CONCURRENCY_CONFLICT'
+             ELSE (SELECT codes FROM gate_codes)[false_gate] END AS failed_gate
     FROM dated u
     JOIN check_claims c ON c.event_id = u.event_id
     JOIN detect_replays r ON r.event_id = u.event_id
