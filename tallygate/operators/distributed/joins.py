@@ -6,10 +6,11 @@ import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallygate.functions.sql import named
 from tallygate.operators.distributed.sizing import costly_partitions, fan_out, group_rows
-from tallygate.session import materialize
+from tallygate.session import counted
 
 # At most this many ids, or whole rows, are sent to every executor; either takes a few tens of megabytes.
 BROADCAST_IDS = 500_000
@@ -27,12 +28,19 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     sides repeat a key, use `CrowdedKeys`.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    seed = zlib.crc32(" ".join([how, *right.columns]).encode())
-    key_hash = f"xxhash64({seed}, {', '.join(keys)}) AS _key_hash"
+    key_hash = _key_hash(right, keys, how)
     joined = left.selectExpr("*", key_hash).join(right.selectExpr("*", key_hash), ["_key_hash", *keys], how)
     return joined.drop("_key_hash")
 
 
+def filter_join(left: DataFrame, right: DataFrame, keys: Sequence[str], condition: str, how: str) -> DataFrame:
+    """A semi or anti `skew_join` with a further `condition` on the other columns of both sides."""
+    key_hash, on = _key_hash(right, keys, how), ["_key_hash", *keys]
+    renamed = right.selectExpr("*", key_hash).withColumnsRenamed({key: f"_right_{key}" for key in on})
+    same_key = " AND ".join(f"{key} = _right_{key}" for key in on)
+    return left.selectExpr("*", key_hash).join(renamed, F.expr(f"{same_key} AND ({condition})"), how).drop("_key_hash")
+
+
 class CrowdedKeys:
     """The values of `keys` that many of `rows` share, for joins in which both sides repeat a key.
 
@@ -43,8 +51,7 @@ class CrowdedKeys:
         self.keys = list(keys)
         salts = f"int(ceil(count(*) / {fan_out(rows.sparkSession)}))"
         sizes = rows.dropna(subset=self.keys).groupBy(*keys).agg(*named(_salts=salts))
-        crowded = materialize(sizes.where("_salts > 1"))
-        self.count = crowded.count()
+        crowded, self.count = counted(sizes.where("_salts > 1"))
         self._salts = crowded.hint("broadcast") if self.count <= BROADCAST_ROWS else crowded
 
     def among(self, rows: DataFrame) -> DataFrame:
@@ -88,8 +95,8 @@ def broadcast_if_few(rows: DataFrame, max_broadcast: int = BROADCAST_ROWS) -> Da
     Spark cannot tell in advance that a selection from a large table is short, and would shuffle the
     other side before finding out. So the rows are counted, and marked for broadcast only if they are few.
     """
-    rows = materialize(rows)
-    return rows.hint("broadcast") if rows.count() <= max_broadcast else rows
+    rows, count = counted(rows)
+    return rows.hint("broadcast") if count <= max_broadcast else rows
 
 
 def id_list(rows: DataFrame, id_column: str, max_broadcast: int = BROADCAST_IDS) -> DataFrame:
@@ -113,3 +120,8 @@ def keep_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
 def drop_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose id is not in an `id_list`."""
     return skew_join(rows, ids, ids.columns, "left_anti")
+
+
+def _key_hash(right: DataFrame, keys: Sequence[str], how: str) -> str:
+    seed = zlib.crc32(" ".join([how, *right.columns]).encode())
+    return f"xxhash64({seed}, {', '.join(keys)}) AS _key_hash"

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 GROUP_ROWS_SETTING = "spark.tallygate.groupRows"
 DEFAULT_GROUP_ROWS = 50_000
+RANGE_BYTES_SETTING = "spark.tallygate.rangeBytes"
+DEFAULT_RANGE_BYTES = 8 << 20
 
 
 def group_rows(spark: SparkSession) -> int:
@@ -15,6 +17,11 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def range_bytes(spark: SparkSession) -> int:
+    """How much of one text file a task cuts into records. It changes plans, never results."""
+    return int(spark.conf.get(RANGE_BYTES_SETTING, str(DEFAULT_RANGE_BYTES)))
+
+
 def fan_out(spark: SparkSession) -> int:
     """How many partners one row may meet in one place, so that two such sides make a group of `group_rows`."""
     return max(2, math.isqrt(group_rows(spark)))

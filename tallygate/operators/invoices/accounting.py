@@ -73,6 +73,15 @@ def usage_lineage(lines: DataFrame, providers: Sequence[Provider] = PROVIDERS) -
     return collapsed.union(passed)
 
 
+def aggregation_effects(lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each version of each aggregation rule: the lines it takes in, the rows it leaves and their money."""
+    families = rules.where("kind = 'aggregate'").selectExpr("provider", "rule_version", "subject AS record_family")
+    usage = skew_join(lines.selectExpr("*", _USAGE_GROUP), families.distinct(), ["provider", "record_family"])
+    groups = usage.groupBy(*families.columns, "usage_group").agg(*named(lines="count(*)", amount="sum(amount)"))
+    effects = named(lines_in="sum(lines)", rows_out="count(*)", amount=total("amount"))
+    return groups.groupBy(*families.columns).agg(*effects)
+
+
 def account_rows(rows: DataFrame, providers: Sequence[Provider] = PROVIDERS) -> DataFrame:
     """Per run, count rows on the way in and lines on the way out, and test that the two balance."""
     counted_in = _row_facts(rows, providers).groupBy("run_id").agg(*named(**_COUNTS_IN))

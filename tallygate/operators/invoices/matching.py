@@ -13,14 +13,14 @@ Ties are never broken and amounts never decide a match.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallygate.functions.dates import overlaps
 from tallygate.functions.money import TOTAL, total
 from tallygate.functions.sql import first_match, holds, named, switch
+from tallygate.operators.distributed.intervals import extremes_of_overlapping, overlap_join
 from tallygate.operators.distributed.joins import (
     CrowdedKeys,
     broadcast_if_few,
@@ -31,7 +31,7 @@ from tallygate.operators.distributed.joins import (
 )
 from tallygate.operators.invoices.normalize import distinct_rows
 from tallygate.providers import LOOKUP_ACCOUNTS, TYPED_ACCOUNTS
-from tallygate.session import materialize
+from tallygate.session import concurrently, materialize
 
 CURRENT_VERSION = "v2"
 IS_UNRESOLVED = "status <> 'auto_matched'"
@@ -53,7 +53,8 @@ _PROBE_KEY = ("provider", "account", "identifier_type", "identifier")
 _QUESTION = (*_PROBE_KEY, "period_start", "period_end")
 _RULE = ("rule_id", "priority", "rule_status", "allow_shared_candidate")
 _IDENTIFIERS = "stack(2, 'service_id', service_id, 'alternate_id', alternate_id) AS (identifier_type, identifier)"
-_IN_PERIOD = overlaps("period_start", "period_end", "billed_from", "billed_to")
+_BILLED = ("billed_from", "billed_to")
+_IN_PERIOD = overlaps("period_start", "period_end", *_BILLED)
 _EXTREMES = {"least": "min(least)", "greatest": "max(greatest)"}
 _IS_SOLE = "least.candidate_id = greatest"
 
@@ -115,7 +116,11 @@ def match_lines(
     A line that was delivered several times counts once. Retrieval is indifferent to such repeats, so
     it reads the lines in stored order, where those of a lookup lie together and collapse before the shuffle.
     """
-    billing = shuffled_unless_small(billing)
+    billing, crowded = concurrently(
+        lines.sparkSession,
+        partial(shuffled_unless_small, billing),
+        partial(CrowdedKeys, _by_identifier(billing), _PROBE_KEY),
+    )
     lookups = (
         lines.groupBy(*_LOOKUP)
         .agg(*named(first_row_id="min(row_id)", has_many_lines="min(row_id) <> max(row_id)"))
@@ -129,16 +134,15 @@ def match_lines(
     )
     probes = probes.select("lookup_key", *_LOOKUP_NAME, "has_many_lines", *_RULE, *_QUESTION)
     records = _by_identifier(billing)
-    crowded = CrowdedKeys(records, _PROBE_KEY)
     finds = _probe(probes, records, crowded).repartition(*_LOOKUP_NAME).groupBy(probes.columns).agg(*named(**_EXTREMES))
     best_tier = f"priority = min(priority) OVER (PARTITION BY {', '.join(_LOOKUP_NAME)}) AS best_tier"
     return Matches(lines, has_repeats, billing, materialize(finds.selectExpr("*", best_tier)), crowded)
 
 
-def billing_of(lines: DataFrame, billing: DataFrame) -> DataFrame:
-    """The billing records of the accounts that `lines` name, so that a small batch shuffles no others."""
-    accounts = lines.selectExpr("provider", f"explode(array({', '.join(TYPED_ACCOUNTS)})) AS account").distinct()
-    return materialize(keep_ids(billing, broadcast_if_few(accounts)))
+def accounts_of(lines: DataFrame) -> DataFrame:
+    """The `(provider, account)` pairs under which `lines` can find billing records, for `keep_ids`."""
+    accounts = lines.selectExpr("provider", f"explode(array({', '.join(TYPED_ACCOUNTS)})) AS account")
+    return broadcast_if_few(accounts.dropna().distinct())
 
 
 def candidates(matches: Matches) -> DataFrame:
@@ -239,7 +243,8 @@ def unbilled_records(matches: Matches) -> DataFrame:
     )
     unbilled = busy.join(records, covered.drop("first_day", "last_day"), "billed").drop("billed")
     for name in LINE_IDENTIFIERS:
-        unbilled = _asked_for(unbilled, matches.hits.where(f"identifier_type = '{name}'"), name, "left_anti")
+        asked = matches.hits.where(f"identifier_type = '{name}'").withColumnRenamed("identifier", name)
+        unbilled = overlap_join(unbilled, *_BILLED, asked, ["run_id", "provider", "account", name], "left_anti")
     return unbilled.distinct()
 
 
@@ -247,7 +252,7 @@ def _probe(probes: DataFrame, records: DataFrame, crowded: CrowdedKeys) -> DataF
     """Each probe with the extremes of what it finds, in a bounded number of rows.
 
     An ordinary key gives a row per billed period. A crowded key is first answered once for each distinct line
-    period, whatever the number of runs that ask.
+    period, whatever the number of runs that ask, and without meeting each of its billed periods.
     """
     offers = records.groupBy(*_PROBE_KEY, "billed_from", "billed_to").agg(
         *named(least="min(record)", greatest="max(record.candidate_id)")
@@ -255,17 +260,16 @@ def _probe(probes: DataFrame, records: DataFrame, crowded: CrowdedKeys) -> DataF
     finds = skew_join(probes, crowded.outside(offers), _PROBE_KEY).where(_IN_PERIOD).drop("billed_from", "billed_to")
     if not crowded.count:
         return finds
-    questions = crowded.among(probes).select(*_QUESTION).distinct()
-    answers = crowded.join(questions, crowded.among(offers)).where(_IN_PERIOD).groupBy(*_QUESTION)
-    return finds.unionByName(skew_join(crowded.among(probes), answers.agg(*named(**_EXTREMES)), _QUESTION))
+    answers = extremes_of_overlapping(crowded.among(probes), crowded.among(offers), *_BILLED, _PROBE_KEY, **_EXTREMES)
+    return finds.unionByName(skew_join(crowded.among(probes), answers, _QUESTION))
 
 
 def _shared_records(matches: Matches) -> DataFrame:
     """Per run, the records that some rule found alone and that are in the best tier of more than one line."""
     best = matches.hits.where("best_tier")
     claims = best.where(_IS_SOLE).select(*_LOOKUP_NAME, "has_many_lines", "provider", "account", "least.*")
-    several = best.where(f"NOT {_IS_SOLE}").withColumn("identifier", F.struct("identifier_type", "identifier"))
-    rivalled = _asked_for(claims.selectExpr("*", _IDENTIFIERS), several, "(identifier_type, identifier)", "left_semi")
+    several, named_claims = best.where(f"NOT {_IS_SOLE}"), claims.selectExpr("*", _IDENTIFIERS)
+    rivalled = overlap_join(named_claims, *_BILLED, several, ["run_id", *_PROBE_KEY], "left_semi")
     return (
         claims.select("run_id", "candidate_id", "first_row_id", "has_many_lines")
         .union(rivalled.selectExpr("run_id", "candidate_id", "first_row_id", "true"))
@@ -275,18 +279,6 @@ def _shared_records(matches: Matches) -> DataFrame:
     )
 
 
-def _asked_for(records: DataFrame, hits: DataFrame, identifier: str, how: str) -> DataFrame:
-    """Keep or drop the records of a run that one of its `hits` found under `identifier`, without making pairs."""
-    asked = hits.selectExpr(
-        *(f"{name} AS asked_{name}" for name in ("run_id", "provider", "account", "identifier")),
-        "period_start",
-        "period_end",
-    )
-    same_key = "run_id = asked_run_id AND provider = asked_provider AND account = asked_account"
-    is_found = F.expr(f"{same_key} AND {identifier} = asked_identifier AND {_IN_PERIOD}")
-    return records.join(asked.distinct(), is_found, how)
-
-
 def _by_identifier(billing: DataFrame) -> DataFrame:
     """Each billable `record` under each identifier that it has."""
     record = "candidate_id, customer_service_id, billing_amount, service_id, alternate_id, billed_from, billed_to"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tallygate.functions.dates import month_start
 from tallygate.functions.money import AMOUNT, TOTAL, total
 from tallygate.functions.sql import first_match, literal, named
+from tallygate.operators.distributed.intervals import merge_periods
 from tallygate.operators.distributed.joins import skew_join
 from tallygate.operators.invoices.matching import IS_UNRESOLVED, Matches, verdicts, with_verdicts
 from tallygate.session import materialize
@@ -43,6 +44,18 @@ def service_margins(matches: Matches) -> DataFrame:
     )
 
 
+def uninvoiced_days(lines: DataFrame) -> DataFrame:
+    """Per service, each stretch of days between its invoiced periods that no line covers."""
+    invoiced = merge_periods(lines.dropna(subset=list(_SERVICE)), _SERVICE)
+    gap = "struct(date_add(ends[i], 1) AS gap_start, date_sub(day, 1) AS gap_end)"
+    return invoiced.selectExpr(
+        "provider",
+        "supplier_invoice_account AS account",
+        "service_id_normalized AS service_id",
+        f"inline(transform(slice(starts, 2, size(starts)), (day, i) -> {gap}))",
+    ).selectExpr("*", "datediff(gap_end, gap_start) + 1 AS gap_days")
+
+
 def repeated_charges(lines: DataFrame) -> DataFrame:
     """Charges that appear, equal in every respect, on at least two different invoices."""
     per_invoice = (

@@ -23,6 +23,11 @@ def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.repeated_charges(load_lines(spark, data_dir))
 
 
+def invoicing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days for which a running service was never invoiced, and for which a back-bill may yet come."""
+    return trends.uninvoiced_days(load_deliveries(spark, data_dir))
+
+
 def recurring_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find services that stay unresolved month after month, and the money tied up in them."""
     return trends.unresolved_streaks(matching.classify(load_matches(spark, data_dir)))

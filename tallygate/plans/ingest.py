@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,14 @@ from tallygate.functions.sql import one_of
 from tallygate.operators.distributed.sizing import spread
 from tallygate.operators.invoices import intake
 from tallygate.operators.invoices.parsing import parse_packages
-from tallygate.providers import PROVIDERS
+from tallygate.providers import PROVIDERS, Provider
 from tallygate.session import concurrently
 from tallygate.sinks.folders import stored
 from tallygate.sinks.tables import Outputs
 from tallygate.sources import archives
 from tallygate.sources.landing import LandingZone
 from tallygate.sources.layouts import LAYOUTS
+from tallygate.sources.provider_rules import load_providers
 from tallygate.sources.tables import read_table, read_tables
 
 _SERVICE = ("invoice_id", "supplier_invoice_account AS account", "service_id_normalized AS service_id")
@@ -66,13 +68,17 @@ def route_packages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_folder(
-    spark: SparkSession, input_dir: str, out_dir: str | None = None, provider: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    out_dir: str | None = None,
+    provider: str | None = None,
+    providers: Sequence[Provider] = PROVIDERS,
 ) -> DataFrame:
     """Parse the packages in a folder into JSON lines and warnings, accounting and a quarantine list.
 
     Give `provider` for a folder of one supplier's files, or leave it out for one subfolder per supplier.
     """
-    parsed = parse_packages(LandingZone(spark, input_dir, provider).packages())
+    parsed = parse_packages(LandingZone(spark, input_dir, provider).packages(), providers=providers)
     out = Outputs(spark, out_dir)
     accounting, *_ = concurrently(
         spark,
@@ -86,7 +92,8 @@ def parse_folder(
 
 def parse_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage every package of the `invoice_files` table as a file and parse the resulting folder."""
-    return parse_folder(spark, LandingZone.of(_packages(spark, data_dir)).root, out_dir)
+    zone = LandingZone.of(_packages(spark, data_dir))
+    return parse_folder(spark, zone.root, out_dir, providers=load_providers(spark, data_dir))
 
 
 def ingest_record_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -137,9 +144,10 @@ def _packages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, data_dir: str, out_dir: str | None, parser_key: str) -> DataFrame:
     """Run one parser over its suppliers' packages; store lines, quarantine and accounting per file and member."""
-    suppliers = [provider.name for provider in PROVIDERS if parser_key in provider.routes.values()]
+    providers = load_providers(spark, data_dir)
+    suppliers = [provider.name for provider in providers if parser_key in provider.routes.values()]
     layouts = [layout for layout in LAYOUTS if layout.parser_key == parser_key]
-    parsed = parse_packages(_packages(spark, data_dir).where(one_of("provider", suppliers)), layouts)
+    parsed = parse_packages(_packages(spark, data_dir).where(one_of("provider", suppliers)), layouts, providers)
     saved = Outputs(spark, out_dir).save_all(
         lines=parsed.lines(),
         quarantine=parsed.quarantine(),

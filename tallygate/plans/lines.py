@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygate.operators.invoices import accounting, normalize
 from tallygate.plans._inputs import load_lines
 from tallygate.sinks.tables import Outputs
+from tallygate.sources.provider_rules import load_providers, read_rules
 from tallygate.sources.tables import read_table
 
 
-def classify_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_source_rows(spark: SparkSession, data_dir: str, rule_version: int | None = None) -> DataFrame:
     """Label every row as charge or reference, and every charge as passed, aggregated or suppressed."""
-    classified = normalize.classify_rows(read_table(spark, data_dir, "invoice_rows"))
+    providers = load_providers(spark, data_dir, rule_version)
+    classified = normalize.classify_rows(read_table(spark, data_dir, "invoice_rows"), providers)
     return classified.select("row_id", "run_id", "row_class", "disposition", "reason")
 
 
@@ -31,9 +33,10 @@ def normalize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_lines(spark, data_dir)
 
 
-def row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_accounting(spark: SparkSession, data_dir: str, rule_version: int | None = None) -> DataFrame:
     """Account for every source row of each invoice and test the accounting equation."""
-    return accounting.account_rows(read_table(spark, data_dir, "invoice_rows"))
+    providers = load_providers(spark, data_dir, rule_version)
+    return accounting.account_rows(read_table(spark, data_dir, "invoice_rows"), providers)
 
 
 def financial_controls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +44,15 @@ def financial_controls(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounting.control_totals(read_table(spark, data_dir, "invoice_rows"))
 
 
-def aggregate_usage_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def aggregate_usage_lines(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rule_version: int | None = None
+) -> DataFrame:
     """Collapse usage lines where a provider rule allows it, and store which row each line went into."""
-    lines = load_lines(spark, data_dir)
-    Outputs(spark, out_dir).save("usage_lineage", accounting.usage_lineage(lines))
-    return accounting.aggregate_usage(lines)
+    lines, providers = load_lines(spark, data_dir), load_providers(spark, data_dir, rule_version)
+    Outputs(spark, out_dir).save("usage_lineage", accounting.usage_lineage(lines, providers))
+    return accounting.aggregate_usage(lines, providers)
+
+
+def aggregation_rule_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each version of each aggregation rule would collapse, before one is put in force."""
+    return accounting.aggregation_effects(load_lines(spark, data_dir), read_rules(spark, data_dir))

@@ -1,14 +1,15 @@
 """What differs from one supplier to the next, declared as data.
 
 The suppliers below are fictional. To add a real one, declare a `Provider` and a `Layout` for its
-files and pass them to the operators.
+files and pass them to the operators. Splits and aggregations change with contracts, so they are versioned rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from decimal import Decimal
+from typing import NamedTuple
 
 # The four meanings of "account". They never stand in for each other.
 LOOKUP_ACCOUNTS = ("supplier_invoice_account", "service_provider_account", "metadata_account")
@@ -49,23 +50,74 @@ class Provider:
     aggregated_families: tuple[str, ...] = ()
 
 
-PROVIDERS = (
+class RuleError(ValueError):
+    """Provider rules that would lose money or cannot be applied."""
+
+
+class Rule(NamedTuple):
+    """One row of a version of a provider's rules, with the `evidence` that it was approved.
+
+    `aggregate` lets the usage lines of the record family `subject` be collapsed. `split` gives a `component` its
+    `share` of every charge whose description is `subject`. A version that holds only `none` has no rules.
+    """
+
+    provider: str
+    rule_version: int
+    kind: str
+    subject: str | None
+    component: str | None
+    share: Decimal | None
+    evidence: str
+
+
+def with_rules(
+    providers: Sequence[Provider], rules: Iterable[Rule], version: int | None = None
+) -> tuple[Provider, ...]:
+    """The providers under their newest rules up to `version`. A version replaces all earlier rules of its provider."""
+    versions: dict[str, dict[int, set[Rule]]] = {provider.name: {} for provider in providers}
+    for rule in rules:
+        needed = {"none": (), "aggregate": (rule.subject,), "split": (rule.subject, rule.component, rule.share)}
+        is_known = rule.provider in versions and rule.kind in needed and rule.rule_version is not None
+        if not (is_known and rule.evidence and all(needed[rule.kind])):
+            raise RuleError(f"Incomplete rule, or unknown provider or kind: {rule}")
+        if version is None or rule.rule_version <= version:
+            versions[rule.provider].setdefault(rule.rule_version, set()).add(rule)
+    newest = {name: found[max(found)] if found else set() for name, found in versions.items()}
+    return tuple(_under(provider, newest[provider.name]) for provider in providers)
+
+
+def _under(provider: Provider, rules: set[Rule]) -> Provider:
+    families = sorted({rule.subject for rule in rules if rule.kind == "aggregate"})
+    if unknown := set(families) - set(CHARGE_FAMILIES):
+        raise RuleError(f"{provider.name} cannot aggregate {sorted(unknown)}, which hold no charges")
+    splits: dict[str, dict[str, Decimal]] = {}
+    for rule in sorted(rule for rule in rules if rule.kind == "split"):
+        if splits.setdefault(rule.subject, {}).setdefault(rule.component, rule.share) != rule.share:
+            raise RuleError(f"{provider.name} has two shares for {rule.component} of {rule.subject}")
+    for subject, shares in splits.items():
+        if sum(shares.values()) != 1 or min(shares.values()) < 0:
+            raise RuleError(f"The shares of {subject} at {provider.name} must be positive and add up to 1")
+    return replace(provider, splits=splits, aggregated_families=tuple(families))
+
+
+SUPPLIERS = (
     Provider(
         "alder",
         routes={"zip": "record_archive"},
         required_member="rec001.txt",
         strips_leading_zeros=True,
         account_level_service="10000",
-        aggregated_families=("rec010",),
     ),
     Provider("teak", routes={"csv": "detail_csv"}),
     Provider("oak", routes={"pdf": "page_text", "dat": "voice_records"}, routes_by_member=True),
     Provider("vine", routes={"csv": "issue_month_csv"}, billed_month=0),
     Provider("maple", routes={"csv": "prior_month_csv"}, billed_month=-1),
-    Provider(
-        "elm",
-        routes={"xlsx": "workbook"},
-        rounds_to_cents=True,
-        splits={"Shared infrastructure": {"power": Decimal("0.65"), "space": Decimal("0.35")}},
-    ),
+    Provider("elm", routes={"xlsx": "workbook"}, rounds_to_cents=True),
+)
+# The rules that hold where a data folder has no `provider_rules` table.
+DEFAULT_RULES = (
+    Rule("alder", 1, "aggregate", "rec010", None, None, "Usage is billed as one amount per service and period."),
+    Rule("elm", 1, "split", "Shared infrastructure", "power", Decimal("0.65"), "Approved infrastructure split."),
+    Rule("elm", 1, "split", "Shared infrastructure", "space", Decimal("0.35"), "Approved infrastructure split."),
 )
+PROVIDERS = with_rules(SUPPLIERS, DEFAULT_RULES)

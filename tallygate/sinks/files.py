@@ -1,61 +1,45 @@
-"""The files of a landing zone, which Spark's file sources cannot stand in for.
+"""Files whose names are part of the deal, such as an upload or a run's CSV. Spark's writers choose their own.
 
-An upload must be accounted for even if it is empty or its name starts with an underscore, and Spark skips both
-in silence. Nor can Spark write a package's bytes under a given name. Storing is idempotent: a retried task writes
-the same bytes to the same path, and a file appears complete or not at all.
+Storing is idempotent: a retried task writes the same bytes to the same path, and a file appears complete or not at all.
 """
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import posixpath
 import sys
 import uuid
 from collections.abc import Iterator
-from functools import partial
+from operator import itemgetter
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs as arrow_fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
-
-from tallygate.operators.distributed.sizing import costly_partitions
+from pyspark.sql import DataFrame
 
 # Task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_CHUNK_BYTES = 8 << 20
-_ENTRIES_PER_BATCH = 10_000
-_ENTRY = "path string, is_folder boolean, modified_at timestamp"
+_RECEIPTS_PER_BATCH = 256
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The `path` and `modified_at` of every file under `root`, except for names that start with a dot.
+def store_files(pieces: DataFrame, root: str) -> DataFrame:
+    """When evaluated, write the `content` of consecutive rows with one `path` to that file under `root`.
 
-    Unlike Spark's file sources, this sees empty files. Folders are dealt out to tasks level by level.
+    Each file gives the other columns of its first row, and the `size_bytes` and `sha256` of what was written.
     """
-    entries = spark.createDataFrame([("", True, None)], _ENTRY)
-    for recursive in (False, False, True):
-        entries = _by_path(entries).mapInArrow(partial(_open_folders, root, recursive), _ENTRY)
-    return entries.where("NOT is_folder").drop("is_folder")
-
-
-def store_files(files: DataFrame, root: str) -> DataFrame:
-    """Write each row's `content` to `root/path` when evaluated, and pass on its other columns."""
-    return files.mapInArrow(partial(_store, root), files.drop("content").schema)
-
 
-def fetch_files(files: DataFrame, root: str) -> DataFrame:
-    """Add the `content` stored at `root/path`; null for a file that does not exist."""
-    schema = files.selectExpr("*", "CAST(NULL AS binary) AS content").schema
-    return _by_path(files).mapInArrow(partial(_fetch, root), schema)
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for receipts in itertools.batched(_write(root, batches), _RECEIPTS_PER_BATCH):
+            rows, sizes, digests = zip(*receipts)
+            sized = pa.concat_batches(rows).append_column("size_bytes", pa.array(sizes))
+            yield sized.append_column("sha256", pa.array(digests))
 
-
-def _by_path(files: DataFrame) -> DataFrame:
-    """A list of paths is tiny next to the files it names, so it is spread over a fixed number of tasks."""
-    return files.repartition(costly_partitions(files.sparkSession), "path")
+    return pieces.mapInArrow(store, pieces.selectExpr("* EXCEPT (content)", "0L AS size_bytes", "'' AS sha256").schema)
 
 
 def file_system(root: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -66,51 +50,28 @@ def file_system(root: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}")
 
 
-def _open_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, base = file_system(root)
-    for batch in batches:
-        yield batch.filter(pc.invert(batch["is_folder"]))
-        found = (
-            {"path": entry.path[len(base) + 1 :], "is_folder": not entry.is_file, "modified_at": entry.mtime}
-            for folder in batch["path"].filter(batch["is_folder"]).to_pylist()
-            for entry in store.get_file_info(arrow_fs.FileSelector(f"{base}/{folder}", recursive=recursive))
-            if "/." not in entry.path[len(base) :]
-        )
-        for entries in itertools.batched(found, _ENTRIES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(entries, batch.schema)
-
-
-def _store(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, base = file_system(root)
+def _write(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, str]]:
+    files, base = file_system(root)
     attempt = uuid.uuid4().hex
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            folder, name = posixpath.split(f"{base}/{path}")
-            unfinished = f"{folder}/.{attempt}"
-            store.create_dir(folder)
-            with store.open_output_stream(unfinished, compression=None) as stream:
-                stream.write(content.as_py())
-            store.move(unfinished, f"{folder}/{name}")
-        yield batch.drop_columns("content")
-
-
-def _chunks(store: arrow_fs.FileSystem, path: str) -> Iterator[bytes]:
-    with store.open_input_file(path) as stream:
-        size = stream.size()
-        for offset in range(0, size, _CHUNK_BYTES):
-            yield stream.read(min(_CHUNK_BYTES, size - offset))
-
-
-def _fetch(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, base = file_system(root)
-    for batch in batches:
-        contents, held = [], 0
-        for done, path in enumerate(batch["path"].to_pylist(), start=1):
-            try:
-                contents.append(b"".join(_chunks(store, f"{base}/{path}")))
-                held += len(contents[-1])
-            except FileNotFoundError:
-                contents.append(None)
-            if held >= _CHUNK_BYTES or done == len(batch):
-                yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))
-                contents, held = [], 0
+    for path, stretches in itertools.groupby(_stretches(batches), itemgetter(0)):
+        folder, digest, rows = posixpath.dirname(f"{base}/{path}"), hashlib.sha256(), []
+        files.create_dir(folder)
+        with files.open_output_stream(f"{folder}/.{attempt}", compression=None) as stream:
+            for _, row, data in stretches:
+                rows = rows or [row]
+                stream.write(data)
+                digest.update(data)
+            size = stream.tell()
+        files.move(f"{folder}/.{attempt}", f"{base}/{path}")
+        yield rows[0], size, digest.hexdigest()
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch, pa.Buffer]]:
+    """The path, first row and joined content of each stretch of a batch's rows that share a path."""
+    for batch in filter(len, batches):
+        content, others = batch["content"].cast(pa.large_binary()), batch.drop_columns("content")
+        _, offsets, data = content.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[content.offset :].tolist()
+        paths = pc.run_end_encode(batch["path"])
+        for path, (start, end) in zip(paths.values.to_pylist(), itertools.pairwise([0, *paths.run_ends.to_pylist()])):
+            yield path, others[start : start + 1], (data or b"")[offsets[start] : offsets[end]]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,22 +28,30 @@ class Folder:
         folder._fs.deleteOnExit(location)
         return folder
 
-    def subfolders_with(self, file_name: str) -> list[str]:
-        """The sorted names of the direct subfolders that hold a file of this name."""
-        found = self._fs.globStatus(self._new_path(f"{self.uri}/*/{file_name}")) or []
-        return sorted(status.getPath().getParent().getName() for status in found)
+    def names(self, pattern: str) -> Iterator[str]:
+        """The names of the entries that match a glob `pattern`, from the last to the first."""
+        found = self._fs.globStatus(self._new_path(f"{self.uri}/{pattern}")) or []
+        return (found[place].getPath().getName() for place in reversed(range(len(found))))
+
+    def paths(self, pattern: str) -> list[str]:
+        """The full paths of the files and folders that match a glob `pattern`."""
+        found = self._fs.globStatus(self._new_path(f"{self.uri}/{pattern}")) or []
+        return [status.getPath().toString() for status in found]
 
     def holds(self, name: str) -> bool:
         """Whether a file or folder of this name exists."""
         return self._fs.exists(self._new_path(f"{self.uri}/{name}"))
 
     def write_text(self, name: str, text: str) -> None:
-        """Create a small new text file."""
-        stream = self._fs.create(self._new_path(f"{self.uri}/{name}"), False)
+        """Create a small new text file, which appears complete or not at all."""
+        draft = self._new_path(f"{self.uri}/{name}.draft")
+        stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if not self._fs.rename(draft, self._new_path(f"{self.uri}/{name}")):
+            raise OSError(f"Could not create {self.uri}/{name}")
 
     def read_text(self, name: str) -> str:
         """Read a small text file."""

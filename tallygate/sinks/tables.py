@@ -1,43 +1,58 @@
-"""Output tables that survive a stop at any moment.
+"""Output tables as plain Parquet folders that survive a stop at any moment.
 
-Every write goes to a new `commit=...` folder and counts only once Spark has marked it with
-`_SUCCESS`. Nothing is overwritten or deleted, so an interrupted job leaves the earlier content
-readable. A table has one writer at a time.
+    <table>/snapshot=<number>-<attempt>/[bucket=<b>/]part-*     a table that is replaced or upserted
+    <table>/batch=<number>-<attempt>/part-*                     a log that only grows
+
+Every write goes to a new folder and counts once its `_done.json` is there. Nothing is overwritten or deleted, so an
+interrupted job leaves the earlier content readable. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructType
 
-from tallygate.functions.sql import named
 from tallygate.operators.distributed.joins import skew_join
-from tallygate.session import concurrently
+from tallygate.session import concurrently, materialize, observed
 from tallygate.sinks.folders import Folder
 
-_LAYOUT_FILE = "_layout.json"
+IDS_PER_BUCKET = 10_000
+MAX_BUCKETS = 4096
+
+_DONE = "_done.json"
+
 
+class ShortWriteError(RuntimeError):
+    """What was read back differs from what was written."""
 
-class Commit(NamedTuple):
-    """One finished write: all rows of the table (`full`) or changes to the commits before it (`delta`)."""
+
+class _Snapshot(NamedTuple):
+    """A finished write. `buckets` names the snapshot in which each bucket was last written."""
 
     number: int
-    kind: str
     folder: str
+    schema: dict
+    file_format: str
+    bucket: str | None
+    buckets: dict[str, str]
+
+
+def id_bucket(column: str) -> str:
+    """The bucket of an integer id. Neighbouring ids share one, as they are active together."""
+    return f"pmod({column} DIV {IDS_PER_BUCKET}, {MAX_BUCKETS})"
 
 
 class OutputTable:
-    """A table that is replaced whole or upserted by `key`; without a key, upserts append.
+    """A table that is replaced whole or upserted by `key`. A key may have many rows and must not be null.
 
-    A key may have many rows, which are replaced together, and must not be null. An upsert writes
-    only the rows it is given. After `compact_after` upserts by key, the next one writes a full commit,
-    which bounds the work of reading. Appended rows are never rewritten.
+    An upsert rewrites only the buckets that it touches. `bucket` is an integer expression of the key, and defaults to
+    the `id_bucket` of a key that starts with an id. A `verified` write counts only if it reads back unchanged.
     """
 
     def __init__(
@@ -46,52 +61,38 @@ class OutputTable:
         path: str,
         key: Sequence[str] = (),
         *,
+        bucket: str | None = None,
         file_format: str = "parquet",
         partition_by: Iterable[str] = (),
         rows_per_file: int = 0,
-        compact_after: int = 64,
+        verified: bool = False,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.key = list(key)
+        self.bucket = bucket
         self.file_format = file_format
         self.partition_by = list(partition_by)
         self.rows_per_file = rows_per_file
-        self.compact_after = compact_after
-
-    def commits(self) -> list[Commit]:
-        """The commits that make up the table now, oldest first."""
-        live: list[Commit] = []
-        for folder in self.folder.subfolders_with("_SUCCESS"):
-            number, kind, _ = folder.removeprefix("commit=").split("-")
-            live = [*(live if kind == "delta" else []), Commit(int(number), kind, folder)]
-        return live
+        self.verified = verified
 
     def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return bool(self.commits())
-
-    def has_batch(self, batch: int) -> bool:
-        """Whether the numbered batch, or a later one, has been committed."""
-        return any(commit.number >= batch for commit in self.commits())
+        """Whether anything has been written."""
+        return self._newest() is not None
 
     def last_written(self) -> str:
-        """The folder that holds the files of the newest commit."""
-        return f"{self.folder.uri}/{self.commits()[-1].folder}"
+        """The folder of the newest snapshot."""
+        return f"{self.folder.uri}/{self._current().folder}"
 
     def read(self) -> DataFrame:
-        """The current rows. Schema, key and format are stored with them, so a reader need not know them."""
-        commits = self.commits()
-        if not commits:
-            raise FileNotFoundError(f"Nothing has been committed to {self.folder.uri}")
-        layout = json.loads(self.folder.read_text(f"{commits[-1].folder}/{_LAYOUT_FILE}"))
-        schema, key = StructType.fromJson(layout["schema"]), layout["key"]
-        rows = self._scan(commits, schema, layout["format"])
-        if key and len(commits) > 1:
-            changes = self._scan(commits[1:], schema, layout["format"])
-            newest = changes.groupBy(*key).agg(*named(_newest="max(commit)"))
-            rows = skew_join(rows, newest, key, "left").where("_newest IS NULL OR commit = _newest")
-        return rows.where("_cleared IS NULL").selectExpr(*schema.names)
+        """The current rows. Schema and format are stored with them, so a reader need not know them."""
+        current = self._current()
+        return self._scan(current, current.buckets)
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The current rows in the buckets of the keys of `rows`. No other bucket is listed or read."""
+        current = self._current()
+        return self._scan(current, _touched(rows, current))
 
     def not_yet_stored(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key the table does not hold."""
@@ -101,49 +102,103 @@ class OutputTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them as read back."""
-        self._commit(rows, _next_number(self.commits()), "full")
+        newest = self._newest()
+        self._write(rows, newest.number + 1 if newest else 0, self._bucket_of(rows), {})
         return self.read()
 
     def upsert(self, rows: DataFrame, *, batch: int | None = None, clearing: DataFrame | None = None) -> None:
         """Replace the stored rows of every key in `rows`, and of every key in `clearing`.
 
-        A numbered `batch` is committed at most once, so a stream may replay it after a restart.
+        A numbered `batch` is written at most once, so a stream may replay it after a restart.
         """
-        commits = self.commits()
-        number = _next_number(commits)
-        if batch is not None:
-            if batch < number:
-                return
-            number = batch
-        changes = rows
-        if commits and clearing is not None:
-            markers = clearing.selectExpr(*{*self.key, *self.partition_by}, "true AS _cleared")
-            changes = changes.unionByName(markers, allowMissingColumns=True)
-        if not self.key or len(commits) <= self.compact_after:
-            self._commit(changes, number, "delta")
+        if not self.exists():
+            self._write(rows, batch or 0, self._bucket_of(rows), {})
             return
-        untouched = skew_join(self.read(), changes.select(*self.key).distinct(), self.key, "left_anti")
-        self._commit(changes.unionByName(untouched, allowMissingColumns=True), number, "full")
-
-    def _commit(self, rows: DataFrame, number: int, kind: str) -> None:
-        folder = f"commit={number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
-        layout = {"schema": rows.drop("_cleared").schema.jsonValue(), "key": self.key, "format": self.file_format}
-        self.folder.write_text(f"{folder}/{_LAYOUT_FILE}", json.dumps(layout))
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.save(
-            f"{self.folder.uri}/{folder}",
-            format=self.file_format,
-            mode="append",
-            partitionBy=self.partition_by or None,
-            maxRecordsPerFile=self.rows_per_file,
-            **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"},
-        )
-
-    def _scan(self, commits: Sequence[Commit], schema: StructType, file_format: str) -> DataFrame:
-        stored = StructType([*schema, StructField("_cleared", BooleanType()), StructField("commit", StringType())])
-        paths = [f"{self.folder.uri}/{commit.folder}" for commit in commits]
-        return self.spark.read.load(paths, format=file_format, schema=stored, basePath=self.folder.uri)
+        rows = materialize(rows)
+        keys = rows.select(*self.key)
+        keys = keys if clearing is None else keys.union(clearing.select(*self.key))
+        self._rewrite(keys, lambda old: rows.unionByName(skew_join(old, keys.distinct(), self.key, "left_anti")), batch)
+
+    def accumulate(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], *, batch: int) -> None:
+        """Fold one batch into the table, at most once. `combine` reduces stored and new rows to one row per key."""
+        if self.exists():
+            self._rewrite(rows, lambda old: combine(rows.unionByName(old)), batch)
+        else:
+            self.upsert(combine(rows), batch=batch)
+
+    def _rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], batch: int | None) -> None:
+        current = self._current()
+        number = current.number + 1 if batch is None else batch
+        if number > current.number:
+            touched = _touched(keys, current)
+            untouched = {name: folder for name, folder in current.buckets.items() if name not in touched}
+            self._write(change(self._scan(current, touched)), number, current.bucket, untouched)
+
+    def _write(self, rows: DataFrame, number: int, bucket: str | None, untouched: dict[str, str]) -> None:
+        name, schema = _attempt("snapshot", number), rows.schema.jsonValue()
+        folder, partition_by = Folder(self.spark, f"{self.folder.uri}/{name}"), self.partition_by
+        figures = {"row_count": "count(*)", "row_hash": f"sum(hash({', '.join(rows.columns)}))"}
+        if bucket:
+            rows, partition_by = rows.selectExpr("*", f"{bucket} AS bucket"), ["bucket", *partition_by]
+        if partition_by:
+            rows = rows.hint("rebalance", *partition_by)
+        save = partial(self._save, folder.uri, partition_by)
+        written = observed(rows, save, **figures)[1] if self.verified else save(rows)
+
+        buckets = dict.fromkeys(folder.names("bucket=*") if bucket else (), name)
+        snapshot = _Snapshot(number, name, schema, self.file_format, bucket, untouched | buckets)
+        if self.verified:
+            found = self._scan(snapshot, buckets).selectExpr(*figures.values()).first()
+            if dict(zip(figures, found)) != written:
+                raise ShortWriteError(f"{self.folder.uri} does not hold the {written['row_count']} rows written to it")
+        folder.write_text(_DONE, json.dumps(snapshot._asdict()))
+
+    def _save(self, uri: str, partition_by: Sequence[str], rows: DataFrame) -> None:
+        rows.write.save(uri, self.file_format, partitionBy=partition_by or None, maxRecordsPerFile=self.rows_per_file)
+
+    def _scan(self, snapshot: _Snapshot, buckets: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(snapshot.schema)
+        folders = [f"{snapshot.buckets[name]}/{name}" for name in buckets if name in snapshot.buckets]
+        paths = [f"{self.folder.uri}/{folder}" for folder in (folders if snapshot.bucket else [snapshot.folder])]
+        rows = self.spark.read.load(paths, snapshot.file_format, schema, basePath=self.folder.uri)
+        return rows.selectExpr(*schema.names)
+
+    def _bucket_of(self, rows: DataFrame) -> str | None:
+        has_id = self.key and isinstance(rows.schema[self.key[0]].dataType, LongType)
+        return self.bucket or (id_bucket(self.key[0]) if has_id else None)
+
+    def _newest(self) -> _Snapshot | None:
+        for name in self.folder.names("snapshot=*"):
+            if self.folder.holds(f"{name}/{_DONE}"):
+                return _Snapshot(**json.loads(self.folder.read_text(f"{name}/{_DONE}")))
+        return None
+
+    def _current(self) -> _Snapshot:
+        if newest := self._newest():
+            return newest
+        raise FileNotFoundError(f"Nothing has been written to {self.folder.uri}")
+
+
+class BatchLog:
+    """A table to which each batch of a stream adds its rows once, however often the batch is replayed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.folder = Folder(spark, path)
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add the rows of a batch, unless they are there."""
+        if not self.folder.paths(f"batch={batch:010d}-*/{_DONE}"):
+            self._write(rows, batch)
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self.spark.read.parquet(*(path.removesuffix(_DONE) for path in self.folder.paths(f"batch=*/{_DONE}")))
+
+    def _write(self, rows: DataFrame, number: int) -> None:
+        name = _attempt("batch", number)
+        rows.write.parquet(f"{self.folder.uri}/{name}")
+        self.folder.write_text(f"{name}/{_DONE}", "{}")
 
 
 class Outputs:
@@ -161,6 +216,10 @@ class Outputs:
         """The output table of this name, with the given key columns."""
         return OutputTable(self.spark, self.path(name), key, **options)
 
+    def log(self, name: str) -> BatchLog:
+        """The log of this name."""
+        return BatchLog(self.spark, self.path(name))
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as read back."""
         return self.table(name).replace(rows)
@@ -171,5 +230,10 @@ class Outputs:
         return dict(zip(tables, saved))
 
 
-def _next_number(commits: Sequence[Commit]) -> int:
-    return commits[-1].number + 1 if commits else 0
+def _attempt(kind: str, number: int) -> str:
+    return f"{kind}={number:010d}-{uuid.uuid4().hex[:12]}"
+
+
+def _touched(keys: DataFrame, snapshot: _Snapshot) -> set[str]:
+    numbers = keys.selectExpr(f"collect_set({snapshot.bucket})").first()[0] if snapshot.bucket else []
+    return {f"bucket={number}" for number in numbers}

@@ -8,72 +8,59 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.functions.dates import utc_date
 from tallygate.functions.sql import named
+from tallygate.operators.distributed.sizing import spread
 from tallygate.operators.envelopes.registry import Baseline, load_baseline
 from tallygate.operators.envelopes.validation import validate
 from tallygate.session import concurrently, materialize
 from tallygate.sinks.tables import Outputs
 from tallygate.sources.tables import read_table
-from tallygate.streaming.job import StreamJob
+from tallygate.streaming.job import FirstDeliveryJob
 
 _DAY_AND_CODE = ("log_date", "safe_reason_code")
 
 
-class RequestGate(StreamJob):
-    """Routes each request to the accepted or the quarantine table, and keeps verdict counts per day.
+class RequestGate(FirstDeliveryJob):
+    """Routes each request to the accepted or the quarantine table, and counts verdicts in the request's own day."""
 
-    Spark's state store remembers the message ids seen, without a watermark, so a redelivery is
-    dropped and a late request counts in its own day however late either comes.
-    """
-
-    source = "envelope_log"
+    source, id_column, time_column = "envelope_log", "message_id", "logged_at"
 
     def __init__(self, out: Outputs, baseline: Baseline):
         super().__init__(out)
         self.baseline = baseline
-        self.accepted = out.table("accepted_requests")
-        self.quarantine = out.table("quarantined_requests")
+        self.accepted = out.log("accepted_requests")
+        self.quarantine = out.log("quarantined_requests")
         self.counts = out.table("daily_verdicts", *_DAY_AND_CODE)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        first_deliveries = stream.where("direction = 'request'").dropDuplicates(["message_id"])
-        return validate(first_deliveries, self.baseline).selectExpr(
-            "message_id",
-            "ticket_id",
-            "logged_at",
-            "valid",
+    def relevant(self, stream: DataFrame) -> DataFrame:
+        return stream.where("direction = 'request'")
+
+    def take(self, rows: DataFrame, batch_id: int) -> None:
+        shown = ("message_id", "ticket_id", "logged_at", "valid", "safe_reason_code", "errors")
+        judged = validate(spread(rows), self.baseline)
+        verdicts = materialize(judged.selectExpr(*shown, "CASE WHEN valid THEN payload END AS payload"))
+        counts = verdicts.selectExpr(
+            f"{utc_date('logged_at')} AS log_date",
             "safe_reason_code",
-            "errors",
-            "CASE WHEN valid THEN payload END AS payload",
+            "1L AS requests",
+            "logged_at AS first_logged_at",
+            "logged_at AS last_logged_at",
         )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        verdicts = materialize(batch)
         accepted = verdicts.where("valid").drop("valid", "safe_reason_code", "errors")
         concurrently(
             self.out.spark,
-            partial(self.accepted.upsert, accepted, batch=batch_id),
-            partial(self.quarantine.upsert, verdicts.where("NOT valid").drop("valid", "payload"), batch=batch_id),
-            partial(self.counts.upsert, self._counts_with(verdicts), batch=batch_id),
+            partial(self.accepted.append, accepted, batch_id),
+            partial(self.quarantine.append, verdicts.where("NOT valid").drop("valid", "payload"), batch_id),
+            partial(self.counts.accumulate, counts, _added_up, batch=batch_id),
         )
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
-    def _counts_with(self, verdicts: DataFrame) -> DataFrame:
-        counts = verdicts.selectExpr(
-            f"{utc_date('logged_at')} AS log_date",
-            "safe_reason_code",
-            "1L AS requests",
-            "logged_at AS first_logged_at",
-            "logged_at AS last_logged_at",
-        )
-        if self.counts.exists():
-            counts = counts.unionByName(self.counts.read())
-        return counts.groupBy(*_DAY_AND_CODE).agg(
-            *named(
-                requests="sum(requests)", first_logged_at="min(first_logged_at)", last_logged_at="max(last_logged_at)"
-            )
-        )
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_DAY_AND_CODE).agg(
+        *named(requests="sum(requests)", first_logged_at="min(first_logged_at)", last_logged_at="max(last_logged_at)")
+    )
 
 
 def validate_envelopes_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
@@ -10,45 +11,54 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygate.functions.money import TOTAL
 from tallygate.operators.distributed.sizing import costly_partitions
 from tallygate.operators.invoices import reports, runs
-from tallygate.operators.invoices.matching import billing_of, match_lines
+from tallygate.operators.invoices.matching import accounts_of, match_lines
 from tallygate.operators.invoices.parsing import parse_packages
-from tallygate.session import concurrently, materialize
+from tallygate.operators.journal import events_of
+from tallygate.providers import PROVIDERS, Provider
+from tallygate.session import concurrently
 from tallygate.sinks.tables import Outputs
+from tallygate.sources.billing import AccountSnapshot
+from tallygate.sources.provider_rules import load_providers
 from tallygate.sources.tables import read_table, read_tables
-from tallygate.streaming.job import StreamJob
+from tallygate.streaming.job import FirstDeliveryJob, StreamJob
 
 BOARD_TIME = datetime(2024, 4, 1, tzinfo=UTC)
 STUCK_AFTER = timedelta(days=7)
 
 
 class PackageReconciler(StreamJob):
-    """Parses and matches each package as a run of its own. Packages share nothing, so there is no state."""
+    """Parses and matches each package as a run of its own. Packages share nothing, so there is no state.
+
+    Billing is stored by account when the job is set up, so a batch reads only the buckets of its own accounts.
+    """
 
     source = "invoice_files"
 
-    def __init__(self, out: Outputs, billing: DataFrame, rules: DataFrame):
+    def __init__(self, out: Outputs, billing: DataFrame, rules: DataFrame, providers: Sequence[Provider] = PROVIDERS):
         super().__init__(out)
-        self.billing, self.rules = billing, rules
-        self.packages = out.table("packages")
-        self.report = out.table("report")
-        self.quarantine = out.table("quarantine")
+        self.billing = AccountSnapshot(billing, out.path("billing"))
+        self.rules, self.providers = rules, providers
+        self.packages = out.log("packages")
+        self.report = out.log("report")
+        self.quarantine = out.log("quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.repartition(costly_partitions(self.out.spark), "file_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_packages(batch)
+        parsed = parse_packages(batch, providers=self.providers)
         lines = parsed.lines().selectExpr("* EXCEPT (run_id)", "file_id AS run_id")
 
         def store_report() -> None:
-            report = reports.raw(match_lines(lines, billing_of(lines, self.billing), self.rules, has_repeats=False))
-            self.report.upsert(report.withColumnRenamed("run_id", "file_id"), batch=batch_id)
+            billing = self.billing.records_of(accounts_of(lines))
+            report = reports.raw(match_lines(lines, billing, self.rules, has_repeats=False))
+            self.report.append(report.withColumnRenamed("run_id", "file_id"), batch_id)
 
         concurrently(
             self.out.spark,
             store_report,
-            partial(self.quarantine.upsert, parsed.quarantine(), batch=batch_id),
-            partial(self.packages.upsert, parsed.accounting, batch=batch_id),
+            partial(self.quarantine.append, parsed.quarantine(), batch_id),
+            partial(self.packages.append, parsed.accounting, batch_id),
         )
 
     def result(self) -> DataFrame:
@@ -58,26 +68,21 @@ class PackageReconciler(StreamJob):
         return matched.select("file_id", "status", "run_id", "row_count", "amount").union(failed)
 
 
-class RunTracker(StreamJob):
-    """Keeps each run's progress in Spark's state store and upserts the runs that a batch changed.
-
-    There is no watermark, because an event counts however late it is; the state holds every event id.
-    """
+class RunTracker(FirstDeliveryJob):
+    """Adds each batch's new stage events to the stored progress of their runs."""
 
-    source = "run_events"
-    output_mode = "update"
+    source, id_column, time_column = "run_events", "event_id", "ts"
 
     def __init__(self, out: Outputs, all_runs: DataFrame, as_of: datetime, stuck_after: timedelta = STUCK_AFTER):
         super().__init__(out)
         self.all_runs, self.as_of, self.stuck_after = all_runs, as_of, stuck_after
         self.progress = out.table("run_progress", "run_id")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return runs.run_progress(stream.select("event_id", "run_id", "ts", "kind", "stage_no", "status"))
+    def relevant(self, stream: DataFrame) -> DataFrame:
+        return events_of(stream, "stage").select("event_id", "run_id", "ts", "stage_no", "status")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        # The state advances only when the batch is computed, so that happens even if it is already stored.
-        self.progress.upsert(materialize(batch), batch=batch_id)
+    def take(self, rows: DataFrame, batch_id: int) -> None:
+        self.progress.accumulate(runs.progress_steps(rows), runs.combine_progress, batch=batch_id)
 
     def result(self) -> DataFrame:
         return runs.run_board(self.progress.read(), self.all_runs, self.as_of, self.stuck_after)
@@ -86,7 +91,7 @@ class RunTracker(StreamJob):
 def reconcile_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reconcile invoice packages as they land, each exactly once; return rows and money per package and status."""
     billing, rules = read_tables(spark, data_dir, "billing_records", "match_rules")
-    return PackageReconciler(Outputs(spark, out_dir), billing, rules).replay(data_dir)
+    return PackageReconciler(Outputs(spark, out_dir), billing, rules, load_providers(spark, data_dir)).replay(data_dir)
 
 
 def track_runs_stream(

@@ -1,30 +1,67 @@
-"""What all streaming jobs share: the checkpoint, the batch loop and the replay of stored tables."""
+"""What all streaming jobs share: the checkpoint, the batch loop, earlier rows and the replay of stored tables."""
 
 from __future__ import annotations
 
 import math
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallygate.functions.sql import named
+from tallygate.operators.distributed.joins import BROADCAST_IDS, drop_ids, keep_ids
+from tallygate.session import concurrently, materialize, observed, using_settings
+from tallygate.sinks.folders import Folder
 from tallygate.sinks.tables import Outputs
 from tallygate.sources.tables import read_table, table_path, watch_folder
 
 REPLAY_BATCHES = 3
 MAX_BATCH_FILES = 128
 MAX_DELIVERY_ROWS = 1_000_000
+BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+_SECONDS_PER_WEEK = 7 * 24 * 3600
+# A stream copies the session's settings as it starts, so jobs that share a session start one at a time.
+_STARTING = threading.Lock()
+
+
+class Archive:
+    """The rows that a stream has seen, appended to Parquet folders by `bucket`, an integer expression.
+
+    A batch lists and reads only the buckets that it needs. A replayed batch adds its rows again, so readers take
+    them as a set.
+    """
+
+    def __init__(self, out: Outputs, name: str, bucket: str):
+        self.folder = Folder(out.spark, out.path(name))
+        self.bucket = bucket
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of a batch."""
+        filed = rows.selectExpr("*", f"{batch_id}L AS batch_id", f"{self.bucket} AS bucket")
+        filed.hint("rebalance", "bucket").write.parquet(self.folder.uri, "append", partitionBy="bucket")
+
+    def near(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """What the batches before `batch_id` stored in the buckets of `rows`, each row with its own `batch_id`."""
+        names = (f"bucket={number}" for number in rows.selectExpr(f"collect_set({self.bucket})").first()[0])
+        folders = [f"{self.folder.uri}/{name}" for name in names if self.folder.holds(name)]
+        stored = rows.sparkSession.read.load(folders, "parquet", rows.selectExpr("*", "0L AS batch_id").schema)
+        return stored.where(f"batch_id < {batch_id}")
 
 
 class StreamJob(ABC):
     """A job that folds the batches of one input table into output tables.
 
-    Spark replays a batch that a stop interrupted. Output tables commit each batch number at most
+    Spark replays a batch that a stop interrupted. Output tables take each batch number at most
     once, so every row takes effect exactly once.
     """
 
     source: str
-    output_mode = "append"
+    settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, out: Outputs):
         self.out = out
@@ -43,8 +80,9 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
         """Start or restart the job with a trigger such as `processingTime="1 minute"`."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.option("checkpointLocation", self.out.path("checkpoint")).foreachBatch(self.process).start()
+        writer = self.prepare(stream).writeStream.trigger(**trigger).foreachBatch(self.process)
+        with _STARTING, using_settings(stream.sparkSession, self.settings):
+            return writer.option("checkpointLocation", self.out.path("checkpoint")).start()
 
     def drain(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
@@ -66,3 +104,49 @@ class StreamJob(ABC):
             folder = deliveries.last_written()
         files_per_batch = min(math.ceil(len(rows.inputFiles()) / batches), MAX_BATCH_FILES)
         return self.drain(watch_folder(spark, folder, self.source, files_per_batch))
+
+
+class FirstDeliveryJob(StreamJob):
+    """A job that takes every row once, however late it or its copies come, with state that does not grow.
+
+    Spark's state store holds only the ids within `patience` of the newest time, and vouches for the first delivery
+    of each. A row that it does not vouch for is a copy or is late. Those few are looked up among the stored ids of
+    their own week, as a copy has the time of its original.
+    """
+
+    id_column: str
+    time_column: str
+    settings: ClassVar[Mapping[str, str]] = {BATCHES_WITHOUT_DATA: "false"}
+
+    def __init__(self, out: Outputs, patience: str = "1 day"):
+        super().__init__(out)
+        self.patience = patience
+        self.seen = Archive(out, "seen", f"unix_seconds({self.time_column}) DIV {_SECONDS_PER_WEEK}")
+
+    @abstractmethod
+    def relevant(self, stream: DataFrame) -> DataFrame:
+        """The rows and columns that the job reads."""
+
+    @abstractmethod
+    def take(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the effect of rows that no earlier batch had."""
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        rows = self.relevant(stream)
+        recent = rows.select(self.id_column, self.time_column).withWatermark(self.time_column, self.patience)
+        vouched = recent.dropDuplicates().selectExpr(self.id_column, "true AS is_first")
+        return rows.selectExpr(self.id_column, "struct(*) AS row").unionByName(vouched, allowMissingColumns=True)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        once = batch.groupBy(self.id_column).agg(*named(row="any_value(row, true)", is_doubtful="count(is_first) = 0"))
+        rows, found = observed(once.select("row.*", "is_doubtful"), materialize, doubtful="count_if(is_doubtful)")
+        if found["doubtful"]:
+            strategy = "broadcast" if found["doubtful"] <= BROADCAST_IDS else "merge"
+            doubtful = rows.where("is_doubtful").select(self.id_column, self.time_column)
+            copies = keep_ids(self.seen.near(doubtful, batch_id), doubtful.select(self.id_column).hint(strategy))
+            rows = materialize(drop_ids(rows, copies.select(self.id_column).hint(strategy)))
+        concurrently(
+            self.out.spark,
+            partial(self.seen.add, rows.select(self.id_column, self.time_column), batch_id),
+            partial(self.take, rows.drop("is_doubtful"), batch_id),
+        )

@@ -12,19 +12,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygate.functions.sql import literal, named, one_of
+from tallygate.functions.sql import literal, named
 from tallygate.operators.distributed.joins import skew_join
 from tallygate.operators.journal import JOURNAL_ORDER, distinct_events, event, events_of, last_event
 from tallygate.operators.tickets import history
 from tallygate.operators.tickets.correspondence import PROGRESS_KINDS, with_progress
 from tallygate.operators.tickets.notes import next_step
-from tallygate.session import concurrently, materialize
-from tallygate.sinks.tables import Outputs
+from tallygate.session import concurrently, materialize, observed
+from tallygate.sinks.tables import Outputs, id_bucket
 from tallygate.sources.tables import read_table
-from tallygate.streaming.job import StreamJob
+from tallygate.streaming.job import Archive, StreamJob
+from tallygate.streaming.timers import TIMER_SETTINGS, alarms
 
-TICKETS_PER_BUCKET = 10_000
-JOURNAL_BUCKETS = 4096
+_HAS_LAPSED = "outcome IN ('expired', 'consumed_late')"
 
 
 class TicketJournalJob(StreamJob):
@@ -34,20 +34,20 @@ class TicketJournalJob(StreamJob):
 
     def __init__(self, out: Outputs):
         super().__init__(out)
-        self.journal = out.table("journal", partition_by=["bucket"])
+        self.journal = Archive(out, "journal", id_bucket("ticket_id"))
 
     def remember(self, events: DataFrame, batch_id: int, *columns: str) -> DataFrame:
-        """Store `events` and return all stored events of their tickets, each with its `batch_id`.
+        """Store `events` and return all events of their tickets so far, each with its `batch_id`.
 
-        Only the buckets of those tickets are read. Neighbouring ids share a bucket, as they are active together.
+        Only the buckets of those tickets are read. A row without an event id is not stored, and only names a ticket.
         """
-        bucket = f"int(pmod(ticket_id DIV {TICKETS_PER_BUCKET}, {JOURNAL_BUCKETS})) AS bucket"
-        kept = events.selectExpr("ticket_id", *JOURNAL_ORDER, "kind", *columns, f"{batch_id}L AS batch_id", bucket)
-        kept = materialize(kept)
-        self.journal.upsert(kept, batch=batch_id)
-        buckets = kept.selectExpr("collect_set(bucket)").first()[0]
-        nearby = self.journal.read().where(one_of("bucket", buckets))
-        return skew_join(nearby, kept.select("ticket_id").distinct(), "ticket_id", "left_semi")
+        touched = materialize(events.select("ticket_id", *JOURNAL_ORDER, "kind", *columns))
+        new = touched.where("event_id IS NOT NULL")
+        nearby, _ = concurrently(
+            self.out.spark, partial(self.journal.near, touched, batch_id), partial(self.journal.add, new, batch_id)
+        )
+        earlier = skew_join(nearby, touched.select("ticket_id").distinct(), "ticket_id", "left_semi")
+        return earlier.unionByName(new.selectExpr("*", f"{batch_id}L AS batch_id"))
 
 
 class TicketTracker(TicketJournalJob):
@@ -56,7 +56,7 @@ class TicketTracker(TicketJournalJob):
     def __init__(self, out: Outputs):
         super().__init__(out)
         self.states = out.table("ticket_state", "ticket_id")
-        self.late_arrivals = out.table("late_arrivals")
+        self.late_arrivals = out.log("late_arrivals")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         events = self.remember(history.state_changes(batch), batch_id, "state", "expected_version")
@@ -68,7 +68,7 @@ class TicketTracker(TicketJournalJob):
         concurrently(
             self.out.spark,
             lambda: self.states.upsert(history.audit_states(events), batch=batch_id),
-            partial(self.late_arrivals.upsert, late, batch=batch_id),
+            partial(self.late_arrivals.append, late, batch_id),
         )
 
     def result(self) -> DataFrame:
@@ -78,7 +78,8 @@ class TicketTracker(TicketJournalJob):
 class FailureAlerter(TicketJournalJob):
     """Keeps the alert table current, with what a person needs in order to act. A notifier reads the table.
 
-    Ticket numbers come from `tickets`, and are null without that table.
+    Ticket numbers are stored from `tickets` when the job is set up, so that a batch reads only those near its own.
+    Without that table they are null.
     """
 
     def __init__(
@@ -86,7 +87,9 @@ class FailureAlerter(TicketJournalJob):
     ):
         super().__init__(out)
         self.extra_codes = extra_codes
-        self.tickets = tickets or out.spark.createDataFrame([], "ticket_id bigint, ticket_number string")
+        tickets = tickets or out.spark.createDataFrame([], "ticket_id bigint, ticket_number string")
+        self.numbers = out.table("ticket_numbers", "ticket_id")
+        self.numbers.replace(tickets.select("ticket_id", "ticket_number"))
         self.alerts = out.table("alerts", "event_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -98,7 +101,7 @@ class FailureAlerter(TicketJournalJob):
             partial(with_progress, distinct_events(events, *PROGRESS_KINDS)),
         )
         alerts = alerts.join(progress.select("event_id", "stage", "write_attempted"), "event_id")
-        numbered = skew_join(alerts, self.tickets.select("ticket_id", "ticket_number"), "ticket_id", "left")
+        numbered = skew_join(alerts, self.numbers.near(events), "ticket_id", "left")
         self.alerts.upsert(numbered.selectExpr("*", f"{next_step('reason_code')} AS next_action"), batch=batch_id)
 
     def result(self) -> DataFrame:
@@ -106,25 +109,43 @@ class FailureAlerter(TicketJournalJob):
 
 
 class LeaseWatcher(TicketJournalJob):
-    """Keeps every claim's lease and use current.
+    """Keeps the outcome of every claim's lease current, and logs each lapse as it happens.
 
-    Leases lapse by the journal's latest time, which is stored apart, so the passing of time rewrites no lease.
+    A timer on the journal's own time brings a ticket back when one of its leases runs out. A use that arrives after
+    the lapse was logged gets a row in `lapses` too, whose `previous_outcome` shows that it is a correction.
     """
 
+    settings = TIMER_SETTINGS
+
     def __init__(self, out: Outputs):
         super().__init__(out)
         self.leases = out.table("leases", "event_id")
-        self.clock = out.table("clock", "journal")
+        self.lapses = out.log("lapses")
+        self.clock = out.table("clock")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        events = stream.select("ticket_id", *JOURNAL_ORDER, "kind", "claim_id", "expires_at")
+        due = alarms(events, "ts", "ticket_id", "CASE WHEN kind = 'claim' THEN expires_at END")
+        return events.unionByName(due, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        times = batch.select("ts").union(self.clock.read().select("ts")) if self.clock.exists() else batch
-        self.clock.upsert(times.selectExpr(f"'{self.source}' AS journal", "max(ts) AS ts"), batch=batch_id)
-        claims = self.remember(events_of(batch, "claim", "consume"), batch_id, "claim_id", "expires_at")
-        self.leases.upsert(history.claim_leases(claims), batch=batch_id)
+        relevant = "kind IS NULL OR kind IN ('claim', 'consume')"
+        touched, seen = observed(batch, materialize, micros="max(unix_micros(ts))")
+        tick = self.out.spark.range(1).selectExpr(f"bigint({literal(seen['micros'])}) AS micros")
+        self.clock.accumulate(tick, lambda ticks: ticks.selectExpr("max(micros) AS micros"), batch=batch_id)
+        now = f"timestamp_micros({literal(self.clock.read().first().micros)})"
+
+        claims = history.claim_leases(self.remember(touched.where(relevant), batch_id, "claim_id", "expires_at"))
+        leases = materialize(claims.selectExpr("*", f"{history.lease_outcome(now)} AS outcome"))
+        before = self.leases.near(leases) if self.leases.exists() else leases.limit(0)
+        compared = leases.join(before.selectExpr("event_id", "outcome AS previous_outcome"), "event_id", "left")
+        lapses = compared.where(f"NOT (outcome <=> previous_outcome) AND ({_HAS_LAPSED} OR previous_{_HAS_LAPSED})")
+        # The log is written first, because a replayed batch finds no change once the leases are stored.
+        self.lapses.append(lapses.selectExpr("*", f"{now} AS noticed_at"), batch_id)
+        self.leases.upsert(leases, batch=batch_id)
 
     def result(self) -> DataFrame:
-        now = f"timestamp_micros({literal(self.clock.read().selectExpr('unix_micros(ts)').first()[0])})"
-        return self.leases.read().selectExpr("* EXCEPT (expires_at)", f"{history.lease_outcome(now)} AS outcome")
+        return self.leases.read().drop("expires_at")
 
 
 def track_tickets_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

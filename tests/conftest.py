@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from tallygate.session import build_session
+from tallygate.session import build_session, using_settings
 from tests.support.awkward import awkward_tables
-from tests.support.data import HOT_KEY_SETTINGS, Dataset, settings
+from tests.support.data import HOT_KEY_SETTINGS, Dataset
 
 
 @pytest.fixture(scope="session")
@@ -51,7 +51,7 @@ def empty(tmp_path_factory):
 @pytest.fixture(params=["sample", "awkward"])
 def data(request, spark):
     """Each data set in turn. The awkward one is run with tiny group limits, to take the hot-key paths."""
-    with settings(spark, HOT_KEY_SETTINGS if request.param == "awkward" else {}):
+    with using_settings(spark, HOT_KEY_SETTINGS if request.param == "awkward" else {}):
         yield request.getfixturevalue(request.param)
 
 

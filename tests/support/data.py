@@ -1,7 +1,6 @@
 """Build, read and compare tables."""
 
 from collections import Counter
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from functools import cached_property
 from pathlib import Path
@@ -112,16 +111,3 @@ def assert_same(actual, expected, ignoring=()):
         f"{len(unexpected)} unexpected: {sorted(unexpected, key=str)[:2]}\n"
         f"{len(missing)} missing: {sorted(missing, key=str)[:2]}"
     )
-
-
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

@@ -4,21 +4,24 @@ from contextlib import contextmanager
 
 import pytest
 
-from tallygate.sinks.tables import OutputTable
+from tallygate.sinks.tables import BatchLog, OutputTable
 
 
 @contextmanager
-def stopping_at(table_name, commit_number=0, after=False):
-    """The block must fail just before, or just after, the numbered commit to the named table."""
-    commit = OutputTable._commit
+def stopping_at(table_name, write_number=0, after=False):
+    """The block must fail just before, or just after, the numbered write to the named table or log."""
 
-    def commit_or_stop(table, rows, number, kind):
-        is_chosen = table.folder.uri.endswith(f"/{table_name}") and number == commit_number
-        if after or not is_chosen:
-            commit(table, rows, number, kind)
-        if is_chosen:
-            raise RuntimeError("stopped on purpose")
+    def stopping(write):
+        def write_or_stop(table, rows, number, *more):
+            is_chosen = table.folder.uri.endswith(f"/{table_name}") and number == write_number
+            if after or not is_chosen:
+                write(table, rows, number, *more)
+            if is_chosen:
+                raise RuntimeError("stopped on purpose")
+
+        return write_or_stop
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        patch.setattr(OutputTable, "_commit", commit_or_stop)
+        for kind in (OutputTable, BatchLog):
+            patch.setattr(kind, "_write", stopping(kind._write))
         yield

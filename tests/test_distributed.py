@@ -11,7 +11,8 @@ from tallygate.operators.distributed.ordering import Earlier, first_rows, look_b
 from tallygate.operators.distributed.sizing import GROUP_ROWS_SETTING
 from tallygate.operators.invoices import matching
 from tallygate.operators.invoices.normalize import delivered_lines
-from tests.support.data import assert_same, by, frame, rows_of, settings, tuples
+from tallygate.session import using_settings
+from tests.support.data import assert_same, by, frame, rows_of, tuples
 from tests.support.invoices import charge, record, rule
 
 SMALL_PARTITIONS = {
@@ -30,7 +31,7 @@ def executed_plan(result, capsys):
 def test_a_join_to_the_own_aggregate_is_split_even_before_grouping_by_the_key(spark, capsys):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 > 0, 0, id) AS key", "id")
     sizes = rows.groupBy("key").count()
-    with settings(spark, SMALL_PARTITIONS):
+    with using_settings(spark, SMALL_PARTITIONS):
         plain, split = (
             joined.groupBy("key").sum("id", "count")
             for joined in (rows.join(sizes, "key"), skew_join(rows, sizes, "key"))
@@ -43,7 +44,7 @@ def test_a_join_to_the_own_aggregate_is_split_even_before_grouping_by_the_key(sp
 @pytest.mark.parametrize(("max_broadcast", "is_broadcast"), [(100, True), (99, False)])
 def test_broadcasts_follow_a_count(spark, capsys, max_broadcast, is_broadcast):
     rows, hundred = spark.range(3_000_000), spark.range(100)
-    with settings(spark, SMALL_PARTITIONS):
+    with using_settings(spark, SMALL_PARTITIONS):
         kept = keep_ids(rows, id_list(hundred, "id", max_broadcast))
         assert ("BroadcastHashJoin" in executed_plan(kept, capsys)) == is_broadcast
     joined = skew_join(rows, shuffled_unless_small(hundred, max_broadcast).distinct(), "id")
@@ -115,7 +116,7 @@ def test_looking_back_is_exact_for_a_hot_null_key_at_a_single_instant(spark, cap
         earlier = seen.setdefault(row["key"], [])
         expected.append(row | {f.__name__: f(earlier) if earlier else None for f in (sum, max, min)})
         earlier += [row["value"]] if row["value"] else []
-    with settings(spark, {GROUP_ROWS_SETTING: group_rows}):
+    with using_settings(spark, {GROUP_ROWS_SETTING: group_rows}):
         result = look_back(
             rows, ["key"], ["ts", "id"], **{name: Earlier(name, "value") for name in ("sum", "max", "min")}
         )
@@ -129,7 +130,7 @@ def test_components_of_long_chains_stars_and_pairs(spark, group_rows):
     chain, star, *twos = nodes[:1000], nodes[1000:1500], *zip(nodes[1500::2], nodes[1501::2])
     edges = [(0, a, b) for a, b in zip(chain, chain[1:])] + [(0, star[0], leaf) for leaf in star]
     edges += [(scope, a, b) for scope, (a, b) in enumerate(twos)] * 2
-    with settings(spark, {GROUP_ROWS_SETTING: group_rows}):
+    with using_settings(spark, {GROUP_ROWS_SETTING: group_rows}):
         labels = by(
             "node", connected_components(spark.createDataFrame(edges, "scope long, a long, b long")), "component"
         )
@@ -142,7 +143,7 @@ def test_shortest_paths_leave_only_from_the_starts(spark, group_rows):
     cycle = [(n, (n + 1) % 8) for n in range(8)] + [(1, 5), (7, 7)]
     unreached_chain = [(n, n + 1) for n in range(100, 5000)]
     edges = spark.createDataFrame(cycle + unreached_chain, "source int, target int").selectExpr("0 AS scope", "*")
-    with settings(spark, {GROUP_ROWS_SETTING: group_rows}):
+    with using_settings(spark, {GROUP_ROWS_SETTING: group_rows}):
         paths = tuples(shortest_paths(edges, spark.sql("VALUES (0, 0), (0, 4999) AS starts(scope, source)")))
     hops = {1: 1, 2: 2, 3: 3, 4: 4, 5: 2, 6: 3, 7: 4}
     assert paths == [*((0, *path) for path in hops.items()), (4999, 5000, 1)]

@@ -1,8 +1,8 @@
-"""Output tables: upserts, replays, compaction and failed writes."""
+"""Output tables: upserts, buckets, replays and failed writes."""
 
 import pytest
 
-from tallygate.sinks.tables import OutputTable
+from tallygate.sinks.tables import Outputs, OutputTable
 
 
 def pairs(spark, *rows):
@@ -14,25 +14,38 @@ def stored(table):
     return sorted(map(tuple, OutputTable(table.spark, table.folder.uri).read().collect()))
 
 
-@pytest.mark.parametrize("compact_after", [1, 64])
+@pytest.mark.parametrize("bucket", [None, "key DIV 2"])
 @pytest.mark.parametrize("partition_by", [(), ("key",)])
-def test_an_upsert_replaces_all_rows_of_its_keys(spark, out_dir, compact_after, partition_by):
-    table = OutputTable(spark, out_dir, ["key"], compact_after=compact_after, partition_by=partition_by)
+def test_an_upsert_replaces_all_rows_of_its_keys(spark, out_dir, bucket, partition_by):
+    table = OutputTable(spark, out_dir, ["key"], bucket=bucket, partition_by=partition_by)
     table.upsert(pairs(spark, (1, "a"), (1, "b"), (2, "c"), (3, "d")))
     table.upsert(pairs(spark, (1, "e"), (4, "f")), clearing=pairs(spark, (1, ""), (3, "")))
     table.upsert(pairs(spark, (4, "g")))
     assert stored(table) == [(1, "e"), (2, "c"), (4, "g")]
-    assert len(table.commits()) == (1 if compact_after == 1 else 3)
     assert [row.key for row in table.not_yet_stored(pairs(spark, (2, ""), (3, ""))).collect()] == [3]
     table.replace(pairs(spark, (9, "z")))
     assert stored(table) == [(9, "z")]
 
 
-def test_a_numbered_batch_is_appended_once(spark, out_dir):
-    table = OutputTable(spark, out_dir, compact_after=1)
+def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
+    table = OutputTable(spark, str(tmp_path), ["key"], bucket="key DIV 10")
+    table.upsert(pairs(spark, (1, "a"), (2, "b"), (10, "c"), (20, "d")))
+    table.upsert(pairs(spark, (1, "e")), clearing=pairs(spark, (20, "")))
+    assert [folder.name for folder in tmp_path.glob("snapshot=*1-*/bucket=*")] == ["bucket=0"]
+    assert stored(table) == [(1, "e"), (2, "b"), (10, "c")]
+    assert len(table.near(pairs(spark, (11, ""), (99, ""))).inputFiles()) == 1
+
+
+def test_a_numbered_batch_takes_effect_once(spark, out_dir):
+    def added_up(rows):
+        return rows.groupBy("key").sum("value").toDF(*rows.columns)
+
+    log, table = Outputs(spark, out_dir).log("log"), Outputs(spark, out_dir).table("sums", "key")
     for batch in (0, 0, 1, 2, 2, 1):
-        table.upsert(pairs(spark, (batch, "x")), batch=batch)
-    assert stored(table) == [(0, "x"), (1, "x"), (2, "x")]
+        log.append(pairs(spark, (batch, "x")), batch)
+        table.accumulate(pairs(spark, (7, 1)), added_up, batch=batch)
+    assert sorted(map(tuple, log.read().collect())) == [(0, "x"), (1, "x"), (2, "x")]
+    assert stored(table) == [(7, 3)]
 
 
 def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, out_dir):

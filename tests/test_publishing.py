@@ -13,9 +13,11 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from tallygate.plans import publishing
-from tallygate.sinks.publication import Publication
-from tallygate.sinks.run_folders import Artifact, PublicationError, RunFolders
-from tallygate.sinks.tables import Outputs, OutputTable
+from tallygate.session import using_settings
+from tallygate.sinks import run_folders
+from tallygate.sinks.publication import PARSED_CSV, PARSER_MANIFEST, Publication
+from tallygate.sinks.run_folders import Artifact, RunFolders
+from tallygate.sinks.tables import Outputs, OutputTable, ShortWriteError
 from tests.support.data import START, Dataset, arrow_table, assert_same, by, frame, rows_of, tuples
 from tests.support.faults import stopping_at
 from tests.support.invoices import charge, record, rule, run, run_event
@@ -27,12 +29,11 @@ def current_files(folders, artifact):
     return {path: Path(folders.root.removeprefix("file:"), path).read_bytes() for path in paths}
 
 
-@pytest.mark.parametrize("shared", [False, True])
 @settings(
     max_examples=5, deadline=None, phases=[Phase.generate], derandomize=True, suppress_health_check=list(HealthCheck)
 )
 @given(texts=st.lists(st.none() | st.text(',"\r\n\\ \0#0é🙂') | st.text(), min_size=60))
-def test_any_text_survives_the_csv_round_trip(spark, shared, texts):
+def test_any_text_survives_the_csv_round_trip(spark, texts):
     schema = "run_id bigint, number int, text string, amount decimal(18,6), seen timestamp, tags array<string>"
     rows = [
         {"run_id": 1, "number": number, "text": text, "amount": Decimal("-0.000001"), "seen": START, "tags": [text]}
@@ -41,10 +42,9 @@ def test_any_text_survives_the_csv_round_trip(spark, shared, texts):
     table = spark.createDataFrame(arrow_table(schema, rows), schema)
     folders = RunFolders(spark, Outputs(spark).root)
 
-    artifact = Artifact("rows", "csv", table, ["number"], shared=shared)
-    edition = folders.publish(frame(spark, "recon_runs", run(1)), [artifact])
+    frozen = folders.publish(frame(spark, "recon_runs", run(1)), [Artifact("rows.csv", table, ["number"])])
 
-    assert_same(folders.read_csv(edition, artifact), rows)
+    assert_same(folders.read_csv(frozen, "rows.csv", table.schema), rows)
     files = current_files(folders, "rows.csv").values()
     independently_read = [row for data in files for row in csv.DictReader(io.StringIO(data.decode(), newline=""))]
     assert [row["text"] for row in independently_read] == [text or "" for text in texts]
@@ -55,64 +55,83 @@ def test_a_large_run_is_split_and_republication_leaves_no_stale_rows(spark, tmp_
     runs = frame(spark, "recon_runs", run(1), run(2, provider="../a b"))
     rows = spark.range(101).selectExpr("if(id < 100, 1L, 2L) AS run_id", "id")
 
-    folders.publish(runs, [Artifact("rows", "csv", rows, ["id"])])
+    folders.publish(runs, [Artifact("rows.csv", rows, ["id"])])
 
     first = current_files(folders, "rows.csv")
     assert tuples(folders.frozen.read(), "path", "size_bytes", "sha256") == [
         (path, len(data), hashlib.sha256(data).hexdigest()) for path, data in first.items()
     ]
     large = [data.split()[1:] for path, data in first.items() if "/run_year=2024/run_month=3/run_id=1/" in path]
-    assert max(map(len, large)) <= 10 and [int(row) for part in large for row in part] == list(range(100))
-    (other,) = (path for path in first if "/run_provider=..%2Fa b/" in path)
+    assert max(map(len, large)) <= 10 and [int(row[2:]) for part in large for row in part] == list(range(100))
+    (other,) = (path for path in first if "/run_provider=%2E.%2Fa%20b/" in path)
 
-    folders.publish(runs.where("run_id = 1"), [Artifact("rows", "csv", rows.where("id = 7"))])
+    folders.publish(runs.where("run_id = 1"), [Artifact("rows.csv", rows.where("id = 7"))])
 
     second = current_files(folders, "rows.csv")
-    assert second.pop(other) == b"id\n100\n" and list(second.values()) == [b"id\n7\n"]
+    assert second.pop(other) == b"run_id,id\n2,100\n" and list(second.values()) == [b"run_id,id\n1,7\n"]
 
 
-def test_runs_that_share_a_file_are_counted_and_replaced_one_by_one(spark, tmp_path):
+def test_every_run_has_its_own_file_and_is_replaced_alone(spark, tmp_path):
     folders = RunFolders(spark, str(tmp_path))
     runs = frame(spark, "recon_runs", *map(run, range(-1, 99)))
     # A line of this text looks like the start of another run's record.
     rows = spark.range(200).selectExpr("id DIV 2 - 1 AS run_id", "id", r"'a\n7,b' AS text")
-    artifact = Artifact("rows", "csv", rows, ["id"], shared=True)
+    artifact = Artifact("rows.csv", rows, ["id"])
     folders.publish(runs, [artifact])
-    assert len(current_files(folders, "rows.csv")) < 100
-    assert by("run_id", folders.frozen.read().groupBy("run_id").sum("records"), "sum(records)") == dict.fromkeys(
-        range(-1, 99), 2
-    )
+    held = [csv.DictReader(io.StringIO(data.decode())) for data in current_files(folders, "rows.csv").values()]
+    assert sorted([int(row["run_id"]) for row in file] for file in held) == [[n, n] for n in range(-1, 99)]
 
     folders.publish(runs.where("run_id IN (7, 8)"), [artifact._replace(rows=rows.where("id = 16"))])
 
-    folders.verify(runs)
-    assert_same(folders.current_csv(runs, artifact), rows_of(rows.where("id NOT IN (17, 18, 19)")))
-    assert folders.current_csv(runs.where("run_id = 8"), artifact).isEmpty()
+    files = folders.files_of(runs)
+    assert folders.damaged(files).isEmpty()
+    assert_same(folders.read_csv(files, "rows.csv", rows.schema), rows_of(rows.where("id NOT IN (17, 18, 19)")))
+    assert folders.read_csv(files.where("run_id = 8"), "rows.csv", rows.schema).isEmpty()
+
+
+def test_an_artifact_is_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(50).selectExpr("id % 2 AS run_id", "id")
+    artifacts = [Artifact("a.csv", rows, ["id"]), Artifact("b.json", rows.mapInArrow(count_rows, rows.schema), ["id"])]
+    RunFolders(spark, str(tmp_path)).publish(frame(spark, "recon_runs", run(0), run(1)), artifacts)
+    assert computed.value == 50
 
 
-@pytest.mark.parametrize("shared", [False, True])
-def test_changed_and_missing_files_fail_verification(spark, tmp_path, shared):
+def test_changed_and_missing_files_fail_their_own_runs(spark, tmp_path, monkeypatch):
     folders = RunFolders(spark, str(tmp_path))
-    runs = frame(spark, "recon_runs", run(1))
-    folders.publish(runs, [Artifact("rows", "json", runs.select("run_id", "provider"), shared=shared)])
-    folders.verify(runs)
-    frozen = folders.frozen.read()
-    for column in ("sha256", "edition"):
-        folders.frozen.upsert(frozen.withColumn(column, frozen.artifact))
-        with pytest.raises(PublicationError, match="rows.json"):
-            folders.verify(runs)
-    folders.frozen.upsert(frozen)
-    (tmp_path / frozen.first().path).write_text("")
-    with pytest.raises(PublicationError, match="rows.json"):
-        folders.verify(runs)
+    runs = frame(spark, "recon_runs", *map(run, range(6)))
+    files = folders.publish(runs, [Artifact("rows.json", runs.select("run_id", "provider"))])
+    assert folders.damaged(files).isEmpty()
+    paths = by("run_id", files, "path")
+    # Three files are damaged on purpose.
+    (tmp_path / paths[1]).write_text("")
+    (tmp_path / paths[2]).write_text((tmp_path / paths[2]).read_text().upper())
+    (tmp_path / paths[3]).unlink()
+    assert tuples(folders.damaged(files), "run_id") == [(1,), (2,), (3,)]
+    moved = files.selectExpr("* EXCEPT (path)", "replace(path, edition, 'runs/gone') AS path")
+    assert tuples(folders.damaged(moved.where("run_id = 4")), "run_id") == [(4,)]
+
+    scans, pick = [], run_folders.picked
+    monkeypatch.setattr(run_folders, "picked", lambda *given: scans.append(pick(*given)) or scans[-1])
+    assert folders.damaged(folders.files_of(runs.where("run_id IN (0, 5)"))).isEmpty()
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "1"}):
+        assert scans[0].rdd.getNumPartitions() == 2
 
 
 def test_a_short_report_table_fails_verification(spark, out_dir, monkeypatch):
-    commit = OutputTable._commit
-    monkeypatch.setattr(OutputTable, "_commit", lambda table, rows, *more: commit(table, rows.limit(2), *more))
+    save = OutputTable._save
+    monkeypatch.setattr(OutputTable, "_save", lambda *given: save(*given[:-1], given[-1].where("id < 2")))
     report = spark.range(3).selectExpr("id DIV 9 + 1 AS run_id", "id")
-    with pytest.raises(PublicationError, match="tables/raw does not hold the 3 rows"):
-        Publication(Outputs(spark, out_dir)).publish_reports(frame(spark, "recon_runs", run(1)), {"raw": report})
+    publication = Publication(Outputs(spark, out_dir))
+    with pytest.raises(ShortWriteError, match="tables/raw does not hold the 3 rows"):
+        publication.publish_reports(frame(spark, "recon_runs", run(1)), {"raw": report})
+    assert not publication.report_table("raw").exists()
 
 
 def test_parsed_output_holds_lines_warnings_and_accounting_but_no_matches(spark, tmp_path, out_dir):
@@ -128,11 +147,11 @@ def test_parsed_output_holds_lines_warnings_and_accounting_but_no_matches(spark,
     def stored(artifact, address="run_provider=teak/run_year=2023/run_month=12/"):
         return b"".join(data for path, data in current_files(folders, artifact).items() if address in path)
 
-    december = (data for path, data in current_files(folders, "lines.csv").items() if "run_month=12/" in path)
+    december = (data for path, data in current_files(folders, PARSED_CSV).items() if "run_month=12/" in path)
     written = [line for data in december for line in csv.DictReader(io.StringIO(data.decode()))]
     assert [(line["run_id"], line["service_id_raw"]) for line in written] == [("1", "007"), ("1", "service-1")]
     assert json.loads(stored("warnings.json", "run_month=3/")) == {"run_id": 2, "row_id": None, "code": None}
-    manifest = json.loads(stored("manifest.json"))
+    manifest = json.loads(stored(PARSER_MANIFEST))
     assert (
         manifest["raw_rows"], manifest["suppressed_rows"], manifest["output_total"], manifest["balanced"]
     ) == (3, 1, 20, True)

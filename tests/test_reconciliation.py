@@ -9,6 +9,7 @@ import pytest
 
 from tallygate.operators.invoices.runs import stage_findings
 from tallygate.plans.reconciliation import (
+    DAMAGED,
     investigate_uploads,
     reconcile_invoices,
     reconcile_uploads,
@@ -199,6 +200,35 @@ def test_a_reviewer_can_name_a_line_of_an_investigated_upload(spark, tmp_path, o
     assert sorted(row["decision"] for row in csv_rows(out, "refined")) == ["", "", "", "dispute"]
 
 
+def manual_uploads(folder, names, **changes):
+    """A run for each file name, with a receipt and an invoice of one matching line and one that billing lacks."""
+    charges = [["I", "A", service, "01/01/2024", "31/01/2024", "10", "Link"] for service in ("service-1", "nowhere")]
+    files = [package(n, "teak", name, csv_text(LEGACY_DETAIL, charges)) for n, name in enumerate(names, 1)]
+    receipt = {"environment": "prod", "provider": "teak", "purpose": "reconciliation", "move_mode": "move"}
+    runs = [run(file["run_id"], receipt=receipt | {"source_path": file["path"], "can_run": True}) for file in files]
+    tables = {"invoice_files": files, "recon_runs": runs, "billing_records": [record(7)], "match_rules": [rule()]}
+    return Dataset.write(folder, **tables | changes)
+
+
+def test_a_damaged_file_fails_its_own_run_and_the_others_can_then_be_investigated(spark, tmp_path, out_dir):
+    data = manual_uploads(tmp_path / "data", ["a.csv", "b.csv"])
+    with stopping_at("stage_log"):
+        reconcile_invoices(spark, data.dir, out_dir)
+    (copy,) = Path(out_dir).glob("ParsedOutput/**/run_id=2/Invoice/b.csv")
+    assert copy.read_bytes() == data.rows("invoice_files")[1]["content"]
+    # The second run's stored upload is damaged on purpose.
+    copy.write_text("changed")
+
+    outcomes = reconcile_invoices(spark, data.dir, out_dir)
+
+    assert tuples(outcomes, "run_id", "status") == [(1, "auto_matched"), (1, "zero_match"), (2, DAMAGED)]
+    failed = Outputs(spark, out_dir).table("stage_log").read().where("status = 'failed'")
+    assert tuples(failed, "run_id", "stage") == [(2, "validation")]
+    assert tuples(investigate_uploads(spark, data.dir, out_dir), "run_id", "row_id", "status", "root_cause") == [
+        (1, 1, "auto_matched", None), (1, 2, "zero_match", "NOT_IN_BILLING"),
+    ]
+
+
 def test_nothing_is_published_against_a_billing_table_of_the_wrong_shape(spark, tmp_path, out_dir):
     data = Dataset.write(tmp_path / "data")
     pq.write_table(arrow_table("candidate_id string", []), table_path(data.dir, "billing_records"))

@@ -1,16 +1,21 @@
 """Streams give the batch answer whatever the batches, the arrival order and the stops."""
 
+import os
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tallygate.cli import jobs
-from tallygate.sinks.tables import Outputs
+from tallygate.sinks.tables import IDS_PER_BUCKET, Outputs
 from tallygate.sources.tables import SCHEMAS, watch_folder
-from tallygate.streaming.tickets import TICKETS_PER_BUCKET, FailureAlerter, LeaseWatcher, TicketTracker
-from tests.support.data import arrow_table, assert_same, at, by, rows_of
+from tallygate.streaming.invoices import BOARD_TIME, PackageReconciler, RunTracker
+from tallygate.streaming.tickets import FailureAlerter, LeaseWatcher, TicketTracker
+from tests.support.data import arrow_table, assert_same, at, by, frame, rows_of, tuples
 from tests.support.faults import stopping_at
+from tests.support.invoices import record, rule, run, run_event
+from tests.support.packages import LEGACY_DETAIL, csv_text, package
 
 
 @pytest.fixture
@@ -50,8 +55,8 @@ def test_a_restarted_gate_routes_every_request_exactly_once(spark, awkward, out_
 
     verdicts = by("message_id", jobs()["validate_envelopes"](spark, awkward.dir), "safe_reason_code")
     out = Outputs(spark, out_dir)
-    accepted = out.table("accepted_requests").read().selectExpr("message_id", "'VALID' AS code")
-    quarantined = out.table("quarantined_requests").read().select("message_id", "safe_reason_code")
+    accepted = out.log("accepted_requests").read().selectExpr("message_id", "'VALID' AS code")
+    quarantined = out.log("quarantined_requests").read().select("message_id", "safe_reason_code")
     assert by("message_id", accepted.union(quarantined), "code") == verdicts
     assert sum(row["requests"] for row in counts) == len(verdicts)
 
@@ -63,15 +68,15 @@ def test_a_late_event_withdraws_the_violations_that_its_absence_suggested(spark,
     (final,) = deliver(TicketTracker, second, first)
     shown = ("current_state", "version", "bad_transitions", "stale_versions")
     assert [[row[name] for name in shown] for row in (early, final)] == [["claimed", 2, 1, 1], ["claimed", 3, 0, 0]]
-    assert by("event_id", Outputs(spark, out_dir).table("late_arrivals").read(), "arrived_after") == {1: 2}
+    assert by("event_id", Outputs(spark, out_dir).log("late_arrivals").read(), "arrived_after") == {1: 2}
 
 
 def test_a_batch_reads_only_the_buckets_of_its_tickets(deliver, out_dir):
     deliver(TicketTracker, {"event_id": 1, "state": "discovered"})
     # The first ticket's stored events are corrupted on purpose, so that reading them would fail.
-    (quiet,) = Path(out_dir).glob("journal/*/bucket=0/*.parquet")
+    (quiet,) = Path(out_dir).glob("journal/bucket=0/*.parquet")
     quiet.write_bytes(b"unreadable")
-    states = deliver(TicketTracker, {"event_id": 2, "ticket_id": TICKETS_PER_BUCKET, "state": "discovered"})
+    states = deliver(TicketTracker, {"event_id": 2, "ticket_id": IDS_PER_BUCKET, "state": "discovered"})
     assert len(states) == 2
 
 
@@ -93,10 +98,52 @@ def test_a_late_failure_lifts_a_suppression(deliver):
     assert by("event_id", final, "alert_status") == {1: "fallback", 2: "fallback", 3: "delivered"}
 
 
-def test_a_lease_lapses_with_other_tickets_time_until_its_use_arrives(deliver):
+def test_a_lease_lapses_with_other_tickets_time_until_its_use_arrives(spark, deliver, out_dir):
     arrivals = [
         {"event_id": 1, "kind": "claim", "claim_id": "c", "expires_at": at(5)},
         {"event_id": 5, "ticket_id": 2},
         {"event_id": 2, "kind": "consume", "claim_id": "c"},
     ]
     assert [deliver(LeaseWatcher, event)[0]["outcome"] for event in arrivals] == ["live", "expired", "consumed"]
+    lapses = Outputs(spark, out_dir).log("lapses").read()
+    assert tuples(lapses, "previous_outcome", "outcome", "noticed_at") == [
+        ("expired", "consumed", at(5)), ("live", "expired", at(5)),
+    ]
+
+
+def test_a_lease_lapses_to_the_microsecond(deliver):
+    first, expiry, later = (at(5) + timedelta(microseconds=n) for n in (100, 200, 300))
+    claim = {"event_id": 1, "kind": "claim", "claim_id": "c", "expires_at": expiry}
+    assert deliver(LeaseWatcher, claim, {"event_id": 2, "ticket_id": 2, "ts": first})[0]["outcome"] == "live"
+    assert deliver(LeaseWatcher, {"event_id": 3, "ticket_id": 2, "ts": later})[0]["outcome"] == "expired"
+
+
+def test_state_stays_flat_while_copies_and_late_events_count_exactly(spark, tmp_path, out_dir):
+    def stage(number, day):
+        return run_event(number, "stage", ts=at(24 * 60 * day), stage_no=1, status="running")
+
+    for day in range(0, 18, 3):
+        # Every delivery repeats the very first event and the late one before its own.
+        late = [stage(-number, 0) for number in (0, day + 3, day)]
+        events = [*(stage(100 * day + n, day) for n in range(20)), *late]
+        pq.write_table(arrow_table(SCHEMAS["run_events"], events), tmp_path / f"{day:02}.parquet")
+        os.utime(tmp_path / f"{day:02}.parquet", (day, day))
+    tracker = RunTracker(Outputs(spark, out_dir), frame(spark, "recon_runs", run(1)), BOARD_TIME)
+    query = tracker.start(watch_folder(spark, f"{tmp_path}/*.parquet", "run_events", 1), availableNow=True)
+    query.awaitTermination()
+    held = [progress["stateOperators"][0]["numRowsTotal"] for progress in query.recentProgress]
+    assert len(held) == 6 and held[2:] == [40] * 4
+    assert by("run_id", tracker.result(), "event_count") == {1: 6 * 21}
+
+
+def test_a_small_batch_reads_only_the_billing_buckets_of_its_accounts(spark, out_dir):
+    billing = frame(spark, "billing_records", *(record(n, account=f"A{n}") for n in range(200)))
+    reconciler = PackageReconciler(Outputs(spark, out_dir), billing, frame(spark, "match_rules", rule()))
+    # The buckets of all other accounts are corrupted on purpose, so that reading one would fail.
+    files = Path(out_dir).glob("billing/*/bucket=*/*.parquet")
+    others = [file for file in files if "A7" not in pq.ParquetFile(file).read()["account"].to_pylist()]
+    for file in others:
+        file.write_bytes(b"unreadable")
+    invoice = csv_text(LEGACY_DETAIL, [["I", "A7", "service-1", "01/01/2024", "31/01/2024", "10", "Link"]])
+    reconciler.process(frame(spark, "invoice_files", package(1, "teak", "a.csv", invoice)), 0)
+    assert len(others) >= 15 and tuples(reconciler.result(), "status", "row_count") == [("auto_matched", 1)]
