@@ -1,150 +1,153 @@
 """Read facts out of what people wrote on tickets, as a proposal for triage.
 
-Every sentence of every text is read on its own. One that negates a request, reports finished work or names a
-bystander asks for nothing, and a later correction withdraws what it corrects. What no text says is listed as
-missing, never guessed, and prose is never an authority on the tenant.
+Every clause of every text is read on its own. One that negates a request, reports finished work or names a
+bystander asks for nothing, and a later correction withdraws what it corrects. Identifiers are found by their shape.
+What is asked for is learned from earlier triage (see `wording`), and is never guessed from the nearest operation.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallygate.functions.sql import evaluate_once, first_match, labels_where, literal, named
-
-_ACCOUNT = r"(?:account|log-?in|sign[- ]?in)"
-_GROUP = r"(?:group|list|membership)"
-_LICENCE = r"(?:licen[cs]es?|seats?|subscriptions?|sku)"
-_HAND_OUT = r"(?:add|enable|assign\w*|giv\w+|grant\w*|needs?|new|set|go to|without)"
-_TAKE_AWAY = r"(?:remov\w+|revok\w+|unassign\w*|withdraw\w*|releas\w+|reclaim\w*|free up|away|no longer)"
-
-# A sentence asks for an operation if it has all the wording of one alternative. "!" marks wording it must not have.
-OPERATION_WORDING = {
-    "assign_group": [[_GROUP, r"add\w*|join\w*|put|includ\w+|belongs?|member\w*", f"!{_TAKE_AWAY}"]],
-    "assign_license": [[_LICENCE, _HAND_OUT, f"!{_TAKE_AWAY}"]],
-    "create_user": [[rf"(?:new|no) {_ACCOUNT}|onboard\w*|new (?:starter|hire|user)"], ["create|provision", _ACCOUNT]],
-    "disable_user": [
-        ["disable|block|deactivate|suspend|offboard|be (?:blocked|disabled)"],
-        ["off|no longer", _ACCOUNT],
-    ],
-    "enable_user": [
-        ["enable|unblock|reactivate", f"!{_LICENCE}"],
-        ["restored?|back on|able to sign in again", f"{_ACCOUNT}|user"],
-    ],
-    "grant_admin_role": [[r"role(?!\s*[:=])|admin(?:istrator)? (?:rights|access)", f"!{_TAKE_AWAY}"]],
-    "remove_license": [[_LICENCE, _TAKE_AWAY]],
-    "reset_password": [["password", r"reset|forgot\w*|new|issue|remember"], ["reset|forgot", _ACCOUNT]],
-}
-# Subjects that are no directory matter.
-UNRELATED_SUBJECTS = r"laptop|printer|wi-?fi|phone|badge|monitor|keyboard|headset|vpn|desk"
-# The resource that an operation cannot do without.
-NEEDED_RESOURCES = {
-    "assign_group": "group",
-    "assign_license": "license",
-    "grant_admin_role": "role",
-    "remove_license": "license",
-}
-
-# Wording that raises each doubt, and wording that gives each further parameter.
-DOUBTS = {
-    "refers to information outside the ticket": (
-        r"(?:see|per|in) (?:the |my )?(?:earlier|previous|attached|other) (?:e?-?mail|ticket|message|file)|as discussed"
-    ),
-    "several targets": r"everyone|everybody|all (?:users|staff|accounts)",
-    "the writer is unsure": r"not sure|unsure|unclear|may be the other",
-}
-PARAMETERS = {
-    "deadline": r"today|tomorrow|by (?:mon|tues|wednes|thurs|fri|satur|sun)day",
-    "priority": r"urgent|asap",
-    "claimed_approval": r"(?:manager|owner)(?= (?:\S+ )?(?:agrees|approve[sd]))|approved by",
-}
-
-_SENTENCE_END = r"(?U)(?<=[.!?;])\s++|[\r\n]++|,\s*+(?=(?i:but)\b)"
+from tallygate.functions.sql import evaluate_once, first_match, labels_where, literal, named, one_of
+from tallygate.operators.distributed.joins import skew_join
+from tallygate.operators.tickets.notes import EFFECTS
+from tallygate.operators.tickets.planning import triage
+from tallygate.operators.tickets.wording import learn_wording, read_phrases
+from tallygate.session import materialize
+
+UNSUPPORTED = "unsupported"
+# The least share of a phrase's words and word pairs that its label must be known to have.
+MIN_FAMILIARITY = 0.75
+MIN_FAMILIARITY_TO_STOP = 0.5
+
+_OPERATIONS = (*EFFECTS, UNSUPPORTED)
+
+_CLAUSE_END = r"(?iU)(?<=[.!?;])\s++|[\r\n]++|(?:,|\s(?:and|but))\s++(?=but\b|(?:please )?(?:do not|don['’]t|never)\b)"
 _NEGATION = r"(?:do not|don['’]t|never|not asking \w+ to|no need to|(?:must|should) not be)"
 _NEGATED = rf"{_NEGATION}\s++(?!forget|hesitate|know|have|able)\w+"
 _FINISHED = r"already had|helped us|(?:is|was|has been) (?:done|completed)"
-_STATED_GAP = r"still to follow|(?:do not|don['’]t) know yet|to be confirmed"
+_COURTESY = r"hello|hi|please|pls|kindly|(?:could|can|would) you|(?:we|I) need you to|(?:do not|don['’]t) forget to"
 _CORRECTION = r"mistake|instead|rather than|I meant|correction|replace"
 
 _GUID = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"
 _IDENTIFIER = rf"(?<![\w.*+-])(?:[\w.*+-]++@[\w-]++(?:\.[\w-]++)++|HR-[\w*-]++|{_GUID})"
 _LEAD_IN = r"""(?:[\s:=("']|\b(?:with|id|named|called|is|the|user|employee)\b)*+"""
 _CUSTOMER = r"\bCUS-[\w-]++"
-_RESOURCE = rf"""\b(?:{_GROUP}|{_LICENCE}|role|item)\b(?:{_LEAD_IN}({_GUID})|(?: named| called)? "([^"]++)")"""
+_RESOURCE = rf"\b(group|list|licen[cs]e|seat|subscription|sku|role|item)\b{_LEAD_IN}({_GUID})\)?"
 _BYSTANDER = (
-    rf"(?:^\W*+from|\b(?:sent by|requested by|manager|cc|questions go to|write to|tenant|trace))\b"
-    rf"{_LEAD_IN}{_IDENTIFIER}|{_IDENTIFIER}(?=\W*+in copy)|^\W*+{_IDENTIFIER}\W*+$"
+    rf"(?:^\W*+from|\b(?:sent by|requested by|manager|cc|questions go to|write to|tenant|trace|password|secret|token))"
+    rf"\b{_LEAD_IN}{_IDENTIFIER}|{_IDENTIFIER}(?=\W*+in copy)|^\W*+{_IDENTIFIER}\W*+$|://\S++"
 )
 _DISOWNING = r"\b(?:not|rather than|instead of|replace)"
 _CORRECTED = rf"""(?:{_DISOWNING}{_LEAD_IN}|(?={_IDENTIFIER}"? was a mistake))({_IDENTIFIER})"""
 
-# A first name is evident only as the object or the subject of a request.
-_NO_NAME = (
-    r"(?:the|a|an|any|this|that|these|those|it|its|he|she|they|we|i|you|my|our|your|his|her|their|them|him|me|us|who"
-    rf"|there|and|also|now|still|longer|please|user|person|employee|someone|new|password|{_ACCOUNT}|{_LICENCE}|{_GROUP}"
-    rf"|{UNRELATED_SUBJECTS}|\w+day)\b"
+# A clause becomes phrases by these replacements, which put "_" for any way of naming a person and "|" between phrases.
+_PHRASING = (
+    (_RESOURCE, "$1"),
+    (rf"\b\p{{L}}++\s++[(<](?:\p{{L}}++ )*+{_IDENTIFIER}[)>]", "_"),
+    (rf"(?:\b(?:the )?(?:user|employee|everyone at)\s++(?:with id )?)?{_IDENTIFIER}", "_"),
+    (rf"""{_CUSTOMER}|\([^()]*+\)|"[^"_]*+"|(?<=_)\W*+and _""", ""),
+    (r"(?<=\w )(?-i:\p{Lu}\p{Ll}++)\b", "_"),
+    (rf"\b(?:{_COURTESY})\b", ""),
+    (r"[:=+|]", "|"),
+    (r"[^\w|]++", " "),
 )
-_NAME = rf"(?<![\w@.-])(?!{_NO_NAME})(?-i:\p{{Lu}})\p{{L}}++(?![\w@-]|\.\w)"
-_BEFORE_NAME = r"for|(?:account|login|password) of|starter|hire|add|give|grant|put|make|enable|disable|(?:un)?block"
-_AFTER_NAME = r"needs?|no longer|has|forgot|cannot|can['’]t|is back|joins|starts|left|should|must"
-_PERSON = rf"(?:\b(?:{_BEFORE_NAME})\s++|(?={_NAME}\s++(?:{_AFTER_NAME})\b))({_NAME})"
 
-_FIELDS = ("customer", "identifier", "person", "operation", "resource", "correction", "subject", "gap", "doubt")
 
+def extract_facts(tickets: DataFrame, texts: DataFrame, triaged: DataFrame) -> DataFrame:
+    """Per ticket, its facts as `tickets` names them, read with the wording that the `triaged` tickets teach.
 
-def extract_facts(tickets: DataFrame, texts: DataFrame | None = None) -> DataFrame:
-    """Per ticket: the customers, targets, operations and parameters asked for, with gaps and ambiguities.
-
-    A ticket's `description` is only a summary, and counts where `texts` hold no letter or form for it.
-    `in_scope` is null when nothing asks for a known operation or is clearly about something else.
+    A `description` is only a summary, and counts where `texts` hold no letter or form. A request that differs from a
+    known one in unknown words is `unsupported`. `in_scope` is null when nothing is asked for or clearly about
+    something else. Gaps and ambiguities are those that the writer states. No prose reaches the result.
     """
-    written = tickets.selectExpr("ticket_id", "'summary' AS kind", "description AS body")
-    if texts is None:
-        written = written.selectExpr("*", "timestamp(NULL) AS written_at", "0L AS text_id")
-    else:
-        requests = texts.where("kind IN ('letter', 'form') AND trim(body) <> ''").select("ticket_id").distinct()
-        written = written.join(requests, "ticket_id", "left_anti").unionByName(texts, allowMissingColumns=True)
-
-    last_word = named(stands="max(struct(written_at, text_id, place, asserted)).asserted")
-    standing = _mentions(written).groupBy("ticket_id", "field", "value").agg(*last_word).where("stands")
+    clauses = materialize(_clauses(tickets, texts))
+    phrases = clauses.selectExpr("ticket_id", "is_summary", "counts", "explode(phrases) AS phrase").distinct()
+    examples = skew_join(phrases, _labels(triaged), "ticket_id")
+    wording = learn_wording(examples.selectExpr("struct(ticket_id, is_summary) AS bag", "labels", "phrase"))
+
+    label = f"""CASE
+        WHEN NOT {one_of("label", _OPERATIONS)} THEN if(familiarity >= {MIN_FAMILIARITY_TO_STOP}, label, NULL)
+        WHEN new_words > 0 THEN if(is_variant, '{UNSUPPORTED}', NULL)
+        WHEN familiarity >= {MIN_FAMILIARITY} THEN label END"""
+    meanings = read_phrases(phrases.where("counts"), wording).selectExpr("phrase", f"{label} AS value").dropna()
+    asked = skew_join(phrases.where("counts"), meanings, "phrase").selectExpr("ticket_id", "'label' AS field", "value")
+
     lists = {
-        f"{field}s": f"sort_array(collect_list(value) FILTER (WHERE field = '{field}'))"
-        for field in (*_FIELDS, *PARAMETERS)
-    }
-    everyone = standing.unionByName(tickets.selectExpr("ticket_id", "true AS is_known"), allowMissingColumns=True)
-    read = everyone.groupBy("ticket_id").agg(*named(is_known="bool_or(is_known)", **lists)).where("is_known")
-    read = _with_corrected_resources(read)
-
-    gaps = {
-        "customer": "size(customers) = 0",
-        "operation": "size(operations) = 0",
-        "target": "size(identifiers) + size(persons) = 0",
-        "details that the writer says will follow": "size(gaps) > 0",
+        f"{field}s": f"sort_array(collect_set(value) FILTER (WHERE field = '{field}'))"
+        for field in ("customer", "identifier", "resource", "correction", "label")
     }
-    for resource in set(NEEDED_RESOURCES.values()):
-        needing = [operation for operation, needed in NEEDED_RESOURCES.items() if needed == resource]
-        gaps[resource] = f"arrays_overlap(operations, {literal(needing)}) AND size(resources) = 0"
-    ambiguities = {
-        "several operations": "size(operations) > 1",
-        "several customers": "size(customers) > 1",
-        "several targets": "size(targets) > 1 OR exists(targets, target -> contains(target, '*'))",
-        "several resources": "size(resources) > 1",
-        "target is named but not identified": "size(identifiers) = 0 AND size(persons) > 0",
+    stated = _standing(clauses.where("counts")).unionByName(asked, allowMissingColumns=True)
+    everyone = stated.unionByName(tickets.selectExpr("ticket_id", "true AS is_known"), allowMissingColumns=True)
+    mentioned = "sort_array(collect_list(struct(since, value)) FILTER (WHERE field = 'identifier')).value"
+    read = everyone.groupBy("ticket_id").agg(*named(is_known="bool_or(is_known)", mentioned=mentioned, **lists))
+    return _as_facts(_with_corrected_resources(read.where("is_known")))
+
+
+def agreement(extracted: DataFrame, triaged: DataFrame) -> DataFrame:
+    """Per `fact`, and for all together, the share of the `triaged` tickets on which the extracted one agrees.
+
+    `rejection` is the share of the tickets that triage rejects and that their extracted facts would have rejected too.
+    """
+    comparable = {"in_scope": "in_scope", "operations": _known_operations()}
+    comparable |= {name: _cleaned(name) for name in ("customer_ids", "targets")}
+    comparable |= {name: f"nullif(lower(trim({name})), '')" for name in ("identifier_type", "resource_id")}
+    comparable |= {name: f"size({_cleaned(name)}) > 0" for name in ("missing_fields", "ambiguities")}
+    facts = f"struct({', '.join(f'{value} AS {name}' for name, value in comparable.items())})"
+    ours, theirs = (
+        triage(rows).selectExpr("ticket_id", f"{facts} AS {side}", f"triage_code IS NOT NULL AS {side}_reject")
+        for rows, side in ((extracted, "ours"), (triaged, "theirs"))
+    )
+    tests = {name: f"ours.{name} <=> theirs.{name}" for name in comparable}
+    tests |= {"all": "ours <=> theirs", "rejection": "CASE WHEN theirs_reject THEN ours_reject END"}
+    agreed = ours.join(theirs, "ticket_id").select(*named(**tests)).unpivot([], list(tests), "fact", "agrees")
+    return agreed.groupBy("fact").agg(*named(tickets="count(agrees)", accuracy="avg(int(agrees))"))
+
+
+def _labels(triaged: DataFrame) -> DataFrame:
+    remarks = {
+        "unrelated": "NOT in_scope",
+        "unsure": "in_scope IS NULL",
+        "unspecified": f"in_scope AND size({_cleaned('operations')}) = 0",
+        "gap": f"size({_cleaned('missing_fields')}) > 0",
+        "doubt": f"size({_cleaned('ambiguities')}) > 0",
     }
-    single = ", ".join(
-        f"CASE WHEN size({name}s) = 1 THEN struct('{name}' AS name, {name}s[0] AS value) END"
-        for name in ("resource", *PARAMETERS)
+    labels = f"concat(if(in_scope, {_known_operations()}, array()), {labels_where(remarks)})"
+    return triaged.selectExpr("ticket_id", f"{labels} AS labels")
+
+
+def _cleaned(values: str) -> str:
+    return f"sort_array(array_except(transform(coalesce({values}, array()), v -> lower(trim(v))), array('', NULL)))"
+
+
+def _known_operations() -> str:
+    known = f"transform({_cleaned('operations')}, name -> if({one_of('name', EFFECTS)}, name, '{UNSUPPORTED}'))"
+    return f"sort_array(array_distinct({known}))"
+
+
+def _as_facts(read: DataFrame) -> DataFrame:
+    def said(*labels: str) -> str:
+        return f"arrays_overlap(labels, {literal(labels)})"
+
+    is_request = said(*_OPERATIONS, "unspecified")
+    in_scope = first_match((None, said("unsure")), (True, is_request), (False, said("unrelated")))
+    first = "get(array_intersect(mentioned, identifiers), 0)"
+    identifier_type = first_match(
+        ("user_principal_name", f"contains({first}, '@')"),
+        ("immutable_create_key", f"startswith({first}, 'HR-')"),
+        ("object_id", f"{first} IS NOT NULL"),
     )
-    in_scope = first_match((True, "size(operations) > 0"), (False, "size(subjects) > 0"))
-    targets = "if(size(identifiers) > 0, identifiers, persons)"
-    return read.selectExpr("*", f"{in_scope} AS in_scope", f"{targets} AS targets").selectExpr(
+    return read.selectExpr(
         "ticket_id",
-        "in_scope",
+        f"{in_scope} AS in_scope",
         "customers AS customer_ids",
-        "targets",
-        "operations",
-        f"array_compact(array({single})) AS parameters",
-        f"if(NOT in_scope, array(), {labels_where(gaps)}) AS missing_fields",
-        f"if(NOT in_scope, array(), sort_array(array_union({labels_where(ambiguities)}, doubts))) AS ambiguities",
+        f"array_intersect(labels, {literal(_OPERATIONS)}) AS operations",
+        "identifiers AS targets",
+        f"{identifier_type} AS identifier_type",
+        "CASE WHEN size(resources) = 1 THEN resources[0] END AS resource_id",
+        f"{labels_where({'details that are to follow': said('gap')})} AS missing_fields",
+        f"{labels_where({'stated doubt': said('doubt'), 'several resources': 'size(resources) > 1'})} AS ambiguities",
     )
 
 
@@ -159,33 +162,25 @@ def _with_corrected_resources(read: DataFrame) -> DataFrame:
     )
 
 
-def _mentions(written: DataFrame) -> DataFrame:
-    """One row per sentence, `field` and `value`, which the sentence has `asserted` or else withdrawn."""
-    order = ("ticket_id", "written_at", "text_id")
-    sentences = written.selectExpr(*order, f"posexplode(split(body, {literal(_SENTENCE_END)})) AS (place, whole)")
-    sentences = evaluate_once(
-        sentences.where("whole <> ''"),
-        sentence=f"if({_has(f'{_NEGATED}|{_FINISHED}', 'whole')}, '', {_blanked('whole', _BYSTANDER)})",
+def _clauses(tickets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each clause with its `position` in written order, its `phrases` and its `statements` about identifiers."""
+    requests = texts.where("kind IN ('letter', 'form') AND trim(body) <> ''").selectExpr("ticket_id", "1 AS is_told")
+    summaries = tickets.join(requests.distinct(), "ticket_id", "left").selectExpr(
+        "ticket_id", "description AS body", "is_told IS NULL AS counts"
     )
-    operations = {
-        operation: " OR ".join(f"({' AND '.join(map(_has, alternative))})" for alternative in alternatives)
-        for operation, alternatives in OPERATION_WORDING.items()
-    }
-    corrected = f"if({_has(_CORRECTION)}, {_all(_CORRECTED, group=1)}, array())"
-    sentences = evaluate_once(sentences, operations=labels_where(operations), corrected=corrected)
-    identifiers = f"array_except({_all(_IDENTIFIER, _blanked('sentence', _RESOURCE))}, corrected)"
-    persons = f"transform({_all(_PERSON, group=1)}, name -> initcap(name))"
+    written = texts.selectExpr("*", "true AS counts").unionByName(summaries, allowMissingColumns=True)
+    clauses = written.selectExpr("*", f"posexplode(split(body, {literal(_CLAUSE_END)})) AS (place, whole)")
+    clause = f"if({_has(f'{_NEGATED}|{_FINISHED}', 'whole')}, '', {_replaced('whole', _BYSTANDER, '')})"
+    clauses = evaluate_once(clauses.where("whole <> ''"), clause=clause)
+    corrected = f"if({_has(_CORRECTION, 'clause')}, {_all(_CORRECTED, group=1)}, array())"
+    clauses = evaluate_once(clauses, corrected=corrected)
+
+    identifiers = f"array_except({_all(_IDENTIFIER, _replaced('clause', _RESOURCE, ''))}, corrected)"
     found = {
         "customer": _all(_CUSTOMER, "upper(whole)"),
         "identifier": identifiers,
         "correction": f"transform(corrected, wrong -> lower(concat_ws(' ', wrong, {identifiers})))",
-        "person": f"if(size(operations) > 0, {persons}, array())",
-        "operation": "operations",
-        "resource": f"array_remove(concat({_all(_RESOURCE, 'lower(sentence)', 1)}, {_all(_RESOURCE, group=2)}), '')",
-        "subject": _all(rf"\b(?:{UNRELATED_SUBJECTS})\b"),
-        "gap": _all(_STATED_GAP),
-        "doubt": labels_where({doubt: _has(wording) for doubt, wording in DOUBTS.items()}),
-        **{name: _all(rf"\b(?:{wording})\b", "lower(whole)") for name, wording in PARAMETERS.items()},
+        "resource": _all(_RESOURCE, "lower(clause)", 2),
     }
 
     def stated(field: str, values: str, asserted: bool = True) -> str:
@@ -193,17 +188,33 @@ def _mentions(written: DataFrame) -> DataFrame:
         return f"transform({values}, v -> struct('{field}' AS field, {value} AS value, {asserted} AS asserted))"
 
     statements = [*(stated(*entry) for entry in found.items()), stated("identifier", "corrected", asserted=False)]
-    return sentences.selectExpr(*order, "place", f"inline(concat({', '.join(statements)}))")
+    phrased = "clause"
+    for pattern, replacement in _PHRASING:
+        phrased = _replaced(phrased, pattern, replacement)
+    return clauses.selectExpr(
+        "ticket_id",
+        "text_id IS NULL AS is_summary",
+        "counts",
+        "struct(written_at, text_id, place) AS position",
+        f"concat({', '.join(statements)}) AS statements",
+        f"array_remove(split(trim(lower({phrased})), ' ?[|] ?'), '') AS phrases",
+    )
+
+
+def _standing(clauses: DataFrame) -> DataFrame:
+    """The `field` and `value` of the statements that no later one withdrew, and `since` when each was made."""
+    statements = clauses.selectExpr("ticket_id", "position", "posexplode(statements) AS (rank, statement)")
+    last_word = named(stands="max(struct(position, statement.asserted)).asserted", since="min(struct(position, rank))")
+    return statements.groupBy("ticket_id", "statement.field", "statement.value").agg(*last_word).where("stands")
 
 
-def _has(wording: str, text: str = "sentence") -> str:
-    pattern = literal(rf"(?iU)\b(?:{wording.removeprefix('!')})\b")
-    return f"({text} {'NOT ' * wording.startswith('!')}RLIKE {pattern})"
+def _has(wording: str, text: str) -> str:
+    return f"({text} RLIKE {literal(rf'(?iU)\b(?:{wording})\b')})"
 
 
-def _all(pattern: str, text: str = "sentence", group: int = 0) -> str:
+def _all(pattern: str, text: str = "clause", group: int = 0) -> str:
     return f"regexp_extract_all({text}, {literal('(?iU)' + pattern)}, {group})"
 
 
-def _blanked(text: str, pattern: str) -> str:
-    return f"regexp_replace({text}, {literal('(?iU)' + pattern)}, '')"
+def _replaced(text: str, pattern: str, replacement: str) -> str:
+    return f"regexp_replace({text}, {literal('(?iU)' + pattern)}, {literal(replacement)})"

@@ -7,9 +7,11 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallygate.functions.sql import literal
 from tallygate.operators.distributed.sizing import spread
 from tallygate.operators.journal import JOURNAL_ORDER, distinct_events
 from tallygate.operators.tickets import authorization, directory, extraction, history, outcomes, planning, worklist
+from tallygate.plans.learning import TICKET_CUTOFF
 from tallygate.sinks.tables import Outputs
 from tallygate.sources.tables import read_table, read_tables
 
@@ -33,10 +35,19 @@ def ticket_worklist(
     return worklist.page(tickets, events, worklist.Cursor(opened_from, after_ticket_id), limit, assignee, statuses)
 
 
-def extract_ticket_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read customer, target, operation, parameters, gaps and ambiguities out of every ticket's texts."""
+def extract_ticket_facts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = TICKET_CUTOFF
+) -> DataFrame:
+    """Read customer, target, operation, resource, gaps and ambiguities out of every ticket's texts.
+
+    Wording is learned from the triage of tickets opened before `cutoff`. The accuracy on later ones is stored.
+    """
     tickets, texts = read_tables(spark, data_dir, "tickets", "ticket_texts")
-    return extraction.extract_facts(tickets, spread(texts))
+    out, is_history = Outputs(spark, out_dir), f"opened_at < {literal(cutoff)}"
+    facts = out.save("facts", extraction.extract_facts(tickets, spread(texts), tickets.where(is_history)))
+    scored = tickets.where(f"NOT ({is_history})").join(texts.select("ticket_id").distinct(), "ticket_id", "left_semi")
+    out.save("accuracy", extraction.agreement(facts, scored))
+    return facts
 
 
 def triage_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
