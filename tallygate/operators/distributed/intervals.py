@@ -7,12 +7,11 @@ their own bounds, of which a null last day is open-ended.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Literal
 
 from pyspark.sql import DataFrame
 
 from tallygate.functions.sql import count_below, named
-from tallygate.operators.distributed.joins import filter_join, skew_join
+from tallygate.operators.distributed.joins import anti_join, skew_join
 
 # Days are the leaves of one binary tree, whose nodes are numbered as in a heap.
 _LEVELS = 32
@@ -36,21 +35,16 @@ def merge_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def overlap_join(
-    rows: DataFrame,
-    first_day: str,
-    last_day: str,
-    periods: DataFrame,
-    keys: Sequence[str],
-    how: Literal["left_semi", "left_anti"],
+def drop_overlapping(
+    rows: DataFrame, first_day: str, last_day: str, periods: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
-    """Keep or drop the `rows` that share a day with one of the `periods` of their key.
+    """The `rows` that share no day with any of the `periods` of their key.
 
     A row meets one merged list and finds its place in it by binary search. The rows of a hot key are split over tasks.
     """
     next_start = f"get(starts, {count_below('ends', first_day)})"
     overlapping = f"{next_start} <= coalesce({last_day}, element_at(starts, -1))"
-    return filter_join(rows, merge_periods(periods, keys), keys, overlapping, how)
+    return anti_join(rows, merge_periods(periods, keys), keys, overlapping)
 
 
 def extremes_of_overlapping(
@@ -62,12 +56,27 @@ def extremes_of_overlapping(
     and holds a day if one of these is among the day's ancestors. So rows are aggregated per node, and a period looks
     up its own nodes: the work is linear in both sides.
     """
-    own = f"concat({_ancestors(first_day)}, transform({_cover(first_day, last_day)}, node -> -node))"
-    per_node = rows.selectExpr("*", f"explode({own}) AS node").groupBy(*keys, "node").agg(*named(**extremes))
-    asked = f"concat({_cover('period_start', 'period_end')}, transform({_ancestors('period_start')}, node -> -node))"
+    per_node = _filed(rows, first_day, last_day).groupBy(*keys, "node").agg(*named(**extremes))
     periods = periods.select(*keys, "period_start", "period_end").distinct()
-    found = skew_join(periods.selectExpr("*", f"explode({asked}) AS node"), per_node, [*keys, "node"])
-    return found.groupBy(*periods.columns).agg(*named(**extremes))
+    return skew_join(_asking(periods), per_node, [*keys, "node"]).groupBy(*periods.columns).agg(*named(**extremes))
+
+
+def keep_overlapping(
+    rows: DataFrame, first_day: str, last_day: str, periods: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """The `rows` that share a day with one of the few `periods` of their key, by the same nodes. A row may repeat."""
+    near = skew_join(rows, periods.select(*keys), keys, "left_semi")
+    return skew_join(_filed(near, first_day, last_day), _asking(periods), [*keys, "node"], "left_semi").drop("node")
+
+
+def _filed(rows: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    nodes = f"concat({_ancestors(first_day)}, transform({_cover(first_day, last_day)}, node -> -node))"
+    return rows.selectExpr("*", f"explode({nodes}) AS node")
+
+
+def _asking(periods: DataFrame) -> DataFrame:
+    nodes = f"concat({_cover('period_start', 'period_end')}, transform({_ancestors('period_start')}, node -> -node))"
+    return periods.selectExpr("*", f"explode({nodes}) AS node")
 
 
 def _leaf(day: str) -> str:

@@ -33,9 +33,10 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return joined.drop("_key_hash")
 
 
-def filter_join(left: DataFrame, right: DataFrame, keys: Sequence[str], condition: str, how: str) -> DataFrame:
-    """A semi or anti `skew_join` with a further `condition` on the other columns of both sides."""
-    key_hash, on = _key_hash(right, keys, how), ["_key_hash", *keys]
+def anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str], condition: str) -> DataFrame:
+    """An anti `skew_join` with a further `condition` on the other columns of both sides."""
+    how, on = "left_anti", ["_key_hash", *keys]
+    key_hash = _key_hash(right, keys, how)
     renamed = right.selectExpr("*", key_hash).withColumnsRenamed({key: f"_right_{key}" for key in on})
     same_key = " AND ".join(f"{key} = _right_{key}" for key in on)
     return left.selectExpr("*", key_hash).join(renamed, F.expr(f"{same_key} AND ({condition})"), how).drop("_key_hash")

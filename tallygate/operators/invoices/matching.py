@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from tallygate.functions.dates import overlaps
 from tallygate.functions.money import TOTAL, total
 from tallygate.functions.sql import first_match, holds, named, switch
-from tallygate.operators.distributed.intervals import extremes_of_overlapping, overlap_join
+from tallygate.operators.distributed.intervals import drop_overlapping, extremes_of_overlapping, keep_overlapping
 from tallygate.operators.distributed.joins import (
     CrowdedKeys,
     broadcast_if_few,
@@ -244,7 +244,7 @@ def unbilled_records(matches: Matches) -> DataFrame:
     unbilled = busy.join(records, covered.drop("first_day", "last_day"), "billed").drop("billed")
     for name in LINE_IDENTIFIERS:
         asked = matches.hits.where(f"identifier_type = '{name}'").withColumnRenamed("identifier", name)
-        unbilled = overlap_join(unbilled, *_BILLED, asked, ["run_id", "provider", "account", name], "left_anti")
+        unbilled = drop_overlapping(unbilled, *_BILLED, asked, ["run_id", "provider", "account", name])
     return unbilled.distinct()
 
 
@@ -269,7 +269,7 @@ def _shared_records(matches: Matches) -> DataFrame:
     best = matches.hits.where("best_tier")
     claims = best.where(_IS_SOLE).select(*_LOOKUP_NAME, "has_many_lines", "provider", "account", "least.*")
     several, named_claims = best.where(f"NOT {_IS_SOLE}"), claims.selectExpr("*", _IDENTIFIERS)
-    rivalled = overlap_join(named_claims, *_BILLED, several, ["run_id", *_PROBE_KEY], "left_semi")
+    rivalled = keep_overlapping(named_claims, *_BILLED, several, ["run_id", *_PROBE_KEY])
     return (
         claims.select("run_id", "candidate_id", "first_row_id", "has_many_lines")
         .union(rivalled.selectExpr("run_id", "candidate_id", "first_row_id", "true"))

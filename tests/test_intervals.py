@@ -41,9 +41,9 @@ def spans(spark):
 def test_semi_and_anti_joins_equal_the_comparison_of_all_pairs(spans):
     periods, rows, pairs = spans
     overlapping = {n for _, n in pairs}
-    for how, expected in (("left_semi", overlapping), ("left_anti", set(range(600)) - overlapping)):
-        joined = intervals.overlap_join(rows, "opens", "closes", periods, ["key"], how)
-        assert tuples(joined, "id") == [(n,) for n in sorted(expected)]
+    given = (rows, "opens", "closes", periods, ["key"])
+    assert tuples(intervals.keep_overlapping(*given).distinct(), "id") == [(n,) for n in sorted(overlapping)]
+    assert tuples(intervals.drop_overlapping(*given), "id") == [(n,) for n in range(600) if n not in overlapping]
 
 
 def test_extremes_equal_the_comparison_of_all_pairs(spans):

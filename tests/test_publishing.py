@@ -125,8 +125,10 @@ def test_changed_and_missing_files_fail_their_own_runs(spark, tmp_path, monkeypa
 
 
 def test_a_short_report_table_fails_verification(spark, out_dir, monkeypatch):
-    save = OutputTable._save
-    monkeypatch.setattr(OutputTable, "_save", lambda *given: save(*given[:-1], given[-1].where("id < 2")))
+    def lose_a_row(table, uri, partition_by, rows, save=OutputTable._save):
+        save(table, uri, partition_by, rows.where("id < 2") if "id" in rows.columns else rows)
+
+    monkeypatch.setattr(OutputTable, "_save", lose_a_row)
     report = spark.range(3).selectExpr("id DIV 9 + 1 AS run_id", "id")
     publication = Publication(Outputs(spark, out_dir))
     with pytest.raises(ShortWriteError, match="tables/raw does not hold the 3 rows"):
