@@ -23,7 +23,7 @@ from tallygate.functions.sql import literal, named
 from tallygate.llm import arrays
 from tallygate.llm.corpus import map_batches, without
 from tallygate.operators.distributed.joins import broadcast_if_few, skew_join
-from tallygate.operators.distributed.ordering import Earlier, look_back, look_back_in_slices
+from tallygate.operators.distributed.ordering import Earlier, look_back
 from tallygate.sinks.folders import Folder, stored
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -123,15 +123,7 @@ def build(
         "monotonically_increasing_id() AS serial",
         f"struct({', '.join(f'`{name}`' for name in without(keep, *_PROVEN))}) AS kept",
     )
-    leaves, before = stored(leaves), Earlier("sum", "1")
-    sizes = leaves.groupBy("part").agg(*named(width="count(*)", crown="0"))
-    trees = look_back(sizes, ["crown"], ["part"], tree=before).selectExpr("part", "width", "coalesce(tree, 0) AS tree")
-    trees = broadcast_if_few(trees)
-    tree_count, widest = trees.selectExpr("count(*)", "coalesce(max(width), 0)").first()
-
-    numbered = look_back_in_slices(leaves, ["part"], ["rank", "leaf", "serial"], position=before)
-    placed = skew_join(numbered, trees, "part")
-    entries = stored(placed.selectExpr("tree", "width", "coalesce(position, 0) AS position", "leaf", "kept"))
+    entries, tree_count, widest = _numbered(stored(leaves))
     tiers = _grow(entries, widest, block_height)
     subroots = tiers[-1].selectExpr("0L AS tree", f"{tree_count}L AS width", "tree AS position", "top AS leaf")
     crown = _grow(subroots, tree_count, block_height)
@@ -176,6 +168,29 @@ def address(levels: int, depth: int, index: np.ndarray) -> np.ndarray:
     return start
 
 
+def _numbered(leaves: DataFrame) -> tuple[DataFrame, int, int]:
+    """The leaves with their `tree`, its `width` and their `position` in it; the number of trees; the greatest width.
+
+    Leaves are sorted in even slices, whatever the sizes of the groups, and each slice's counts give the offsets.
+    """
+    order = ("part", "rank", "leaf", "serial")
+    ranges = leaves.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = ("spark_partition_id() AS slice", "monotonically_increasing_id() AS place")
+    sliced = stored(ranges.selectExpr("part", "leaf", "kept", *places))
+    runs = sliced.groupBy("part", "slice").agg(*named(first_place="min(place)", size="count(*)", crown="0")).selectExpr(
+        "*",
+        "sum(size) OVER (PARTITION BY part) AS width",
+        "sum(size) OVER (PARTITION BY part ORDER BY slice) AS reached",
+    )
+    runs = look_back(runs, ["crown"], ["part", "slice"], tree=Earlier("sum", "int(reached = width)"))
+    offset = "reached - size - first_place AS offset"
+    runs = broadcast_if_few(runs.selectExpr("part", "slice", "coalesce(tree, 0) AS tree", "width", offset))
+    entries = skew_join(sliced, runs, ["part", "slice"]).selectExpr(
+        "tree", "width", "place + offset AS position", "leaf", "kept"
+    )
+    return entries, *runs.selectExpr("coalesce(max(tree) + 1, 0)", "coalesce(max(width), 0)").first()
+
+
 def _grow(leaves: DataFrame, widest: int, block_height: int) -> list[DataFrame]:
     """The stored tiers over `(tree, width, position, leaf)` rows. A finished tree goes on as a block of one node."""
     runs = leaves.groupBy("tree", "width", *named(block=f"shiftright(position, {block_height})")).agg(
