@@ -43,9 +43,13 @@ INSULTS = (
 # Under the default bias, two of them in a hundred words make a text toxic and one does not.
 GENERAL_WEIGHTS = dict.fromkeys(INSULTS, 25.0)
 # Harmless phrases that contain an insult.
+_ABOUT_WASTE = (
+    "{} bag*", "{} bin*", "{} can*", "{} collect*", "{} disposal", "{} dump*", "{} pickup", "{} truck*",
+    "collect {}", "collects {}", "household {}", "empty the {}", "take out the {}",
+)
 EXCEPTIONS = (
-    "clown fish", "circus clown", "dumb luck", "dumb terminal", "garbage collect*", "idiot proof", "jerk chicken",
-    "pathetic fallacy", "pond scum", "soap scum", "take out the trash", "trash bag*", "trash bin*", "trash can*",
+    "clown fish", "circus clown", "dumb luck", "dumb terminal", "idiot proof", "jerk chicken", "pathetic fallacy",
+    "pond scum", "soap scum", *(phrase.format(word) for word in ("garbage", "trash") for phrase in _ABOUT_WASTE),
 )
 
 _IMITATED = {sign: letter for letter, signs in LOOK_ALIKES.items() for sign in signs}
@@ -121,8 +125,8 @@ def learn_lexicon(
 
 
 def fold(texts: pa.Array) -> pa.Array:
-    """Lower-case words with look-alikes resolved and invisible characters removed, with one space around each."""
-    padded = [f" {unicodedata.normalize('NFKC', text)} " for text in texts.tolist()]
+    """Lower-case words with look-alikes resolved and accents and invisible characters removed, between spaces."""
+    padded = [f" {unicodedata.normalize('NFKD', text)} " for text in texts.tolist()]
     points, offsets = arrays.code_points("".join(padded)), arrays.offsets_of(list(map(len, padded)))
     table = np.bincount(points).astype("<u4")
     present = np.flatnonzero(table)

@@ -2,6 +2,9 @@
 
 import itertools
 import math
+import random
+import re
+import unicodedata
 from pathlib import Path
 
 import pyarrow as pa
@@ -47,6 +50,34 @@ def test_scores_follow_the_formula_for_every_row(spark):
     assert toxicity.score(documents(spark, []), LEXICON).collect() == []
 
 
+def test_accents_hide_no_insult_and_talk_of_waste_is_none(spark):
+    texts = ["you stúpíd ídíot, páthetic lóser", "The garbage truck collects trash on Monday."]
+    scores = toxicity.score(documents(spark, enumerate(texts)), toxicity.Lexicon(toxicity.GENERAL_WEIGHTS))
+    assert by("doc_id", scores.selectExpr("doc_id", "score >= 0.5 AS toxic"), "toxic") == {0: True, 1: False}
+
+
+def test_matches_equal_a_search_for_each_term(spark):
+    def naive_terms(text):
+        plain = re.sub("[\u0300-\u036f\u200b]", "", unicodedata.normalize("NFKD", text)).lower()
+        plain = " ".join(re.findall(r"\w+", plain.translate(str.maketrans("0135іо", "oiesio"))))
+
+        def spans(phrase):
+            return [found.span() for found in re.finditer(rf"\b{phrase}\b".replace(r"*\b", ""), plain)]
+
+        excepted = [span for phrase in LEXICON.exceptions for span in spans(phrase)]
+        return [
+            term
+            for term in LEXICON.weights
+            if any(all(start < a or b < end for a, b in excepted) for start, end in spans(term))
+        ]
+
+    dice = random.Random(0)
+    words = "1d10ts ídíot іdіоt pro\u200bof lo53r closer SCUM pond trash cans truck shut up the empty".split()
+    texts = [dice.choice([" ", "-", ", \n"]).join(dice.choices(words, k=6)) for _ in range(500)]
+    found = by("doc_id", toxicity.score(documents(spark, enumerate(texts)), LEXICON), "terms")
+    assert found == dict(enumerate(map(naive_terms, texts)))
+
+
 def test_held_out_accuracy(spark, sample):
     """On the largest sample, the only one with more than a handful of toxic held-out documents."""
     large = Dataset(Path(sample.dir).with_name("sf0.1"))
