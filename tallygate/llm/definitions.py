@@ -15,7 +15,6 @@ WITH split AS (
     SELECT doc_id, number, numbers[size] AS last_number, contents[:size] AS run
     FROM followed, unnest(generate_series(1, len(contents))) AS sizes(size)
     WHERE size = 3 OR length(array_to_string(contents[:size], '')) >= 200
-       OR size = 1 AND contents[1] IN (SELECT content FROM filled GROUP BY content HAVING count(DISTINCT doc_id) >= 10)
 ), later AS (
     SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1
 ), deleted AS (

@@ -5,7 +5,7 @@ fingerprint, so equal runs are sure to have one at the same place. Only fingerpr
 occur twice are extended over their neighbours in both directions, and each extended run is joined to its earliest
 occurrence. A run that millions of documents share thus costs one aggregate and no pairs.
 
-Boilerplate may be shorter than any window. It is found by an exact count of the documents that hold each line.
+Boilerplate may be shorter than any window. On request it is found by an exact count of the documents with each line.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from tallygate.llm.corpus import IDENTITY, attach_spans, identified, without
 from tallygate.operators.distributed.joins import broadcast_if_few, skew_join
 from tallygate.sinks.folders import stored
 
-# A line that so many documents share is taken for boilerplate.
-BOILERPLATE_DOCUMENTS = 10
+# Shorter lines, such as a closing brace, are frequent in any large corpus without being boilerplate.
+MIN_BOILERPLATE_CHARS = 10
 
 _NEWLINE = literal("\n")
 _MARGIN = literal(" \t\r")
@@ -35,10 +35,10 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Delete every run of lines that also starts earlier and has `min_lines` lines or `min_chars` characters.
 
-    With `min_documents`, a line that so many documents hold is a run of its own, however short it is.
+    With `min_documents`, a line that so many documents hold is a run of its own, from `MIN_BOILERPLATE_CHARS` on.
 
     Earlier means in an earlier document or further up in the same one, judged on the input. Lines are compared
-    without their margins. Blank lines are skipped when matching and go only from the inside of a run.
+    without their margins, by 128-bit hashes. Blank lines are skipped when matching and go only from inside a run.
 
     Every row comes back, with the remaining `text`, its `n_lines` before, `n_removed` and the `removed` runs as
     line numbers from 0, end exclusive. A null text stays null, and like an empty one has no lines. A row delivered
@@ -72,14 +72,19 @@ def _frequent_lines(rows: DataFrame, min_documents: int) -> DataFrame:
     """Every occurrence of a line that at least `min_documents` distinct documents hold, as a run."""
     numbered = rows.selectExpr(*IDENTITY, f"posexplode(split(text, {_NEWLINE})) AS (start, line)")
     trimmed = f"btrim(line, {_MARGIN})"
-    lines = stored(numbered.where(f"{trimmed} <> ''").selectExpr(*IDENTITY, "start", f"xxhash64({trimmed}) AS hash"))
+    long_enough = numbered.where(f"length({trimmed}) >= {MIN_BOILERPLATE_CHARS}")
+    lines = stored(long_enough.selectExpr(*IDENTITY, "start", f"array({', '.join(_halves(trimmed))}) AS hash"))
     holders = lines.drop("start").distinct().groupBy("hash").count()
     frequent = broadcast_if_few(holders.where(f"count >= {min_documents:d}").select("hash"))
     return skew_join(lines, frequent, "hash", "left_semi").selectExpr(
-        *IDENTITY, "array(hash) AS hashes", "start", "start + 1 AS end"
+        *IDENTITY, "hash AS hashes", "start", "start + 1 AS end"
     )
 
 
+def _halves(line: str) -> tuple[str, str]:
+    return f"xxhash64({line})", f"xxhash64(1, {line})"
+
+
 def _long_enough(run: str, min_lines: int, min_chars: int) -> str:
     return f"(size({run}) >= {min_lines} OR aggregate({run}, 0L, (total, line) -> total + line.chars) >= {min_chars})"
 
@@ -92,7 +97,8 @@ def _reach(min_lines: int) -> int:
 def _winnow(rows: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """One row per window minimum: its `fingerprint`, the lines `around` it and its place `at` among them."""
     trimmed = f"transform(split(text, {_NEWLINE}), line -> btrim(line, {_MARGIN}))"
-    hashed = f"transform({trimmed}, (line, n) -> struct(n AS number, xxhash64(line) AS hash, length(line) AS chars))"
+    described = "struct(n AS number, {} AS hash, {} AS other_hash, length(line) AS chars)".format(*_halves("line"))
+    hashed = f"transform({trimmed}, (line, n) -> {described})"
     lined = evaluate_once(rows, lines=f"filter({hashed}, line -> line.chars > 0)")
 
     runs_from_here = f"transform(sequence(1, {min_lines}), n -> slice(lines, i + 1, n))"
@@ -109,6 +115,7 @@ def _extend(fingerprints: DataFrame, min_lines: int, min_chars: int) -> DataFram
     """Every long enough run through a fingerprint, within its reach."""
     rightwards = f"sequence(back + 1, least({_reach(min_lines)}, size(around) - at + back))"
     runs = f"flatten(transform(sequence(0, at), back -> transform({rightwards}, n -> slice(around, at - back + 1, n))))"
+    hashes = "array(xxhash64(run.hash), xxhash64(run.other_hash)) AS hashes"
     return fingerprints.selectExpr(
         *IDENTITY, f"explode(filter({runs}, run -> {_long_enough('run', min_lines, min_chars)})) AS run"
-    ).selectExpr(*IDENTITY, "run.hash AS hashes", "run[0].number AS start", "element_at(run, -1).number + 1 AS end")
+    ).selectExpr(*IDENTITY, hashes, "run[0].number AS start", "element_at(run, -1).number + 1 AS end")

@@ -5,7 +5,6 @@ import random
 import pyarrow as pa
 import pytest
 
-import corpus_pipeline
 from tallygate.llm import definitions, line_runs, queries
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support.data import assert_same, rows_of
@@ -52,10 +51,10 @@ def test_repeated_rows_null_ids_long_texts_and_empty_tables(spark):
     assert line_runs.remove_repeated_lines(documents(spark, [])).isEmpty()
 
 
-def test_a_short_line_goes_once_enough_documents_share_it(spark):
-    rows = [(n, f"own {n}\n Subscribe!\r\n\nend {n}") for n in range(10)]
+def test_on_request_boilerplate_goes_once_enough_documents_share_it_but_a_brace_stays(spark):
+    rows = [(n, f"own {n}\n Subscribe!\r\n\nend {n}\n}}") for n in range(10)]
     # Nine documents stay nine, however often they repeat a line or are delivered.
-    rare = [(n, f"Rare\nown {n}\nRare") for n in range(10, 19)] * 2
-    result = corpus_pipeline.delete_repeated_lines(spark, documents(spark, rows + rare), "")
-    expected = [rows[0], *((n, f"own {n}\n\nend {n}") for n in range(1, 10)), *rare]
+    rare = [(n, f"Rarely said\nown {n}\nRarely said") for n in range(10, 19)] * 2
+    result = line_runs.remove_repeated_lines(documents(spark, rows + rare), min_documents=10)
+    expected = [rows[0], *((n, f"own {n}\n\nend {n}\n}}") for n in range(1, 10)), *rare]
     assert sorted((row["doc_id"], row["text"]) for row in rows_of(result)) == sorted(expected)
