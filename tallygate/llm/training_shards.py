@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector
 from pyspark import TaskContext
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,7 @@ MANIFEST = "manifest.json"
 # Documents enter the stream by a keyed hash, whose leading bits cut that order into even lanes.
 _STREAM_ORDER = ("draw", *IDENTITY)
 _LANE_BITS = 12
+_MOVED = "The documents changed their partitions between counting and encoding."
 
 
 class Permutation:
@@ -112,8 +114,9 @@ def write_shards(
     give the same bytes however the input is ordered or partitioned. An empty table gives a manifest and no shards.
 
     The texts are read twice, to count and to encode, so that the tokens are on disk only in the shuffle and in
-    the shards. A shard appears whole or not at all, and the manifest comes last: a folder without one is
-    unfinished and can be written again, while a finished one is refused.
+    the shards. Input that gives other partitions the second time, as a sort does, is noticed before any shard is
+    written, and is then stored and read from there. A shard appears whole or not at all, and the manifest comes
+    last: a folder without one is unfinished and can be written again, while a finished one is refused.
     """
     spark = docs.sparkSession
     folder = Folder(spark, out_dir)
@@ -121,11 +124,21 @@ def write_shards(
         raise FileExistsError(f"{folder.uri} already holds finished shards.")
     vocabulary = vocabularies.share(spark, tokenizer)
     texts = identified(docs).selectExpr(f"xxhash64({literal(key)}, id, tie) AS draw", *IDENTITY, "text")
-    places = f"{Folder.scratch(spark).uri}/places"
-    tokens = _write_places(texts, vocabulary, places)
-    layout = Layout(tokens, vocabulary().id_type.str, sequence_length, sequences_per_shard, key, end_id)
-    if layout.tokens:
-        _store(_slotted(texts, vocabulary, places, layout), folder.uri, layout)
+
+    def write(source: DataFrame) -> Layout:
+        places = f"{Folder.scratch(spark).uri}/places"
+        tokens = _write_places(source, vocabulary, places)
+        layout = Layout(tokens, vocabulary().id_type.str, sequence_length, sequences_per_shard, key, end_id)
+        if layout.tokens:
+            _store(_slotted(source, vocabulary, places, layout), folder.uri, layout)
+        return layout
+
+    try:
+        layout = write(texts)
+    except PythonException as error:
+        if _MOVED not in str(error):
+            raise
+        layout = write(stored(texts))
     folder.write_text(MANIFEST, json.dumps(layout._asdict()))
     return layout
 
@@ -218,7 +231,7 @@ def _claim(free: dict[tuple[int, int], list[int]], draws: list[int], tokens: lis
     try:
         return np.array([free[document].pop() for document in zip(draws, tokens)], np.int64)
     except LookupError:
-        raise RuntimeError("The documents changed between counting and encoding; store them as a table.") from None
+        raise RuntimeError(_MOVED) from None
 
 
 def _store(slotted: DataFrame, uri: str, layout: Layout) -> None:

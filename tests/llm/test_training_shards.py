@@ -3,10 +3,9 @@
 import numpy as np
 import pytest
 import tokenizers
-from pyspark.errors import PythonException
 
+from tallygate.llm import queries, vocabularies
 from tallygate.llm import training_shards as shards
-from tallygate.llm import vocabularies
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support.data import rows_of
 
@@ -64,11 +63,26 @@ def test_the_bytes_depend_on_the_rows_and_the_key_but_not_on_partitions(spark, t
     assert rekeyed != whole and sorted(np.frombuffer(rekeyed, "<u2")) == sorted(np.frombuffer(whole, "<u2"))
 
 
-def test_documents_that_change_between_the_passes_leave_no_manifest(spark, tmp_path):
+def test_sorted_and_range_partitioned_input_gives_the_same_bytes(spark, tmp_path):
+    docs = spark.range(20_000, numPartitions=3).selectExpr("id * 7919 % 20011 AS doc_id", "'text ' || id AS text")
+    for number, rows in enumerate([docs, docs.orderBy("doc_id"), docs.repartitionByRange(4, "doc_id")]):
+        shards.write_shards(rows, str(tmp_path / str(number)))
+    assert len({(tmp_path / str(number) / shards.shard_name(0)).read_bytes() for number in range(3)}) == 1
+
+
+def test_documents_that_change_between_the_passes_are_written_from_one_reading(spark, tmp_path):
     changing = spark.range(3, numPartitions=1).selectExpr("id AS doc_id", "string(current_timestamp()) AS text")
-    with pytest.raises(PythonException, match="changed between counting and encoding"):
-        shards.write_shards(changing, str(tmp_path), **SMALL)
-    assert not (tmp_path / shards.MANIFEST).exists()
+    layout = shards.write_shards(changing, str(tmp_path), end_id=END)
+    first, *others = np.split(np.fromfile(tmp_path / shards.shard_name(0), "<u2")[: layout.tokens], 3)
+    assert first[-1] == END and all((first == other).all() for other in others)
+
+
+def test_the_sample_is_listed_with_all_its_tokens(spark, sample, texts):
+    library = tokenizers.Tokenizer.from_file(vocabularies.tokenizer_path(vocabularies.BYTE_PAIRS))
+    tokens = sum(len(library.encode(text or "", add_special_tokens=False)) + 1 for text in texts.values())
+    listed = rows_of(queries.shuffled_shards(spark, sample.dir))
+    assert sum(row["n_tokens"] for row in listed) == tokens
+    assert sorted(row["sequence_id"] for row in listed) == sorted(row["slot"] for row in listed)
 
 
 def test_an_unfinished_folder_is_written_again_and_a_finished_one_is_not(spark, tmp_path):
