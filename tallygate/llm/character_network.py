@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import warnings
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -20,6 +21,10 @@ _SYMBOLS, _EMBEDDING, _KERNEL, _FILTERS, _HIDDEN = 128, 8, 4, 24, 16
 _TRAINING_BATCH, _SCORING_BATCH = 64, 1024
 
 
+class RecallWarning(UserWarning):
+    """A detector finds fewer of the held-out secrets than was asked for."""
+
+
 class Candidate(NamedTuple):
     """A string that might be a secret, with the text on both sides."""
 
@@ -124,6 +129,7 @@ def fit_detector(
 
     The threshold is one half, or as much lower as it takes to find the share `min_recall` of the secrets.
     Those that a search would not have `seen` are missed at any threshold, and count against that share.
+    If they put it out of reach, a `RecallWarning` says so.
     """
     random = np.random.default_rng(seed)
     classes = [random.permutation(np.flatnonzero(labels == label)) for label in (False, True)]
@@ -141,7 +147,9 @@ def fit_detector(
     needed = np.sort(probabilities[secret & scored])[::-1][: math.ceil(min_recall * (secret.sum() - 1)) + 1]
     threshold = float(needed.min(initial=0.5))
     reported = scored & (probabilities >= threshold)
-    return Detector(network, scale, shift, threshold, float(reported[secret].mean()), float(secret[reported].mean()))
+    if (recall := float(reported[secret].mean())) < min_recall:
+        warnings.warn(f"No threshold finds {min_recall:.0%} of the secrets; the best finds {recall:.1%}", RecallWarning)
+    return Detector(network, scale, shift, threshold, recall, float(secret[reported].mean()))
 
 
 def tiles(candidates: Sequence[Candidate]) -> Iterator[tuple[int, str]]:

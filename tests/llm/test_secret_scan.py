@@ -114,7 +114,8 @@ def test_secrets_that_are_no_candidates_count_against_recall(spark):
     rows = [("pwd=" if n % 2 else "so ", made_up_key(n, 8), "", True) for n in range(200)]
     rows += [("see ", f"reportServer{n}", "", False) for n in range(200)]
     findings = spark.createDataFrame(rows, "before string, value string, after string, secret boolean")
-    assert 0.3 < secret_scan.train_detector(findings).recall < 0.7
+    with pytest.warns(character_network.RecallWarning, match="No threshold finds 98%"):
+        assert 0.3 < secret_scan.train_detector(findings).recall < 0.7
 
 
 def test_the_sample(spark, sample, texts):
