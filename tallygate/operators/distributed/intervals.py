@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallygate.functions.sql import count_below, named
-from tallygate.operators.distributed.joins import anti_join, skew_join
+from tallygate.operators.distributed.joins import filter_join, skew_join
 
 # Days are the leaves of one binary tree, whose nodes are numbered as in a heap.
 _LEVELS = 32
@@ -44,7 +44,7 @@ def drop_overlapping(
     """
     next_start = f"get(starts, {count_below('ends', first_day)})"
     overlapping = f"{next_start} <= coalesce({last_day}, element_at(starts, -1))"
-    return anti_join(rows, merge_periods(periods, keys), keys, overlapping)
+    return filter_join(rows, merge_periods(periods, keys), keys, overlapping, "left_anti")
 
 
 def extremes_of_overlapping(

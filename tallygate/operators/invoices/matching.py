@@ -25,6 +25,7 @@ from tallygate.operators.distributed.joins import (
     CrowdedKeys,
     broadcast_if_few,
     fan_out_join,
+    filter_join,
     keep_ids,
     shuffled_unless_small,
     skew_join,
@@ -50,11 +51,12 @@ _LOOKUP = (
 _LOOKUP_KEY = f"struct({', '.join(_LOOKUP)}) AS lookup_key"
 _LOOKUP_NAME = ("run_id", "first_row_id")
 _PROBE_KEY = ("provider", "account", "identifier_type", "identifier")
-_QUESTION = (*_PROBE_KEY, "period_start", "period_end")
+_PERIOD = ("period_start", "period_end")
+_QUESTION = (*_PROBE_KEY, *_PERIOD)
 _RULE = ("rule_id", "priority", "rule_status", "allow_shared_candidate")
 _IDENTIFIERS = "stack(2, 'service_id', service_id, 'alternate_id', alternate_id) AS (identifier_type, identifier)"
 _BILLED = ("billed_from", "billed_to")
-_IN_PERIOD = overlaps("period_start", "period_end", *_BILLED)
+_IN_PERIOD = overlaps(*_PERIOD, *_BILLED)
 _EXTREMES = {"least": "min(least)", "greatest": "max(greatest)"}
 _IS_SOLE = "least.candidate_id = greatest"
 
@@ -243,8 +245,8 @@ def unbilled_records(matches: Matches) -> DataFrame:
     )
     unbilled = busy.join(records, covered.drop("first_day", "last_day"), "billed").drop("billed")
     for name in LINE_IDENTIFIERS:
-        asked = matches.hits.where(f"identifier_type = '{name}'").withColumnRenamed("identifier", name)
-        unbilled = drop_overlapping(unbilled, *_BILLED, asked, ["run_id", "provider", "account", name])
+        named_records = unbilled.selectExpr("*", f"{name} AS identifier")
+        unbilled = _not_found(named_records, matches, name).drop("identifier")
     return unbilled.distinct()
 
 
@@ -264,12 +266,27 @@ def _probe(probes: DataFrame, records: DataFrame, crowded: CrowdedKeys) -> DataF
     return finds.unionByName(skew_join(crowded.among(probes), answers, _QUESTION))
 
 
+def _not_found(records: DataFrame, matches: Matches, identifier_type: str) -> DataFrame:
+    """The records of a run that none of its hits found under their `identifier`, without making pairs.
+
+    A period is compared with the few records of an ordinary key. Those of a crowded key are merged and searched.
+    """
+    key, crowded = ["run_id", "provider", "account", "identifier"], matches.crowded
+    hits = matches.hits.where(f"identifier_type = '{identifier_type}'")
+    rest = filter_join(records, crowded.outside(hits).select(*key, *_PERIOD).distinct(), key, _IN_PERIOD, "left_anti")
+    return drop_overlapping(rest, *_BILLED, crowded.among(hits), key) if crowded.count else rest
+
+
 def _shared_records(matches: Matches) -> DataFrame:
     """Per run, the records that some rule found alone and that are in the best tier of more than one line."""
     best = matches.hits.where("best_tier")
     claims = best.where(_IS_SOLE).select(*_LOOKUP_NAME, "has_many_lines", "provider", "account", "least.*")
     several, named_claims = best.where(f"NOT {_IS_SOLE}"), claims.selectExpr("*", _IDENTIFIERS)
-    rivalled = keep_overlapping(named_claims, *_BILLED, several, ["run_id", *_PROBE_KEY])
+    key, crowded = ["run_id", *_PROBE_KEY], matches.crowded
+    ordinary = crowded.outside(several).select(*key, *_PERIOD).distinct()
+    rivalled = filter_join(named_claims, ordinary, key, _IN_PERIOD, "left_semi")
+    if crowded.count:
+        rivalled = rivalled.unionByName(keep_overlapping(named_claims, *_BILLED, crowded.among(several), key))
     return (
         claims.select("run_id", "candidate_id", "first_row_id", "has_many_lines")
         .union(rivalled.selectExpr("run_id", "candidate_id", "first_row_id", "true"))
