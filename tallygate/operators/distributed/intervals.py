@@ -1,7 +1,8 @@
 """Joins on overlapping periods that never compare all periods of a key with all others.
 
 Periods are `period_start` to `period_end`, dates that include both ends. The rows that they are matched with name
-their own bounds, of which a null last day is open-ended.
+their own bounds, of which a null last day is open-ended. In the tree of days, a null key, a null first day and a
+reversed span overlap nothing.
 """
 
 from __future__ import annotations
@@ -11,10 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallygate.functions.sql import count_below, named
-from tallygate.operators.distributed.joins import filter_join, skew_join
+from tallygate.operators.distributed.joins import fan_out_join, filter_join, skew_join
+from tallygate.session import materialize
 
 # Days are the leaves of one binary tree, whose nodes are numbered as in a heap.
-_LEVELS = 32
+_EPOCH_LEAF = 3 << 31
+_PERIOD = ("period_start", "period_end")
 
 
 def merge_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,43 +55,88 @@ def extremes_of_overlapping(
 ) -> DataFrame:
     """For each distinct period that overlaps any `rows` of its key, the `extremes` (such as `a="min(a)"`) among those.
 
-    Two spans overlap if one holds the first day of the other. A span is covered by a few nodes of the tree of days,
-    and holds a day if one of these is among the day's ancestors. So rows are aggregated per node, and a period looks
-    up its own nodes: the work is linear in both sides.
+    Rows are aggregated per node of the tree of days, and a period looks up its own nodes: the work is linear in both
+    sides. The node leads the grouping, because a sort by the key would have to compare a hot key's rows in full.
     """
-    per_node = _filed(rows, first_day, last_day).groupBy(*keys, "node").agg(*named(**extremes))
-    periods = periods.select(*keys, "period_start", "period_end").distinct()
-    return skew_join(_asking(periods), per_node, [*keys, "node"]).groupBy(*periods.columns).agg(*named(**extremes))
+    tree = _DayTree(periods, keys)
+    per_node = tree.filed(rows, first_day, last_day).groupBy(tree.node).agg(*named(**extremes))
+    found = skew_join(tree.asking(), per_node, tree.node).groupBy(*_PERIOD, *keys).agg(*named(**extremes))
+    return found.select(*keys, *_PERIOD, *extremes)
 
 
 def keep_overlapping(
     rows: DataFrame, first_day: str, last_day: str, periods: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
-    """The `rows` that share a day with one of the few `periods` of their key, by the same nodes. A row may repeat."""
-    near = skew_join(rows, periods.select(*keys), keys, "left_semi")
-    return skew_join(_filed(near, first_day, last_day), _asking(periods), [*keys, "node"], "left_semi").drop("node")
+    """The `rows` that share a day with one of the few `periods` of their key. A row may repeat."""
+    tree = _DayTree(periods, keys)
+    return skew_join(tree.filed(rows, first_day, last_day), tree.asking(), tree.node, "left_semi").drop("node")
 
 
-def _filed(rows: DataFrame, first_day: str, last_day: str) -> DataFrame:
-    nodes = f"concat({_ancestors(first_day)}, transform({_cover(first_day, last_day)}, node -> -node))"
-    return rows.selectExpr("*", f"explode({nodes}) AS node")
+def join_overlapping(
+    periods: DataFrame, rows: DataFrame, first_day: str, last_day: str, keys: Sequence[str]
+) -> DataFrame:
+    """The inner join of `periods` with the `rows` of their key that share a day with them.
+
+    Only the distinct spans of the two sides meet in the tree of days. Their rows are then joined back by equality.
+    So the work follows the size of the result, and many tasks share that of one key. Both sides are read several times.
+    """
+    tree = _DayTree(periods, keys)
+    spanned = rows.selectExpr("*", f"struct({first_day} AS opens, {last_day} AS closes) AS _span")
+    spans = materialize(tree.filed(spanned.select(*keys, "_span").distinct(), "_span.opens", "_span.closes"))
+    links = materialize(fan_out_join(tree.asking(), spans, tree.node).drop("node"))
+    found = materialize(fan_out_join(spanned, links, [*keys, "_span"]).drop("_span"))
+    return fan_out_join(periods, found, [*keys, *_PERIOD])
 
 
-def _asking(periods: DataFrame) -> DataFrame:
-    nodes = f"concat({_cover('period_start', 'period_end')}, transform({_ancestors('period_start')}, node -> -node))"
-    return periods.selectExpr("*", f"explode({nodes}) AS node")
+class _DayTree:
+    """Turns an overlap with the distinct `periods` into equality of `node`: an overlapping pair shares exactly one.
+
+    A row overlaps a period if it starts within it, or if the period starts on one of the row's later days. A span is
+    covered by a few nodes, and holds a day if one of these is among the day's ancestors; the second case negates its
+    nodes. No cover is higher than its span is long, so each key's own periods bound the ancestors that are needed.
+    """
+
+    def __init__(self, periods: DataFrame, keys: Sequence[str]):
+        self._keys, self.node = keys, ["node", *keys]
+        self._periods = materialize(periods.where("period_start <= period_end").select(*keys, *_PERIOD).distinct())
+        start, end = map(_leaf, _PERIOD)
+        extent = f"struct(min({start}) AS first_start, max({start}) AS last_start, max({end} - {start}) + 1 AS longest)"
+        self._extents = self._periods.groupBy(*keys).agg(*named(_extent=extent))
+
+    def asking(self) -> DataFrame:
+        """Each period under each of its nodes."""
+        start, end = map(_leaf, _PERIOD)
+        starts_within = _ancestors(start, "_extent.last_start - _extent.first_start + 1")
+        return self._under_nodes(self._periods, _cover(start, end), starts_within)
+
+    def filed(self, rows: DataFrame, first_day: str, last_day: str) -> DataFrame:
+        """Each row under each of its nodes."""
+        first, last = _leaf(first_day), _leaf(last_day)
+        later_days = _cover(f"greatest({first} + 1, _extent.first_start)", f"least({last}, _extent.last_start)")
+        ordered = rows.where(f"{first_day} <= coalesce({last_day}, {first_day})")
+        return self._under_nodes(ordered, _ancestors(first, "_extent.longest"), later_days)
+
+    def _under_nodes(self, rows: DataFrame, plain: str, negated: str) -> DataFrame:
+        nodes = f"explode(concat({plain}, transform({negated}, node -> -node))) AS node"
+        return skew_join(rows, self._extents, self._keys).selectExpr("* EXCEPT (_extent)", nodes)
 
 
 def _leaf(day: str) -> str:
-    return f"coalesce(unix_date({day}) + {3 << _LEVELS - 1}L, {(2 << _LEVELS) - 1}L)"
+    return f"(unix_date({day}) + {_EPOCH_LEAF}L)"
+
+
+def _levels(days: str) -> str:
+    """The levels whose nodes have at most so many leaves."""
+    return f"sequence(0, length(bin(greatest({days}, 1))) - 1)"
 
 
-def _ancestors(day: str) -> str:
-    return f"transform(sequence(0, {_LEVELS}), level -> shiftright({_leaf(day)}, level))"
+def _ancestors(leaf: str, days: str) -> str:
+    return f"transform({_levels(days)}, level -> shiftright({leaf}, level))"
 
 
-def _cover(first_day: str, last_day: str) -> str:
-    """The fewest nodes whose leaves are exactly the days of a span: at most two on each level."""
-    low, high = f"(shiftright({_leaf(first_day)} - 1, level) + 1)", f"shiftright({_leaf(last_day)} + 1, level)"
+def _cover(first: str, last: str) -> str:
+    """The fewest nodes whose leaves are exactly those from `first` to `last`: at most two on each level."""
+    low, high = f"(shiftright({first} - 1, level) + 1)", f"shiftright({last} + 1, level)"
     edges = f"array(if({low} % 2 = 1, {low}, NULL), if({high} % 2 = 1, {high} - 1, NULL))"
-    return f"array_compact(flatten(transform(sequence(0, {_LEVELS}), level -> if({low} < {high}, {edges}, array()))))"
+    per_level = f"transform({_levels(f'{last} - {first} + 1')}, level -> if({low} < {high}, {edges}, array()))"
+    return f"array_compact(flatten({per_level}))"

@@ -20,7 +20,12 @@ from pyspark.sql import DataFrame
 from tallygate.functions.dates import overlaps
 from tallygate.functions.money import TOTAL, total
 from tallygate.functions.sql import first_match, holds, named, switch
-from tallygate.operators.distributed.intervals import drop_overlapping, extremes_of_overlapping, keep_overlapping
+from tallygate.operators.distributed.intervals import (
+    drop_overlapping,
+    extremes_of_overlapping,
+    join_overlapping,
+    keep_overlapping,
+)
 from tallygate.operators.distributed.joins import (
     CrowdedKeys,
     broadcast_if_few,
@@ -92,11 +97,17 @@ class Matches:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        """One row per lookup, billing record and rule. Only the hits of several records go back to billing."""
+        """One row per lookup, billing record and rule. Only the hits of several records go back to billing.
+
+        A period is compared with the few records of an ordinary key. Under a crowded key it meets only those it finds.
+        """
         shown = ("lookup_key", *_LOOKUP_NAME, *_RULE, "best_tier")
         several = self.hits.where(f"NOT {_IS_SOLE}").select(*shown, *_QUESTION)
-        wanted = keep_ids(_by_identifier(self.billing), several.select(*_PROBE_KEY).distinct())
-        listed = self.crowded.join(several, wanted.distinct()).where(_IN_PERIOD)
+        wanted = keep_ids(_by_identifier(self.billing), several.select(*_PROBE_KEY).distinct()).distinct()
+        listed = skew_join(several, self.crowded.outside(wanted), _PROBE_KEY).where(_IN_PERIOD)
+        if self.crowded.count:
+            asking, offered = (materialize(self.crowded.among(side)) for side in (several, wanted))
+            listed = listed.unionByName(join_overlapping(asking, offered, *_BILLED, _PROBE_KEY))
         sole = self.hits.where(_IS_SOLE).select(*shown, "least.candidate_id", "least.customer_service_id")
         return sole.union(materialize(listed.select(*shown, "record.candidate_id", "record.customer_service_id")))
 

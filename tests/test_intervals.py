@@ -6,8 +6,9 @@ from datetime import date, timedelta
 import pytest
 
 from tallygate.operators.distributed import intervals
-from tallygate.plans.matches import billing_only
-from tests.support.data import Dataset, tuples
+from tallygate.plans.matches import billing_candidates, billing_only
+from tallygate.session import using_settings
+from tests.support.data import HOT_KEY_SETTINGS, Dataset, tuples
 from tests.support.invoices import charge, record, rule
 
 
@@ -55,6 +56,30 @@ def test_extremes_equal_the_comparison_of_all_pairs(spans):
     assert tuples(extremes) == sorted((*period, min(ids), max(ids)) for period, ids in found.items())
 
 
+@pytest.mark.parametrize("settings", [{}, HOT_KEY_SETTINGS], ids=["plain", "split"])
+def test_the_inner_join_gives_each_overlapping_pair_once(spark, spans, settings):
+    periods, rows, pairs = spans
+    with using_settings(spark, settings):
+        joined = intervals.join_overlapping(periods.union(periods), rows, "opens", "closes", ["key"])
+    expected = [(*period, n) for period, n in pairs] * 2
+    assert tuples(joined, "key", "period_start", "period_end", "id") == sorted(expected)
+
+
+def test_reversed_and_undated_spans_overlap_nothing(spark):
+    spans = [(1, day(0), day(9)), (1, day(5), day(4)), (1, None, day(5)), (1, None, None), (None, day(0), day(9))]
+    periods = spark.createDataFrame(spans, "key int, period_start date, period_end date")
+    joined = intervals.join_overlapping(periods, periods.toDF("key", "opens", "closes"), "opens", "closes", ["key"])
+    assert tuples(joined, "period_start", "period_end", "opens", "closes") == [(day(0), day(9)) * 2]
+
+
+def test_the_candidates_of_one_service_with_ten_thousand_records_and_line_periods(spark, tmp_path):
+    lines = [charge(n, period_start=day(3 * n), period_end=day(3 * n + 3)) for n in range(10_000)]
+    records = [record(n, period_start=day(3 * n), period_end=day(3 * n + 1)) for n in range(10_001)]
+    data = Dataset.write(tmp_path, invoice_rows=lines, billing_records=records, match_rules=[rule()])
+    found = tuples(billing_candidates(spark, data.dir), "row_id", "candidate_id")
+    assert found == [(n, n + step) for n in range(10_000) for step in (0, 1)]
+
+
 def test_one_service_with_ten_thousand_records_and_line_periods(spark, tmp_path):
     lines = [charge(n, period_start=day(4 * n), period_end=day(4 * n + 1)) for n in range(10_000)]
     records = [record(n, period_start=day(3 * n), period_end=day(3 * n)) for n in range(10_000)]
