@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygate.functions.sql import one_of
 from tallygate.operators.distributed.sizing import spread
 from tallygate.operators.invoices import intake
-from tallygate.operators.invoices.parsing import parse_packages
+from tallygate.operators.invoices.parsing import parse_packages, text_types
 from tallygate.providers import PROVIDERS, Provider
 from tallygate.session import concurrently
 from tallygate.sinks.folders import stored
@@ -77,8 +77,10 @@ def parse_folder(
     """Parse the packages in a folder into JSON lines and warnings, accounting and a quarantine list.
 
     Give `provider` for a folder of one supplier's files, or leave it out for one subfolder per supplier.
+    A large CSV or pipe-separated file is read by many tasks, and may have any size.
     """
-    parsed = parse_packages(LandingZone(spark, input_dir, provider).packages(), providers=providers)
+    packages, ranges = LandingZone(spark, input_dir, provider).packages_in_ranges(text_types(providers=providers))
+    parsed = parse_packages(packages, providers=providers, ranges=ranges)
     out = Outputs(spark, out_dir)
     accounting, *_ = concurrently(
         spark,
