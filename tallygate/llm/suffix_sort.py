@@ -3,6 +3,9 @@
 With the hash of every prefix at hand, a binary search finds how far two suffixes agree, and the next byte decides
 their order: a comparison takes logarithmic time. The finished order is checked against the bytes themselves, and
 if two hashes collided it is sorted again under another base, so the result is always exact.
+
+The first sort hashes modulo 2**64, which costs nothing. Some long strings collide there under every base, so all
+further sorts hash modulo a prime.
 """
 
 from __future__ import annotations
@@ -16,6 +19,10 @@ from tallygate.llm import arrays
 
 HASH_BASE = 0x9E3779B97F4A7C15
 
+_BASES = range(HASH_BASE, HASH_BASE + 64, 2)
+# Small enough for the sum of 2**24 residues to fit into 64 bits.
+_PRIME = 2**40 - 87
+
 
 def sort_suffixes(
     suffixes: np.ndarray, groups: np.ndarray, bases: Iterable[int] | None = None
@@ -26,8 +33,8 @@ def sort_suffixes(
     before; that is -1 for the first of a group.
     """
     inner = np.setdiff1d(np.arange(len(suffixes)), groups, assume_unique=True)
-    for base in bases or itertools.count(HASH_BASE, 2):
-        hashed = _HashedSuffixes(suffixes, base)
+    for attempt, base in enumerate(bases or _BASES):
+        hashed = _HashedSuffixes(suffixes, (_prime_hashes if attempt else _wrapping_hashes)(suffixes, base))
         order = hashed.merge_sort(groups)
         before, after = order[inner - 1], order[inner]
         extension = hashed.common_extension(before, after)
@@ -43,13 +50,21 @@ def powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
 
 
+def _wrapping_hashes(suffixes: np.ndarray, base: int) -> np.ndarray:
+    terms = suffixes * powers(base, suffixes.shape[1])
+    return np.cumsum(terms, axis=1, out=terms)
+
+
+def _prime_hashes(suffixes: np.ndarray, base: int) -> np.ndarray:
+    weights = itertools.accumulate([base % _PRIME] * suffixes.shape[1], lambda power, factor: power * factor % _PRIME)
+    return np.cumsum(suffixes * np.fromiter(weights, np.uint64) % _PRIME, axis=1) % _PRIME
+
+
 class _HashedSuffixes:
     """Suffixes of equal depth with the hashes of all their prefixes. Methods work on many pairs at once."""
 
-    def __init__(self, suffixes: np.ndarray, base: int):
-        self._bytes, self._depth = suffixes, suffixes.shape[1]
-        terms = suffixes * powers(base, self._depth)
-        self._hashes = np.cumsum(terms, axis=1, out=terms).ravel()
+    def __init__(self, suffixes: np.ndarray, hashes: np.ndarray):
+        self._bytes, self._depth, self._hashes = suffixes, suffixes.shape[1], hashes.ravel()
 
     def common_extension(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """How many leading bytes the suffixes `a` and `b` share, by their hashes."""

@@ -75,3 +75,23 @@ def test_repeated_rows_null_ids_long_texts_and_empty_tables(spark):
     expected = list(brute_force(rows, 100))
     assert_same(repeated_spans.remove_repeated_spans(documents(spark, rows * 2)), expected * 2)
     assert rows_of(repeated_spans.remove_repeated_spans(documents(spark, []))) == []
+
+
+def thue_morse(letters):
+    return "".join(letters[place.bit_count() % 2] for place in range(1024))
+
+
+def test_strings_that_collide_under_every_base_modulo_a_power_of_two_are_sorted():
+    rows = [(thue_morse(letters) + end).encode() for letters, end in [("ba", "x"), ("ab", "y"), ("ba", "x")]]
+    suffixes, groups = np.array([list(row) for row in rows], np.uint8), np.array([0, 3])
+    with pytest.raises(ArithmeticError):
+        suffix_sort.sort_suffixes(suffixes, groups, [suffix_sort.HASH_BASE])
+    order, shared = suffix_sort.sort_suffixes(suffixes, groups)
+    assert [rows[number] for number in order] == sorted(rows) and shared.tolist() == [-1, 0, 1025]
+
+
+def test_long_windows_and_spans_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("tallygate.llm.corpus.BROADCAST_IDS", 0)
+    passages = [thue_morse("ab") * 2, thue_morse("ba") * 2, prose(0, 300)] * 2
+    rows = [(n, prose(n + 1, 10) + passage + prose(n + 10, 10)) for n, passage in enumerate(passages)]
+    assert_same(repeated_spans.remove_repeated_spans(documents(spark, rows), 1025), list(brute_force(rows, 1025)))
