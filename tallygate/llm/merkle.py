@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygate.functions.sql import literal, named
 from tallygate.llm import arrays
 from tallygate.llm.corpus import map_batches, without
-from tallygate.operators.distributed.joins import broadcast_if_few, skew_join
+from tallygate.operators.distributed.joins import broadcast_if_few, keep_ids, skew_join
 from tallygate.operators.distributed.ordering import Earlier, look_back
 from tallygate.sinks.folders import Folder, stored
 
@@ -143,6 +143,26 @@ def audit_copies(docs: DataFrame, copy: str = "copy", block_height: int = BLOCK_
     )
 
 
+def differences(before: Manifest, after: Manifest) -> DataFrame:
+    """The rows that tell two versions of a dataset apart: their `leaf`, `kept` struct and the `change` in their number.
+
+    An edited row shows as its old leaf with -1 and its new one with 1. Both manifests must cover the same fields and
+    keep the same columns; neither dataset is read. The rows of a block whose root both versions have are not shuffled.
+    """
+
+    def net(old: DataFrame, new: DataFrame, key: str, **shown: str) -> DataFrame:
+        signed = old.selectExpr("*", "-1 AS change").union(new.selectExpr("*", "1 AS change"))
+        return signed.groupBy(key).agg(*named(**shown, change="sum(change)")).where("change <> 0")
+
+    def in_changed_blocks(version: Manifest) -> DataFrame:
+        blocks = broadcast_if_few(keep_ids(version.tiers[0].select(*_BLOCK, "top"), tops).select(_BLOCK))
+        entries = version.entries.selectExpr("*", f"shiftright(position, {version.block_height}) AS block")
+        return keep_ids(entries, blocks).select("leaf", "kept")
+
+    tops = broadcast_if_few(net(before.tiers[0].select("top"), after.tiers[0].select("top"), "top").select("top"))
+    return net(in_changed_blocks(before), in_changed_blocks(after), "leaf", kept="min(kept)")
+
+
 def leaf_digest(*values: str) -> str:
     """SQL for the leaf of a row. Each value is `-` if null, else its size in bytes, a colon and its text."""
     framed = (f"coalesce(concat(string(octet_length(string({value}))), ':', string({value})), '-')" for value in values)

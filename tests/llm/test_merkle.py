@@ -9,7 +9,7 @@ import pytest
 from tallygate.llm import merkle, queries
 from tallygate.llm.corpus import read_documents
 from tests.llm.corpora import ODD_TEXTS, documents, prose
-from tests.support.data import assert_same, rows_of
+from tests.support.data import assert_same, rows_of, tuples
 
 
 def digest(*parts):
@@ -105,3 +105,13 @@ def test_a_lone_leaf_is_the_root_and_no_rows_have_none(spark):
     assert (lone["subroot"], lone["root"], lone["proof"]) == (lone["leaf"], digest("1:1---0:"), [])
     nothing = merkle.build(documents(spark, []))
     assert nothing.root is None and nothing.proofs().isEmpty()
+
+
+def test_two_manifests_tell_which_rows_came_went_and_changed(spark):
+    old = [*((n, f"text {n}") for n in range(20)), *[(30, "repeated")] * 12, (None, None)]
+    new = [*((n, "edited" if n == 5 else f"text {n}") for n in range(20)), *[(30, "repeated")] * 8, (None, "")]
+    before, after = (merkle.build(documents(spark, rows), block_height=2) for rows in (old, new))
+    found = merkle.differences(before, after).selectExpr("kept.doc_id", "change")
+    assert tuples(found) == [(5, -1), (5, 1), (30, -4), (None, -1), (None, 1)]
+    assert merkle.differences(after, after).isEmpty()
+    assert merkle.differences(merkle.build(documents(spark, [])), after).groupBy().sum("change").first()[0] == len(new)
