@@ -10,18 +10,20 @@ A template's *purity* is its share of good labels, smoothed towards that of its
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.functions.sql import first_match, literal, named
 from tallygate.functions.text import ascii_lower
 from tallygate.llm.corpus import without
 from tallygate.operators.distributed.joins import skew_join
 from tallygate.session import materialize
+from tallygate.sinks.folders import Folder
 
 _ADDRESS = literal("://([^/?#]*)([^?#]*)")
 HOST = ascii_lower(f"coalesce(regexp_extract(url, {_ADDRESS}, 1), '')")
@@ -33,6 +35,7 @@ _BANDS = 5
 _SUMS = {name: f"sum({name})" for name in ("pages", "labels", "good")}
 _NODE = f"struct(template, purity, {', '.join(_SUMS)}) AS node"
 _JUDGED = ("host", "path", "rule", "verdict", "template", "purity")
+_SUMMARY_FILE = "templates.json"
 
 
 class Rule(NamedTuple):
@@ -74,6 +77,21 @@ class TemplateTree:
         levels = (rows.select("host", "node.*") for rows in (self.hosts, *self.routes))
         return reduce(DataFrame.union, levels).distinct()
 
+    def write(self, out_dir: str) -> None:
+        """Store the tree in a new folder, to judge later crawls by. The summary with the settings is written last."""
+        folder = Folder(self.hosts.sparkSession, out_dir)
+        for level, rows in enumerate([self.hosts, *self.routes]):
+            rows.write.parquet(f"{folder.uri}/level-{level}")
+        summary = {"settings": self.settings._asdict(), "purity": self.default_purity, "depth": len(self.routes)}
+        folder.write_text(_SUMMARY_FILE, json.dumps(summary))
+
+    @classmethod
+    def read(cls, spark: SparkSession, out_dir: str) -> TemplateTree:
+        """A stored tree, which needs neither the pages nor the labels that it was learned from."""
+        summary = json.loads(Folder(spark, out_dir).read_text(_SUMMARY_FILE))
+        hosts, *routes = (spark.read.parquet(f"{out_dir}/level-{level}") for level in range(summary["depth"] + 1))
+        return cls(Settings(**summary["settings"]), summary["purity"], hosts, routes)
+
 
 def label_by_document(pages: DataFrame, labels: DataFrame) -> DataFrame:
     """Each page's `url` and whether it is `good`, for sites on which a path's last number names the document shown.

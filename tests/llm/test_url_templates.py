@@ -133,3 +133,16 @@ def test_without_pages_only_rules_block_and_a_tie_blocks(spark):
     rules = [Rule("allow", "a.net", "/"), Rule("block", "net", "/xy")]
     judged = url_templates.judge(pages(spark, [("x://a.net/xyz", None), ("x://b.com/", False)]), tree, rules)
     assert tuples(rows_of(judged), "page_id", "rule", "verdict") == [(0, "net/xy", "block"), (1, None, "allow")]
+
+
+def test_a_stored_tree_judges_a_later_crawl(spark, out_dir):
+    known = [(f"https://a.example/{section}/{n}", section == "news") for section in ("news", "ads") for n in range(40)]
+    settings = url_templates.Settings(min_purity=0.6)
+    url_templates.learn_templates(spark.createDataFrame(known, "url string, good boolean"), settings).write(out_dir)
+    tree = url_templates.TemplateTree.read(spark, out_dir)
+    crawl = ["https://a.example/news/900", "https://A.example/ads/901?x", "https://b.example/ads/1", None]
+    judged = url_templates.judge(spark.createDataFrame(enumerate(crawl), "page_id int, url string"), tree)
+    assert tree.settings == settings
+    assert [(row.verdict, row.template) for row in judged.orderBy("page_id").collect()] == [
+        ("allow", "/news/#"), ("block", "/ads/#"), ("allow", None), ("allow", None),
+    ]
