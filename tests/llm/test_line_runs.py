@@ -34,6 +34,13 @@ def test_equals_brute_force(spark, min_lines, min_chars):
     assert_same(result.select("doc_id", "text", "n_removed"), list(brute_force(rows, min_lines, min_chars)))
 
 
+def test_runs_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("tallygate.llm.corpus.BROADCAST_IDS", 0)
+    rows = list(enumerate(ODD_TEXTS + [f"{prose(n + 10, 20)}\n{prose(n % 3, 50)}" for n in range(20)]))
+    result = line_runs.remove_repeated_lines(documents(spark, rows))
+    assert_same(result.select("doc_id", "text", "n_removed"), list(brute_force(rows, 3, 200)))
+
+
 def test_the_sample_equals_its_sql(spark, sample, database):
     expected = pa.table(database.sql(definitions.DEDUPLICATED_LINES)).to_pylist()
     assert_same(queries.deduplicated_lines(spark, sample.dir), expected)

@@ -9,7 +9,7 @@ import xxhash
 
 from tallygate.llm import queries, simhash
 from tests.llm.corpora import ODD_TEXTS, documents, prose
-from tests.support.data import assert_same, by, rows_of
+from tests.support.data import assert_same, by, rows_of, tuples
 
 
 def naive_fingerprint(text):
@@ -67,7 +67,18 @@ def test_some_table_misses_any_four_bits_at_every_size(count):
         assert any(mask & flipped == 0 for mask in masks)
 
 
-def test_one_document_of_each_group_stays(spark):
+def test_repeated_rows_and_null_ids_get_their_group(spark):
+    rows = [(5, "one text"), (5, "one text"), (None, "ONE text"), (None, "alone"), (None, "alone"), (8, None), (9, " ")]
+    assert tuples(simhash.near_duplicate_groups(documents(spark, rows)), "doc_id", "component_id") == [
+        (5, 5), (5, 5), (8, 8), (9, 8), (None, 5), (None, None), (None, None),
+    ]
+
+
+@pytest.mark.parametrize("max_broadcast", [simhash.BROADCAST_IDS, 0])
+def test_one_document_of_each_group_stays(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(simhash, "BROADCAST_IDS", max_broadcast)
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     base = prose(1, 3000)
     rows = [(5, base), (5, base), (7, base + " more"), (None, base.upper()), (None, "alone"), (8, None), (9, " ")]
     docs = documents(spark, rows + [(100 + n, "a very common text") for n in range(3000)])

@@ -12,7 +12,7 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallygate.llm import piece_lattice, vocabularies
+from tallygate.llm import piece_lattice, queries, vocabularies
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support.data import by, rows_of
 
@@ -87,6 +87,19 @@ def test_encoding_and_decoding_on_spark(spark):
     assert piece_lattice.decode(piece_lattice.encode(documents(spark, []))).collect() == []
 
 
+def test_long_unbroken_words(encoders):
+    assert_encodes_alike(*encoders, ["a" * 20_001, "there" * 4000, "".join(prose(1, 4000).split())])
+
+
+def test_the_sample_gets_the_ids_of_the_library(spark, sample, texts):
+    library = sentencepiece.SentencePieceProcessor(model_proto=PIECES)
+    found = by("doc_id", queries.sentence_piece_ids(spark, sample.dir))
+    assert found.keys() == texts.keys()
+    for doc_id, row in found.items():
+        ids = library.encode(text := texts[doc_id] or "")
+        assert (row["ids"], row["n_tokens"], row["lossless"]) == (ids, len(ids), library.decode(ids) == text)
+
+
 def test_decoding_odd_ids(spark):
     lists = [None, [], [1, 264, 2], [264, 0], [264, None], [264, 99_999], [264, 3 + 0xC3]]
     encoded = spark.createDataFrame(list(enumerate(lists)), "doc_id int, ids array<int>")
