@@ -6,11 +6,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from tallygate.functions import deep_json
 from tallygate.functions.json import json_text
 from tallygate.operators.envelopes import prohibited
 from tallygate.plans import change_control, envelopes
+from tallygate.session import materialize
 from tallygate.streaming.envelopes import validate_envelopes_stream
 from tests.support import messages, naive_validator
 from tests.support.data import Dataset, by, frame, tuples
@@ -172,3 +174,10 @@ def test_ordinary_messages_never_reach_python(spark, monkeypatch):
     monkeypatch.setattr(deep_json, "_take_apart", refuse)
     log = frame(spark, "envelope_log", messages.message(1, messages.request()), messages.message(2, None))
     assert deep_json.with_document(log, "payload").where("document IS NOT NULL").count() == 1
+
+
+def test_a_text_that_overfills_a_variant_stops_the_job_and_is_not_taken_for_unreadable(spark):
+    strings = """repeat('"' || repeat('a', 24000) || '",', 5700 + int(id))"""
+    overfull = spark.range(1, numPartitions=1).selectExpr(f"'[' || {strings} || '0]' AS payload")
+    with pytest.raises(SparkRuntimeException, match="more short tokens than a variant can hold"):
+        deep_json.with_document(materialize(overfull), "payload").selectExpr("document IS NULL").collect()
