@@ -97,17 +97,11 @@ class Matches:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        """One row per lookup, billing record and rule. Only the hits of several records go back to billing.
-
-        A period is compared with the few records of an ordinary key. Under a crowded key it meets only those it finds.
-        """
+        """One row per lookup, billing record and rule. Only the hits of several records go back to billing."""
         shown = ("lookup_key", *_LOOKUP_NAME, *_RULE, "best_tier")
         several = self.hits.where(f"NOT {_IS_SOLE}").select(*shown, *_QUESTION)
         wanted = keep_ids(_by_identifier(self.billing), several.select(*_PROBE_KEY).distinct()).distinct()
-        listed = skew_join(several, self.crowded.outside(wanted), _PROBE_KEY).where(_IN_PERIOD)
-        if self.crowded.count:
-            asking, offered = (materialize(self.crowded.among(side)) for side in (several, wanted))
-            listed = listed.unionByName(join_overlapping(asking, offered, *_BILLED, _PROBE_KEY))
+        listed = _overlapping_pairs(several, wanted, self.crowded)
         sole = self.hits.where(_IS_SOLE).select(*shown, "least.candidate_id", "least.customer_service_id")
         return sole.union(materialize(listed.select(*shown, "record.candidate_id", "record.customer_service_id")))
 
@@ -241,26 +235,40 @@ def classify(matches: Matches) -> DataFrame:
 
 
 def unbilled_records(matches: Matches) -> DataFrame:
-    """Per run, the billing records of its accounts and period that none of its lines retrieved."""
+    """Per run, the billing records of its accounts and period that none of its lines retrieved.
+
+    Runs meet the distinct billed periods of an account, never each of its records. Where an account has many runs,
+    each meets only the periods that it overlaps.
+    """
     spans = matches.deliveries.groupBy("run_id", "provider", *LOOKUP_ACCOUNTS).agg(
         *named(first_day="min(period_start)", last_day="max(period_end)")
     )
-    windows = spans.groupBy("run_id").agg(*named(first_day="min(first_day)", last_day="max(last_day)"))
+    windows = spans.groupBy("run_id").agg(*named(period_start="min(first_day)", period_end="max(last_day)"))
     accounts = spans.selectExpr("run_id", "provider", f"explode(array({', '.join(LOOKUP_ACCOUNTS)})) AS account")
-    scopes = materialize(skew_join(accounts.distinct(), windows.where("first_day <= last_day"), "run_id"))
+    scopes = materialize(skew_join(accounts.distinct(), windows.where("period_start <= period_end"), "run_id"))
     busy = CrowdedKeys(scopes, ["provider", "account"])
-    # Runs are compared with the few distinct periods of an account, never with each of its records.
     records = _billable(matches.billing).selectExpr("*", "struct(billed_from, billed_to) AS billed")
-    covered = busy.join(records.select("provider", "account", "billed").distinct(), scopes).where(
-        overlaps("first_day", "last_day", "billed.billed_from", "billed.billed_to")
-    )
-    unbilled = busy.join(records, covered.drop("first_day", "last_day"), "billed").drop("billed")
+    periods = records.select(*busy.keys, "billed").distinct().select("*", "billed.*")
+    covered = _overlapping_pairs(scopes, periods, busy).select("run_id", *busy.keys, "billed")
+    unbilled = busy.join(records, covered, "billed").drop("billed")
     for name in LINE_IDENTIFIERS:
         named_records = unbilled.selectExpr("*", f"{name} AS identifier")
         unbilled = _not_found(named_records, matches, name).drop("identifier")
     return unbilled.distinct()
 
 
+def _overlapping_pairs(asking: DataFrame, billed: DataFrame, crowded: CrowdedKeys) -> DataFrame:
+    """Join periods with the `billed` rows of their key that share a day with them.
+
+    One side of an ordinary key is short, so its pairs are compared. A crowded key makes only the pairs that overlap.
+    """
+    pairs = skew_join(asking, crowded.outside(billed), crowded.keys).where(_IN_PERIOD)
+    if not crowded.count:
+        return pairs
+    asking, billed = (materialize(crowded.among(side)) for side in (asking, billed))
+    return pairs.unionByName(join_overlapping(asking, billed, *_BILLED, crowded.keys))
+
+
 def _probe(probes: DataFrame, records: DataFrame, crowded: CrowdedKeys) -> DataFrame:
     """Each probe with the extremes of what it finds, in a bounded number of rows.
 

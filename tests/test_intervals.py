@@ -80,6 +80,15 @@ def test_the_candidates_of_one_service_with_ten_thousand_records_and_line_period
     assert found == [(n, n + step) for n in range(10_000) for step in (0, 1)]
 
 
+def test_one_account_with_ten_thousand_runs_and_billed_periods(spark, tmp_path):
+    lines = [charge(n, run_id=n, period_start=day(3 * n), period_end=day(3 * n + 3)) for n in range(10_000)]
+    records = [record(n, f"other-{n}", period_start=day(3 * n), period_end=day(3 * n + 1)) for n in range(10_001)]
+    records.append(record(-1, "open-ended", period_start=day(29_998), period_end=None))
+    data = Dataset.write(tmp_path, invoice_rows=lines, billing_records=records, match_rules=[rule()])
+    expected = [(9999, -1), *((n, n + step) for n in range(10_000) for step in (0, 1))]
+    assert tuples(billing_only(spark, data.dir), "run_id", "candidate_id") == sorted(expected)
+
+
 def test_one_service_with_ten_thousand_records_and_line_periods(spark, tmp_path):
     lines = [charge(n, period_start=day(4 * n), period_end=day(4 * n + 1)) for n in range(10_000)]
     records = [record(n, period_start=day(3 * n), period_end=day(3 * n)) for n in range(10_000)]
