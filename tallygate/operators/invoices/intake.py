@@ -38,7 +38,7 @@ def catalogue(packages: DataFrame, runs: DataFrame, rows: DataFrame) -> DataFram
     keeps its id and path, and is `missing` like a run without any.
     """
     known = ("run_id", "file_id", "provider", "path")
-    expected = materialize(packages.selectExpr(*known, *_MEASURES, "is_lost"))
+    expected = materialize(_measured(packages, *known, "is_lost"))
     files = expected.where("NOT is_lost").drop("is_lost")
     per_run = expected.groupBy("run_id").agg(*named(selection="if(count(*) = 1, 'selected', 'ambiguous')"))
     per_content = files.groupBy("provider", "sha256").agg(*named(first_file_id="min(file_id)"))
@@ -59,7 +59,7 @@ def check_intake(packages: DataFrame, runs: DataFrame) -> DataFrame:
         WHEN run_mode = 'reconciliation'
             THEN if(receipt IS NULL, array('receipt'), {failed_checks(_RECEIPT_CHECKS)})
         ELSE array() END"""
-    measured = packages.selectExpr("file_id", "run_id", "path", "manifest", *_MEASURES)
+    measured = _measured(packages, "file_id", "run_id", "path", "manifest")
     checked = skew_join(measured, runs, "run_id", "left").selectExpr("*", f"{problems} AS problems")
     return checked.selectExpr("file_id", "run_id", "size(problems) = 0 AS ok", "problems")
 
@@ -97,6 +97,11 @@ def route(opened: DataFrame, providers: Sequence[Provider] = PROVIDERS) -> DataF
     return routed.selectExpr("* EXCEPT (reject_code, route)", "route.*")
 
 
+def _measured(packages: DataFrame, *kept: str) -> DataFrame:
+    """The size and checksum of each package: as they were taken from its file, or else from its content."""
+    return packages.selectExpr(*kept, *(("size_bytes", "sha256") if "sha256" in packages.columns else _MEASURES))
+
+
 def _refuse(code: str) -> str:
     return f"struct(string(NULL) AS parser_key, {code} AS reject_code)"
 

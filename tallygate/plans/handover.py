@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallygate.functions.money import TOTAL, total
-from tallygate.functions.sql import holds, named
+from tallygate.functions.sql import holds, named, one_of
 from tallygate.operators.distributed.joins import drop_ids, id_list, keep_ids
 from tallygate.operators.invoices import lookups, reports
 from tallygate.operators.invoices.parsing import NUMBERED_LINE
@@ -33,6 +33,7 @@ from tallygate.sources.tables import read_table
 _RUNS = "runs"
 _LINES, _MANIFEST = f"{PARSED_OUTPUT}/{PARSED_CSV}", f"{PARSED_OUTPUT}/{PARSER_MANIFEST}"
 _PROVENANCE, _RECEIPT = "provenance.json", "receipt.json"
+_DESCRIPTIONS = (_MANIFEST, _PROVENANCE, _RECEIPT)
 _NAME_IN_RUN = "regexp_extract({}, '/run_id=[^/]+/(.*)')"
 
 
@@ -64,12 +65,13 @@ def hand_over_uploads(spark: SparkSession, data_dir: str, out_dir: str | None =
 def index_results(spark: SparkSession, handover_dir: str) -> DataFrame:
     """Describe each result folder from its own files; it is `intact` if they are those that its receipt lists."""
     root = Folder(spark, handover_dir)
-    files = scan_files(spark, root.uri, [_RUNS] * root.holds(_RUNS), RUN_OF_URI).selectExpr(
+    is_description = one_of(_NAME_IN_RUN.format("uri"), _DESCRIPTIONS)
+    files = scan_files(spark, root.uri, [_RUNS] * root.holds(_RUNS), RUN_OF_URI, whole=is_description).selectExpr(
         "scan_key AS run_id",
         f"{_NAME_IN_RUN.format('location')} AS name",
-        "bigint(length(content)) AS size_bytes",
-        "sha2(content, 256) AS sha256",
-        f"CASE WHEN name IN ('{_MANIFEST}', '{_PROVENANCE}', '{_RECEIPT}') THEN string(content) END AS text",
+        "size_bytes",
+        "sha256",
+        f"CASE WHEN {is_description} THEN string(content) END AS text",
     )
 
     def parsed(name: str, schema: str) -> str:

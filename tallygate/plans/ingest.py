@@ -77,10 +77,11 @@ def parse_folder(
     """Parse the packages in a folder into JSON lines and warnings, accounting and a quarantine list.
 
     Give `provider` for a folder of one supplier's files, or leave it out for one subfolder per supplier.
-    A large CSV or pipe-separated file is read by many tasks, and may have any size.
+    CSV and pipe-separated files may have any size, loose or zipped.
     """
-    packages, ranges = LandingZone(spark, input_dir, provider).packages_in_ranges(text_types(providers=providers))
-    parsed = parse_packages(packages, providers=providers, ranges=ranges)
+    zone = LandingZone(spark, input_dir, provider)
+    ranges = zone.ranges(zone.listing(), text_types(providers=providers))
+    parsed = parse_packages(zone.packages(), providers=providers, ranges=ranges)
     out = Outputs(spark, out_dir)
     accounting, *_ = concurrently(
         spark,

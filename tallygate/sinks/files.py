@@ -11,6 +11,7 @@ import posixpath
 import sys
 import uuid
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -25,11 +26,40 @@ from pyspark.sql import DataFrame
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _RECEIPTS_PER_BATCH = 256
+_CHUNK_BYTES = 4 << 20
+
+
+class StorageError(RuntimeError):
+    """Storage failed to deliver bytes. That says nothing about the file, so the task must be tried again."""
+
+
+class StoredFile(AbstractContextManager):
+    """A file that is too large for a row, open for random access. Iterating gives the rest of it in chunks."""
+
+    def __init__(self, source: str):
+        files, path = file_system(source)
+        self._source, self._stream = source, files.open_input_file(path)
+        self.seek, self.seekable, self.tell = self._stream.seek, self._stream.seekable, self._stream.tell
+
+    def read(self, size: int = -1) -> bytes:
+        """At most `size` further bytes, or else all of them."""
+        try:
+            return self._stream.read(None if size < 0 else size)
+        except OSError as error:
+            raise StorageError(f"Could not read {self._source}") from error
+
+    def __iter__(self) -> Iterator[bytes]:
+        while chunk := self.read(_CHUNK_BYTES):
+            yield chunk
+
+    def __exit__(self, *_) -> None:
+        self._stream.close()
 
 
 def store_files(pieces: DataFrame, root: str) -> DataFrame:
     """When evaluated, write the `content` of consecutive rows with one `path` to that file under `root`.
 
+    A file whose only row names a `source` is streamed from there instead, and may have any size.
     Each file gives the other columns of its first row, and the `size_bytes` and `sha256` of what was written.
     """
 
@@ -66,12 +96,16 @@ def _write(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Re
         yield rows[0], size, digest.hexdigest()
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch, pa.Buffer]]:
-    """The path, first row and joined content of each stretch of a batch's rows that share a path."""
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch, pa.Buffer | bytes]]:
+    """The path, first row and joined content of each stretch of a batch's rows that share a path, or of its source."""
     for batch in filter(len, batches):
         content, others = batch["content"].cast(pa.large_binary()), batch.drop_columns("content")
         _, offsets, data = content.buffers()
         offsets = np.frombuffer(offsets, np.int64)[content.offset :].tolist()
         paths = pc.run_end_encode(batch["path"])
         for path, (start, end) in zip(paths.values.to_pylist(), itertools.pairwise([0, *paths.run_ends.to_pylist()])):
-            yield path, others[start : start + 1], (data or b"")[offsets[start] : offsets[end]]
+            row = others[start : start + 1]
+            yield path, row, (data or b"")[offsets[start] : offsets[end]]
+            if "source" in row.column_names and (source := row["source"][0].as_py()):
+                with StoredFile(source) as chunks:
+                    yield from ((path, row, chunk) for chunk in chunks)
