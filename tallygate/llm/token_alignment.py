@@ -14,7 +14,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallygate.functions.sql import named
 from tallygate.llm import arrays, vocabularies
@@ -26,6 +27,7 @@ from tallygate.sinks.folders import stored
 ID_BITS = 20
 
 _ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, groups string, pairs array<bigint>, links array<bigint>"
+_GROUPED = "a_ids array<int>, b_ids array<int>, a_groups array<int>, b_groups array<int>, group_ends array<int>"
 _SCORES = {"n_links": "links", "n_best": "if(is_best, links, 0)", "count_sum": "links * documents"}
 # What follows an id in `groups`: another of its side, the other side, another group, or nothing.
 _SEPARATORS = (",", "|", ";", "")
@@ -85,19 +87,67 @@ def align(
     both = [_Tokenizer(docs.sparkSession, name) for name in (a, b)]
 
     def align_texts(texts: pa.Array) -> list:
-        encoded, spelled = zip(*(tokenizer.encode(texts) for tokenizer in both))
-        sound = pc.and_(*spelled).to_numpy(zero_copy_only=False)
-        ids = [rows.filter(sound).flatten().to_numpy() for rows in encoded]
-        sizes = [rows.value_lengths().to_numpy() * sound for rows in encoded]
-        groups = label_groups(*(tokenizer.ends(own) for tokenizer, own in zip(both, ids)))
-        first, second = map(_Side, ids, map(arrays.offsets_of, sizes), groups)
-        text_groups = np.searchsorted(arrays.run_offsets(first.groups), first.offsets)
+        first, second, text_groups = _grouped(both, texts)
+        sizes = map(np.diff, (first.offsets, second.offsets, text_groups))
         numerals = max(both, key=lambda tokenizer: len(tokenizer.spellings)).numerals
-        return [*sizes, np.diff(text_groups), _written(first, second, numerals), *_links(first, second, text_groups)]
+        return [*sizes, _written(first, second, numerals), *_links(first, second, text_groups)]
 
     return map_texts(docs, align_texts, _ALIGNED, keep)
 
 
+def group_tokens(
+    docs: DataFrame,
+    a: str = vocabularies.BYTE_PAIRS,
+    b: str = vocabularies.SENTENCE_PIECES,
+    keep: Sequence[str] = ("doc_id",),
+) -> DataFrame:
+    """The alignment of `align` as arrays that training code can index, without a shuffle.
+
+    `a_ids` and `b_ids` are the tokens, and `a_groups` and `b_groups` give each one's group, counted from 0 in its text.
+    `group_ends` are the offsets in the text's own UTF-8 bytes at which the groups end. A text without tokens gets
+    empty arrays. Rows are treated one by one, so ids may be null or repeated.
+    """
+    both = [_Tokenizer(docs.sparkSession, name) for name in (a, b)]
+
+    def group_texts(texts: pa.Array) -> list:
+        first, second, text_groups = _grouped(both, texts)
+        borders = np.append(0, both[0].ends(first.ids))[arrays.run_offsets(first.groups)]
+        # The space that precedes every text is no byte of its own.
+        ends = borders[1:] - borders[text_groups[arrays.owners(text_groups)]] - 1
+        ids = [arrays.lists(side.ids, side.offsets) for side in (first, second)]
+        groups = [
+            arrays.lists(side.groups - text_groups[arrays.owners(side.offsets)], side.offsets)
+            for side in (first, second)
+        ]
+        return [*ids, *groups, arrays.lists(ends, text_groups)]
+
+    return map_texts(docs, group_texts, _GROUPED, keep)
+
+
+def carry_over(values: str, from_groups: str = "a_groups", to_groups: str = "b_groups") -> Column:
+    """Move the column `values`, one number per token such as a teacher's log-probability, to the other side's tokens.
+
+    A group's sum is shared equally among its tokens there, so every group and every text keeps its total. A null value
+    gives NaN in its own group. The result is null if an array is, or if the values are not one for each token.
+    """
+
+    @F.arrow_udf("array<double>")
+    def share(given: pa.Array, sources: pa.Array, targets: pa.Array) -> pa.Array:
+        fits = pc.and_(pc.equal(given.value_lengths(), sources.value_lengths()), targets.is_valid()).fill_null(False)
+        given, sources, targets = (rows.filter(fits) for rows in (given, sources, targets))
+        # A text has no more groups than tokens, so its groups are numbered on from its first token.
+        starts = arrays.offsets_of(sources.value_lengths().to_numpy())
+        own, other = (
+            starts[rows.value_parent_indices().to_numpy()] + rows.flatten().to_numpy() for rows in (sources, targets)
+        )
+        shares = np.bincount(own, given.flatten().to_numpy(zero_copy_only=False))[other] / np.bincount(other)[other]
+        shared = arrays.lists(shares, arrays.offsets_of(targets.value_lengths().to_numpy()))
+        fits = fits.to_numpy(zero_copy_only=False)
+        return shared.take(pa.array(np.cumsum(fits) - 1, mask=~fits))
+
+    return share(F.col(values).cast("array<double>"), from_groups, to_groups)
+
+
 def label_groups(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The group, counted from 0, of each token of two cuttings of the same bytes, given where the tokens end."""
     count = len(a_ends)
@@ -146,6 +196,17 @@ def score_links(aligned: DataFrame, max_broadcast: int = BROADCAST_IDS) -> DataF
     return scored.selectExpr("kept.*", *(f"coalesce({name}, 0) AS {name}" for name in _SCORES))
 
 
+def _grouped(both: Sequence[_Tokenizer], texts: pa.Array) -> tuple[_Side, _Side, np.ndarray]:
+    """The two sides of a batch of texts, and the offsets of the texts among the groups."""
+    encoded, spelled = zip(*(tokenizer.encode(texts) for tokenizer in both))
+    sound = pc.and_(*spelled).to_numpy(zero_copy_only=False)
+    ids = [rows.filter(sound).flatten().to_numpy() for rows in encoded]
+    offsets = [arrays.offsets_of(rows.value_lengths().to_numpy() * sound) for rows in encoded]
+    groups = label_groups(*(tokenizer.ends(own) for tokenizer, own in zip(both, ids)))
+    first, second = map(_Side, ids, offsets, groups)
+    return first, second, np.searchsorted(arrays.run_offsets(first.groups), first.offsets)
+
+
 def _written(a: _Side, b: _Side, numerals: pa.Array) -> pa.Array:
     """Each text's ids as text, group by group."""
     a_groups, b_groups = arrays.run_offsets(a.groups), arrays.run_offsets(b.groups)

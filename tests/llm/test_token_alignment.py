@@ -94,6 +94,35 @@ def test_odd_rows_score_alike_whether_pairs_are_shuffled_or_broadcast(spark, gro
     assert_same(scored, [row | {"serial": 2} for row in naive_scores(rows, groups_of)])
 
 
+def test_token_arrays_and_carried_values_follow_the_naive_groups(spark, groups_of):
+    pairs = tokenizers.Tokenizer.from_file(vocabularies.tokenizer_path(vocabularies.BYTE_PAIRS))
+    texts = [*enumerate([*ODD_TEXTS, prose(1, 30_000)]), (4, "one"), (None, "no id")]
+    docs = documents(spark, texts).selectExpr("*", "1 AS a_ids")
+    on_b, on_a = token_alignment.carry_over("a_ids"), token_alignment.carry_over("b_ids", "b_groups", "a_groups")
+    rows = rows_of(token_alignment.group_tokens(docs, keep=["text", "a_ids"]).withColumns({"on_a": on_a, "on_b": on_b}))
+    assert len(rows) == len(texts)
+    for row in rows:
+        groups = groups_of(row["text"])
+        for side, name in enumerate("ab"):
+            numbered = [(number, place) for place, group in enumerate(groups) for number in group[side]]
+            assert list(zip(row[f"{name}_ids"], row[f"{name}_groups"], strict=True)) == numbered
+            assert row[f"on_{name}"] == [sum(own[1 - side]) / len(own[side]) for own in groups for _ in own[side]]
+        sizes = (sum(len(pairs.id_to_token(number)) for number in a) for a, _ in groups)
+        assert row["group_ends"] == [end - 1 for end in itertools.accumulate(sizes)]
+        assert not groups or row["group_ends"][-1] == len(row["text"].encode())
+    assert token_alignment.group_tokens(documents(spark, [])).isEmpty()
+    assert by("doc_id", token_alignment.group_tokens(documents(spark, [(1, None)])), "group_ends") == {1: []}
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_values_that_do_not_fit_their_tokens_spoil_only_their_own_row(spark, partitions):
+    values = {0: None, 1: [-1.0], 2: [-1.0, -2.0, -4.0], 3: [None, -2.0, -4.0]}
+    rows = spark.createDataFrame(values.items(), "id int, scores array<double>").repartition(partitions, "id")
+    rows = rows.selectExpr("*", "array(0, 0, 1) AS a_groups", "array(0, 1, 1) AS b_groups")
+    carried = rows.select("id", token_alignment.carry_over("scores").cast("string").alias("scores"))
+    assert by("id", carried, "scores") == {0: None, 1: None, 2: "[-3.0, -2.0, -2.0]", 3: "[NaN, -2.0, -2.0]"}
+
+
 def test_tied_pairs_are_all_best(spark):
     aligned = spark.createDataFrame([([1, 2, 3],), ([1, 2],)], "pairs array<bigint>")
     assert by("b_id", token_alignment.pair_counts(aligned), "is_best") == {1: True, 2: True, 3: False}
