@@ -112,6 +112,15 @@ def shuffled_unless_small(table: DataFrame, max_broadcast: int = BROADCAST_ROWS)
     return table if table.count() <= max_broadcast else table.hint("merge")
 
 
+def materialize_for_joins(rows: DataFrame) -> DataFrame:
+    """`rows`, computed once and barred from being broadcast unless they prove to be few.
+
+    A checkpoint inherits the size that Spark estimated from the compressed files, however large it turns out.
+    """
+    rows, count = counted(rows)
+    return rows if count <= BROADCAST_ROWS else rows.hint("merge")
+
+
 def keep_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose id is in an `id_list`."""
     return skew_join(rows, ids, ids.columns, "left_semi")

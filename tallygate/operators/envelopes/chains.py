@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 
 from tallygate.functions.json import json_text, string_at, value_at
 from tallygate.functions.sql import holds, labels_where, literal, one_of
-from tallygate.operators.distributed.joins import skew_join
+from tallygate.operators.distributed.joins import materialize_for_joins, skew_join
 from tallygate.operators.distributed.ordering import Earlier, look_back
 from tallygate.operators.envelopes.identity import LOG_ORDER, plan_fingerprint
-from tallygate.session import materialize
 
 CHAIN = ("planning", "execution_binding", "execute_explicit", "verify_explicit")
 
@@ -55,10 +54,10 @@ def link_requests(validated: DataFrame) -> DataFrame:
 def audit_chains(linked: DataFrame, bound_results: DataFrame) -> DataFrame:
     """The `problems` of each linked request, and whether its chain is `intact` back to planning. No value is shown."""
     confirmed = bound_results.where("status = 'bound'").selectExpr("request_id", "true AS is_confirmed").distinct()
-    answered = skew_join(linked.selectExpr("*", "previous.request_id"), confirmed, "request_id", "left")
+    answered = skew_join(linked.selectExpr("*", "previous.request_id"), confirmed.hint("merge"), "request_id", "left")
     problems = f"if(previous IS NULL, array('no_predecessor'), {labels_where(_PROBLEMS)}) AS problems"
     previous = "previous.message_id AS previous_message_id"
-    judged = materialize(answered.selectExpr("message_id", "mode", previous, problems))
+    judged = materialize_for_joins(answered.selectExpr("message_id", "mode", previous, problems))
 
     sound = judged.where("size(problems) = 0")
     reached = intact = sound.where(f"mode = '{CHAIN[1]}'").select("message_id")

@@ -8,7 +8,7 @@ from tallygate.functions.deep_json import with_document
 from tallygate.functions.digests import fingerprint
 from tallygate.functions.json import as_bag, is_exactly, json_text, members_at, string_at, strings_at, value_at
 from tallygate.functions.sql import first_match, holds, labels_where, let, named
-from tallygate.operators.distributed.joins import skew_join
+from tallygate.operators.distributed.joins import materialize_for_joins, skew_join
 from tallygate.operators.distributed.ordering import Earlier, look_back
 from tallygate.session import materialize
 
@@ -128,7 +128,7 @@ def read_messages(log: DataFrame) -> DataFrame:
         f"if(is_request, {expected}, {repeated}) AS bindings",
         f"CASE WHEN NOT is_request THEN {claims} END AS claims",
     )
-    return materialize(messages.dropDuplicates(["message_id"]))
+    return materialize_for_joins(messages.dropDuplicates(["message_id"]))
 
 
 def bind_results(messages: DataFrame) -> DataFrame:
