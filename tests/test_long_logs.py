@@ -39,3 +39,9 @@ def test_chains_are_audited_without_broadcasting_requests(spark, log, broadcast_
     findings = envelopes.audit_request_chains(spark, log.dir)
     assert not re.search("request_id|message_id", broadcast_keys(findings))
     assert tuples(findings, "message_id", "intact") == [(1, True)]
+
+
+def test_results_are_bound_without_broadcasting_requests(spark, log, broadcast_keys):
+    report = envelopes.check_result_binding(spark, log.dir)
+    assert "request_id" not in broadcast_keys(report)
+    assert tuples(report, "message_id", "status") == [(1, "no_result"), (2, "bound")]
