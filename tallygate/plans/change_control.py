@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.functions.digests import fingerprint
 from tallygate.functions.sql import literal
+from tallygate.operators.distributed.joins import materialize_for_joins
 from tallygate.operators.distributed.sizing import spread
 from tallygate.operators.envelopes import identity, registry
 from tallygate.operators.tickets import authorization, correspondence, directory, history, outcomes, planning
@@ -150,7 +151,8 @@ def _authority(spark: SparkSession, data_dir: str) -> _Authority:
 
 def _closures(spark: SparkSession, data_dir: str) -> DataFrame:
     tickets, log = read_tables(spark, data_dir, "tickets", "envelope_log")
-    return materialize(outcomes.dispositions(tickets, identity.bind_results(identity.read_messages(spread(log)))))
+    results = identity.bind_results(identity.read_messages(spread(log)))
+    return materialize_for_joins(outcomes.dispositions(tickets, results))
 
 
 def _add_notes(out: Outputs, notes: DataFrame) -> None:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tallygate.operators.distributed import joins
-from tallygate.plans import envelopes
+from tallygate.plans import change_control, envelopes
 from tallygate.sinks.tables import OutputTable
 from tests.support import messages
 from tests.support.data import Dataset, tuples
@@ -45,3 +45,7 @@ def test_results_are_bound_without_broadcasting_requests(spark, log, broadcast_k
     report = envelopes.check_result_binding(spark, log.dir)
     assert "request_id" not in broadcast_keys(report)
     assert tuples(report, "message_id", "status") == [(1, "no_result"), (2, "bound")]
+
+
+def test_tickets_are_closed_without_broadcasting_requests(spark, awkward, broadcast_keys):
+    assert "request_id" not in broadcast_keys(change_control.close_out_tickets(spark, awkward.dir))
