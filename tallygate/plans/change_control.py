@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.functions.digests import fingerprint
 from tallygate.functions.sql import literal
-from tallygate.operators.distributed.joins import materialize_for_joins
+from tallygate.operators.distributed.joins import materialize_for_joins, shuffled_unless_small
 from tallygate.operators.distributed.sizing import spread
 from tallygate.operators.envelopes import identity, registry
 from tallygate.operators.tickets import authorization, correspondence, directory, history, outcomes, planning
@@ -132,14 +132,19 @@ def govern_tickets(
     return states
 
 
+def _growing_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Input tables whose files stay small long after their rows are too many to broadcast."""
+    tables = read_tables(spark, data_dir, *names)
+    return concurrently(spark, *(partial(shuffled_unless_small, table) for table in tables))
+
+
 def _plans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return planning.plan(*read_tables(spark, data_dir, "tickets", "tenant_map", "directory_objects"))
+    return planning.plan(*_growing_tables(spark, data_dir, "tickets", "tenant_map", "directory_objects"))
 
 
 def _authority(spark: SparkSession, data_dir: str) -> _Authority:
-    events, tickets, tenant_map, snapshots = read_tables(
-        spark, data_dir, "ticket_events", "tickets", "tenant_map", "registry_snapshots"
-    )
+    events, tickets, tenant_map = _growing_tables(spark, data_dir, "ticket_events", "tickets", "tenant_map")
+    snapshots = read_table(spark, data_dir, "registry_snapshots")
     plans, approvals, uses = concurrently(
         spark,
         lambda: materialize(planning.judge_enablement(_plans(spark, data_dir), snapshots)),

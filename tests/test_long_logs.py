@@ -49,3 +49,7 @@ def test_results_are_bound_without_broadcasting_requests(spark, log, broadcast_k
 
 def test_tickets_are_closed_without_broadcasting_requests(spark, awkward, broadcast_keys):
     assert "request_id" not in broadcast_keys(change_control.close_out_tickets(spark, awkward.dir))
+
+
+def test_tickets_are_governed_without_broadcasting_requests(spark, awkward, broadcast_keys):
+    assert "request_id" not in broadcast_keys(change_control.govern_tickets(spark, awkward.dir))
