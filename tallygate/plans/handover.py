@@ -23,9 +23,9 @@ from tallygate.plans._uploads import IS_PARSED, ParsedUploads, admit, parse_uplo
 from tallygate.session import counted, materialize
 from tallygate.sinks.folders import Folder, stored
 from tallygate.sinks.publication import INVOICE_FOLDER, PARSED_CSV, PARSED_OUTPUT, PARSER_MANIFEST, upload_copies
-from tallygate.sinks.run_folders import RUN_OF_URI, Artifact, RunFolders, run_addresses, scan_csv
+from tallygate.sinks.run_folders import RUN_OF_PATH, Artifact, RunFolders, read_run_csv, run_addresses
 from tallygate.sinks.tables import Outputs
-from tallygate.sources.files import scan_files
+from tallygate.sources.file_trees import list_files, read_files
 from tallygate.sources.landing import LandingZone
 from tallygate.sources.provider_rules import load_providers
 from tallygate.sources.tables import read_table
@@ -35,6 +35,8 @@ _LINES, _MANIFEST = f"{PARSED_OUTPUT}/{PARSED_CSV}", f"{PARSED_OUTPUT}/{PARSER_M
 _PROVENANCE, _RECEIPT = "provenance.json", "receipt.json"
 _DESCRIPTIONS = (_MANIFEST, _PROVENANCE, _RECEIPT)
 _NAME_IN_RUN = "regexp_extract({}, '/run_id=[^/]+/(.*)')"
+# The folder of all runs, then provider, year, month and run.
+_LEVELS = 5
 
 
 def hand_over_folder(spark: SparkSession, upload_dir: str, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,15 +66,21 @@ def hand_over_uploads(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def index_results(spark: SparkSession, handover_dir: str) -> DataFrame:
     """Describe each result folder from its own files; it is `intact` if they are those that its receipt lists."""
-    root = Folder(spark, handover_dir)
-    is_description = one_of(_NAME_IN_RUN.format("uri"), _DESCRIPTIONS)
-    files = scan_files(spark, root.uri, [_RUNS] * root.holds(_RUNS), RUN_OF_URI, whole=is_description).selectExpr(
-        "scan_key AS run_id",
-        f"{_NAME_IN_RUN.format('location')} AS name",
-        "size_bytes",
-        "sha256",
-        f"CASE WHEN {is_description} THEN string(content) END AS text",
-    )
+    return _index(*_result_files(spark, handover_dir))
+
+
+def reconcile_results(spark: SparkSession, handover_dir: str, data_dir: str) -> DataFrame:
+    """Resume the runs of intact result folders from their parsed CSV; return rows and money per run and status."""
+    files = _result_files(spark, handover_dir)
+    lines = stored(keep_ids(_lines(*files), id_list(_index(*files).where("intact"), "run_id")))
+    cleared = id_list(lookups.cleared_runs(lines, read_table(spark, data_dir, "recon_runs")), "run_id")
+    return reports.status_totals(reports.raw(match_against(keep_ids(lines, cleared), data_dir, has_repeats=False)))
+
+
+def _index(listed: DataFrame, root: str) -> DataFrame:
+    is_description = one_of("name", _DESCRIPTIONS)
+    text = f"CASE WHEN {is_description} THEN string(content) END AS text"
+    files = read_files(listed, root, f"if({is_description}, NULL, 0)").selectExpr("*", text)
 
     def parsed(name: str, schema: str) -> str:
         return f"from_json(max(text) FILTER (WHERE name = '{name}'), '{schema}')"
@@ -89,7 +97,7 @@ def index_results(spark: SparkSession, handover_dir: str) -> DataFrame:
             receipt=parsed(_RECEIPT, "files array<struct<name: string, size_bytes: bigint, sha256: string>>"),
         )
     )
-    sums = _lines(spark, root).groupBy("run_id").agg(*named(line_count="count(*)", amount_total=total("amount")))
+    sums = _lines(listed, root).groupBy("run_id").agg(*named(line_count="count(*)", amount_total=total("amount")))
     return described.join(sums, "run_id", "left").selectExpr(
         "run_id",
         *(f"run.run_{name} AS {name}" for name in ("provider", "year", "month")),
@@ -102,14 +110,6 @@ def index_results(spark: SparkSession, handover_dir: str) -> DataFrame:
     )
 
 
-def reconcile_results(spark: SparkSession, handover_dir: str, data_dir: str) -> DataFrame:
-    """Resume the runs of intact result folders from their parsed CSV; return rows and money per run and status."""
-    intact = id_list(index_results(spark, handover_dir).where("intact"), "run_id")
-    lines = stored(keep_ids(_lines(spark, Folder(spark, handover_dir)), intact))
-    cleared = id_list(lookups.cleared_runs(lines, read_table(spark, data_dir, "recon_runs")), "run_id")
-    return reports.status_totals(reports.raw(match_against(keep_ids(lines, cleared), data_dir, has_repeats=False)))
-
-
 def _hand_over(folders: RunFolders, runs: DataFrame, uploads: ParsedUploads, listed: DataFrame) -> None:
     announced = runs.join(listed.select("run_id", "file_id", "manifest"), "run_id").join(run_addresses(runs), "run_id")
     provenance = announced.select(*run_addresses(runs).columns, "intake_mode", "file_id", "manifest", "receipt")
@@ -127,7 +127,17 @@ def _hand_over(folders: RunFolders, runs: DataFrame, uploads: ParsedUploads, lis
     folders.publish(runs, [Artifact(_RECEIPT, receipts)], _RUNS)
 
 
-def _lines(spark: SparkSession, root: Folder) -> DataFrame:
-    """The lines of all folders. An upload may have the very name of the parsed CSV, so the folder is checked too."""
-    rows = scan_csv(spark, [f"{root.uri}/{_RUNS}"] * root.holds(_RUNS), _LINES, StructType.fromDDL(NUMBERED_LINE))
-    return rows.where(f"endswith(uri, '/{_LINES}')").drop("uri")
+def _result_files(spark: SparkSession, handover_dir: str) -> tuple[DataFrame, str]:
+    """The `run_id`, `name` and `location` of the files in all folders, and the root of those locations.
+
+    Empty files and names that start with an underscore are the markers of other tools, and belong to no result.
+    """
+    root = f"{Folder(spark, handover_dir).uri}/{_RUNS}"
+    files = list_files(spark, root, _LEVELS).where("size_bytes > 0 AND location NOT RLIKE '(^|/)_[^/=]*(/|$)'")
+    facts = named(run_id=RUN_OF_PATH.format("location"), name=_NAME_IN_RUN.format("location"))
+    return files.select(*facts, "location"), root
+
+
+def _lines(listed: DataFrame, root: str) -> DataFrame:
+    """The lines of all folders."""
+    return read_run_csv(listed.where(f"name = '{_LINES}'"), root, StructType.fromDDL(NUMBERED_LINE))

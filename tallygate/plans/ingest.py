@@ -81,7 +81,7 @@ def parse_folder(
     """
     zone = LandingZone(spark, input_dir, provider)
     ranges = zone.ranges(zone.listing(), text_types(providers=providers))
-    parsed = parse_packages(zone.packages(), providers=providers, ranges=ranges)
+    parsed = parse_packages(zone.packages(checksums=False), providers=providers, ranges=ranges)
     out = Outputs(spark, out_dir)
     accounting, *_ = concurrently(
         spark,
