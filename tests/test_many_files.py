@@ -31,3 +31,13 @@ def test_uploads_are_handed_over_and_indexed(spark, tmp_path, out_dir):
     data = manual_uploads(tmp_path / "data", ["a.csv", "b.csv"])
     index = hand_over_uploads(spark, data.dir, out_dir)
     assert tuples(index, "run_id", "source_name", "line_count") == [(1, "a.csv", 2), (2, "b.csv", 2)]
+
+
+def test_uploads_are_found_at_any_depth_and_unfinished_ones_stay_out(spark, tmp_path):
+    uploads = {"a.csv": b"a", "teak/_b.csv": b"b", "teak/7/deep/down/empty.csv": b""}
+    for location, content in (uploads | {"teak/.part": b"x", ".trash/c.csv": b"x", "d.csv._COPYING_": b"x"}).items():
+        (tmp_path / location).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / location).write_bytes(content)
+    assert by("location", LandingZone(spark, str(tmp_path)).packages(), "content") == uploads
+    with pytest.raises(FileNotFoundError):
+        LandingZone(spark, str(tmp_path / "mistyped")).listing()
