@@ -41,3 +41,14 @@ def test_uploads_are_found_at_any_depth_and_unfinished_ones_stay_out(spark, tmp_
     assert by("location", LandingZone(spark, str(tmp_path)).packages(), "content") == uploads
     with pytest.raises(FileNotFoundError):
         LandingZone(spark, str(tmp_path / "mistyped")).listing()
+
+
+def test_frozen_files_are_verified_by_their_paths(spark, tmp_path):
+    folders, runs = RunFolders(spark, str(tmp_path)), frame(spark, "recon_runs", *map(run, range(6)))
+    files = folders.publish(runs, [Artifact("rows.json", runs.select("run_id", "provider"))])
+    paths = by("run_id", files, "path")
+    # Three files are damaged on purpose.
+    (tmp_path / paths[1]).write_text("")
+    (tmp_path / paths[2]).write_text((tmp_path / paths[2]).read_text().upper())
+    (tmp_path / paths[3]).unlink()
+    assert_same(folders.damaged(files), files.where("run_id IN (1, 2, 3)"))
