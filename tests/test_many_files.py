@@ -52,3 +52,14 @@ def test_frozen_files_are_verified_by_their_paths(spark, tmp_path):
     (tmp_path / paths[2]).write_text((tmp_path / paths[2]).read_text().upper())
     (tmp_path / paths[3]).unlink()
     assert_same(folders.damaged(files), files.where("run_id IN (1, 2, 3)"))
+
+
+@pytest.mark.parametrize("chunk_bytes", [7, 1 << 20])
+def test_frozen_csv_is_read_back_wherever_its_chunks_end(spark, tmp_path, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(file_trees, "_CHUNK_BYTES", chunk_bytes)
+    texts = [None, "", " ", '"', 'a"\n"b', "\r\n\n", "\r", "é,🙂", "a\uffffb", '"\uffff,\n', "long " * 30]
+    pairs = [(n % 3, text, other) for n, text in enumerate(texts) for other in texts]
+    rows = spark.createDataFrame(pairs, "run_id bigint, text string, other string")
+    folders = RunFolders(spark, str(tmp_path))
+    files = folders.publish(frame(spark, "recon_runs", *map(run, range(3))), [Artifact("rows.csv", rows)])
+    assert_same(folders.read_csv(files, "rows.csv", rows.schema), rows)
