@@ -24,12 +24,15 @@ _FEATURE = f"explode(array_union({_WORDS}, {_PAIRS})) AS feature"
 
 def learn_wording(examples: DataFrame) -> DataFrame:
     """Per `feature`, its `weights` by label, from distinct `(bag, labels, phrase)` rows; a bag is a ticket's text."""
-    examples = materialize(examples)
+    examples = _numbered(examples)
     features = examples.selectExpr("*", _FEATURE)
     holders = features.select("bag", "labels", "feature").distinct()
     in_bags = _rates(holders.selectExpr("feature", "posexplode(labels) AS (place, label)"))
     telling = in_bags.selectExpr("feature", "label", "(times - 1) / all_times AS purity").where("purity >= 0.5")
-    candidates = skew_join(features.selectExpr("*", "explode(labels) AS label"), telling, ["feature", "label"])
+    under_labels = features.selectExpr("number", "feature", "explode(labels) AS label")
+    told = skew_join(under_labels, telling, ["feature", "label"])
+    purities = told.groupBy("number", "label").agg(*named(purity="max(purity)"))
+    candidates = purities.join(examples.hint("merge"), "number")
     chosen = candidates.groupBy("bag", "label").agg(*named(phrase="max(struct(purity, phrase)).phrase"))
     per_bag = chosen.groupBy("bag").agg(*named(chosen="collect_list(struct(phrase, label))"))
 
@@ -50,16 +53,23 @@ def read_phrases(phrases: DataFrame, wording: DataFrame) -> DataFrame:
     `familiarity` is the share of its features that the label is known to have. `new_words` counts the words that no
     example had, apart from the first, which is often a name. `is_variant` tells that only they are unfamiliar.
     """
-    features = skew_join(phrases.select("phrase").distinct().selectExpr("*", _FEATURE), wording, "feature", "left")
-    is_new_word = "label IS NULL AND NOT contains(feature, ' ') AND feature <> substring_index(phrase, ' ', 1)"
-    is_inner_pair = "contains(feature, ' ') AND contains(phrase, feature) OR feature = phrase"
+    phrases = _numbered(phrases.select("phrase").distinct())
+    is_inside = "NOT (startswith(feature, '^ ') OR endswith(feature, ' $')) OR contains(phrase, feature)"
+    features = phrases.selectExpr("*", _FEATURE).selectExpr(
+        "number",
+        "feature",
+        "NOT contains(feature, ' ') AND feature <> substring_index(phrase, ' ', 1) AS is_later_word",
+        f"contains(feature, ' ') AND ({is_inside}) OR feature = phrase AS is_inner_pair",
+    )
+    features = skew_join(features, wording, "feature", "left")
     # Whole numbers add up alike in any order.
     sums = {"score": "sum(bigint(weight * 1e6))", "known": "count(label)", "purity": "max(purity)"}
-    sums["pair_purity"] = f"max(purity) FILTER (WHERE {is_inner_pair})"
-    by_label = features.selectExpr("*", "inline_outer(weights)").groupBy("phrase", "label")
-    scores = by_label.agg(*named(**sums, new_words=f"count_if({is_new_word})"))
+    sums["pair_purity"] = "max(purity) FILTER (WHERE is_inner_pair)"
+    by_label = features.selectExpr("*", "inline_outer(weights)").groupBy("number", "label")
+    scores = by_label.agg(*named(**sums, new_words="count_if(label IS NULL AND is_later_word)"))
     likeliest = "max(struct(score, label, known, purity, pair_purity))"
-    best = scores.groupBy("phrase").agg(*named(best=likeliest, new_words="sum(new_words)"))
+    best = scores.groupBy("number").agg(*named(best=likeliest, new_words="sum(new_words)"))
+    best = best.join(phrases.hint("merge"), "number")
     total = f"size(array_union({_WORDS}, {_PAIRS}))"
     is_typical = "if(new_words = 0, best.pair_purity, best.purity) >= 0.5"
     return best.where(f"best.label <> '{NOTHING}' AND {is_typical}").selectExpr(
@@ -71,6 +81,11 @@ def read_phrases(phrases: DataFrame, wording: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(phrases: DataFrame) -> DataFrame:
+    """The rows with a fixed `number`. Features carry that, since a phrase with each would cost its length squared."""
+    return materialize(phrases.selectExpr("*", "monotonically_increasing_id() AS number"))
+
+
 def _rates(occurrences: DataFrame) -> DataFrame:
     """How many `times` each feature comes with each label, and `all_times`; `place` numbers one holder's labels."""
     counts = occurrences.groupBy("feature", "label").agg(*named(times="count(*)", holders="count_if(place = 0)"))

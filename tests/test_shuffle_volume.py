@@ -48,3 +48,12 @@ def test_billing_is_not_copied_for_each_relaxation(spark, monkeypatch, capsys):
         (1, "OTHER_ACCOUNT", 1), (2, "IDENTIFIER_FORMAT", 2), (3, "OTHER_PROVIDER", 3),
     ]
     assert "stack(5" not in capsys.readouterr().out
+
+
+def test_a_phrase_is_not_repeated_with_each_of_its_features(spark, capsys):
+    examples = [(n, [label], f"{label} the account") for n, label in enumerate(["block", "open"] * 4)]
+    examples = spark.createDataFrame(examples, "bag int, labels array<string>, phrase string")
+    read = read_phrases(examples, learn_wording(examples))
+    read.explain()
+    assert not re.search(r"Aggregate\(keys?=\[phrase", capsys.readouterr().out)
+    assert by("phrase", read, "label") == {"block the account": "block", "open the account": "open"}
