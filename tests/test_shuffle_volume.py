@@ -57,3 +57,11 @@ def test_a_phrase_is_not_repeated_with_each_of_its_features(spark, capsys):
     read.explain()
     assert not re.search(r"Aggregate\(keys?=\[phrase", capsys.readouterr().out)
     assert by("phrase", read, "label") == {"block the account": "block", "open the account": "open"}
+
+
+def test_only_unresolved_lines_are_joined_with_their_reviews(spark, capsys):
+    report = stored(spark.range(3).selectExpr("1L AS run_id", "id AS row_id", "'auto_matched' AS status"))
+    refined = reports.investigated(report, frame(spark, "run_events", run_event(1, "review", row_id=1, actor="kim")))
+    refined["refined"].explain()
+    assert re.search(r"Filter .*status", capsys.readouterr().out)
+    assert tuples(refined["refined"], "row_id", "evidence_count", "reviewer") == [(n, 0, None) for n in range(3)]
