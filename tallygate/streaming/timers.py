@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -18,24 +20,41 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TIMER_SETTINGS = {**STATE_STORE_SETTINGS, BATCHES_WITHOUT_DATA: "true"}
 
+# Each call to the state store is a round trip, so deadlines share their state and timers: a day's in a few lanes.
+_DAY_MILLIS = 24 * 3600 * 1000
+_LANES = 16
+_DEADLINES_PER_VALUE = 50_000
 
-class _Alarm(StatefulProcessor):
-    """One event-time timer for each `(key, deadline)`. Nothing else is kept, and a timer that has rung is gone."""
+
+class _Alarms(StatefulProcessor):
+    """The `(key, deadline)` pairs of one day and lane, with a timer for the earliest. A pair that has rung is gone."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle = handle
+        self._waiting = handle.getListState("waiting", "pairs binary")
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        self._handle.registerTimer(key[1])
+        earliest = []
+        for pairs in itertools.batched(((row["key"], row["due"]) for row in rows), _DEADLINES_PER_VALUE):
+            self._waiting.appendValue((np.array(pairs, np.int64).tobytes(),))
+            earliest.append(min(due for _, due in pairs))
+        self._handle.registerTimer(min(earliest))
         return iter(())
 
     def handleExpiredTimer(
         self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
     ) -> Iterator[Row]:
+        now = timerValues.getCurrentWatermarkInMs()
+        pairs = np.frombuffer(b"".join(value[0] for value in self._waiting.get()), np.int64).reshape(-1, 2)
+        self._waiting.clear()
         # Timers count whole milliseconds from 1970, so one rings again until the watermark is clear of its own.
-        if timerValues.getCurrentWatermarkInMs() <= max(key[1], 0):
-            self._handle.registerTimer(expiredTimerInfo.getExpiryTimeInMs() - 1)
-        yield Row(key=key[0])
+        waiting = pairs[np.maximum(pairs[:, 1], 0) >= now]
+        for start in range(0, len(waiting), _DEADLINES_PER_VALUE):
+            self._waiting.appendValue((waiting[start : start + _DEADLINES_PER_VALUE].tobytes(),))
+        if len(waiting):
+            earliest = int(waiting[:, 1].min())
+            self._handle.registerTimer(earliest if earliest > now else expiredTimerInfo.getExpiryTimeInMs() - 1)
+        return (Row(key=rung) for rung in np.unique(pairs[pairs[:, 1] <= now, 0]).tolist())
 
 
 def alarms(events: DataFrame, time: str, key: str, deadline: str) -> DataFrame:
@@ -47,4 +66,5 @@ def alarms(events: DataFrame, time: str, key: str, deadline: str) -> DataFrame:
     # A generator, unlike a filter, is not pushed below the watermark. Without the time column no row counts as late.
     due = f"explode(array_compact(array(unix_millis({deadline})))) AS due"
     deadlines = events.withWatermark(time, "0 seconds").selectExpr(f"{key} AS key", due)
-    return deadlines.groupBy("key", "due").transformWithState(_Alarm(), "key bigint", "Append", "EventTime").toDF(key)
+    lanes = deadlines.selectExpr("*", f"due DIV {_DAY_MILLIS} AS day", f"pmod(xxhash64(key), {_LANES}) AS lane")
+    return lanes.groupBy("day", "lane").transformWithState(_Alarms(), "key bigint", "Append", "EventTime").toDF(key)
