@@ -102,8 +102,8 @@ def repeated_writes(validated: DataFrame) -> DataFrame:
     )
 
 
-def read_messages(log: DataFrame) -> DataFrame:
-    """Each distinct message, parsed once and cut down to its request id, its bindings and its claims."""
+def read_messages(log: DataFrame, with_claims: bool = True) -> DataFrame:
+    """Each distinct message, parsed once and cut down to its request id, its bindings and, if wanted, its claims."""
     hashes = f"transform({strings_at('document', HASHED_FIELDS.values())}, text -> sha2(text, 256))"
     expected = f"concat({strings_at('document', BOUND_FIELDS.values())}, {hashes})"
     repeated = strings_at("document", (f"result.{name}" for name in BOUND_FIELDS | HASHED_FIELDS))
@@ -126,7 +126,7 @@ def read_messages(log: DataFrame) -> DataFrame:
         "direction = 'request' AS is_request",
         f"if(is_request, {own_id}, {answered_id}) AS request_id",
         f"if(is_request, {expected}, {repeated}) AS bindings",
-        f"CASE WHEN NOT is_request THEN {claims} END AS claims",
+        *([f"CASE WHEN NOT is_request THEN {claims} END AS claims"] if with_claims else []),
     )
     return materialize_for_joins(messages.dropDuplicates(["message_id"]))
 
@@ -142,7 +142,8 @@ def bind_results(messages: DataFrame) -> DataFrame:
     status = first_match(
         ("no_request", "expected IS NULL"), ("bound", "size(differing) = 0"), otherwise="RESULT_BINDING_MISMATCH"
     )
-    requests = _counted_requests(messages).select("request_id", "expected")
+    # A request's bindings are so wide that even a short log is too much to broadcast.
+    requests = _counted_requests(messages).select("request_id", "expected").hint("merge")
     paired = skew_join(messages.where("NOT is_request"), requests, "request_id", "left")
     return paired.selectExpr("* EXCEPT (expected, bindings)", f"{differing} AS differing", f"{status} AS status")
 

@@ -69,7 +69,7 @@ def flag_duplicate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_result_binding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every result repeats its request's identity; find unanswered requests and orphan results."""
-    return identity.binding_report(identity.read_messages(_log(spark, data_dir)))
+    return identity.binding_report(identity.read_messages(_log(spark, data_dir), with_claims=False))
 
 
 def audit_request_chains(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

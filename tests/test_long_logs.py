@@ -53,3 +53,10 @@ def test_tickets_are_closed_without_broadcasting_requests(spark, awkward, broadc
 
 def test_tickets_are_governed_without_broadcasting_requests(spark, awkward, broadcast_keys):
     assert "request_id" not in broadcast_keys(change_control.govern_tickets(spark, awkward.dir))
+
+
+def test_a_short_log_is_bound_without_broadcasting_bindings_or_storing_claims(spark, log, capsys):
+    report = envelopes.check_result_binding(spark, log.dir)
+    report.explain()
+    assert not re.search("BroadcastHashJoin .*LeftOuter|claims#", capsys.readouterr().out)
+    assert tuples(report, "message_id", "status") == [(1, "no_result"), (2, "bound")]
