@@ -161,3 +161,15 @@ def test_shortest_paths_around_a_long_cycle_with_a_shortcut(spark):
         expected += [{"source": source, "target": target, "hops": count} for target, count in hops.items() if count]
     graph = spark.createDataFrame(edges, "source int, target int").selectExpr("0 AS scope", "*")
     assert_same(shortest_paths(graph, graph.drop("target")), expected)
+
+
+def test_slices_are_cut_without_sampling_the_content_that_breaks_ties(spark, capsys, monkeypatch):
+    content = "binary(repeat('x', 500) || format_string('%04d', id)) AS content"
+    rows = spark.range(1000).selectExpr("id", "id DIV 1000 AS key", "id DIV 10 AS place", content)
+    checkpoint = type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda step: step.explain() or checkpoint(step))
+    with using_settings(spark, {GROUP_ROWS_SETTING: "10"}):
+        numbered = look_back(rows, ["key"], ["place", "content"], earlier=Earlier("sum", "1"))
+    (ranges,) = re.findall("rangepartitioning.*", capsys.readouterr().out)
+    assert not re.search(r"content#\d+ ASC", ranges)
+    assert by("id", numbered, "earlier") == {n: n or None for n in range(1000)}
