@@ -1,5 +1,7 @@
 """Uploads and result files are listed and read by tasks, never by Spark's driver. All content is made up."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameReader
 
@@ -63,3 +65,15 @@ def test_frozen_csv_is_read_back_wherever_its_chunks_end(spark, tmp_path, monkey
     folders = RunFolders(spark, str(tmp_path))
     files = folders.publish(frame(spark, "recon_runs", *map(run, range(3))), [Artifact("rows.csv", rows)])
     assert_same(folders.read_csv(files, "rows.csv", rows.schema), rows)
+
+
+def test_records_find_their_folders_in_one_shuffle_and_without_a_join(spark, tmp_path, monkeypatch, capsys):
+    rows = spark.range(6).selectExpr("id % 3 AS run_id", "id")
+    checkpoint = type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda step: step.explain() or checkpoint(step))
+    artifacts = [Artifact("a.csv", rows, ["id"]), Artifact("b.csv", rows.where("id = 3"), ["id"], for_every_run=True)]
+    files = RunFolders(spark, str(tmp_path), None).publish(frame(spark, "recon_runs", run(0), run(1)), artifacts)
+    assert re.findall("Join|Exchange", capsys.readouterr().out) == ["Exchange"]
+    assert [(tmp_path / path).read_text() for *_, path in tuples(files, "run_id", "artifact", "path")] == [
+        "run_id,id\n0,0\n0,3\n", "run_id,id\n0,3\n", "run_id,id\n1,1\n1,4\n", "run_id,id\n1,\n",
+    ]
