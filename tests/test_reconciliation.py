@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tallygate.operators.invoices import casework
 from tallygate.operators.invoices.runs import stage_findings
 from tallygate.plans.reconciliation import (
     DAMAGED,
@@ -235,3 +236,11 @@ def test_nothing_is_published_against_a_billing_table_of_the_wrong_shape(spark,
     with pytest.raises(BillingSchemaError, match="candidate_id must be bigint but is string; provider .* is missing"):
         reconcile_invoices(spark, data.dir, out_dir)
     assert not Path(out_dir).exists()
+
+
+def test_a_diagnosis_takes_its_billing_only_records_from_the_stored_report(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(casework, "unbilled_records", lambda _: pytest.fail("Billing was searched a second time"))
+    data = manual_uploads(tmp_path, ["a.csv"], billing_records=[record(7), record(8, "nowhere1")])
+    assert tuples(investigate_uploads(spark, data.dir), "row_id", "candidate_id", "status", "root_cause") == [
+        (1, 7, "auto_matched", None), (2, None, "zero_match", "MISTYPED_IDENTIFIER"), (None, 8, "billing_only", None),
+    ]
