@@ -15,6 +15,7 @@ from tallygate.session import counted
 # At most this many ids, or whole rows, are sent to every executor; either takes a few tens of megabytes.
 BROADCAST_IDS = 500_000
 BROADCAST_ROWS = 100_000
+FILTER_WORDS = BROADCAST_IDS
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -131,6 +132,20 @@ def drop_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return skew_join(rows, ids, ids.columns, "left_anti")
 
 
+def likely_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All `rows` whose `keys` occur in `others`, and some more, found without a shuffle of `rows`.
+
+    Each key of `others` sets three bits in a table of bounded length, which is broadcast. A fuller table lets more
+    rows through but never loses one, so an exact join must follow. The keys must have the same types on both sides.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (46, 52, 58))
+    marks = (f"pmod({key_hash}, {FILTER_WORDS}) AS _word", f"{bits} AS _bits")
+    table = others.selectExpr(*marks).groupBy("_word").agg(*named(_set="bit_or(_bits)"))
+    marked = rows.selectExpr("*", *marks).join(table.hint("broadcast"), "_word")
+    return marked.where("(_set & _bits) = _bits").select(*rows.columns)
+
+
 def _key_hash(right: DataFrame, keys: Sequence[str], how: str) -> str:
     seed = zlib.crc32(" ".join([how, *right.columns]).encode())
     # A hash does not compress, so every shuffled row gets only two bytes of it.

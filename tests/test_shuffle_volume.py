@@ -2,6 +2,9 @@
 
 import re
 
+import pytest
+
+from tallygate.operators.distributed import joins
 from tallygate.operators.distributed.sizing import GROUP_ROWS_SETTING, in_slices
 from tallygate.operators.invoices import casework, matching, reports
 from tallygate.operators.invoices.normalize import delivered_lines
@@ -65,3 +68,26 @@ def test_only_unresolved_lines_are_joined_with_their_reviews(spark, capsys):
     refined["refined"].explain()
     assert re.search(r"Filter .*status", capsys.readouterr().out)
     assert tuples(refined["refined"], "row_id", "evidence_count", "reviewer") == [(n, 0, None) for n in range(3)]
+
+
+def test_keys_that_billing_lacks_do_not_reach_the_join(spark, monkeypatch):
+    probed = []
+
+    def join(left, right, on, *how):
+        if "identifier" in on:
+            probed.extend(tuples(left, "identifier"))
+        return joins.skew_join(left, right, on, *how)
+
+    monkeypatch.setattr(matching, "skew_join", join)
+    matches = matched(spark, [charge(n, f"service-{n}") for n in range(50)], [record(7)])
+    assert probed == [("service-1",)]
+    statuses = by("row_id", matching.classify(matches), "status")
+    assert statuses == dict.fromkeys(range(50), "zero_match") | {1: "auto_matched"}
+
+
+@pytest.mark.parametrize("words", [1, 50, joins.FILTER_WORDS])
+def test_a_key_filter_loses_and_doubles_no_row_however_full_it_is(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    known = spark.range(0, 5000, 10)
+    passed = joins.likely_among(spark.range(5000), known.union(known), ["id"])
+    assert tuples(passed.where("id % 10 = 0")) == tuples(known)
