@@ -57,6 +57,7 @@ _LOOKUP = (
     "period_end",
 )
 _LOOKUP_NAME = ("run_id", "first_row_id")
+_CLAIM = ("run_id", "candidate_id")
 _LOOKUP_KEY = f"struct({', '.join(_LOOKUP_NAME)}) AS lookup_key"
 _SLICE = ("run_id", "run_slice")
 # The hash spares the sort from comparing the texts of different lookups.
@@ -328,7 +329,10 @@ def _verdicts(matches: Matches) -> DataFrame:
         ("provisional", "rule.unverified"),
         otherwise="auto_matched",
     )
-    judged = skew_join(_associate(matches), _shared_records(matches), ["run_id", "candidate_id"], "left")
+    # Sharing matters only where the rule forbids it, so the other lookups are not shuffled to find out.
+    found, is_exclusive = _associate(matches), holds("candidate_id IS NOT NULL AND NOT rule.allow_shared_candidate")
+    checked = skew_join(found.where(is_exclusive), _shared_records(matches), _CLAIM, "left")
+    judged = checked.unionByName(found.where(f"NOT {is_exclusive}"), allowMissingColumns=True)
     return judged.selectExpr("lookup_key", "run_slice", f"{status} AS status", "rule.rule_id", *_RECORD)
 
 
@@ -351,12 +355,13 @@ def _answered_lines(matches: Matches, answers: DataFrame) -> DataFrame:
 
 
 def _shared_records(matches: Matches) -> DataFrame:
-    """Per run, records that are in the best tier of more than one line; none is missed that is some tier's only one."""
+    """Per run, records that are in the best tier of more than one line; none is missed that a line must have alone."""
     best, crowded = matches.hits.where("best_tier"), matches.crowded
+    sole = best.where("is_lead AND is_sole AND NOT allow_shared_candidate").select(*_LOOKUP_NAME, "candidate_id")
     claims = best.where("question IS NULL").select(*_LOOKUP_NAME, "candidate_id", "has_many_lines")
+    claims = likely_among(claims, sole, _CLAIM)
     if crowded.count:
         records = crowded.among(_by_identifier(matches.billing)).select("candidate_id", *_PROBE_KEY, *_BILLED)
-        sole = best.where("is_lead AND is_sole").select(*_LOOKUP_NAME, "candidate_id")
         exposed = skew_join(sole, records.distinct().hint("merge"), "candidate_id")
         rivalled = keep_overlapping(exposed, *_BILLED, _questions(best), ["run_id", *_PROBE_KEY])
         claims = claims.union(rivalled.selectExpr(*_LOOKUP_NAME, "candidate_id", "true"))

@@ -20,6 +20,25 @@ def matched(spark, charges, records):
     return matching.match_lines(lines, frame(spark, "billing_records", *records), frame(spark, "match_rules", rule()))
 
 
+def joined_sides(monkeypatch, module, keys):
+    """The two sides of each join on `keys` that `module` makes from now on."""
+    sides = []
+
+    def join(left, right, on, *how):
+        if list(on) == keys:
+            sides.append((left, right))
+        return joins.skew_join(left, right, on, *how)
+
+    monkeypatch.setattr(module, "skew_join", join)
+    return sides
+
+
+def shuffles(rows, capsys):
+    """The keys and columns of each shuffle in the plan of `rows`."""
+    rows.explain("formatted")
+    return re.findall(r"\) Exchange\n(.*\n.*)", capsys.readouterr().out)
+
+
 def test_stored_hits_hold_no_accounts_or_identifiers(spark):
     matches = matched(spark, [charge(1, "long-service", metadata_account="long-account")], [record(7, "long-service")])
     assert "long-" not in str(rows_of(matches.hits))
@@ -91,3 +110,14 @@ def test_a_key_filter_loses_and_doubles_no_row_however_full_it_is(spark, monkeyp
     known = spark.range(0, 5000, 10)
     passed = joins.likely_among(spark.range(5000), known.union(known), ["id"])
     assert tuples(passed.where("id % 10 = 0")) == tuples(known)
+
+
+def test_only_lookups_that_may_not_share_are_checked_for_rivals(spark, monkeypatch):
+    rules = [rule() | {"allow_shared_candidate": True}, rule() | {"rule_id": "alt", "identifier_type": "alternate_id"}]
+    charges = [charge(1, "a"), charge(2, "x", alternate_id="circuit"), charge(3, "b"), charge(4, "b")]
+    billing = frame(spark, "billing_records", record(1, "a", alternate_id="circuit"), record(2, "b"))
+    lines = delivered_lines(frame(spark, "invoice_rows", *charges))
+    sides = joined_sides(monkeypatch, matching, ["run_id", "candidate_id"])
+    classified = matching.classify(matching.match_lines(lines, billing, frame(spark, "match_rules", *rules)))
+    assert by("row_id", classified, "status") == dict.fromkeys([1, 3, 4], "auto_matched") | {2: "conflicting"}
+    assert [tuples(side, "candidate_id") for side in sides[0]] == [[(1,)], [(1,)]]
