@@ -251,7 +251,7 @@ def unbilled_records(matches: Matches) -> DataFrame:
     """Per run, the billing records of its accounts and period that none of its lines retrieved.
 
     Runs meet the distinct billed periods of an account, never each of its records. Where an account has many runs,
-    each meets only the periods that it overlaps.
+    each meets only the periods that it overlaps. Records travel as ids, and only the missed ones fetch their texts.
     """
     spans = matches.deliveries.groupBy("run_id", "provider", *LOOKUP_ACCOUNTS).agg(
         *named(first_day="min(period_start)", last_day="max(period_end)")
@@ -263,12 +263,17 @@ def unbilled_records(matches: Matches) -> DataFrame:
     records = _billable(matches.billing).selectExpr("*", "struct(billed_from, billed_to) AS billed")
     periods = records.select(*busy.keys, "billed").distinct().select("*", "billed.*")
     covered = _overlapping_pairs(scopes, periods, busy).select("run_id", *busy.keys, "billed")
-    unbilled = busy.join(records, covered, "billed").drop("billed")
-    unbilled = drop_ids(unbilled, matches.hits.select("run_id", "candidate_id").distinct())
+    # The hash keeps a version of a record out of the runs that only another version belongs to.
+    scope, record = "hash(provider, account, billed) AS scope", "struct(candidate_id, scope) AS record"
+    due = busy.join(records.select(*busy.keys, "billed", "candidate_id"), covered, "billed").selectExpr(*_CLAIM, scope)
+    missed = drop_ids(due, matches.hits.select(*_CLAIM).distinct()).distinct().selectExpr("run_id", record)
+    missed = materialize_for_joins(missed)
+    texts = records.selectExpr("*", scope).selectExpr("* EXCEPT (billed, scope)", record)
+    unbilled = skew_join(missed, likely_among(texts, missed, ["record"]).distinct(), "record").drop("record")
     for name in LINE_IDENTIFIERS if matches.crowded.count else ():
         asked = _questions(matches.hits).where(f"identifier_type = '{name}'").withColumnRenamed("identifier", name)
         unbilled = drop_overlapping(unbilled, *_BILLED, asked, ["run_id", "provider", "account", name])
-    return unbilled.distinct()
+    return unbilled
 
 
 def _overlapping_pairs(asking: DataFrame, billed: DataFrame, crowded: CrowdedKeys) -> DataFrame:

@@ -25,7 +25,7 @@ def joined_sides(monkeypatch, module, keys):
     sides = []
 
     def join(left, right, on, *how):
-        if list(on) == keys:
+        if list(on) == list(keys):
             sides.append((left, right))
         return joins.skew_join(left, right, on, *how)
 
@@ -121,3 +121,11 @@ def test_only_lookups_that_may_not_share_are_checked_for_rivals(spark, monkeypat
     classified = matching.classify(matching.match_lines(lines, billing, frame(spark, "match_rules", *rules)))
     assert by("row_id", classified, "status") == dict.fromkeys([1, 3, 4], "auto_matched") | {2: "conflicting"}
     assert [tuples(side, "candidate_id") for side in sides[0]] == [[(1,)], [(1,)]]
+
+
+def test_only_missed_records_fetch_their_texts(spark, monkeypatch):
+    records = [record(1, "billed"), record(2, "missed"), record(2, "missed"), record(2, "missed", account="other")]
+    sides = joined_sides(monkeypatch, matching, "record")
+    unbilled = matching.unbilled_records(matched(spark, [charge(1, "billed")], records))
+    assert tuples(unbilled, "candidate_id", "service_id") == [(2, "missed")]
+    assert [tuples(texts, "service_id") for _, texts in sides] == [[("missed",)]]
