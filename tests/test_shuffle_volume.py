@@ -20,6 +20,12 @@ def matched(spark, charges, records):
     return matching.match_lines(lines, frame(spark, "billing_records", *records), frame(spark, "match_rules", rule()))
 
 
+def one_of_each(spark):
+    """Line 1 finds one record, line 2 two and line 3 none; line 1 is delivered twice."""
+    charges = [charge(1, "sole"), charge(1, "sole"), charge(2, "tied"), charge(3, "unknown")]
+    return matched(spark, charges, [record(1, "sole"), record(3, "tied"), record(2, "tied")])
+
+
 def joined_sides(monkeypatch, module, keys):
     """The two sides of each join on `keys` that `module` makes from now on."""
     sides = []
@@ -129,3 +135,9 @@ def test_only_missed_records_fetch_their_texts(spark, monkeypatch):
     unbilled = matching.unbilled_records(matched(spark, [charge(1, "billed")], records))
     assert tuples(unbilled, "candidate_id", "service_id") == [(2, "missed")]
     assert [tuples(texts, "service_id") for _, texts in sides] == [[("missed",)]]
+
+
+def test_candidates_are_listed_only_for_ties(spark):
+    matches = one_of_each(spark)
+    assert tuples(matches.tied_pairs(), "first_row_id", "candidate_id") == [(2, 2), (2, 3)]
+    assert by("row_id", reports.report_rows(matches), "candidate_ids") == {1: [1], 2: [2, 3], 3: []}
