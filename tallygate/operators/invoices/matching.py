@@ -244,7 +244,7 @@ def classify(matches: Matches, *, with_ties: bool = False) -> DataFrame:
     `with_ties` adds the ascending `tied_ids` to the lines that have several candidates.
     """
     return _answered_lines(matches, _verdicts(matches, with_ties)).selectExpr(
-        "* EXCEPT (amount, status)",
+        "* EXCEPT (run_slice, amount, status)",
         "coalesce(status, 'zero_match') AS status",
         "amount AS supplier_amount",
         f"CAST(amount - billing_amount AS {TOTAL}) AS variance",
@@ -358,18 +358,20 @@ def _answered_lines(matches: Matches, answers: DataFrame) -> DataFrame:
     """Each line once, with the columns of its lookup's row among `answers`, in a single shuffle of the lines.
 
     An answer is sorted in just before the copies of its lookup's first line, which passes it on to the other lines.
+    Its columns travel apart, so Spark leaves out those that a job does not read.
     """
-    answer = f"struct({', '.join(answers.drop('lookup_key', 'run_slice').columns)}) AS answer"
-    addressed = answers.selectExpr("lookup_key.run_id", "run_slice", "lookup_key.first_row_id AS row_id", answer)
-    mixed = matches.deliveries.unionByName(addressed, allowMissingColumns=True).repartition(*_SLICE)
+    columns, fields = matches.deliveries.columns, answers.drop("lookup_key", "run_slice").columns
+    address = ("lookup_key.run_id", "run_slice", "lookup_key.first_row_id AS row_id")
+    addressed = answers.selectExpr(*address, "false AS is_line", *fields)
+    mixed = matches.deliveries.selectExpr("*", "true AS is_line").unionByName(addressed, allowMissingColumns=True)
     in_line = f"OVER (PARTITION BY row_id, {', '.join(_SLICE)} ORDER BY is_line)"
+    received = (f"lag({name}) {in_line} AS {name}" for name in fields)
     lines = (
-        mixed.selectExpr("*", "answer IS NULL AS is_line")
-        .selectExpr("*", f"lag(answer) {in_line} AS received", f"lag(is_line, 1, false) {in_line} AS is_repeat")
+        mixed.repartition(*_SLICE)
+        .selectExpr(*columns, "is_line", *received, f"lag(is_line, 1, false) {in_line} AS is_repeat")
         .where("is_line AND NOT is_repeat" if matches.has_repeats else "is_line")
     )
-    columns = matches.deliveries.drop("run_slice").columns
-    return lines.selectExpr(*columns, f"first(received, true) {_IN_LOOKUP} AS answer").select(*columns, "answer.*")
+    return lines.selectExpr(*columns, *(f"first({name}, true) {_IN_LOOKUP} AS {name}" for name in fields))
 
 
 def _shared_records(matches: Matches) -> DataFrame:

@@ -141,3 +141,10 @@ def test_candidates_are_listed_only_for_ties(spark):
     matches = one_of_each(spark)
     assert tuples(matches.tied_pairs(), "first_row_id", "candidate_id") == [(2, 2), (2, 3)]
     assert by("row_id", reports.report_rows(matches), "candidate_ids") == {1: [1], 2: [2, 3], 3: []}
+
+
+def test_lines_receive_only_the_part_of_a_verdict_that_is_read(spark, capsys):
+    statuses = matching.classify(one_of_each(spark)).select("row_id", "status")
+    (dealt,) = (shuffle for shuffle in shuffles(statuses, capsys) if "REPARTITION" in shuffle)
+    assert "status#" in dealt and not re.search("answer|rule_id|customer_service_id|billing_amount", dealt)
+    assert tuples(statuses) == [(1, "auto_matched"), (2, "multi_match"), (3, "zero_match")]
