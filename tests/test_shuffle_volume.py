@@ -148,3 +148,12 @@ def test_lines_receive_only_the_part_of_a_verdict_that_is_read(spark, capsys):
     (dealt,) = (shuffle for shuffle in shuffles(statuses, capsys) if "REPARTITION" in shuffle)
     assert "status#" in dealt and not re.search("answer|rule_id|customer_service_id|billing_amount", dealt)
     assert tuples(statuses) == [(1, "auto_matched"), (2, "multi_match"), (3, "zero_match")]
+
+
+def test_the_summary_does_not_shuffle_lookups_to_their_verdicts(spark, monkeypatch, capsys):
+    matches = one_of_each(spark)
+    checkpoint = type(matches.hits).checkpoint
+    monkeypatch.setattr(type(matches.hits), "checkpoint", lambda step: step.explain() or checkpoint(step))
+    total = reports.summarize(matches).where("level = 'total'")
+    assert not re.search(r"Join \[lookup_key", capsys.readouterr().out)
+    assert tuples(total, "row_count", "exception_count") == [(3, 2)]
