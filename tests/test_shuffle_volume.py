@@ -157,3 +157,9 @@ def test_the_summary_does_not_shuffle_lookups_to_their_verdicts(spark, monkeypat
     total = reports.summarize(matches).where("level = 'total'")
     assert not re.search(r"Join \[lookup_key", capsys.readouterr().out)
     assert tuples(total, "row_count", "exception_count") == [(3, 2)]
+
+
+def test_lookups_are_counted_where_their_lines_meet_the_verdicts(spark, capsys):
+    lookups = matching.judged_lookups(one_of_each(spark))
+    assert not [shuffle for shuffle in shuffles(lookups, capsys) if re.search("sum#|lookup_lines", shuffle)]
+    assert tuples(lookups, "first_row_id", "status", "lookup_lines") == [(1, "auto_matched", 1), (2, "multi_match", 1)]
