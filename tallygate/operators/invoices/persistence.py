@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from tallygate.functions.sql import fails, first_match, literal, one_of
-from tallygate.operators.distributed.joins import skew_join
+from tallygate.operators.distributed.joins import likely_among, skew_join
 from tallygate.operators.invoices.investigation import last_reviews
 from tallygate.operators.invoices.matching import IS_UNRESOLVED
 
@@ -41,7 +41,10 @@ def judge_resolutions(results: DataFrame, events: DataFrame, runs: DataFrame, bi
     """
     accepted = last_reviews(events).where("decision = 'accept'")
     reviewed = results.where(IS_UNRESOLVED).join(accepted, ["run_id", "row_id"])
-    records = billing.selectExpr("candidate_id AS chosen_candidate_id", "provider", "true AS is_billed").distinct()
+    records = billing.selectExpr("candidate_id AS chosen_candidate_id", "provider", "true AS is_billed")
+    # Reviewers name few records, so the others are dropped before the shuffle.
+    chosen = events.where("decision = 'accept'").selectExpr("candidate_id AS chosen_candidate_id")
+    records = likely_among(records, chosen, chosen.columns).distinct()
     reviewed = skew_join(reviewed, runs.select("run_id", "persist_resolutions"), "run_id", "left")
     reviewed = skew_join(reviewed, records, ["chosen_candidate_id", "provider"], "left")
     outcome = first_match(

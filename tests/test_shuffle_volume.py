@@ -6,7 +6,7 @@ import pytest
 
 from tallygate.operators.distributed import joins
 from tallygate.operators.distributed.sizing import GROUP_ROWS_SETTING, in_slices
-from tallygate.operators.invoices import casework, matching, reports
+from tallygate.operators.invoices import casework, matching, persistence, reports
 from tallygate.operators.invoices.normalize import delivered_lines
 from tallygate.operators.tickets.wording import learn_wording, read_phrases
 from tallygate.session import using_settings
@@ -163,3 +163,14 @@ def test_lookups_are_counted_where_their_lines_meet_the_verdicts(spark, capsys):
     lookups = matching.judged_lookups(one_of_each(spark))
     assert not [shuffle for shuffle in shuffles(lookups, capsys) if re.search("sum#|lookup_lines", shuffle)]
     assert tuples(lookups, "first_row_id", "status", "lookup_lines") == [(1, "auto_matched", 1), (2, "multi_match", 1)]
+
+
+def test_resolutions_are_checked_against_the_chosen_records_alone(spark, monkeypatch):
+    results = matching.classify(one_of_each(spark))
+    events = frame(spark, "run_events", run_event(1, "review", row_id=2, decision="accept", candidate_id=3))
+    runs = results.selectExpr("run_id", "true AS persist_resolutions").distinct()
+    billing = frame(spark, "billing_records", *(record(n) for n in range(50)))
+    sides = joined_sides(monkeypatch, persistence, ["chosen_candidate_id", "provider"])
+    judged = persistence.judge_resolutions(results, events, runs, billing)
+    assert tuples(judged, "row_id", "outcome", "candidate_id") == [(2, "applied", 3)]
+    assert [tuples(records, "chosen_candidate_id") for _, records in sides] == [[(3,)]]
