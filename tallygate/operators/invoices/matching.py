@@ -197,14 +197,24 @@ def associations(matches: Matches) -> DataFrame:
 
 
 def cardinality(matches: Matches) -> DataFrame:
-    """Per line and best-tier candidate: how many partners each side has within the run."""
-    links = matches.best_pairs().select("lookup_key", "run_id", "candidate_id", "customer_service_id").distinct()
+    """Per line and best-tier candidate: how many partners each side has within the run.
+
+    A sole candidate reaches its lines as their answer. Only ties are counted and joined with their lines.
+    """
+    services = "bigint(customer_service_id IS NOT NULL) AS line_services"
+    found = _associate(matches).selectExpr(
+        "lookup_key", "run_slice", "lookup_key.first_row_id", "candidate_id", services
+    )
+    lines = _answered_lines(matches, found).where("first_row_id IS NOT NULL")
+    lines = materialize(lines.select("row_id", *_LOOKUP_NAME, "candidate_id", "line_services"))
+    sole = lines.where("candidate_id IS NOT NULL").selectExpr("* EXCEPT (first_row_id)", "1L AS line_candidates")
+    links = matches.tied_pairs().select("lookup_key", "run_id", "candidate_id", "customer_service_id").distinct()
     per_lookup = links.groupBy("lookup_key").agg(
         *named(line_candidates="count(*)", line_services="count(DISTINCT customer_service_id)")
     )
-    lines = matches.lines.select("row_id", "lookup_key")
-    pairs = fan_out_join(lines, materialize(skew_join(links, per_lookup, "lookup_key")), ["lookup_key"])
-    pairs = materialize(pairs.drop("lookup_key", "customer_service_id"))
+    tied = lines.where("candidate_id IS NULL").selectExpr("row_id", _LOOKUP_KEY)
+    tied = fan_out_join(tied, materialize(skew_join(links, per_lookup, "lookup_key")), ["lookup_key"])
+    pairs = sole.union(materialize(tied.select(*sole.columns)))
     per_candidate = pairs.groupBy("run_id", "candidate_id").agg(*named(candidate_lines="count(*)"))
     shape = first_match(
         ("one_to_one", "line_candidates = 1 AND candidate_lines = 1"),

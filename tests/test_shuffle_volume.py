@@ -174,3 +174,10 @@ def test_resolutions_are_checked_against_the_chosen_records_alone(spark, monkeyp
     judged = persistence.judge_resolutions(results, events, runs, billing)
     assert tuples(judged, "row_id", "outcome", "candidate_id") == [(2, "applied", 3)]
     assert [tuples(records, "chosen_candidate_id") for _, records in sides] == [[(3,)]]
+
+
+def test_only_ties_are_joined_with_their_counts(spark, monkeypatch):
+    sides = joined_sides(monkeypatch, matching, "lookup_key")
+    shapes = tuples(matching.cardinality(one_of_each(spark)), "row_id", "candidate_id", "shape")
+    assert shapes == [(1, 1, "one_to_one"), (2, 2, "one_to_many"), (2, 3, "one_to_many")]
+    assert [tuples(links, "candidate_id") for links, _ in sides] == [[(2,), (3,)]]
