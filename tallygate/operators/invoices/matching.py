@@ -177,22 +177,18 @@ def candidates(matches: Matches) -> DataFrame:
     )
 
 
-def candidate_lists(matches: Matches) -> DataFrame:
-    """The ascending `candidate_ids` of each lookup's best tier."""
-    return matches.best_pairs().groupBy("lookup_key").agg(*named(candidate_ids="sort_array(collect_set(candidate_id))"))
-
-
 def associations(matches: Matches) -> DataFrame:
     """Per line: its rule, its candidates and whether it may be matched without a person."""
-    found = _associate(matches).drop(*_SLICE).join(candidate_lists(matches), "lookup_key")
-    return skew_join(matches.lines, found, "lookup_key", "left").selectExpr(
+    found = _with_ties(_associate(matches), matches)
+    answers = found.select("lookup_key", "run_slice", "rule.*", "candidate_id", "tied_ids")
+    return _answered_lines(matches, answers).selectExpr(
         "row_id",
         "run_id",
-        "rule.rule_id",
-        "rule.rule_status",
-        "coalesce(candidate_ids, array()) AS candidate_ids",
-        "bigint(coalesce(array_size(candidate_ids), 0)) AS candidate_count",
-        f"{holds('candidate_id IS NOT NULL AND NOT rule.unverified')} AS auto_match_authorized",
+        "rule_id",
+        "rule_status",
+        f"{CANDIDATE_IDS} AS candidate_ids",
+        f"bigint(array_size({CANDIDATE_IDS})) AS candidate_count",
+        f"{holds('candidate_id IS NOT NULL AND NOT unverified')} AS auto_match_authorized",
     )
 
 

@@ -181,3 +181,9 @@ def test_only_ties_are_joined_with_their_counts(spark, monkeypatch):
     shapes = tuples(matching.cardinality(one_of_each(spark)), "row_id", "candidate_id", "shape")
     assert shapes == [(1, 1, "one_to_one"), (2, 2, "one_to_many"), (2, 3, "one_to_many")]
     assert [tuples(links, "candidate_id") for links, _ in sides] == [[(2,), (3,)]]
+
+
+def test_associations_shuffle_the_lines_once(spark, capsys):
+    associated = matching.associations(one_of_each(spark))
+    assert len([shuffle for shuffle in shuffles(associated, capsys) if re.search(r"\brow_id#", shuffle)]) == 1
+    assert by("row_id", associated, "candidate_ids") == {1: [1], 2: [2, 3], 3: []}
