@@ -11,7 +11,7 @@ from tallygate.functions.money import AMOUNT, TOTAL, total
 from tallygate.functions.sql import first_match, literal, named
 from tallygate.operators.distributed.intervals import merge_periods
 from tallygate.operators.distributed.joins import skew_join
-from tallygate.operators.invoices.matching import IS_UNRESOLVED, Matches, verdicts, with_verdicts
+from tallygate.operators.invoices.matching import IS_UNRESOLVED, Matches, classify, with_verdicts
 from tallygate.session import materialize
 
 _ACCOUNT = ("provider", "supplier_invoice_account")
@@ -26,11 +26,11 @@ def service_margins(matches: Matches) -> DataFrame:
 
     A billing record counts once in a month however many lines matched it; nothing is prorated.
     """
-    matched = matches.lookups.join(verdicts(matches).where(f"NOT {IS_UNRESOLVED}"), "lookup_key")
+    matched = classify(matches).where(f"NOT {IS_UNRESOLVED}")
     per_record = (
         matched.selectExpr("*", f"{month_start('period_start')} AS month_start")
         .groupBy("customer_service_id", "month_start", "candidate_id", "billing_amount")
-        .agg(*named(lines="sum(lookup_lines)", cost=total("lookup_amount")))
+        .agg(*named(lines="count(*)", cost=total("supplier_amount")))
     )
     per_service = per_record.groupBy("customer_service_id", "month_start").agg(
         *named(

@@ -6,7 +6,7 @@ import pytest
 
 from tallygate.operators.distributed import joins
 from tallygate.operators.distributed.sizing import GROUP_ROWS_SETTING, in_slices
-from tallygate.operators.invoices import casework, matching, persistence, reports
+from tallygate.operators.invoices import casework, matching, persistence, reports, trends
 from tallygate.operators.invoices.normalize import delivered_lines
 from tallygate.operators.tickets.wording import learn_wording, read_phrases
 from tallygate.session import using_settings
@@ -187,3 +187,10 @@ def test_associations_shuffle_the_lines_once(spark, capsys):
     associated = matching.associations(one_of_each(spark))
     assert len([shuffle for shuffle in shuffles(associated, capsys) if re.search(r"\brow_id#", shuffle)]) == 1
     assert by("row_id", associated, "candidate_ids") == {1: [1], 2: [2, 3], 3: []}
+
+
+def test_margins_do_not_shuffle_lookups_to_their_verdicts(spark, capsys):
+    margins = trends.service_margins(one_of_each(spark))
+    margins.explain()
+    assert not re.search(r"Join \[lookup_key", capsys.readouterr().out)
+    assert tuples(margins, "line_count") == [(1,)]
