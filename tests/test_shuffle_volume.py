@@ -194,3 +194,9 @@ def test_margins_do_not_shuffle_lookups_to_their_verdicts(spark, capsys):
     margins.explain()
     assert not re.search(r"Join \[lookup_key", capsys.readouterr().out)
     assert tuples(margins, "line_count") == [(1,)]
+
+
+def test_runs_that_need_no_slicing_are_shuffled_once(spark, capsys):
+    rows = in_slices(spark.range(100).selectExpr("id % 5 AS run", "id % 7 AS service"), "run", "part", ["service"])
+    grouped = rows.repartition("run", "part").groupBy("part", "run", "service").count()
+    assert len(shuffles(grouped, capsys)) == 1
