claim_leases_stream: handle a batch in few tasks and files

Symptom: Watching leases cost 1,663 CPU seconds per GB on 394,000 journal events, mostly in tiny tasks and tiny Parquet files.
Evidence: Spark turns adaptive execution off in a stream with state, so every task wrote a file into every lease bucket; a run took 1,543 tasks, 177 of them just to read 19,837 leases back.
Fix: Process each batch with the caller's adaptive setting, checkpoint only its claims, uses and alarms, and give lease buckets ten times the id range. Existing lease tables keep their buckets.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4683 -> 780 s, shuffle 0.15 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.11 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 101 -> 72 MB; at 6 GB of input CPU 17787 -> 1093 s, shuffle 0.60 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 0.64 GB, longest task 44 -> 8 s, peak JVM execution memory of a task 101 -> 106 MB; with hot keys, at 1 GB of input CPU 6182 -> 786 s, shuffle 0.18 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 0.12 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 104 -> 72 MB.

@@ -18,13 +18,16 @@ from tallygate.operators.journal import JOURNAL_ORDER, distinct_events, event, e
 from tallygate.operators.tickets import history
 from tallygate.operators.tickets.correspondence import PROGRESS_KINDS, with_progress
 from tallygate.operators.tickets.notes import next_step
-from tallygate.session import concurrently, materialize, observed
+from tallygate.session import concurrently, materialize, observed, using_settings
 from tallygate.sinks.tables import Outputs, id_bucket
 from tallygate.sources.tables import read_table
 from tallygate.streaming.job import Archive, StreamJob
 from tallygate.streaming.timers import TIMER_SETTINGS, alarms
 
 _HAS_LAPSED = "outcome IN ('expired', 'consumed_late')"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+# A claim is one of a ticket's many events, so a bucket of leases spans more ids than a bucket of events would.
+_LEASE_BUCKET = id_bucket("event_id DIV 10")
 
 
 class TicketJournalJob(StreamJob):
@@ -119,7 +122,7 @@ class LeaseWatcher(TicketJournalJob):
 
     def __init__(self, out: Outputs):
         super().__init__(out)
-        self.leases = out.table("leases", "event_id")
+        self.leases = out.table("leases", "event_id", bucket=_LEASE_BUCKET)
         self.lapses = out.log("lapses")
         self.clock = out.table("clock")
 
@@ -129,13 +132,22 @@ class LeaseWatcher(TicketJournalJob):
         return events.unionByName(due, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        relevant = "kind IS NULL OR kind IN ('claim', 'consume')"
-        touched, seen = observed(batch, materialize, micros="max(unix_micros(ts))")
+        # Spark turns adaptive execution off in the session of a stream with state. The work on a batch has no state,
+        # and without it would neither merge small partitions nor bring the rows of a bucket into one file.
+        with using_settings(batch.sparkSession, {_ADAPTIVE: self.out.spark.conf.get(_ADAPTIVE)}):
+            self._update_leases(batch, batch_id)
+
+    def _update_leases(self, batch: DataFrame, batch_id: int) -> None:
+        def remember_relevant(rows: DataFrame) -> DataFrame:
+            relevant = rows.where("kind IS NULL OR kind IN ('claim', 'consume')")
+            return self.remember(relevant, batch_id, "claim_id", "expires_at")
+
+        events, seen = observed(batch, remember_relevant, micros="max(unix_micros(ts))")
         tick = self.out.spark.range(1).selectExpr(f"bigint({literal(seen['micros'])}) AS micros")
         self.clock.accumulate(tick, lambda ticks: ticks.selectExpr("max(micros) AS micros"), batch=batch_id)
         now = f"timestamp_micros({literal(self.clock.read().first().micros)})"
 
-        claims = history.claim_leases(self.remember(touched.where(relevant), batch_id, "claim_id", "expires_at"))
+        claims = history.claim_leases(events)
         leases = materialize(claims.selectExpr("*", f"{history.lease_outcome(now)} AS outcome"))
         before = self.leases.near(leases) if self.leases.exists() else leases.limit(0)
         compared = leases.join(before.selectExpr("event_id", "outcome AS previous_outcome"), "event_id", "left")

@@ -118,6 +118,20 @@ def test_a_lease_lapses_to_the_microsecond(deliver):
     assert deliver(LeaseWatcher, {"event_id": 3, "ticket_id": 2, "ts": later})[0]["outcome"] == "expired"
 
 
+def test_the_leases_of_neighbouring_tickets_share_a_file(deliver, out_dir):
+    claims = [{"event_id": 500 * n, "ticket_id": n, "kind": "claim", "claim_id": f"c{n}"} for n in range(40)]
+    assert len(deliver(LeaseWatcher, *claims)) == 40
+    assert len(list(Path(out_dir).glob("leases/*/bucket=*/*.parquet"))) == 1
+
+
+def test_leases_keep_claims_with_nulls_and_count_copies_once(deliver):
+    claim = {"event_id": 1, "kind": "claim", "claim_id": "c", "expires_at": at(9)}
+    odd = [claim | {"event_id": 2, "claim_id": None}, claim | {"event_id": 3, "ticket_id": None, "expires_at": None}]
+    uses = [{"event_id": 5, "kind": "consume", "claim_id": "c"}, {"event_id": 6, "kind": "consume"}]
+    leases = deliver(LeaseWatcher, claim, claim, *odd, *uses, {"event_id": 7, "kind": None}, {"event_id": 10})
+    assert len(leases) == 3 and by("event_id", leases, "outcome") == {1: "consumed", 2: "expired", 3: "no_lease"}
+
+
 def test_state_stays_flat_while_copies_and_late_events_count_exactly(spark, tmp_path, out_dir):
     def stage(number, day):
         return run_event(number, "stage", ts=at(24 * 60 * day), stage_no=1, status="running")
