@@ -29,7 +29,8 @@ STUCK_AFTER = timedelta(days=7)
 class PackageReconciler(StreamJob):
     """Parses and matches each package as a run of its own. Packages share nothing, so there is no state.
 
-    Billing is stored by account when the job is set up, so a batch reads only the buckets of its own accounts.
+    Billing is stored by account when the job is set up, so a batch reads only the buckets of its own accounts, and
+    matches against only the days that its packages cover.
     """
 
     source = "invoice_files"
