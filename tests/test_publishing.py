@@ -12,13 +12,15 @@ import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
+from tallygate.operators.distributed import sizing
+from tallygate.operators.invoices.normalize import to_lines
 from tallygate.plans import publishing
 from tallygate.session import using_settings
 from tallygate.sinks import run_folders
 from tallygate.sinks.publication import PARSED_CSV, PARSER_MANIFEST, Publication
 from tallygate.sinks.run_folders import Artifact, RunFolders
 from tallygate.sinks.tables import Outputs, OutputTable, ShortWriteError
-from tests.support.data import START, Dataset, arrow_table, assert_same, by, frame, rows_of, tuples
+from tests.support.data import HOT_KEY_SETTINGS, START, Dataset, arrow_table, assert_same, by, frame, rows_of, tuples
 from tests.support.faults import stopping_at
 from tests.support.invoices import charge, record, rule, run, run_event
 
@@ -89,6 +91,41 @@ def test_every_run_has_its_own_file_and_is_replaced_alone(spark, tmp_path):
     assert folders.read_csv(files.where("run_id = 8"), "rows.csv", rows.schema).isEmpty()
 
 
+def test_more_records_are_sorted_by_more_tasks_and_each_artifact_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_SORT", 10)
+    tasks = 2 * sizing.costly_partitions(spark)
+    rows = spark.range(10 * tasks).selectExpr("nullif(id % 9, 8) AS run_id", "id")
+    artifacts = [Artifact("a.csv", rows, ["id"]), Artifact("b.json", rows, ["id"])]
+
+    files = RunFolders(spark, str(tmp_path)).publish(frame(spark, "recon_runs", *map(run, range(10))), artifacts)
+
+    assert tuples(files, "run_id", "artifact") == [(n, name) for n in range(8) for name in ("a.csv", "b.json")]
+    assert files.rdd.getNumPartitions() == tasks
+    assert files.selectExpr("run_id", "spark_partition_id()").distinct().count() > 8
+
+
+def test_an_artifact_without_rows_gives_no_file(spark, tmp_path):
+    folders, runs = RunFolders(spark, str(tmp_path)), frame(spark, "recon_runs", run(1))
+    for condition in ("false", "id < 0"):
+        rows = spark.range(3).selectExpr("id AS run_id", "id").where(condition)
+        assert folders.publish(runs, [Artifact("rows.csv", rows, ["id"])]).isEmpty()
+
+
+def test_wide_lines_are_sorted_in_bounded_shares_unless_an_id_is_hot(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_SORT", 10)
+    tasks = 2 * sizing.costly_partitions(spark)
+    odd = [charge(1), charge(None), charge(None), charge(-1, None, run_id=None, description=None)]
+    rows = frame(spark, "invoice_rows", *odd, *map(charge, range(10 * tasks - len(odd))))
+    lines = to_lines(sizing.dealt_for_sorting(rows, "row_id"))
+    assert lines.rdd.getNumPartitions() == tasks
+    assert_same(lines, rows_of(to_lines(rows)))
+    assert to_lines(sizing.dealt_for_sorting(rows.limit(0), "row_id")).isEmpty()
+
+    copies = frame(spark, "invoice_rows", *[charge(1)] * 11)
+    with using_settings(spark, HOT_KEY_SETTINGS):
+        assert sizing.dealt_for_sorting(copies, "row_id") is copies
+
+
 def test_an_artifact_is_computed_once(spark, tmp_path):
     computed = spark.sparkContext.accumulator(0)
 
